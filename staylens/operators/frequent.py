@@ -1,0 +1,65 @@
+"""Frequent keys from mergeable Misra-Gries summaries (Agarwal et al., PODS 2012)."""
+
+import math
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staylens.storage.workspace import materialize
+
+# The task function below travels with the job, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def frequent_keys(rows: DataFrame, key: str, min_share: float, error_share: float) -> DataFrame:
+    """The non-null bigint keys that hold ``min_share`` of the rows: (key, approx_cnt, total_cnt).
+
+    Counts fall short by less than ``error_share`` of all rows, whatever the row order. No frequent
+    key is missed, and none below ``min_share - error_share`` is reported. A task shuffles at most
+    ``1 / error_share`` counters, however many distinct keys it reads.
+    """
+    if not 0 < error_share < min_share <= 1:
+        raise ValueError("shares must satisfy 0 < error_share < min_share <= 1")
+    summaries = rows.select(key).mapInArrow(
+        partial(_summarise, math.ceil(1 / error_share)),
+        "key bigint, approx_cnt bigint, row_cnt bigint, shortfall bigint",
+    )
+    summaries = materialize(summaries, "frequent-keys")
+    total = summaries.agg(F.sum("row_cnt")).scalar()
+    shortfall = summaries.agg(F.sum("shortfall")).scalar()
+    return (
+        summaries.where("key IS NOT NULL")
+        .groupBy(F.col("key").alias(key))
+        .agg(F.sum("approx_cnt").alias("approx_cnt"))
+        .withColumn("total_cnt", total)
+        .where((F.col("approx_cnt") + shortfall) / F.col("total_cnt") >= min_share)
+    )
+
+
+def _summarise(capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counters, and a keyless row with its row count and the most that a count lost."""
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    row_cnt = shortfall = 0
+    for batch in batches:
+        row_cnt += batch.num_rows
+        weights = np.concatenate([counts, np.ones(batch.num_rows, np.int64)])
+        keys, slots = np.unique(np.concatenate([keys, batch[0].to_numpy()]), return_inverse=True)
+        counts = np.bincount(slots, weights).astype(np.int64)
+        if len(keys) > capacity:
+            cut = int(np.partition(counts, -capacity - 1)[-capacity - 1])
+            keys, counts = keys[counts > cut], counts[counts > cut] - cut
+            shortfall += cut
+    padding = [0] * len(keys)
+    columns = {
+        "key": [None, *keys.tolist()],
+        "approx_cnt": [0, *counts.tolist()],
+        "row_cnt": [row_cnt, *padding],
+        "shortfall": [shortfall, *padding],
+    }
+    yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
