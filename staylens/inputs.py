@@ -10,6 +10,7 @@ from staylens.records.bookings import screen_bookings
 from staylens.records.hotels import latest_hotels, screen_hotels
 from staylens.records.screening import Screened
 from staylens.records.weather import latest_readings, screen_weather
+from staylens.schemas import POSITION
 from staylens.sources.booking_files import BookingFiles
 from staylens.sources.tables import BookingTable, table_path
 from staylens.sources.topics import StoredTopic, Topic
@@ -97,6 +98,7 @@ class Inputs:
         """The current reading of each hotel and day."""
         return latest_readings(self.screened_weather.accepted)
 
-    def standing_weather(self) -> DataFrame:
-        """The current readings, computed now, for a job that joins them more than once."""
-        return materialize(self.weather.select("hotel_id", "day_text", "avg_tmp"), "weather")
+
+def standing_weather(topic: Topic) -> DataFrame:
+    """The topic's current readings, computed now, for a job that joins them more than once."""
+    return materialize(latest_readings(screen_weather(topic.read()).accepted).drop(*POSITION), "weather")

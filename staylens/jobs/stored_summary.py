@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.stays import STANDARD_SCHEME
-from staylens.inputs import DEFAULT_YEAR, Inputs
+from staylens.inputs import DEFAULT_YEAR, Inputs, standing_weather
 from staylens.operators.lookup import look_up
 from staylens.plans.counting import kept_counts, with_hotel_names, with_most_popular
 from staylens.records.bookings import screen_bookings
@@ -14,7 +14,7 @@ from staylens.session import run_together
 from staylens.sources.archive import restore_delivery
 from staylens.sources.tables import read_delivery_lines
 from staylens.storage.quarantine import REJECTED_BOOKINGS
-from staylens.storage.table_store import Changes, Table, TableStore
+from staylens.storage.table_store import Changes, Increments, Table, TableStore
 from staylens.storage.workspace import scratch_path
 
 
@@ -35,7 +35,7 @@ def open_summary(store: TableStore, summary: DataFrame) -> None:
         store.commit(Changes({COUNTS: opening}))
 
 
-def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> dict[Table, DataFrame]:
+def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> Increments:
     """What further bookings add to a stored summary: their counts and their rejects."""
     screened = screen_bookings(raw_bookings)
     counts = kept_counts(screened.accepted, weather).withColumn("added_cnt", F.col("all_cnt"))
@@ -71,7 +71,7 @@ def summary_merge_delivery(
     inputs = Inputs.from_tables(spark, data_dir, year)
     weather, delivery = run_together(
         spark,
-        inputs.standing_weather,
+        partial(standing_weather, inputs.weather_topic),
         partial(restore_delivery, read_delivery_lines(spark, data_dir)),
     )
     open_summary(store, kept_counts(inputs.bookings, weather))

@@ -10,7 +10,7 @@ WITH merged AS (
 )
 SELECT
     hotel_id, name AS hotel_name, m.* EXCLUDE (hotel_id, added_cnt),
-    list_extract((FROM tie_order), list_position([*COLUMNS('_stay_')], greatest(*COLUMNS('_stay_'))))
+    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
         AS most_popular,
     added_cnt
 FROM merged m

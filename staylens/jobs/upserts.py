@@ -5,6 +5,7 @@ which the greater position wins. Its cost therefore follows the load and not the
 repeated record changes nothing, and earlier messages are never read again.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from staylens.records.weather import READING_KEY, latest_readings, screen_weathe
 from staylens.schemas import POSITION
 from staylens.sources.topics import Offsets, Topic, offsets_after, offsets_at
 from staylens.storage.quarantine import REJECTED_HOTELS, REJECTED_WEATHER
-from staylens.storage.table_store import Changes, Table, TableStore
+from staylens.storage.table_store import Changes, Increments, Table, TableStore
 from staylens.storage.workspace import scratch_path
 
 HOTELS = Table("hotels", latest_hotels)
@@ -28,12 +29,42 @@ WEATHER_REJECTS = Table(REJECTED_WEATHER)
 SECOND_LOAD_FROM = end_of_year(DEFAULT_YEAR)
 
 
-def merge_hotel_load(store: TableStore, messages: DataFrame) -> None:
-    """Merge a load of hotel messages into the store, together with its rejects."""
+def _hotel_increments(messages: DataFrame) -> Increments:
     screened = screen_hotels(messages)
-    store.commit(
-        Changes({HOTELS: latest_hotels(screened.accepted), HOTEL_REJECTS: screened.rejected})
-    )
+    return {HOTELS: latest_hotels(screened.accepted), HOTEL_REJECTS: screened.rejected}
+
+
+def _weather_increments(messages: DataFrame) -> Increments:
+    screened = screen_weather(messages)
+    return {READINGS: latest_readings(screened.accepted), WEATHER_REJECTS: screened.rejected}
+
+
+def offsets_reached(store: TableStore) -> dict[int, int]:
+    """Where the next read of the store's topic starts."""
+    return {int(partition): at for partition, at in store.bookmark("offsets", {}).items()}
+
+
+def _resume(
+    store: TableStore,
+    topic: Topic,
+    increments: Callable[[DataFrame], Increments],
+    end: Offsets | None,
+) -> None:
+    """Records, rejects and offsets are one commit, so a run that stops is simply run again."""
+    start = offsets_reached(store)
+    messages = topic.read(start, end)
+    reached = {**start, **offsets_after(messages)}
+    store.commit(Changes(increments(messages), bookmarks={"offsets": reached}))
+
+
+def merge_hotel_load(store: TableStore, messages: DataFrame) -> None:
+    """Merge any load of hotel messages into the store, together with its rejects."""
+    store.commit(Changes(_hotel_increments(messages)))
+
+
+def resume_hotels(store: TableStore, topic: Topic, end: Offsets | None = None) -> None:
+    """Merge the hotel topic from the stored offsets on, up to ``end`` or to its last message."""
+    _resume(store, topic, _hotel_increments, end)
 
 
 def hotel_changes(store: TableStore) -> DataFrame:
@@ -56,25 +87,9 @@ def hotels_incremental_upsert(
     return hotel_changes(store)
 
 
-def offsets_reached(store: TableStore) -> dict[int, int]:
-    """Where the next read of the store's topic starts."""
-    return {int(partition): at for partition, at in store.bookmark("offsets", {}).items()}
-
-
 def resume_weather(store: TableStore, topic: Topic, end: Offsets | None = None) -> None:
-    """Merge the topic's messages from the stored offsets on, up to ``end`` or to the last.
-
-    Readings, rejects and offsets are one commit, so a run that stops is simply run again.
-    """
-    start = offsets_reached(store)
-    messages = topic.read(start, end)
-    screened = screen_weather(messages)
-    store.commit(
-        Changes(
-            {READINGS: latest_readings(screened.accepted), WEATHER_REJECTS: screened.rejected},
-            bookmarks={"offsets": {**start, **offsets_after(messages)}},
-        )
-    )
+    """Merge the weather topic from the stored offsets on, up to ``end`` or to its last message."""
+    _resume(store, topic, _weather_increments, end)
 
 
 def weather_changes(store: TableStore) -> DataFrame:

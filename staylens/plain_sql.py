@@ -15,6 +15,11 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def names() -> set[str]:
+    """The results that have a statement."""
+    return set(_texts())
+
+
 def own_text(name: str) -> str:
     """The statement's file, which expects the statements that it uses to exist as tables."""
     return _texts()[name]

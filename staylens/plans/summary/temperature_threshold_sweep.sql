@@ -1,6 +1,6 @@
 -- uses: matched_bookings, tie_order
 SELECT *,
-    list_extract((FROM tie_order), list_position([*COLUMNS('_stay_')], greatest(*COLUMNS('_stay_'))))
+    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
         AS most_popular
 FROM (
     SELECT threshold, hotel_id, sum(COLUMNS('_cnt$'))::BIGINT

@@ -1,7 +1,7 @@
 -- uses: matched_bookings, tie_order
 SELECT
     * EXCLUDE (mean_stay_days),
-    list_extract((FROM tie_order), list_position([*COLUMNS('_stay_')], greatest(*COLUMNS('_stay_'))))
+    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
         AS most_popular,
     mean_stay_days
 FROM (

@@ -1,7 +1,7 @@
 -- uses: kept_bookings, tie_order
 WITH months AS (
     SELECT *,
-        list_extract((FROM tie_order), list_position([*COLUMNS('_stay_')], greatest(*COLUMNS('_stay_'))))
+        list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
             AS most_popular
     FROM (
         SELECT hotel_id, date_trunc('month', checkin_day)::DATE AS month, sum(COLUMNS('_cnt$'))::BIGINT

@@ -64,6 +64,8 @@ class BookingFiles:
     def stream(self) -> DataFrame:
         """The bookings of all years, as their files land. A file must appear whole."""
         reader = self.spark.readStream.options(**batch_limit(self.files_per_batch))
+        # Without this, one name such as export[1].csv makes Spark read a batch's other files twice.
+        reader = reader.option("recursiveFileLookup", True)
         return self._with_origin(reader.csv(self._pattern(), **self._csv_options()))
 
     def years(self) -> list[int]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staylens.schemas import DELIVERY_LINES, RAW_BOOKINGS
-from staylens.storage.filesystem import glob_escaped
+from staylens.storage.filesystem import SharedPath, glob_escaped
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -33,9 +33,11 @@ def stream_table(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a Parquet table as files are added to it."""
-    parent, separator, name = glob_escaped(path.rstrip("/")).rpartition("/")
-    # The file source refuses a path that names a single file, but not a pattern that matches one.
-    pattern = f"{parent}{separator}{{{name}}}"
+    pattern = glob_escaped(path)
+    if SharedPath(spark, path).is_file():
+        # The file source refuses the path of a single file, but not a pattern that matches one.
+        parent, separator, name = pattern.rpartition("/")
+        pattern = f"{parent}{separator}{{{name}}}"
     return spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(pattern)
 
 

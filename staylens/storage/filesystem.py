@@ -43,6 +43,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file, and not a folder, is there."""
+        return self._fs.isFile(self._path)
+
     def matches_any(self) -> bool:
         """Whether the path, taken as a glob pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))

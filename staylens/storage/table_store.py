@@ -38,6 +38,9 @@ class Table:
     fold: Callable[[DataFrame], DataFrame] | None = None
 
 
+Increments = Mapping[Table, DataFrame]
+
+
 @dataclass(frozen=True)
 class Changes:
     """One commit: increments to ``add``, tables to ``replace`` and ``bookmarks`` to set.
@@ -45,7 +48,7 @@ class Changes:
     The rows must be folded already. Bookmarks are small JSON values, such as the offsets reached.
     """
 
-    add: Mapping[Table, DataFrame]
+    add: Increments
     replace: Mapping[Table, DataFrame] = field(default_factory=dict)
     bookmarks: Mapping[str, Any] = field(default_factory=dict)
 

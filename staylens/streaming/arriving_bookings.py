@@ -1,10 +1,12 @@
 """Streams of bookings against weather that stands still."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.inputs import DEFAULT_YEAR, Inputs
+from staylens.inputs import DEFAULT_YEAR, Inputs, standing_weather
 from staylens.jobs.stored_summary import booking_increments, current_summary, open_summary
 from staylens.plans.counting import CLEANED_COLUMNS, kept_bookings, kept_counts
 from staylens.records.bookings import screen_bookings
@@ -14,7 +16,7 @@ from staylens.sources.tables import read_delivery_lines
 from staylens.storage.quarantine import REJECTED_BOOKINGS
 from staylens.storage.table_store import Changes, TableStore
 from staylens.storage.workspace import scratch_path
-from staylens.streaming.micro_batches import Commit, maintain, triggered
+from staylens.streaming.micro_batches import Commit, maintain, triggered, wait_for
 
 KEPT_BOOKINGS = "kept_bookings"
 KEPT_SCHEMA = (
@@ -52,12 +54,11 @@ def stream_booking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and class the archived delivery's files as a stream, and return the appended table."""
     weather, delivery = run_together(
         spark,
-        Inputs.from_tables(spark, data_dir).standing_weather,
-        lambda: restore_delivery(read_delivery_lines(spark, data_dir)),
+        partial(standing_weather, Inputs.from_tables(spark, data_dir).weather_topic),
+        partial(restore_delivery, read_delivery_lines(spark, data_dir)),
     )
     output_root = scratch_path(spark, "booking-stream")
-    for query in follow_booking_files(delivery.stream(), weather, output_root):
-        query.awaitTermination()
+    wait_for(*follow_booking_files(delivery.stream(), weather, output_root))
     return read_kept_bookings(spark, output_root)
 
 
@@ -81,7 +82,7 @@ def stream_running_summary(
     """Carry a finished year's summary forward with the bookings of all other years."""
     store = TableStore(spark, store_dir or scratch_path(spark, "running-summary"))
     inputs = Inputs.from_tables(spark, data_dir, opening_year)
-    weather = inputs.standing_weather()
+    weather = standing_weather(inputs.weather_topic)
     open_summary(store, kept_counts(inputs.bookings, weather))
     arriving = inputs.booking_source.stream().where(F.col("folder_year") != opening_year)
     follow_running_summary(arriving, weather, store).awaitTermination()

@@ -40,6 +40,17 @@ def maintain(
     return triggered(stream, f"{store.root}/checkpoint", interval).foreachBatch(apply_once).start()
 
 
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several outputs of one micro-batch need. Lost blocks are recomputed."""

@@ -1,7 +1,7 @@
 -- uses: kept_bookings, hotels_latest, tie_order
 SELECT
     hotel_id, name AS hotel_name, c.* EXCLUDE (hotel_id, opening_cnt),
-    list_extract((FROM tie_order), list_position([*COLUMNS('_stay_')], greatest(*COLUMNS('_stay_'))))
+    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
         AS most_popular,
     opening_cnt
 FROM (

@@ -62,7 +62,7 @@ counts AS (
 )
 SELECT
     c.* EXCLUDE (set_aside_booking_cnt),
-    list_extract((FROM tie_order), list_position([*COLUMNS('_stay_')], greatest(*COLUMNS('_stay_'))))
+    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
         AS most_popular,
     set_aside_booking_cnt,
     set_aside_reading_cnt

@@ -48,6 +48,13 @@ def file_lines(files: dict[str, Sequence[str]]) -> list[dict]:
     ]
 
 
+def write_files(root: Path, files: dict[str, Sequence[str]]) -> str:
+    for path, lines in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text("".join(f"{line}\n" for line in lines), "utf-8")
+    return str(root)
+
+
 def message(value: str | bytes | None, offset: int, partition=0, sent="2016-06-02") -> dict:
     return {
         "msg_key": None,
