@@ -70,7 +70,7 @@ def resume_hotels(store: TableStore, topic: Topic, end: Offsets | None = None) -
 def hotel_changes(store: TableStore) -> DataFrame:
     """The stored hotels, each with the ``change`` that the latest load made to it."""
     stored, load = store.read_last_change(HOTELS)
-    return describe_upsert(stored, load, ["hotel_id"], POSITION).drop("previous")
+    return describe_upsert(stored, load, ["hotel_id"]).drop("previous")
 
 
 def hotels_incremental_upsert(
@@ -95,7 +95,7 @@ def resume_weather(store: TableStore, topic: Topic, end: Offsets | None = None)
 def weather_changes(store: TableStore) -> DataFrame:
     """The stored readings, each with its value before the latest run and that run's ``change``."""
     stored, load = store.read_last_change(READINGS)
-    return describe_upsert(stored, load, READING_KEY, POSITION).selectExpr(
+    return describe_upsert(stored, load, READING_KEY).selectExpr(
         *stored.columns, "previous.avg_tmp AS previous_tmp", "change"
     )
 

@@ -1,50 +1,52 @@
-"""Keeping the last row per key."""
+"""Keeping the last message per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.positions import position_rank
+from staylens.schemas import POSITION
 
-def latest_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], add_up: Sequence[str] = ()
-) -> DataFrame:
-    """One row per key: the one that is greatest in ``order``, with ``add_up`` summed over all.
+
+def latest_by_key(records: DataFrame, keys: Sequence[str], add_up: Sequence[str] = ()) -> DataFrame:
+    """One record per key: the one at the greatest position, with ``add_up`` summed over all.
 
     This is an aggregate and not a window, so every task reduces a hot key to one row before the
-    shuffle. The result has the input's columns and can be folded again with further rows.
+    shuffle. Each column has an aggregate of its own, and those that no one reads are pruned. The
+    result has the input's columns and can be folded again with further records.
     """
-    values = [name for name in rows.columns if name not in (*keys, *order, *add_up)]
-    latest = rows.groupBy(*keys).agg(
-        F.max(F.struct(*order, *values)).alias("_last"),
-        *(F.sum(name).alias(name) for name in add_up),
-    )
-    return latest.selectExpr(
-        *(f"_last.`{name}`" if name in (*order, *values) else f"`{name}`" for name in rows.columns)
+
+    def last(name: str) -> str:
+        if name in add_up:
+            return f"sum(`{name}`)"
+        return f"max({name})" if name == "msg_partition" else f"max_by(`{name}`, _rank)"
+
+    values = [name for name in records.columns if name not in keys]
+    return (
+        records.withColumn("_rank", position_rank())
+        .groupBy(*keys)
+        .agg(*(F.expr(last(name)).alias(name) for name in values))
+        .select(*records.columns)
     )
 
 
-def describe_upsert(
-    stored: DataFrame, load: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def describe_upsert(stored: DataFrame, load: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table that merging ``load`` into ``stored`` gives, and what happened to each row.
 
-    Both inputs have one row per key. ``previous`` is the stored row, if any. ``change`` is
-    ``inserted``, ``updated``, ``stale`` (the load's row was not later and lost) or ``untouched``.
+    Both inputs have one record per key. ``previous`` is the stored one, if any. ``change`` is
+    ``inserted``, ``updated``, ``stale`` (the load's record was not later) or ``untouched``.
     """
-    values = [name for name in stored.columns if name not in keys]
-    row = F.struct(*values)
-    both = stored.select(*keys, row.alias("previous")).join(
-        load.select(*keys, row.alias("offered")), list(keys), "full"
+    record = F.struct(*(name for name in stored.columns if name not in keys))
+    both = stored.select(*keys, record.alias("previous")).join(
+        load.select(*keys, record.alias("offered")), list(keys), "full"
     )
     previous, offered = F.col("previous"), F.col("offered")
-    is_later = F.struct(*(offered[name] for name in order)) > F.struct(
-        *(previous[name] for name in order)
-    )
+    stored_at, offered_at = (F.struct(*(row[n] for n in POSITION)) for row in (previous, offered))
     change = (
         F.when(previous.isNull(), "inserted")
         .when(offered.isNull(), "untouched")
-        .when(is_later, "updated")
+        .when(offered_at > stored_at, "updated")
         .otherwise("stale")
     )
     winner = F.when(F.col("change").isin("inserted", "updated"), offered).otherwise(previous)

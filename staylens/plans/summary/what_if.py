@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.positions import position_rank
 from staylens.functions.stays import STANDARD_SCHEME, StayClass, StayScheme
 from staylens.functions.temperature import is_warm
 from staylens.inputs import DEFAULT_YEAR, Inputs, end_of_year
@@ -18,7 +19,6 @@ from staylens.plans.counting import (
     warm_days,
     with_most_popular,
 )
-from staylens.schemas import POSITION
 
 THRESHOLDS = (-5, 0, 5, 10, 15, 20)
 
@@ -91,9 +91,10 @@ def restate(bookings: DataFrame, readings: DataFrame, published_at: datetime) ->
     ``readings`` are all accepted messages with their ``msg_time``. One aggregate yields both the
     old and the new reading of a day, so the bookings are read once.
     """
-    position = F.struct(*POSITION)
+    position = F.col("position")
     verdicts = (
-        readings.groupBy("hotel_id", F.col("day_text").alias("checkin"))
+        readings.withColumn("position", position_rank())
+        .groupBy("hotel_id", F.col("day_text").alias("checkin"))
         .agg(
             F.max_by("avg_tmp", F.when(F.col("msg_time") < published_at, position)).alias("old"),
             F.max_by("avg_tmp", position).alias("new"),

@@ -56,7 +56,7 @@ def screen_hotels(messages: DataFrame) -> Screened:
 
 def latest_hotels(records: DataFrame) -> DataFrame:
     """The last record per hotel, whole: fields of different versions are never mixed."""
-    return latest_by_key(records.selectExpr(*HOTEL_FIELDS, *POSITION), ["hotel_id"], POSITION)
+    return latest_by_key(records.selectExpr(*HOTEL_FIELDS, *POSITION), ["hotel_id"])
 
 
 @built_once

@@ -42,8 +42,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
     Filter on the temperature only after this: a cold correction must hide an earlier warm reading.
     """
-    ordered = readings.selectExpr(*READING_KEY, "avg_tmp", *POSITION)
-    return latest_by_key(ordered, READING_KEY, POSITION)
+    return latest_by_key(readings.selectExpr(*READING_KEY, "avg_tmp", *POSITION), READING_KEY)
 
 
 def on_calendar(readings: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from staylens.storage.table_store import Changes, Table, TableStore
 from staylens.storage.workspace import scratch_path
 from staylens.streaming.micro_batches import Commit, maintain
 
-_last_and_counted = partial(latest_by_key, order=POSITION, add_up=["accepted_cnt"])
+_last_and_counted = partial(latest_by_key, add_up=["accepted_cnt"])
 
 LIVE_HOTELS = Table("live_hotels", partial(_last_and_counted, keys=["hotel_id"]))
 LIVE_READINGS = Table("live_readings", partial(_last_and_counted, keys=READING_KEY))
