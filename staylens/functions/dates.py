@@ -15,10 +15,9 @@ LAST_DAY = "9999-12-31"
 SECONDS_PER_DAY = 86_400
 
 
-def _calendar_date(text: Column) -> Column:
-    """A real date that starts with ``yyyy-M-d``, read by the cast and so without a pattern."""
-    has_three_parts = (text.substr(5, 1) == "-") & text.substr(7, 2).contains("-")
-    return F.when(has_three_parts, text.try_cast("date"))
+def _usual_date(text: Column) -> Column:
+    """A real date that starts with ``yyyy-MM-d``, read by the cast and so without a pattern."""
+    return F.when((text >= "1") & (text < ":") & (text.substr(8, 1) == "-"), text.try_cast("date"))
 
 
 def _rolled_over_date(text: Column) -> Column:
@@ -35,7 +34,7 @@ def lenient_date(name: str) -> Column:
     parts and days outside the years 1 to 9999 give null.
     """
     text = F.col(name)
-    day = F.coalesce(_calendar_date(text), _rolled_over_date(text))
+    day = F.coalesce(_usual_date(text), _rolled_over_date(text))
     return F.when(day.between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")), day)
 
 
@@ -44,8 +43,8 @@ def plain_date(name: str) -> Column:
     """A real date written exactly ``yyyy-MM-dd``; every other spelling gives null."""
     text = F.col(name)
     is_padded = (F.octet_length(text) == 10) & (text.substr(8, 1) == "-")
-    is_plain = is_padded & text.substr(10, 1).between("0", "9") & (text >= FIRST_DAY)
-    return F.when(is_plain, _calendar_date(text))
+    is_plain = is_padded & (text.substr(5, 1) == "-") & text.substr(10, 1).between("0", "9")
+    return F.when(is_plain & (text >= FIRST_DAY), text.try_cast("date"))
 
 
 @built_once

@@ -69,10 +69,14 @@ def point_in_space(longitude: str = "longitude", latitude: str = "latitude") ->
     return F.when(is_located(longitude, latitude), point)
 
 
+def length_of(x: Column, y: Column, z: Column) -> Column:
+    """The length of a vector in space."""
+    return F.sqrt(x**2 + y**2 + z**2)
+
+
 def chord_between(one: Column, other: Column) -> Column:
     """The straight distance between two points in space."""
-    dx, dy, dz = (one[axis] - other[axis] for axis in AXES)
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+    return length_of(*(one[axis] - other[axis] for axis in AXES))
 
 
 def chord_of_arc(distance_km: float) -> float:

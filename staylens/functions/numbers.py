@@ -1,4 +1,11 @@
-"""Reading numbers from text, and writing them back."""
+"""Reading numbers from text, and writing them back.
+
+The patterns below define what is accepted, but a match costs several times as much as a cast. Each
+reader therefore tries its pattern only on the rare texts about which the two could disagree.
+"""
+
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,36 +15,42 @@ from staylens.functions.reuse import built_once
 # The accepted spellings. Padding is any run of characters up to U+0020.
 PADDING = r"[\x00-\x20]*+"
 STRICT_INTEGER = r"\A[+-]?[0-9]++\z"
-LENIENT_INTEGER = rf"\A{PADDING}([+-]?[0-9]++)(?:\.[0-9]*+)?{PADDING}\z"
+LENIENT_INTEGER = rf"\A{PADDING}[+-]?[0-9]++(?:\.[0-9]*+)?{PADDING}\z"
 DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?[dDfF]?"
 NUMBER = rf"\A{PADDING}[+-]?(?:{DECIMAL}|NaN|Infinity){PADDING}\z"
 
 MAX_DOUBLE_DIGITS = 17
 
 
+def _starts_with_digit(text: Column) -> Column:
+    return (text >= "0") & (text < ":")
+
+
 @built_once
 def strict_integer(name: str) -> Column:
     """An optional sign and ASCII digits as a bigint; padding or overflow gives null."""
     text = F.col(name)
-    return F.when(text.rlike(STRICT_INTEGER), text.try_cast("bigint"))
+    is_unpadded = _starts_with_digit(text) & _starts_with_digit(text.substr(-1, 1))
+    return F.when(is_unpadded | text.rlike(STRICT_INTEGER), text.try_cast("bigint"))
 
 
 @built_once
 def lenient_integer(name: str, data_type: str = "bigint") -> Column:
     """An integer that may be padded or carry a fraction, which is cut off: ``' +2.9'`` is 2."""
     text = F.col(name)
-    # The plain cast settles nearly every row at a fraction of the pattern's cost. The only text
-    # that it takes and the pattern refuses is padded with DEL.
-    plain = F.when(~text.contains("\x7f"), text.try_cast(data_type))
-    whole_part = F.nullif(F.regexp_extract(text, LENIENT_INTEGER, 1), F.lit(""))
-    return F.coalesce(plain, whole_part.try_cast(data_type))
+    # The cast refuses a fraction, and takes DEL for padding.
+    is_usual = _starts_with_digit(text) & ~text.contains(".") & ~text.contains("\x7f")
+    whole_part = F.substring_index(text, ".", 1)
+    return F.when(is_usual, text).when(text.rlike(LENIENT_INTEGER), whole_part).try_cast(data_type)
 
 
 @built_once
 def number(name: str) -> Column:
     """A decimal with optional exponent and type suffix, ``NaN`` or ``Infinity``, as a double."""
     text = F.col(name)
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    # The cast also takes hexadecimals, and "nan" and "inf" in any case.
+    is_usual = reduce(operator.and_, (~text.contains(letter) for letter in "xXnN"))
+    return F.when(is_usual | text.rlike(NUMBER), text.try_cast("double"))
 
 
 @built_once

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.geo import AXES
+from staylens.functions.geo import AXES, EARTH_RADIUS_KM, length_of
 from staylens.functions.reuse import built_once
 
 
@@ -15,6 +15,23 @@ def cell_of(point: str, side: float) -> Column:
     return F.struct(*(F.floor(F.col(point)[axis] / side).alias(axis) for axis in AXES))
 
 
+@built_once
+def gap_to_cell(point: str, cell: str, side: float) -> Column:
+    """The distance from a point to the nearest spot of a cell; 0 inside it."""
+    offsets = (F.abs(F.col(point)[axis] - _centre(cell, axis, side)) for axis in AXES)
+    return length_of(*(F.greatest(offset - side / 2, F.lit(0.0)) for offset in offsets))
+
+
+@built_once
+def meets_surface(cell: str, side: float) -> Column:
+    """False for most cells that lie wholly above or below the Earth's surface."""
+    return F.abs(length_of(*(_centre(cell, axis, side) for axis in AXES)) - EARTH_RADIUS_KM) <= side
+
+
+def _centre(cell: str, axis: str, side: float) -> Column:
+    return (F.col(cell)[axis] + 0.5) * side
+
+
 def cell_members(points: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
     """One row per cell: ``members``, in order of ``id``, and whether the cell ``is_crowded``.
 

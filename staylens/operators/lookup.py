@@ -23,3 +23,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         .join(table.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join shuffle a table that grows with the data.
+
+    Spark guesses the size of a parsed topic from its compressed files, and the guess can be twenty
+    times too low. A merge join spills where it must, and both of its sides start at once.
+    """
+    return table.hint("merge")

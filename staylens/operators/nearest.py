@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geo import AXES, arc_of_chord, chord_between, chord_of_arc
-from staylens.operators.grid import cell_members, cell_of
-from staylens.operators.lookup import look_up
+from staylens.operators.fence import fence
+from staylens.operators.grid import cell_members, cell_of, gap_to_cell, meets_surface
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.storage.workspace import materialize
 
 CELL_CAPACITY = 64
@@ -68,30 +69,37 @@ def nearest_within(
 
 def _visit_cells(seekers: DataFrame, side: float) -> DataFrame:
     """One row per cell within a seeker's reach; a seeker that has a ``cell`` stays inside it."""
+    reach = F.col("reach") + RESOLUTION_KM
     for axis in AXES:
-        centre, reach = F.col("point")[axis], F.col("reach") + RESOLUTION_KM
+        centre = F.col("point")[axis]
         first, last = F.floor((centre - reach) / side), F.floor((centre + reach) / side)
         if "cell" in seekers.columns:
             edge = F.col("cell")[axis] * SUBDIVISION
             first, last = F.greatest(first, edge), F.least(last, edge + (SUBDIVISION - 1))
-        seekers = seekers.withColumn(axis, F.explode(F.when(first <= last, F.sequence(first, last))))
-    return seekers.withColumn("cell", F.struct(*AXES)).drop(*AXES)
+        strips = F.when(first <= last, F.sequence(first, last))
+        seekers = seekers.withColumn(axis, F.explode(strips))
+    return (
+        seekers.withColumn("cell", F.struct(*AXES))
+        .drop(*AXES)
+        .where((gap_to_cell("point", "cell", side) <= reach) & meets_surface("cell", side))
+    )
 
 
 def _search(visits: DataFrame, placed: DataFrame, by: Sequence[str], capacity: int) -> DataFrame:
     """Per seeker, the ``best`` member of the visited cells, and which of them are crowded."""
     cell_key = [*by, "cell"]
-    measured = F.transform(
-        "members",
-        lambda member: F.struct(
-            chord_between(member["point"], F.col("point")).alias("chord"), member.alias("nearest")
-        ),
-    )
+    chords = F.transform("members.point", lambda point: chord_between(point, F.col("point")))
+    # Members are in order of id, so the first of several equally near ones has the lowest.
+    nearest = F.expr("element_at(members, int(array_position(chords, array_min(chords))))")
+    best = F.struct(F.array_min("chords").alias("chord"), nearest.alias("nearest"))
     return (
-        look_up(visits, cell_members(placed, cell_key, capacity), cell_key)
+        look_up(visits, never_broadcast(cell_members(placed, cell_key, capacity)), cell_key)
+        .withColumn("chords", chords)
+        .withColumn("best", best)
+        .transform(fence, "best")
         .groupBy(*by, "id", "point", "reach")
         .agg(
-            F.min(F.array_min(measured)).alias("best"),
+            F.min("best").alias("best"),
             F.collect_list(F.when(F.col("is_crowded"), F.col("cell"))).alias("crowded_cells"),
         )
     )

@@ -1,25 +1,29 @@
 """Chains of nearby points, found exactly without listing the pairs of neighbours.
 
 Cells are so small that all points of one cell are neighbours (Gan and Tao, SIGMOD 2015). It is then
-enough to know which cells touch, and one pair of points in range proves that two do.
+enough to know which cells touch, and one pair of points in range proves that two do. A few points
+of each cell are tried first. Only cells that this leaves in different groups are searched in full.
 """
 
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.geo import AXES, EARTH_RADIUS_KM, chord_between, chord_of_arc
+from staylens.functions.geo import AXES, chord_between, chord_of_arc
 from staylens.operators.components import connected_components, with_component
 from staylens.operators.fence import fence
-from staylens.operators.grid import cell_members, cell_of
+from staylens.operators.grid import cell_members, cell_of, meets_surface
 from staylens.operators.lookup import look_up
 from staylens.operators.nearest import nearest_within
 from staylens.storage.workspace import materialize
 
 CELL_CAPACITY = 16
 
+# A cell goes by its anchor, the lowest id in it.
+PAIR = ("anchor", "other_anchor")
+
 # A neighbour is at most two cells away on each axis. Of two opposite steps, one is enough.
 STEPS = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
 
@@ -39,12 +43,12 @@ def proximity_groups(
     anchored = look_up(placed, anchors, ["cell"]).drop("cell")
 
     pairs = materialize(_compare_cells(cells, side, radius), "cell-pairs")
-    links = pairs.where("touches").select("anchor", "other_anchor")
-    undecided = pairs.where("NOT touches").select("anchor", "other_anchor")
+    components = connected_components(pairs.where("touches").select(*PAIR))
+    undecided = materialize(_still_apart(pairs.where("NOT touches"), components), "cell-pairs")
     if not undecided.isEmpty():
-        links = links.unionByName(_decide_crowded(undecided, anchored, radius_km, capacity))
-    grouped = with_component(anchored, "anchor", connected_components(links), "group_id")
-    return grouped.select("id", "group_id")
+        further_links = _decide_crowded(undecided, anchored, radius_km, capacity)
+        components = connected_components(components.union(further_links))
+    return with_component(anchored, "anchor", components, "group_id").select("id", "group_id")
 
 
 def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
@@ -55,7 +59,7 @@ def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
     adjacent = (
         cells.select("cell", F.expr(f"explode(array({steps}))").alias("step"))
         .select("cell", stepped.alias("other_cell"))
-        .where(_meets_surface("other_cell", side))
+        .where(meets_surface("other_cell", side))
     )
     others = cells.toDF(*(f"other_{name}" for name in cells.columns))
     touches = F.exists(
@@ -64,27 +68,32 @@ def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
             "other_members", lambda other: chord_between(one["point"], other["point"]) <= radius
         ),
     )
-    compared = adjacent.join(others, "other_cell").join(cells, "cell").withColumn("touches", touches)
     return (
-        fence(compared, "touches")
+        adjacent.join(others, "other_cell")
+        .join(cells, "cell")
+        .withColumn("touches", touches)
+        .transform(fence, "touches")
         .where("touches OR is_crowded OR other_is_crowded")
         .select("anchor", "other_anchor", "touches")
     )
 
 
-def _meets_surface(cell: str, side: float) -> Column:
-    """False for most cells that lie wholly above or below the Earth's surface."""
-    x, y, z = ((F.col(cell)[axis] + 0.5) * side for axis in AXES)
-    return F.abs(F.sqrt(x * x + y * y + z * z) - EARTH_RADIUS_KM) <= side
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs of cells that no chain of other cells connects already."""
+    for end in PAIR:
+        pairs = with_component(pairs, end, components, f"{end}_group")
+    return pairs.where("anchor_group != other_anchor_group").select(*PAIR)
 
 
 def _decide_crowded(
     undecided: DataFrame, anchored: DataFrame, radius_km: float, capacity: int
 ) -> DataFrame:
     """The undecided pairs that do touch: each point of one cell seeks any point of the other."""
+    sought = ["other_anchor"]
     seekers = look_up(anchored, undecided, ["anchor"])
-    candidates = anchored.withColumnRenamed("anchor", "other_anchor")
+    others = anchored.withColumnRenamed("anchor", "other_anchor")
+    candidates = look_up(others, undecided, sought, "left_semi")
     found = nearest_within(
-        seekers, candidates, ["other_anchor"], radius_km, any_will_do=True, capacity=capacity
+        seekers, candidates, sought, radius_km, any_will_do=True, capacity=capacity
     )
-    return found.join(anchored, "id").select("anchor", "other_anchor").distinct()
+    return found.join(anchored, "id").select(*PAIR).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.stays import STANDARD_SCHEME, StayScheme
 from staylens.functions.temperature import FREEZING, is_warm
-from staylens.operators.lookup import look_up
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.records.bookings import classify
 
 HOTEL_DAY = ["hotel_id", "checkin"]
@@ -20,7 +20,7 @@ CLEANED_COLUMNS = ("id", "hotel_id", "checkin", "checkout", "avg_tmp", "stay_typ
 
 def checkin_readings(weather: DataFrame) -> DataFrame:
     """The current readings under the names that bookings use: (hotel_id, checkin, avg_tmp)."""
-    return weather.selectExpr("hotel_id", "day_text AS checkin", "avg_tmp")
+    return never_broadcast(weather.selectExpr("hotel_id", "day_text AS checkin", "avg_tmp"))
 
 
 def warm_days(weather: DataFrame, warm_above: float = FREEZING) -> DataFrame:

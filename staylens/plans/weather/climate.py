@@ -9,7 +9,7 @@ from staylens.functions.stays import LONGEST_STAY, is_regular_stay
 from staylens.functions.temperature import FREEZING, is_finite, is_warm
 from staylens.inputs import Inputs
 from staylens.operators.fence import fence
-from staylens.operators.lookup import look_up
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.operators.median import exact_median
 from staylens.plans.counting import kept_bookings
 from staylens.records.weather import on_calendar
@@ -32,7 +32,7 @@ def stay_weather(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     readings = F.coalesce(F.array_compact(own_days), F.array().cast("array<double>"))
     total = F.aggregate("readings", F.lit(0.0), lambda so_far, reading: so_far + reading)
     return (
-        look_up(stays, _calendar_blocks(weather), ["hotel_id", "block"], "left")
+        look_up(stays, never_broadcast(_calendar_blocks(weather)), ["hotel_id", "block"], "left")
         .withColumn("readings", readings)
         .select(
             "id",

@@ -7,7 +7,7 @@ from staylens.functions.dates import lenient_date
 from staylens.functions.geo import point_in_space
 from staylens.functions.temperature import FREEZING, is_finite
 from staylens.inputs import Inputs
-from staylens.operators.lookup import look_up
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.operators.nearest import nearest_within
 from staylens.plans.counting import HOTEL_DAY, checkin_readings, day_totals
 from staylens.plans.quality.losses import unmatched_bookings
@@ -34,7 +34,7 @@ def recent_readings(
         .selectExpr("hotel_id", "date_add(day, age_days) AS day", "avg_tmp", "age_days")
     )
     unmatched = unmatched_bookings(bookings, weather).withColumn("day", lenient_date("checkin"))
-    return look_up(unmatched, carried, ["hotel_id", "day"], "left").select(
+    return look_up(unmatched, never_broadcast(carried), ["hotel_id", "day"], "left").select(
         "folder_year",
         "id",
         *HOTEL_DAY,

@@ -66,14 +66,14 @@ def follow_closing_summary(
             ledger = _open_days(store, entries, _clock(reached), lateness)
             commit(Changes(additions, {LEDGER: ledger}, {"days_reached": reached}))
 
-    source = F.when(F.isnull("reading"), SOURCES[0]).otherwise(SOURCES[1])
+    source = F.when(F.isnull("avg_tmp"), SOURCES[0]).otherwise(SOURCES[1])
     events = stay_events(raw_bookings, weather_messages).withColumn("source", source)
     return maintain(events, store, update, interval)
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
     """Add the number of the check-in ``day``. Some hotels write it with slashes throughout."""
-    hyphenated = rows.withColumn("day", F.translate("checkin", "/", "-"))
+    hyphenated = rows.withColumn("day", F.replace("checkin", F.lit("/"), F.lit("-")))
     return fence(hyphenated.withColumn("day", F.unix_date(lenient_date("day"))), "day")
 
 

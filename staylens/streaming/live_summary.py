@@ -5,11 +5,12 @@ For the days that a micro-batch touches, the summary gets the difference between
 contribute now and what they contributed before. A cold correction makes that negative.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import lenient_date, utc_day
+from staylens.functions.positions import position_rank
 from staylens.functions.stays import STANDARD_SCHEME
 from staylens.functions.temperature import is_warm
 from staylens.inputs import Inputs
@@ -26,9 +27,12 @@ LEDGER_KEY = [*HOTEL_DAY, "folder_year"]
 SUMMARY_KEY = ["folder_year", "hotel_id"]
 
 
+def _last_reading() -> tuple[Column, Column]:
+    return F.max_by("avg_tmp", "position").alias("avg_tmp"), F.max("position").alias("position")
+
+
 def _fold_ledger(entries: DataFrame) -> DataFrame:
-    last_reading = F.max("reading").alias("reading")
-    return entries.groupBy(*LEDGER_KEY).agg(*STANDARD_SCHEME.sums(), last_reading)
+    return entries.groupBy(*LEDGER_KEY).agg(*STANDARD_SCHEME.sums(), *_last_reading())
 
 
 LEDGER = Table("ledger", _fold_ledger)
@@ -39,7 +43,7 @@ def stay_events(raw_bookings: DataFrame, weather_messages: DataFrame) -> DataFra
     """Valid bookings and accepted readings as one stream, each with the day it was sent.
 
     A booking has its typed columns and ``stay_type``. A reading has ``hotel_id``, its day as
-    ``checkin``, and ``reading``: its position and temperature.
+    ``checkin``, ``avg_tmp`` and its place in the topic.
     """
     bookings = classify(screen_bookings(raw_bookings).accepted_with("date_time"))
     bookings = bookings.withColumn("sent_day", lenient_date("date_time"))
@@ -47,7 +51,8 @@ def stay_events(raw_bookings: DataFrame, weather_messages: DataFrame) -> DataFra
     readings = readings.select(
         "hotel_id",
         F.col("day_text").alias("checkin"),
-        F.struct(*POSITION, "avg_tmp").alias("reading"),
+        "avg_tmp",
+        *POSITION,
         utc_day("msg_time").alias("sent_day"),
     )
     return bookings.drop("date_time", "stay_days").unionByName(readings, allowMissingColumns=True)
@@ -55,9 +60,8 @@ def stay_events(raw_bookings: DataFrame, weather_messages: DataFrame) -> DataFra
 
 def ledger_entries(events: DataFrame) -> DataFrame:
     """A batch of events reduced to ledger rows; the counts of a reading's row mean nothing."""
-    last_reading = F.max("reading").alias("reading")
-    dated = events.where("checkin IS NOT NULL")
-    return dated.groupBy(*LEDGER_KEY).agg(*STANDARD_SCHEME.counts(), last_reading)
+    dated = events.where("checkin IS NOT NULL").withColumn("position", position_rank())
+    return dated.groupBy(*LEDGER_KEY).agg(*STANDARD_SCHEME.counts(), *_last_reading())
 
 
 def summary_difference(store: TableStore, entries: DataFrame) -> DataFrame:
@@ -69,8 +73,8 @@ def summary_difference(store: TableStore, entries: DataFrame) -> DataFrame:
         rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
     day, is_stored = Window.partitionBy(*HOTEL_DAY), F.col("is_stored")
     readings = {
-        "now": F.max("reading").over(day)["avg_tmp"],
-        "before": F.max(F.when(is_stored, F.col("reading"))).over(day)["avg_tmp"],
+        "now": F.max_by("avg_tmp", "position").over(day),
+        "before": F.max_by("avg_tmp", F.when(is_stored, F.col("position"))).over(day),
     }
     sign = is_warm("now").cast("int") - (is_stored & is_warm("before")).cast("int")
     signed = (
