@@ -1,6 +1,7 @@
 """Every job and report that runs on a folder of input tables, by name."""
 
 from staylens.jobs.backfill import summary_backfill_years
+from staylens.jobs.replay import weather_quarantine_replay
 from staylens.jobs.stored_summary import summary_merge_delivery
 from staylens.jobs.upserts import hotels_incremental_upsert, weather_incremental_upsert
 from staylens.jobs.yearly_summary import (
@@ -27,6 +28,7 @@ from staylens.plans.hotels.places import (
     hotel_districts,
     hotel_duplicate_clusters,
     hotel_geohash_check,
+    summary_by_house,
 )
 from staylens.plans.ingest.bookings import (
     bookings_cleaned,
@@ -61,6 +63,7 @@ from staylens.plans.summary.hotel_summary import (
 from staylens.plans.summary.what_if import (
     summary_custom_bands,
     summary_restatement,
+    summary_without_repeats,
     temperature_threshold_sweep,
 )
 from staylens.plans.trends.guests import family_stay_preference, stay_mix_by_temperature
@@ -72,46 +75,39 @@ from staylens.plans.trends.periods import (
 from staylens.plans.trends.regions import stay_summary_by_region, top_hotels_per_country
 from staylens.plans.weather.climate import geohash_monthly_climate, whole_stay_weather
 from staylens.plans.weather.coverage import weather_coverage_gaps, weather_revisions
-from staylens.plans.weather.rescue import checkin_weather_asof, checkin_weather_nearby
+from staylens.plans.weather.delays import weather_delay_sweep
+from staylens.plans.weather.outliers import weather_outliers
+from staylens.plans.weather.rescue import (
+    checkin_weather_asof,
+    checkin_weather_nearby,
+    summary_with_rescued_weather,
+)
 from staylens.streaming.arriving_bookings import stream_booking_files, stream_running_summary
 from staylens.streaming.closing_summary import stream_summary_bounded_lateness
 from staylens.streaming.latest_tables import stream_hotels_latest, stream_weather_latest
 from staylens.streaming.live_summary import stream_summary_corrections
 from staylens.streaming.topic_health import stream_topic_health
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        summary_backfill_years,
-        summary_merge_delivery,
-        hotels_incremental_upsert,
-        weather_incremental_upsert,
+SUBJECTS = {
+    "Publishing the summary": (
         hotel_stay_summary,
         hotel_stay_summary_files,
         strict_run_check,
-        demand_temperature_fit,
-        hotel_demand_forecast,
-        hotel_segments,
-        stay_class_model,
-        temperature_gap_model,
-        approx_profile_counts,
-        approx_stay_quantiles,
-        approx_busy_hotels,
-        hotel_address_repair,
-        hotel_field_recovery,
-        hotel_exact_duplicates,
-        hotel_as_text,
-        hotel_change_history,
-        hotel_geohash_check,
-        hotel_duplicate_clusters,
-        hotel_districts,
+        summary_backfill_years,
+        summary_preview_top20,
+        profile_counts,
+        hotel_drilldown,
+    ),
+    "Loading bookings": (
+        scan_bookings_csv,
+        booking_files_audit,
         bookings_typed,
         bookings_quarantine,
+        lenient_dates,
         stay_classes,
         bookings_cleaned,
-        lenient_dates,
-        scan_bookings_csv,
-        booking_files_audit,
+    ),
+    "Loading the topics": (
         hotels_parsed,
         hotels_latest,
         hotel_quarantine,
@@ -119,38 +115,78 @@ REPORTS = {
         weather_latest,
         weather_quarantine,
         topic_offsets_report,
+    ),
+    "Incremental loads": (
+        hotels_incremental_upsert,
+        weather_incremental_upsert,
+        weather_quarantine_replay,
+        summary_merge_delivery,
+    ),
+    "Streams": (
+        stream_hotels_latest,
+        stream_weather_latest,
+        stream_topic_health,
+        stream_booking_files,
+        stream_running_summary,
+        stream_summary_corrections,
+        stream_summary_bounded_lateness,
+    ),
+    "Data quality": (
         input_column_profile,
-        repeated_booking_ids,
-        doubtful_stay_causes,
+        booking_funnel,
         bookings_without_weather,
         hotels_without_record,
-        booking_funnel,
         hotel_source_reconciliation,
-        summary_preview_top20,
-        profile_counts,
-        hotel_drilldown,
+        repeated_booking_ids,
+        doubtful_stay_causes,
+    ),
+    "Hotel records": (
+        hotel_address_repair,
+        hotel_field_recovery,
+        hotel_exact_duplicates,
+        hotel_change_history,
+        hotel_as_text,
+        hotel_geohash_check,
+        hotel_duplicate_clusters,
+        hotel_districts,
+    ),
+    "Weather": (
+        weather_coverage_gaps,
+        weather_revisions,
+        weather_outliers,
+        weather_delay_sweep,
+        checkin_weather_asof,
+        checkin_weather_nearby,
+        whole_stay_weather,
+        geohash_monthly_climate,
+    ),
+    "The summary under other rules": (
         temperature_threshold_sweep,
         summary_custom_bands,
         summary_restatement,
-        family_stay_preference,
-        stay_mix_by_temperature,
+        summary_without_repeats,
+        summary_with_rescued_weather,
+        summary_by_house,
+    ),
+    "Trends": (
+        stay_summary_by_region,
+        top_hotels_per_country,
         stay_summary_by_month,
         summary_year_over_year,
         hotel_nightly_occupancy,
-        stay_summary_by_region,
-        top_hotels_per_country,
-        whole_stay_weather,
-        geohash_monthly_climate,
-        weather_coverage_gaps,
-        weather_revisions,
-        checkin_weather_asof,
-        checkin_weather_nearby,
-        stream_booking_files,
-        stream_running_summary,
-        stream_summary_bounded_lateness,
-        stream_hotels_latest,
-        stream_weather_latest,
-        stream_summary_corrections,
-        stream_topic_health,
-    )
+        family_stay_preference,
+        stay_mix_by_temperature,
+    ),
+    "Estimates and models": (
+        approx_profile_counts,
+        approx_stay_quantiles,
+        approx_busy_hotels,
+        hotel_segments,
+        stay_class_model,
+        temperature_gap_model,
+        demand_temperature_fit,
+        hotel_demand_forecast,
+    ),
 }
+
+REPORTS = {report.__name__: report for reports in SUBJECTS.values() for report in reports}

@@ -11,10 +11,11 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import SparkSession
 
-from staylens.catalog import REPORTS
+from staylens.catalog import REPORTS, SUBJECTS
 from staylens.functions.temperature import FREEZING
 from staylens.inputs import Inputs, standing_weather
 from staylens.jobs.backfill import backfill
+from staylens.jobs.replay import replay_weather
 from staylens.jobs.stored_summary import current_summary, merge_delivery, open_summary
 from staylens.jobs.upserts import resume_hotels, resume_weather
 from staylens.jobs.yearly_summary import RunOptions, StrictRunError, run_summary
@@ -36,7 +37,7 @@ Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
 OPTIONS = {
-    "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of the reports below"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet instead of printing it"},
     "--year": {"required": True, "type": int},
@@ -120,6 +121,11 @@ def _load_weather(spark: SparkSession, args: Arguments) -> None:
     resume_weather(TableStore(spark, args.store), _topic(spark, args.weather))
 
 
+def _replay_weather(spark: SparkSession, args: Arguments) -> None:
+    """mend the rejects of load-weather and merge them into its table"""
+    replay_weather(TableStore(spark, args.store))
+
+
 def _follow_hotels(spark: SparkSession, args: Arguments) -> None:
     """stream the hotel topic into a table of current records"""
     messages = _topic(spark, args.hotels).stream()
@@ -180,6 +186,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "merge-delivery": (_merge_delivery, ("--year", *SOURCES, "--delivery", "--store", "--opening")),
     "load-hotels": (_load_hotels, ("--hotels", "--store")),
     "load-weather": (_load_weather, ("--weather", "--store")),
+    "replay-weather": (_replay_weather, ("--store",)),
     "follow-hotels": (_follow_hotels, ("--hotels", "--store", "--interval")),
     "follow-weather": (_follow_weather, ("--weather", "--store", "--interval")),
     "follow-health": (_follow_health, ("--hotels", "--weather", "--store", "--interval")),
@@ -196,13 +203,23 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
 }
 
 
+def _report_list() -> str:
+    """Every report with the first line of its documentation, by subject."""
+    lines = []
+    for subject, reports in SUBJECTS.items():
+        lines.append(f"\n{subject}:")
+        for report in reports:
+            lines.append(f"  {report.__name__}\n      {report.__doc__.splitlines()[0]}")
+    return "\n".join(lines)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        "staylens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
-    )
+    layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
+    parser = argparse.ArgumentParser("staylens", description=__doc__, **layout)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, options) in COMMANDS.items():
-        command_parser = commands.add_parser(name, help=command.__doc__)
+        epilog = _report_list() if command is _report else None
+        command_parser = commands.add_parser(name, help=command.__doc__, epilog=epilog, **layout)
         command_parser.set_defaults(command=command)
         for option in options:
             command_parser.add_argument(option, **OPTIONS[option])

@@ -26,6 +26,11 @@ def _rolled_over_date(text: Column) -> Column:
     return F.when(text.rlike(LENIENT_DATE), F.date_add(F.add_months(new_year, month - 1), day - 1))
 
 
+def _leading_date(text: Column) -> Column:
+    day = F.coalesce(_usual_date(text), _rolled_over_date(text))
+    return F.when(day.between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")), day)
+
+
 @built_once
 def lenient_date(name: str) -> Column:
     """The day that a text starts with. Parts may be unpadded and roll over when out of range.
@@ -33,9 +38,13 @@ def lenient_date(name: str) -> Column:
     ``2016-1-5 12:00`` is 5 January 2016 and ``2016-13-45`` is 14 February 2017. Slashes, signed
     parts and days outside the years 1 to 9999 give null.
     """
-    text = F.col(name)
-    day = F.coalesce(_usual_date(text), _rolled_over_date(text))
-    return F.when(day.between(F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")), day)
+    return _leading_date(F.col(name))
+
+
+@built_once
+def intended_date(name: str) -> Column:
+    """Like :func:`lenient_date`, but also for the senders who write their days with slashes."""
+    return _leading_date(F.replace(name, F.lit("/"), F.lit("-")))
 
 
 @built_once

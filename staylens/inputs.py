@@ -101,4 +101,5 @@ class Inputs:
 
 def standing_weather(topic: Topic) -> DataFrame:
     """The topic's current readings, computed now, for a job that joins them more than once."""
-    return materialize(latest_readings(screen_weather(topic.read()).accepted).drop(*POSITION), "weather")
+    weather = latest_readings(screen_weather(topic.read()).accepted)
+    return materialize(weather.drop(*POSITION), "weather")

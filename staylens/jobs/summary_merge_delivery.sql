@@ -10,8 +10,9 @@ WITH merged AS (
 )
 SELECT
     hotel_id, name AS hotel_name, m.* EXCLUDE (hotel_id, added_cnt),
-    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
-        AS most_popular,
+    list_extract(
+        (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
+    ) AS most_popular,
     added_cnt
 FROM merged m
 LEFT JOIN hotels_latest USING (hotel_id)

@@ -109,6 +109,7 @@ def weather_incremental_upsert(
     """Load the weather topic up to the offsets of a moment, resume it, and show what changed."""
     store = TableStore(spark, store_dir or scratch_path(spark, "weather"))
     inputs = Inputs.from_tables(spark, data_dir)
-    resume_weather(store, inputs.weather_topic, offsets_at(inputs.weather_messages, second_run_from))
+    first_end = offsets_at(inputs.weather_messages, second_run_from)
+    resume_weather(store, inputs.weather_topic, first_end)
     resume_weather(store, inputs.weather_topic)
     return weather_changes(store)

@@ -48,7 +48,7 @@ def fill_gaps(days: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def _with_guesses(days: DataFrame) -> DataFrame:
-    """Add ``line`` and ``median_offset`` (median minus line). Neither uses the day's own reading."""
+    """Add ``line`` and ``median_offset`` (median minus line), both without the day's reading."""
     own_calendar = "OVER (PARTITION BY hotel_id ORDER BY day_no)"
     calendar = Window.partitionBy("hotel_id").orderBy("day_no")
     surrounding = F.concat(
@@ -80,7 +80,7 @@ def _disagreement() -> Column:
 
 
 def _fit(known: DataFrame) -> tuple[list[float], float]:
-    """The least-squares pull per level of disagreement, from 0 to 1, and the mean of all readings."""
+    """The least-squares pull (0 to 1) per level of disagreement, and the mean of all readings."""
     offset, miss = F.col("median_offset"), F.col("known_tmp") - F.col("line")
     pull = F.coalesce(F.sum(offset * miss), F.lit(0.0)) / (F.sum(offset * offset) + RIDGE)
     levels = (

@@ -53,7 +53,9 @@ def with_component(rows: DataFrame, node: str, components: DataFrame, name: str)
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node that points to a root takes part in no other edge."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, is_leaf)")
-    degrees = ends.groupBy("id").agg(F.count("*").alias("degree"), F.max("is_leaf").alias("is_leaf"))
+    degrees = ends.groupBy("id").agg(
+        F.count("*").alias("degree"), F.max("is_leaf").alias("is_leaf")
+    )
     return degrees.where("is_leaf AND degree > 1").isEmpty()
 
 

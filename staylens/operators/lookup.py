@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, so that a hot key is split over tasks.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a

@@ -13,7 +13,7 @@ SKETCH_ACCURACY = 10_000
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
-    """The ``median`` of finite values per non-null key; ``rows`` is read twice.
+    """The ``median`` and ``value_cnt`` of finite values per non-null key; ``rows`` is read twice.
 
     Spark's own median holds every distinct value of a group in one task's memory. Here a quantile
     sketch first brackets the middle. Clamping all values to the bracket leaves the median as it
@@ -25,4 +25,6 @@ def exact_median(
     )
     clamped = F.least(F.greatest(value, F.get("bracket", 0)), F.get("bracket", 1))
     bracketed = look_up(rows.select(*keys, value), brackets, keys)
-    return bracketed.groupBy(*keys).agg(F.median(clamped).alias("median"))
+    return bracketed.groupBy(*keys).agg(
+        F.median(clamped).alias("median"), F.count("*").alias("value_cnt")
+    )

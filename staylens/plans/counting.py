@@ -34,7 +34,7 @@ def kept_bookings(
     scheme: StayScheme = STANDARD_SCHEME,
     warm_above: float = FREEZING,
 ) -> DataFrame:
-    """The bookings that check in on a warm day, with ``avg_tmp``, ``stay_days`` and ``stay_type``."""
+    """The bookings with a warm check-in, with ``avg_tmp``, ``stay_days`` and ``stay_type``."""
     return classify(look_up(bookings, warm_days(weather, warm_above), HOTEL_DAY), scheme)
 
 

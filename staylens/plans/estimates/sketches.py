@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.inputs import Inputs
@@ -40,26 +40,22 @@ def sketch_years(bookings: DataFrame) -> DataFrame:
 def estimate_distinct(sketches: DataFrame, years: Sequence[int] = ()) -> DataFrame:
     """From stored sketches, the estimates for each chosen year and for ``all`` of them together."""
     chosen = sketches.where(F.col("folder_year").isin(*years)) if years else sketches
-    scopes = F.explode(F.array(F.col("folder_year").cast("string"), F.lit("all")))
-    return (
-        chosen.withColumn("scope", scopes)
-        .groupBy("scope")
-        .agg(
-            F.sum("row_cnt").alias("row_cnt"),
-            *(
-                F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_LOG_SIZE)).alias(
-                    f"approx_{name}"
-                )
-                for name in DISTINCT_MEASURES
-            ),
-        )
-    )
+    estimates = [
+        F.coalesce(F.sum("row_cnt"), F.lit(0)).alias("row_cnt"),
+        *(_estimate(name).alias(f"approx_{name}") for name in DISTINCT_MEASURES),
+    ]
+    yearly = chosen.groupBy(F.col("folder_year").cast("string").alias("scope")).agg(*estimates)
+    return yearly.unionByName(chosen.agg(F.lit("all").alias("scope"), *estimates))
+
+
+def _estimate(sketch: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_LOG_SIZE))
 
 
 def approx_profile_counts(
     spark: SparkSession, data_dir: str, sketch_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch row per year, and estimate distinct bookings, hotels and hotel-days from it."""
+    """Store sketches per year, and estimate distinct bookings, hotels and hotel-days from them."""
     sketches = sketch_years(Inputs.from_tables(spark, data_dir).bookings)
     return estimate_distinct(write_table(sketches, sketch_dir or scratch_path(spark, "sketches")))
 

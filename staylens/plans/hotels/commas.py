@@ -50,7 +50,8 @@ def recover_fields(screened: Screened) -> DataFrame:
         "tail_longitude IS NOT NULL AND tail_latitude IS NOT NULL"
     )
     records = materialize(
-        records.select(*POSITION, "hotel_id", "fields", "tail_longitude", "tail_latitude"), "records"
+        records.select(*POSITION, "hotel_id", "fields", "tail_longitude", "tail_latitude"),
+        "records",
     ).withColumn("last_text", F.size("fields") - TAIL_FIELDS)
 
     country_at, last_text = F.col("country_at"), F.col("last_text")
@@ -78,8 +79,9 @@ def recover_fields(screened: Screened) -> DataFrame:
 
 def _country_positions(records: DataFrame) -> DataFrame:
     """Per record, the field that is most likely its country, and the ``evidence`` for that."""
+    possible_places = F.sequence(F.lit(COUNTRY_FIELD), F.col("last_text") - 1)
     candidates = (
-        records.withColumn("country_at", F.expr(f"explode(sequence({COUNTRY_FIELD}, last_text - 1))"))
+        records.withColumn("country_at", F.explode(possible_places))
         .selectExpr(
             *POSITION,
             "country_at",

@@ -16,6 +16,7 @@ totals AS (
 )
 SELECT
     district_id, hotel_cnt, coalesce(all_cnt, 0) AS all_cnt, coalesce(child_cnt, 0) AS child_cnt,
-    if(all_cnt > 0, list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))), NULL)
-        AS most_popular
+    if(all_cnt > 0, list_extract(
+        (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
+    ), NULL) AS most_popular
 FROM totals

@@ -1,7 +1,8 @@
 -- uses: hotels_latest
 WITH RECURSIVE listings AS (
     SELECT *,
-        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS house
+        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS house
     FROM hotels_latest
 ),
 links AS (

@@ -20,7 +20,8 @@ SELECT
     ), ''), NULL) AS expected_geohash,
     CASE
         WHEN NOT is_located THEN 'not_located'
-        WHEN NOT regexp_full_match(geohash, '[0123456789bcdefghjkmnpqrstuvwxyz]{4}') THEN 'malformed'
+        WHEN NOT regexp_full_match(geohash, '[0123456789bcdefghjkmnpqrstuvwxyz]{4}')
+            THEN 'malformed'
         WHEN geohash <> expected_geohash THEN 'mismatch'
         ELSE 'ok'
     END AS status

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from staylens.functions.geo import geohash_of, is_geohash, is_located, point_in_space
 from staylens.functions.stays import STANDARD_SCHEME
-from staylens.inputs import Inputs
+from staylens.inputs import DEFAULT_YEAR, Inputs
 from staylens.operators.components import connected_components, with_component
 from staylens.operators.lookup import look_up
 from staylens.operators.proximity import proximity_groups
-from staylens.plans.counting import kept_counts, with_most_popular
+from staylens.plans.counting import kept_counts, with_hotel_names, with_most_popular
 from staylens.storage.workspace import materialize
 
 WALKING_DISTANCE_KM = 0.5
@@ -55,7 +55,8 @@ def same_house_clusters(hotels: DataFrame) -> DataFrame:
         .agg(F.min("hotel_id").alias("lowest_id"), F.count("*").alias("holder_cnt"))
         .where("holder_cnt > 1")
     )
-    members = connected_components(look_up(holders, shared, ["trait"]).select("hotel_id", "lowest_id"))
+    links = look_up(holders, shared, ["trait"]).select("hotel_id", "lowest_id")
+    members = connected_components(links)
     sizes = members.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("others"))
     clustered = with_component(listings.select("hotel_id"), "hotel_id", members, "cluster_id")
     return look_up(clustered, sizes, ["cluster_id"], "left").selectExpr(
@@ -68,12 +69,34 @@ def hotel_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return same_house_clusters(Inputs.from_tables(spark, data_dir).hotels)
 
 
+def summarise_houses(hotel_counts: DataFrame, hotels: DataFrame) -> DataFrame:
+    """The counts per house, under the id and name of its lowest listing.
+
+    ``listing_cnt`` counts the listings that brought bookings. A hotel without a record is a house
+    of its own.
+    """
+    houses = (
+        hotel_counts.join(same_house_clusters(hotels), "hotel_id", "left")
+        .groupBy(F.coalesce("cluster_id", "hotel_id").alias("hotel_id"))
+        .agg(F.count("*").alias("listing_cnt"), *STANDARD_SCHEME.sums())
+    )
+    named = with_hotel_names(with_most_popular(houses), hotels)
+    return named.withColumnRenamed("hotel_id", "house_id")
+
+
+def summary_by_house(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Summarise a year with the listings of one house combined into one row."""
+    inputs = Inputs.from_tables(spark, data_dir, year)
+    return summarise_houses(kept_counts(inputs.bookings, inputs.weather), inputs.hotels)
+
+
 def districts(hotels: DataFrame, walking_km: float = WALKING_DISTANCE_KM) -> DataFrame:
     """Per located hotel, the ``district_id``: the lowest id that short walks lead to."""
     points = hotels.where(is_located()).select(
         F.col("hotel_id").alias("id"), point_in_space().alias("point")
     )
-    return proximity_groups(materialize(points, "points"), walking_km).toDF("hotel_id", "district_id")
+    groups = proximity_groups(materialize(points, "points"), walking_km)
+    return groups.toDF("hotel_id", "district_id")
 
 
 def summarise_districts(membership: DataFrame, hotel_counts: DataFrame) -> DataFrame:

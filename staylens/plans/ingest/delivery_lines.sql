@@ -18,7 +18,8 @@ SELECT
     file_path, folder_year, is_data, line_text, fields,
     CASE
         WHEN is_blank THEN 'blank'
-        WHEN line_no = min(line_no) FILTER (NOT is_blank) OVER (PARTITION BY file_path) THEN 'header'
+        WHEN line_no = min(line_no) FILTER (NOT is_blank) OVER (PARTITION BY file_path)
+            THEN 'header'
         ELSE 'booking'
     END AS role,
     integers[1] AS id,

@@ -10,7 +10,7 @@ WITH texts AS (
 ),
 days AS (
     SELECT *,
-        (make_date(try_cast(part.y AS INTEGER), 1, 1) + to_months(try_cast(part.m AS INTEGER) - 1))::DATE
+        (make_date(try_cast(part.y AS INT), 1, 1) + to_months(try_cast(part.m AS INT) - 1))::DATE
         + (try_cast(part.d AS INTEGER) - 1) AS day
     FROM texts
 )

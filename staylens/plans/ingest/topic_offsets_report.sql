@@ -8,7 +8,8 @@ SELECT
     count(*) FILTER (value_bytes IS NULL) AS null_value_cnt,
     count(*) FILTER (msg_time < time_before) AS out_of_order_cnt
 FROM (
-    SELECT *, lag(msg_time) OVER (PARTITION BY source, msg_partition ORDER BY msg_offset) AS time_before
+    SELECT *,
+        lag(msg_time) OVER (PARTITION BY source, msg_partition ORDER BY msg_offset) AS time_before
     FROM message_fields
 )
 GROUP BY source, msg_partition

@@ -8,7 +8,7 @@ from staylens.functions.temperature import is_warm
 from staylens.inputs import Inputs
 from staylens.operators.lookup import look_up
 from staylens.plans.counting import HOTEL_DAY, sum_where, warm_days
-from staylens.records.bookings import classify
+from staylens.records.bookings import BOOKING_VERSION, classify
 
 
 def repeated_ids(bookings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def repeated_ids(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     repeated = bookings.groupBy("id").count().where("count > 1").select("id")
     versions = (
         look_up(bookings, repeated, ["id"], "left_semi")
-        .groupBy("id", *HOTEL_DAY, "checkout", "cnt_child")
+        .groupBy(*BOOKING_VERSION)
         .agg(F.count("*").alias("copies"))
     )
     return (

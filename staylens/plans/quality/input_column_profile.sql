@@ -11,7 +11,10 @@ WITH cells AS (
     FROM bookings
     UNION ALL
     SELECT table_name,
-        ['msg_key', 'msg_value', 'topic', 'msg_partition', 'msg_offset', 'msg_time', 'msg_time_type'],
+        [
+            'msg_key', 'msg_value', 'topic', 'msg_partition', 'msg_offset', 'msg_time',
+            'msg_time_type'
+        ],
         ['binary', 'binary', 'string', 'int', 'bigint', 'timestamp', 'int'],
         [octet_length(msg_key), octet_length(msg_value), strlen(topic), msg_partition, msg_offset,
             epoch_us(msg_time), msg_time_type]
@@ -27,7 +30,8 @@ SELECT
     count(*) - count(bytes) AS null_cnt,
     (max(bytes) FILTER (data_type IN ('string', 'binary')))::INTEGER AS max_bytes
 FROM (
-    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INTEGER AS ordinal,
+    SELECT
+        table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS ordinal,
         unnest(types) AS data_type, unnest(lengths) AS bytes
     FROM cells
 )

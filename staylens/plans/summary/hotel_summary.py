@@ -21,6 +21,8 @@ from staylens.plans.counting import (
     with_hotel_names,
     with_most_popular,
 )
+from staylens.records.bookings import screen_bookings
+from staylens.records.weather import latest_readings, screen_weather
 
 PREVIEW_ROWS = 20
 
@@ -61,11 +63,12 @@ def summary_preview_top20(
 
 def control_totals(inputs: Inputs) -> DataFrame:
     """One row of exact counts of what a run reads and keeps. Each topic is parsed once."""
+    kept = F.when(is_warm(), F.col("booking_cnt"))
     per_hotel = (
         checkin_readings(inputs.weather)
         .join(day_totals(inputs.bookings), HOTEL_DAY, "left")
         .groupBy("hotel_id")
-        .agg(F.count("*").alias("days"), F.sum(F.when(is_warm(), F.col("booking_cnt"))).alias("kept"))
+        .agg(F.count("*").alias("days"), F.sum(kept).alias("kept"))
     )
     parts = [
         inputs.raw_bookings.selectExpr("count(*) AS booking_rows"),
@@ -90,18 +93,22 @@ def profile_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR)
 
 
 def drill_down(
-    bookings: DataFrame,
-    weather: DataFrame,
-    hotel_id: int,
-    stay_label: str | None = None,
-    only_with_children: bool = False,
+    inputs: Inputs, hotel_id: int, stay_label: str | None = None, only_with_children: bool = False
 ) -> DataFrame:
-    """One hotel's cleaned bookings, of one class or all. Other hotels never reach a shuffle."""
+    """One hotel's cleaned bookings, of one class or all.
+
+    Every spelling of an id contains its digits, so rows without them are not even parsed.
+    """
     if stay_label is not None and stay_label not in STANDARD_SCHEME.tie_order:
         raise ValueError(f"{stay_label} is none of {', '.join(STANDARD_SCHEME.tie_order)}")
-    at_hotel = F.col("hotel_id") == hotel_id
-    chosen = bookings.where(at_hotel & has_children() if only_with_children else at_hotel)
-    kept = kept_bookings(chosen, weather.where(at_hotel)).select(*CLEANED_COLUMNS)
+    digits, at_hotel = str(abs(hotel_id)), F.col("hotel_id") == hotel_id
+    raw_bookings = inputs.raw_bookings.where(F.col("hotel_id").contains(digits))
+    messages = inputs.weather_messages.where(F.col("msg_value").cast("string").contains(digits))
+    bookings = screen_bookings(raw_bookings).accepted.where(at_hotel)
+    weather = latest_readings(screen_weather(messages).accepted.where(at_hotel))
+    if only_with_children:
+        bookings = bookings.where(has_children())
+    kept = kept_bookings(bookings, weather).select(*CLEANED_COLUMNS)
     return kept if stay_label is None else kept.where(STANDARD_SCHEME.label() == stay_label)
 
 
@@ -123,4 +130,4 @@ def hotel_drilldown(
         if leader is None:
             return kept_bookings(inputs.bookings, inputs.weather).select(*CLEANED_COLUMNS).limit(0)
         hotel_id, stay_label = leader.hotel_id, stay_label or leader.most_popular
-    return drill_down(inputs.bookings, inputs.weather, hotel_id, stay_label, only_with_children)
+    return drill_down(inputs, hotel_id, stay_label, only_with_children)

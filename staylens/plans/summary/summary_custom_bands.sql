@@ -15,7 +15,8 @@ WITH bands AS (
 )
 SELECT
     hotel_id,
-    ['one_night', 'short_break', 'week', 'fortnight', 'month', 'residence', 'invalid'][band_no] AS band,
+    ['one_night', 'short_break', 'week', 'fortnight', 'month', 'residence', 'invalid'][band_no]
+        AS band,
     stay_cnt,
     stay_cnt / sum(stay_cnt) OVER (PARTITION BY hotel_id) AS share,
     row_number() OVER (PARTITION BY hotel_id ORDER BY stay_cnt DESC, band_no) = 1 AS is_most_popular

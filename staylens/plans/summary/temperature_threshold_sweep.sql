@@ -1,7 +1,8 @@
 -- uses: matched_bookings, tie_order
 SELECT *,
-    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
-        AS most_popular
+    list_extract(
+        (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
+    ) AS most_popular
 FROM (
     SELECT threshold, hotel_id, sum(COLUMNS('_cnt$'))::BIGINT
     FROM (SELECT *, unnest([-5, 0, 5, 10, 15, 20]) AS threshold FROM matched_bookings)

@@ -1,4 +1,4 @@
-"""The summary under other rules: other thresholds, other bands, or the weather as once known."""
+"""The summary under other rules: other thresholds or bands, no repeats, or earlier weather."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -14,11 +14,13 @@ from staylens.plans.counting import (
     HOTEL_DAY,
     add_counts,
     day_counts,
+    kept_bookings,
     kept_counts,
     sum_where,
     warm_days,
     with_most_popular,
 )
+from staylens.records.bookings import BOOKING_VERSION
 
 THRESHOLDS = (-5, 0, 5, 10, 15, 20)
 
@@ -85,6 +87,30 @@ def summary_custom_bands(
     return band_shares(inputs.bookings, inputs.weather, scheme)
 
 
+def count_once(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """The summary per year and hotel if a repeated booking counts once, in its first year.
+
+    ``repeat_cnt`` is the number of further rows that this leaves out. An id that returns with other
+    values still counts twice, because the input does not tell which version is the later one.
+    """
+    distinct = bookings.groupBy(*BOOKING_VERSION).agg(
+        F.min("folder_year").alias("folder_year"), (F.count("*") - 1).alias("repeat_cnt")
+    )
+    repeats = F.sum("repeat_cnt").alias("repeat_cnt")
+    counts = (
+        kept_bookings(distinct, weather)
+        .groupBy("folder_year", "hotel_id")
+        .agg(*STANDARD_SCHEME.counts(), repeats)
+    )
+    return with_most_popular(counts)
+
+
+def summary_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every year with each repeated booking counted once."""
+    inputs = Inputs.from_tables(spark, data_dir)
+    return count_once(inputs.bookings, inputs.weather)
+
+
 def restate(bookings: DataFrame, readings: DataFrame, published_at: datetime) -> DataFrame:
     """The hotels whose kept bookings differ between the weather at publication and now.
 

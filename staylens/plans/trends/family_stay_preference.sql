@@ -1,9 +1,14 @@
 -- uses: kept_bookings, tie_order
 WITH kinds AS (
     SELECT *,
-        list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
-            AS most_popular
-    FROM (SELECT hotel_id, cnt_child > 0 AS is_family, sum(COLUMNS('_cnt$'))::BIGINT FROM kept_bookings GROUP BY ALL)
+        list_extract(
+            (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
+        ) AS most_popular
+    FROM (
+        SELECT hotel_id, cnt_child > 0 AS is_family, sum(COLUMNS('_cnt$'))::BIGINT
+        FROM kept_bookings
+        GROUP BY ALL
+    )
 )
 SELECT
     hotel_id,

@@ -1,10 +1,12 @@
 -- uses: kept_bookings, tie_order
 WITH months AS (
     SELECT *,
-        list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
-            AS most_popular
+        list_extract(
+            (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
+        ) AS most_popular
     FROM (
-        SELECT hotel_id, date_trunc('month', checkin_day)::DATE AS month, sum(COLUMNS('_cnt$'))::BIGINT
+        SELECT
+            hotel_id, date_trunc('month', checkin_day)::DATE AS month, sum(COLUMNS('_cnt$'))::BIGINT
         FROM kept_bookings
         GROUP BY ALL
     )

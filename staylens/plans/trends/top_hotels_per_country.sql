@@ -1,7 +1,8 @@
 -- uses: kept_bookings, hotels_latest
 SELECT
     country, stay_label,
-    row_number() OVER (PARTITION BY country, stay_label ORDER BY stay_cnt DESC, hotel_id)::INTEGER AS place,
+    row_number() OVER (PARTITION BY country, stay_label ORDER BY stay_cnt DESC, hotel_id)::INTEGER
+        AS place,
     hotel_id, hotel_name, stay_cnt,
     stay_cnt / sum(stay_cnt) OVER (PARTITION BY country, stay_label) AS share
 FROM (

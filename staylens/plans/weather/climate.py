@@ -7,6 +7,7 @@ from staylens.functions.dates import lenient_date, month_text
 from staylens.functions.geo import is_geohash
 from staylens.functions.stays import LONGEST_STAY, is_regular_stay
 from staylens.functions.temperature import FREEZING, is_finite, is_warm
+from staylens.functions.text import field
 from staylens.inputs import Inputs
 from staylens.operators.fence import fence
 from staylens.operators.lookup import look_up, never_broadcast
@@ -43,7 +44,7 @@ def stay_weather(bookings: DataFrame, weather: DataFrame) -> DataFrame:
             F.size(F.filter("readings", lambda r: r <= FREEZING)).cast("bigint").alias("cold_cnt"),
             F.array_min("readings").alias("min_tmp"),
             F.try_divide(total, F.size("readings")).alias("mean_tmp"),
-            F.expr("try_element_at(readings, -1) - try_element_at(readings, 1)").alias("tmp_change"),
+            (field("readings", -1) - field("readings", 1)).alias("tmp_change"),
         )
     )
 

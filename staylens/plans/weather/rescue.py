@@ -5,11 +5,19 @@ from pyspark.sql import functions as F
 
 from staylens.functions.dates import lenient_date
 from staylens.functions.geo import point_in_space
-from staylens.functions.temperature import FREEZING, is_finite
-from staylens.inputs import Inputs
+from staylens.functions.stays import STANDARD_SCHEME
+from staylens.functions.temperature import FREEZING, is_finite, is_warm
+from staylens.inputs import DEFAULT_YEAR, Inputs
 from staylens.operators.lookup import look_up, never_broadcast
 from staylens.operators.nearest import nearest_within
-from staylens.plans.counting import HOTEL_DAY, checkin_readings, day_totals
+from staylens.plans.counting import (
+    HOTEL_DAY,
+    checkin_readings,
+    day_counts,
+    day_totals,
+    sum_where,
+    with_most_popular,
+)
 from staylens.plans.quality.losses import unmatched_bookings
 from staylens.records.weather import on_calendar
 from staylens.storage.workspace import materialize
@@ -18,29 +26,36 @@ MAX_AGE_DAYS = 3
 DONOR_RADIUS_KM = 5.0
 
 
-def recent_readings(
-    bookings: DataFrame, weather: DataFrame, max_age_days: int = MAX_AGE_DAYS
-) -> DataFrame:
-    """Each unmatched booking with its hotel's latest finite reading up to ``max_age_days`` before.
+def _with_recent_reading(checkins: DataFrame, weather: DataFrame, max_age_days: int) -> DataFrame:
+    """Add ``recent_tmp``, the hotel's latest finite reading on or shortly before the check-in.
 
-    A reading is carried forward until the next one takes over. That adds rows only in gaps, and
-    turns the as-of join into a lookup by day.
+    A reading is carried forward until the next one takes over, with its ``age_days``. That adds
+    rows only in gaps, and turns the as-of join into a lookup by day.
     """
-    until_next = F.datediff(F.lead("day").over(Window.partitionBy("hotel_id").orderBy("day")), "day")
+    next_day = F.lead("day").over(Window.partitionBy("hotel_id").orderBy("day"))
     carried = (
         on_calendar(weather.where(is_finite()))
-        .withColumn("oldest", F.least(until_next - 1, F.lit(max_age_days)))
+        .withColumn("oldest", F.least(F.datediff(next_day, "day") - 1, F.lit(max_age_days)))
         .withColumn("age_days", F.expr("explode(sequence(0, oldest))"))
-        .selectExpr("hotel_id", "date_add(day, age_days) AS day", "avg_tmp", "age_days")
+        .withColumn("day", F.date_add("day", "age_days"))
+        .selectExpr("hotel_id", "day", "avg_tmp AS recent_tmp", "age_days")
     )
-    unmatched = unmatched_bookings(bookings, weather).withColumn("day", lenient_date("checkin"))
-    return look_up(unmatched, never_broadcast(carried), ["hotel_id", "day"], "left").select(
+    dated = checkins.withColumn("day", lenient_date("checkin"))
+    return look_up(dated, never_broadcast(carried), ["hotel_id", "day"], "left").drop("day")
+
+
+def recent_readings(
+    bookings: DataFrame, weather: DataFrame, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """Each unmatched booking with its hotel's latest finite reading, if it is recent enough."""
+    unmatched = unmatched_bookings(bookings, weather)
+    return _with_recent_reading(unmatched, weather, max_age_days).select(
         "folder_year",
         "id",
         *HOTEL_DAY,
-        "avg_tmp",
+        F.col("recent_tmp").alias("avg_tmp"),
         "age_days",
-        (F.col("avg_tmp") > FREEZING).alias("is_warm"),
+        (F.col("recent_tmp") > FREEZING).alias("is_warm"),
     )
 
 
@@ -52,10 +67,39 @@ def checkin_weather_asof(
     return recent_readings(inputs.bookings, inputs.weather, max_age_days)
 
 
+def rescued_counts(
+    bookings: DataFrame, weather: DataFrame, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """The summary per hotel if a recent reading stands in where the check-in day has none.
+
+    ``rescued_cnt`` counts the bookings that owe their place to a stand-in. A day's own reading is
+    never overruled, not even if it is NaN.
+    """
+    days = day_counts(bookings).join(checkin_readings(weather), HOTEL_DAY, "left")
+    counts = (
+        _with_recent_reading(days, weather, max_age_days)
+        .withColumn("deciding_tmp", F.coalesce("avg_tmp", "recent_tmp"))
+        .where(is_warm("deciding_tmp"))
+        .groupBy("hotel_id")
+        .agg(
+            *STANDARD_SCHEME.sums(), sum_where(F.isnull("avg_tmp"), "all_cnt").alias("rescued_cnt")
+        )
+    )
+    return with_most_popular(counts)
+
+
+def summary_with_rescued_weather(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, max_age_days: int = MAX_AGE_DAYS
+) -> DataFrame:
+    """Summarise a year without losing the bookings that fall into short outages of the weather."""
+    inputs = Inputs.from_tables(spark, data_dir, year)
+    return rescued_counts(inputs.bookings, inputs.weather, max_age_days)
+
+
 def borrowed_readings(
     bookings: DataFrame, weather: DataFrame, hotels: DataFrame, radius_km: float = DONOR_RADIUS_KM
 ) -> DataFrame:
-    """Each check-in day without a reading, with that day's reading of the nearest hotel in range."""
+    """Each check-in day without a reading, with that day's reading of the nearest hotel."""
     hotel_days = (
         day_totals(bookings.where("checkin IS NOT NULL"))
         .join(checkin_readings(weather), HOTEL_DAY, "full")

@@ -20,6 +20,9 @@ TYPED_COLUMNS = (
     "cnt_child",
 )
 
+# Typed bookings that agree in these columns are repeats of each other.
+BOOKING_VERSION = ("id", "hotel_id", "checkin", "checkout", "cnt_child")
+
 
 def screen_bookings(raw: DataFrame) -> Screened:
     """Accept the bookings whose hotel, id and number of children read as integers.

@@ -33,7 +33,8 @@ cut AS (
 SELECT
     source, msg_partition, msg_offset, msg_time, fields,
     octet_length(msg_value)::INTEGER AS value_bytes,
-    if(regexp_full_match(fields[1], '[+-]?[0-9]+'), try_cast(fields[1] AS BIGINT), NULL) AS hotel_id,
+    if(regexp_full_match(fields[1], '[+-]?[0-9]+'), try_cast(fields[1] AS BIGINT), NULL)
+        AS hotel_id,
     list_transform(fields, lambda field: try_cast(regexp_replace(regexp_extract(
         field,
         '^[\x00-\x20]*([+-]?(?:NaN|Infinity|'

@@ -60,7 +60,7 @@ def restore_delivery(lines: DataFrame, volume_bits: int = VOLUME_BITS) -> Bookin
 
 
 def _continuation_headers(placed: DataFrame) -> DataFrame:
-    """A header for each volume after the one with the file's own, as the scan drops one from each."""
+    """A header for each volume after the one with the file's own: the scan drops one from each."""
     volumes = placed.where(~is_blank("line_text")).select("file_path", "volume").distinct()
     opening = F.min("volume").over(Window.partitionBy("file_path"))
     return (
@@ -71,7 +71,7 @@ def _continuation_headers(placed: DataFrame) -> DataFrame:
 
 
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each run of lines with one path. A file appears whole, so a retried task is harmless."""
+    """Write each run of lines with one path. Files appear whole, so a retry is harmless."""
     filesystem, base = _open_folder(root)
     lines = (
         line

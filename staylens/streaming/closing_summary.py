@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.dates import lenient_date
+from staylens.functions.dates import intended_date
 from staylens.inputs import Inputs
 from staylens.operators.fence import fence
 from staylens.storage.table_store import Changes, Table, TableStore
@@ -72,9 +72,8 @@ def follow_closing_summary(
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
-    """Add the number of the check-in ``day``. Some hotels write it with slashes throughout."""
-    hyphenated = rows.withColumn("day", F.replace("checkin", F.lit("/"), F.lit("-")))
-    return fence(hyphenated.withColumn("day", F.unix_date(lenient_date("day"))), "day")
+    """Add the number of the check-in ``day``."""
+    return fence(rows.withColumn("day", F.unix_date(intended_date("checkin"))), "day")
 
 
 def _clock(reached: dict[str, int]) -> Column:

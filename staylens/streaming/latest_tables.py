@@ -60,7 +60,8 @@ def stream_hotels_latest(
 ) -> DataFrame:
     """Follow the hotel topic to its end, and return the table of current records."""
     store = TableStore(spark, store_dir or scratch_path(spark, "live-hotels"))
-    follow_hotels(Inputs.from_tables(spark, data_dir).hotel_topic.stream(), store).awaitTermination()
+    messages = Inputs.from_tables(spark, data_dir).hotel_topic.stream()
+    follow_hotels(messages, store).awaitTermination()
     return store.read(LIVE_HOTELS)
 
 

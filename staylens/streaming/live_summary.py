@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.dates import lenient_date, utc_day
+from staylens.functions.dates import intended_date, utc_day
 from staylens.functions.positions import position_rank
 from staylens.functions.stays import STANDARD_SCHEME
 from staylens.functions.temperature import is_warm
@@ -46,7 +46,7 @@ def stay_events(raw_bookings: DataFrame, weather_messages: DataFrame) -> DataFra
     ``checkin``, ``avg_tmp`` and its place in the topic.
     """
     bookings = classify(screen_bookings(raw_bookings).accepted_with("date_time"))
-    bookings = bookings.withColumn("sent_day", lenient_date("date_time"))
+    bookings = bookings.withColumn("sent_day", intended_date("date_time"))
     readings = screen_weather(weather_messages).accepted_with("msg_time")
     readings = readings.select(
         "hotel_id",

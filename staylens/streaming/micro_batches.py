@@ -18,7 +18,9 @@ Commit = Callable[[Changes], None]
 def triggered(stream: DataFrame, checkpoint_dir: str, interval: str | None) -> DataStreamWriter:
     """A resumable writer that runs every ``interval``, or else until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def maintain(

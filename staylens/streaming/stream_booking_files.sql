@@ -7,7 +7,7 @@ WITH delivered AS (
             ['y', 'm', 'd']
         )),
         lambda part: (
-            make_date(try_cast(part.y AS INTEGER), 1, 1) + to_months(try_cast(part.m AS INTEGER) - 1)
+            make_date(try_cast(part.y AS INT), 1, 1) + to_months(try_cast(part.m AS INT) - 1)
         )::DATE + (try_cast(part.d AS INTEGER) - 1)
     ) AS days
     FROM delivery_lines

@@ -1,29 +1,13 @@
--- uses: screened_bookings, screened_weather, lenient_dates, tie_order
+-- uses: screened_bookings, screened_weather, lenient_dates, intended_dates, tie_order
 -- The result when everything arrives in one batch, so that only an event's own time can be late.
 WITH valid AS (SELECT * FROM screened_bookings WHERE reason IS NULL),
 accepted AS (SELECT * FROM screened_weather WHERE reason IS NULL),
-texts AS (
-    SELECT text, regexp_extract(
-        text, '^[ \t]*([0-9]{1,4})-[ \t]*([0-9]{1,4})-[ \t]*([0-9]{1,4})(?:[^0-9]|$)', ['y', 'm', 'd']
-    ) AS part
-    FROM (
-        SELECT unnest([replace(srch_ci, '/', '-'), date_time]) AS text FROM valid
-        UNION
-        SELECT replace(day_text, '/', '-') FROM accepted
-    )
-),
-days AS (
-    SELECT text,
-        (make_date(try_cast(part.y AS INTEGER), 1, 1) + to_months(try_cast(part.m AS INTEGER) - 1))::DATE
-        + (try_cast(part.d AS INTEGER) - 1) AS day
-    FROM texts
-    WHERE year(day) BETWEEN 1 AND 9999
-),
 readings AS (
     SELECT accepted.*,
-        coalesce(make_timestamp(epoch_us(msg_time))::DATE - day BETWEEN -731 AND 14, false) AS in_time
+        coalesce(make_timestamp(epoch_us(msg_time))::DATE - day BETWEEN -731 AND 14, false)
+            AS in_time
     FROM accepted
-    LEFT JOIN days ON text = replace(day_text, '/', '-')
+    LEFT JOIN intended_dates ON date_text = day_text
 ),
 warm AS (
     SELECT hotel_id, day_text, arg_max(avg_tmp, (msg_partition, msg_offset)) AS last_tmp
@@ -39,8 +23,8 @@ stays AS (
         due.day IS NOT NULL AND coalesce(sent.day - due.day BETWEEN -731 AND 14, true) AS in_time,
         in_time AND last_tmp IS NOT NULL AS is_kept
     FROM valid
-    LEFT JOIN days due ON due.text = replace(srch_ci, '/', '-')
-    LEFT JOIN days sent ON sent.text = date_time
+    LEFT JOIN intended_dates due ON due.date_text = srch_ci
+    LEFT JOIN intended_dates sent ON sent.date_text = date_time
     LEFT JOIN lenient_dates arrival ON arrival.date_text = srch_ci
     LEFT JOIN lenient_dates departure ON departure.date_text = srch_co
     LEFT JOIN warm ON warm.hotel_id = typed_hotel_id AND warm.day_text = srch_ci
@@ -62,11 +46,14 @@ counts AS (
 )
 SELECT
     c.* EXCLUDE (set_aside_booking_cnt),
-    list_extract((FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt'))))
-        AS most_popular,
+    list_extract(
+        (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
+    ) AS most_popular,
     set_aside_booking_cnt,
     set_aside_reading_cnt
 FROM counts c
 JOIN (
-    SELECT hotel_id, count(*) FILTER (NOT in_time) AS set_aside_reading_cnt FROM readings GROUP BY ALL
+    SELECT hotel_id, count(*) FILTER (NOT in_time) AS set_aside_reading_cnt
+    FROM readings
+    GROUP BY ALL
 ) USING (hotel_id)

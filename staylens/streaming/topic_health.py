@@ -68,8 +68,10 @@ def _senders(messages: DataFrame, store: TableStore) -> DataFrame:
     senders = messages.groupBy(*REPORTER_KEY).agg(F.count("*").alias("message_cnt"))
     is_newcomer = F.isnotnull("hotel_id")
     if store.has(REPORTERS):
-        # Narrowing to the batch's few days first keeps the rest of the history out of the shuffle.
-        known = store.read(REPORTERS).join(senders.select(*DAY_KEY).distinct(), DAY_KEY, "left_semi")
+        # Only the batch's few days matter. Older files are skipped, and other days not shuffled.
+        days = senders.select(*DAY_KEY).distinct()
+        is_recent = F.col("sent_day") >= days.agg(F.min("sent_day")).scalar()
+        known = store.read(REPORTERS).where(is_recent).join(days, DAY_KEY, "left_semi")
         senders = senders.join(known.withColumn("is_known", F.lit(True)), REPORTER_KEY, "left")
         is_newcomer &= F.isnull("is_known")
     return senders.select(*REPORTER_KEY, "message_cnt", is_newcomer.alias("is_newcomer"))

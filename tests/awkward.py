@@ -11,7 +11,11 @@ HOTEL_IDS = [-5, 0, *range(1, 22), 2**63 - 1, -(2**63)]
 DAYS = [date(2016, 11, 25) + timedelta(days) for days in range(55)]
 SENT = ["2016-11-26", "2016-12-11", "2016-12-31 23:59:59.999", "2017-01-01", "2017-01-20 06:00"]
 
-ODD_INTEGERS = [None, *"| 3 |+004|2.9|5.|.5|1e1|n/a|-|\x7f6|\t7\x00|٣|99999999999999999999".split("|")]
+ODD_INTEGERS = [
+    *(None, "", " 3 ", "+004", "2.9", "5.", ".5", "1e1", "n/a", "-", "\x7f6", "\t7\x00", "٣"),
+    "99999999999999999999",
+]
+ODD_CHILDREN = ["-1", "3000000000", *ODD_INTEGERS]
 ODD_DAYS = (
     "|2016-12-1|2016-12-01 | 2016- 12-1|2016-12-02T10:00|2016-13-45|2016-00-00|16-12-01|2016/12/03"
     "|2016-12|9999-12-31|9999-12-32|0001-01-01|0000-12-31|0000-13-01|2016-12-00001|2016-02-30"
@@ -64,7 +68,7 @@ def _booking(chance: random.Random) -> dict:
         checkout=_mostly(chance, str(day + timedelta(length)), [None, *ODD_DAYS]),
         year=chance.choice([2016, 2016, 2017, 2019]),
         id=_mostly(chance, str(chance.randrange(1200)), ODD_INTEGERS, 0.05),
-        srch_children_cnt=_mostly(chance, chance.choice("0012"), ["-1", "3000000000", *ODD_INTEGERS]),
+        srch_children_cnt=_mostly(chance, chance.choice("0012"), ODD_CHILDREN),
         date_time=_mostly(chance, booked, [None, "soon"]),
         is_package=chance.choice(["0", "1", None]),
     )
@@ -89,7 +93,8 @@ def _delivery(chance: random.Random) -> list[dict]:
 
 
 def _hotel_value(chance: random.Random) -> bytes | None:
-    hotel_id = _mostly(chance, chance.choice(HOTEL_IDS[:-6] + HOTEL_IDS[-2:]), ["+1", "002", " 3", "x"])
+    with_record = HOTEL_IDS[:-6] + HOTEL_IDS[-2:]
+    hotel_id = _mostly(chance, chance.choice(with_record), ["+1", "002", " 3", "x"])
     parts = (NAMES, PLACES, ADDRESSES, COORDINATES, GEOHASHES)
     record = ",".join([str(hotel_id), *map(chance.choice, parts)])
     value = f"{HOTEL_HEADER}\n{record}\n".encode()

@@ -17,6 +17,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, far from UTC: no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",

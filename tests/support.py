@@ -1,5 +1,7 @@
 """Building small inputs, and comparing results with their plain-SQL statement."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timezone
@@ -130,6 +132,13 @@ def _same_value(one, other) -> bool:
     return one == other
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan of a result that has been computed, as adaptive execution left it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 class SqlCheck:
     """DuckDB over a data folder. Each plain-SQL statement is computed once, as a table."""
 

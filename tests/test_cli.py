@@ -2,6 +2,7 @@ import shlex
 
 import pytest
 
+from staylens.catalog import REPORTS
 from staylens.cli import main
 from staylens.jobs import stored_summary, upserts
 from staylens.sources.booking_files import HEADER
@@ -9,7 +10,7 @@ from staylens.storage.summary_csv import read_summary_csv
 from staylens.storage.table_store import TableStore
 from staylens.streaming import closing_summary, latest_tables, live_summary, topic_health
 from staylens.streaming.arriving_bookings import read_kept_bookings
-from tests.support import add_files, booking, booking_line, hotel, messages, write_files
+from tests.support import add_files, booking, booking_line, hotel, message, messages, write_files
 
 BOOKINGS = "--bookings {0}/files"
 HOTELS = "--hotels {0}/hotel_messages.parquet"
@@ -72,3 +73,16 @@ def test_following_files_and_saving_a_report(spark, run, tmp_path):
     assert read_kept_bookings(spark, str(tmp_path / "out")).count() == 2
     assert run("report booking_funnel --data {0} --save {0}/funnel") == 0
     assert spark.read.parquet(str(tmp_path / "funnel")).first().kept_cnt == 1
+
+
+def test_a_replay_adds_the_mended_reading(spark, run, tmp_path):
+    add_files(tmp_path, weather_messages=[message("3,2016-06-01,4,5", offset=9)])
+    assert run(f"load-weather {WEATHER} --store {{0}}/store") == 0
+    assert run("replay-weather --store {0}/store") == 0
+    assert TableStore(spark, str(tmp_path / "store")).read(upserts.READINGS).count() == 3
+
+
+def test_the_help_lists_every_report(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--help"])
+    assert set(REPORTS) <= set(capsys.readouterr().out.split())

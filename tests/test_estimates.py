@@ -23,11 +23,16 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 def test_full_sketches_ignore_repeats_and_merge_over_any_years(spark):
     bookings = spark.range(300_000).selectExpr(
-        "int(2016 + id % 3) AS folder_year", "id DIV 2 AS id", "id % 7 AS hotel_id", "string(id) AS checkin"
+        "int(2016 + id % 3) AS folder_year",
+        "id DIV 2 AS id",
+        "id % 7 AS hotel_id",
+        "string(id) AS checkin",
     )
-    repeated = bookings.union(bookings.where("hotel_id < 3")).repartition(3).sortWithinPartitions(F.desc("id"))
+    repeated = bookings.union(bookings.where("hotel_id < 3"))
+    repeated = repeated.repartition(3).sortWithinPartitions(F.desc("id"))
+    years = [2016, 2018]
     once, twice = (
-        rows_of(sketches.estimate_distinct(sketches.sketch_years(rows), [2016, 2018]).drop("row_cnt"))
+        rows_of(sketches.estimate_distinct(sketches.sketch_years(rows), years).drop("row_cnt"))
         for rows in (bookings.coalesce(1), repeated)
     )
     assert once == twice
@@ -50,14 +55,16 @@ def test_quantiles_occur_and_are_within_one_percent_of_their_rank(spark, tables)
     for hotel_id, stay_cnt, *estimates in found:
         days, temperatures = exact[hotel_id]
         assert stay_cnt == len(days)
-        for estimate, q, values in zip(estimates, (0.5, 0.9, 0.99, 0.5), (days, days, days, temperatures)):
+        asked = [(0.5, days), (0.9, days), (0.99, days), (0.5, temperatures)]
+        for estimate, (q, values) in zip(estimates, asked, strict=True):
             assert estimate in values
             assert sum(value < estimate for value in values) / stay_cnt <= q + 0.01
             assert sum(value <= estimate for value in values) / stay_cnt >= q - 0.01
 
 
 def test_busy_hotels_are_all_found(spark, tables):
-    counted = tables.query("SELECT hotel_id, count(*) FROM bookings_typed GROUP BY ALL", "bookings_typed")
+    per_hotel = "SELECT hotel_id, count(*) FROM bookings_typed GROUP BY ALL"
+    counted = tables.query(per_hotel, "bookings_typed")
     exact = dict(rows_of(counted))
     total = sum(exact.values())
     found = sketches.approx_busy_hotels(spark, tables.data_dir).collect()

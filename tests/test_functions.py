@@ -1,5 +1,6 @@
 """The column expressions, against worked cases and plain Python versions of their rules."""
 
+import itertools
 import math
 import random
 import re
@@ -10,13 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions import geo
-from staylens.functions.dates import days_between, lenient_date, plain_date, stamp_text, utc_day
+from staylens.functions.dates import (
+    days_between,
+    intended_date,
+    lenient_date,
+    plain_date,
+    stamp_text,
+    utc_day,
+)
 from staylens.functions.numbers import lenient_integer, number, shortest_text, strict_integer
+from staylens.functions.positions import position_rank
 from staylens.functions.stays import ERRONEOUS, SHORT, STANDARD_SCHEME, StayScheme
 from staylens.functions.temperature import is_finite, is_plausible, is_warm
 from staylens.functions.text import closed_line, comma_fields, utf8_text
 from tests.support import frame, utc
 
+INTEGER_PIECES = [*"0199+-. \t\x00\x1c\x7f\x85\xa0eL٣", "214748364", "922337203685477580"]
+
 
 def evaluate(spark, expression, values, schema="v string"):
     rows = [value if isinstance(value, tuple) else (value,) for value in values]
@@ -39,13 +50,22 @@ def test_strict_integers(spark):
     check(spark, strict_integer("v"), cases | dict.fromkeys(refused))
 
 
+def test_the_shortcut_for_strict_integers_agrees_with_the_rule(spark):
+    def by_rule(text):
+        is_integer = re.fullmatch(r"[+-]?[0-9]+", text)
+        return int(text) if is_integer and -(2**63) <= int(text) < 2**63 else None
+
+    texts = jumbled(INTEGER_PIECES, longest=4)
+    assert evaluate(spark, strict_integer("v"), texts) == list(map(by_rule, texts))
+
+
 @pytest.mark.parametrize(("data_type", "bits"), [("bigint", 63), ("int", 31)])
 def test_lenient_integers_follow_their_rule(spark, data_type, bits):
     def by_rule(text):
         match = re.fullmatch(r"[\x00-\x20]*([+-]?[0-9]+)(\.[0-9]*)?[\x00-\x20]*", text)
         return int(match[1]) if match and -(2**bits) <= int(match[1]) < 2**bits else None
 
-    texts = jumbled([*"0199+-. \t\x00\x1c\x7f\x85\xa0eL٣", "214748364", "922337203685477580"], longest=4)
+    texts = jumbled(INTEGER_PIECES, longest=4)
     assert evaluate(spark, lenient_integer("v", data_type), texts) == list(map(by_rule, texts))
 
 
@@ -56,13 +76,27 @@ def test_numbers(spark):
     assert all(map(math.isnan, evaluate(spark, number("v"), ["NaN", "-NaN"])))
 
 
+def test_the_shortcut_for_numbers_agrees_with_the_rule(spark):
+    def by_rule(text):
+        bare = text.strip("".join(map(chr, range(0x21))))
+        if re.fullmatch(r"[+-]?(NaN|Infinity)", bare):
+            return float(bare)
+        decimal = re.fullmatch(r"([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?", bare)
+        return float(decimal[1]) if decimal else None
+
+    words = ["NaN", "nan", "Infinity", "INFINITY", "inf", "0x1p3", "0X1P3"]
+    texts = jumbled([*"00159+-..eEdfFL_, \r\x00\x7f\xa0٣", *words], count=20_000, longest=4)
+    read = evaluate(spark, number("v"), texts)
+    assert list(map(repr, read)) == [repr(by_rule(text)) for text in texts]
+
+
 def test_doubles_are_written_with_the_fewest_digits(spark):
     cases = {25.0: "25.0", -0.0: "-0.0", 5e-4: "5.0E-4", 1.25e7: "1.25E7", 2e23: "2.0E23"}
     check(spark, shortest_text("v"), cases | {-math.inf: "-Infinity"}, "v double")
 
     chance = random.Random(3)
     values = [struct.unpack("d", chance.randbytes(8))[0] for _ in range(500)]
-    values = [v for v in values if math.isfinite(v)] + [chance.uniform(-180, 180) for _ in range(2000)]
+    values = [*filter(math.isfinite, values), *(chance.uniform(-180, 180) for _ in range(2000))]
     for value, text in zip(values, evaluate(spark, shortest_text("v"), values, "v double")):
         digits = [re.sub(r"[eE].*|\D", "", spelled).strip("0") for spelled in (text, repr(value))]
         assert float(text) == value
@@ -95,7 +129,7 @@ def test_the_shortcuts_for_dates_agree_with_the_rule(spark):
 
     chance = random.Random(5)
     parts = (
-        ["2016", "2016", "0000", "9999", "16", " 016", "+016", "-016", "20160"],
+        ["2016", "2016", "0000", "9999", "16", " 016", "+016", "-016", "20160", "02016", "2016000"],
         ["-02", "-12", "-2", "- 2", "-13", "-", "-002", "-2 "],
         ["-29", "-31", "-5", "-00", "-", "- 5", "-005", "-00005"],
         ["", "", " ", "T", "T10:00", "-", "x", "\x7f", "\n"],
@@ -107,10 +141,25 @@ def test_the_shortcuts_for_dates_agree_with_the_rule(spark):
     assert evaluate(spark, plain_date("v"), texts) == plain_days
 
 
+def test_slashes_are_read_only_for_the_intended_date(spark):
+    both = F.array(lenient_date("v"), intended_date("v"))
+    check(spark, both, {"2016/10/1": [None, date(2016, 10, 1)], "soon": [None, None]})
+
+
+def test_the_rank_of_a_position_is_exact_at_the_ends_of_both_ranges(spark):
+    partitions, offsets = [-(2**31), 0, 1, 2**31 - 1], [-(2**63), 0, 2**63 - 2, 2**63 - 1]
+    positions = list(itertools.product(partitions, offsets))
+    ranks = evaluate(spark, position_rank(), positions, "msg_partition int, msg_offset bigint")
+    assert ranks == sorted(set(ranks))
+
+
 def test_days_ignore_the_time_zone(spark):
     across_clock_change = ("2016-03-12", "2016-03-14")
     check(spark, days_between("a", "b"), {across_clock_change: 2}, "a string, b string")
-    instants = {utc("2017-01-01"): date(2017, 1, 1), utc("1969-12-31 23:59:59.5"): date(1969, 12, 31)}
+    instants = {
+        utc("2017-01-01"): date(2017, 1, 1),
+        utc("1969-12-31 23:59:59.5"): date(1969, 12, 31),
+    }
     check(spark, utc_day("v"), instants, "v timestamp")
 
 
@@ -120,13 +169,15 @@ def test_a_stamp_has_at_least_one_fraction_digit():
 
 
 def test_bad_bytes_decode_as_in_python(spark):
-    values = jumbled([bytes([byte]) for byte in b"a\x80\xbf\xc0\xc2\xe0\xa0\xed\x9f\xf0\x90\xf4\xff"])
+    pieces = [bytes([byte]) for byte in b"a\x80\xbf\xc0\xc2\xe0\xa0\xed\x9f\xf0\x90\xf4\xff"]
+    values = jumbled(pieces)
     decoded = [value.decode(errors="replace") for value in values]
     assert evaluate(spark, utf8_text("v"), values, "v binary") == decoded
 
 
 def test_lines_and_fields(spark):
-    check(spark, closed_line("v", 2), {"a\nb\nc": "b", "a\r\nb\r\n": "b\r", "\n\n": "", "a\nb": None})
+    second_lines = {"a\nb\nc": "b", "a\r\nb\r\n": "b\r", "\n\n": "", "a\nb": None}
+    check(spark, closed_line("v", 2), second_lines)
     check(spark, comma_fields("v", at_most=3), {"a,b,c,d": ["a", "b", "c,d"], ",": ["", ""]})
 
 

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from staylens import Inputs
-from staylens.jobs import backfill, stored_summary, upserts
+from staylens.jobs import backfill, replay, stored_summary, upserts
 from staylens.jobs.yearly_summary import RunOptions, StrictRunError, run_summary, summarise_year
+from staylens.plans.counting import kept_counts
 from staylens.schemas import MESSAGES
 from staylens.sources.booking_files import HEADER, BookingFiles
 from staylens.storage.filesystem import SharedPath
@@ -55,7 +56,11 @@ def test_the_main_job_from_files_to_files(spark, tmp_path):
         booking_line("none"),
     ]
     files = {"year=2016/a.csv": [HEADER, *lines], "year=2017/a.csv": [HEADER, *lines]}
-    readings = ["1,2016-06-01,-1", "1,2016-06-01,5", "1,2016-06-02,5", "1,2016-06-02,-1", "2,2016-06-01,1", ""]
+    readings = [
+        *("1,2016-06-01,-1", "1,2016-06-01,5"),
+        *("1,2016-06-02,5", "1,2016-06-02,-1"),
+        *("2,2016-06-01,1", ""),
+    ]
     topics = Inputs.from_tables(
         spark,
         add_files(
@@ -132,7 +137,8 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_years(spark, awkward, tmp
     assert [path.name for path in tmp_path.glob("year=*")] == ["year=2016"]
     finished = files_in(tmp_path / "year=2016")
 
-    assert_same_rows(backfill.backfill(inputs, str(tmp_path)), awkward.result("summary_backfill_years"))
+    resumed = backfill.backfill(inputs, str(tmp_path))
+    assert_same_rows(resumed, awkward.result("summary_backfill_years"))
     assert files_in(tmp_path / "year=2016") == finished
     assert ";".join(summary_schema().names) in csv_lines(tmp_path / "year=2019")
 
@@ -162,7 +168,9 @@ def test_merging_a_hotel_load_twice_leaves_the_same_records(spark, tmp_path):
     assert store.read(upserts.HOTEL_REJECTS).count() == 1
 
 
-def test_a_weather_run_resumes_after_a_stop_and_reads_nothing_twice(spark, awkward, tmp_path, monkeypatch):
+def test_a_weather_run_resumes_after_a_stop_and_reads_nothing_twice(
+    spark, awkward, tmp_path, monkeypatch
+):
     topic = Inputs.from_tables(spark, awkward.data_dir).weather_topic
 
     def run(end=None):
@@ -178,7 +186,8 @@ def test_a_weather_run_resumes_after_a_stop_and_reads_nothing_twice(spark, awkwa
     store = run()
     assert store.read_last_change(upserts.READINGS)[1].isEmpty()
     assert_same_rows(store.read(upserts.READINGS), awkward.result("weather_latest"))
-    assert store.read(upserts.WEATHER_REJECTS).count() == awkward.result("weather_quarantine").num_rows
+    rejects = store.read(upserts.WEATHER_REJECTS)
+    assert rejects.count() == awkward.result("weather_quarantine").num_rows
 
 
 def test_a_delivered_file_is_merged_once(spark, tmp_path):
@@ -188,7 +197,7 @@ def test_a_delivered_file_is_merged_once(spark, tmp_path):
     def merge(delivery_name, *file_names):
         lines = [HEADER, booking_line(checkout="2016-06-20"), booking_line("none")]
         root = write_files(tmp_path / delivery_name, {f"year=2016/{n}": lines for n in file_names})
-        stored_summary.open_summary(store, stored_summary.kept_counts(inputs.bookings, inputs.weather))
+        stored_summary.open_summary(store, kept_counts(inputs.bookings, inputs.weather))
         delivered = BookingFiles(spark, root).read(2016)
         stored_summary.merge_delivery(store, delivery_name, delivered, inputs.weather)
         row = stored_summary.current_summary(store, inputs.hotels).first()
@@ -198,3 +207,25 @@ def test_a_delivered_file_is_merged_once(spark, tmp_path):
     assert merge("monday", "a.csv", "b.csv") == (4, 2, "LONG_STAY")
     assert merge("tuesday", "a.csv") == (5, 3, "LONG_STAY")
     assert store.read(stored_summary.BOOKING_REJECTS).count() == 3
+
+
+def test_a_replay_fills_gaps_but_never_overrides_a_later_reading(spark, tmp_path):
+    # Deliberately miswritten lines, made up for the test.
+    values = [
+        *("1;2016-06-01;3,5", " 2.0,2016-06-01,-4 °C"),
+        *("3,2016-06-01,1", "3,2016-06-01,21C"),
+        *("4,2016-06-01,7,5", "4,2016-06-01,8"),
+        *("5,2016-06-01,nan", "5,2016-06-01,1,2,3", "5.5,2016-06-01,1", None),
+    ]
+    data_dir = add_files(tmp_path / "in", weather_messages=messages(values))
+    replayed = replay.weather_quarantine_replay(spark, data_dir, str(tmp_path / "store"))
+    assert rows_of(replayed.select("hotel_id", "avg_tmp", "previous_tmp", "change")) == [
+        (1, 3.5, None, "inserted"),
+        (2, -4.0, None, "inserted"),
+        (3, 21.0, 1.0, "updated"),
+        (4, 8.0, 8.0, "stale"),
+    ]
+    store = TableStore(spark, str(tmp_path / "store"))
+    once = store.read(upserts.READINGS)
+    replay.replay_weather(store)
+    assert_same_rows(store.read(upserts.READINGS), once)

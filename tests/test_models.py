@@ -16,7 +16,17 @@ from staylens.models.stay_class import stay_class_model
 from staylens.models.temperature_gaps import backtest_gap_filling, temperature_gap_model
 from staylens.plans.hotels.commas import hotel_field_recovery
 from tests.awkward import awkward_tables
-from tests.support import add_files, assert_same_rows, booking, hotel, hotel_value, messages, rows_of
+from tests.support import (
+    add_files,
+    assert_same_rows,
+    booking,
+    hotel,
+    hotel_value,
+    messages,
+    rows_of,
+)
+
+PLAUSIBLE_DAYS = "calendar_weather WHERE abs(avg_tmp) <= 90"
 
 
 def grouped(pairs) -> dict:
@@ -32,7 +42,10 @@ def centre_of(mixes) -> list[float]:
 
 def test_segments_are_settled_and_tighter_than_the_favourite_class(spark, tables):
     counted = tables.query(
-        "SELECT hotel_id, avg(COLUMNS('stay_cnt')) FROM kept_bookings GROUP BY 1 HAVING count(*) >= 20",
+        """
+        SELECT hotel_id, avg(COLUMNS('stay_cnt'))
+        FROM kept_bookings GROUP BY hotel_id HAVING count(*) >= 20
+        """,
         "kept_bookings",
     )
     mixes = {hotel_id: mix for hotel_id, *mix in rows_of(counted)}
@@ -52,7 +65,9 @@ def test_segments_are_settled_and_tighter_than_the_favourite_class(spark, tables
 
 
 def test_predicted_classes_beat_each_hotels_commonest_class(spark, sample):
-    known = "SELECT hotel_id, stay_type FROM stay_classes WHERE folder_year = 2016 AND stay_type > 0"
+    known = """
+        SELECT hotel_id, stay_type FROM stay_classes WHERE folder_year = 2016 AND stay_type > 0
+    """
     training = rows_of(sample.query(known, "stay_classes"))
     overall = statistics.mode(code for _, code in training)
     baseline = {h: min(statistics.multimode(codes)) for h, codes in grouped(training).items()}
@@ -63,7 +78,10 @@ def test_predicted_classes_beat_each_hotels_commonest_class(spark, sample):
 
 def test_predictions_cover_every_booking_and_ignore_its_checkout(spark, awkward, tmp_path):
     predicted = stay_class_model(spark, awkward.data_dir)
-    others = "SELECT folder_year, id, hotel_id, checkin, stay_type FROM stay_classes WHERE folder_year <> 2016"
+    others = """
+        SELECT folder_year, id, hotel_id, checkin, stay_type
+        FROM stay_classes WHERE folder_year <> 2016
+    """
     assert_same_rows(predicted.drop("predicted_type"), awkward.query(others, "stay_classes"))
     assert {row.predicted_type for row in predicted.collect()} <= {1, 2, 3, 4}
 
@@ -76,14 +94,17 @@ def test_predictions_cover_every_booking_and_ignore_its_checkout(spark, awkward,
 
 
 def test_a_class_is_predicted_even_without_training_rows(spark, tmp_path):
-    assert stay_class_model(spark, add_files(tmp_path, bookings=[booking(year=2017)])).first()[-1] == 1
+    data_dir = add_files(tmp_path, bookings=[booking(year=2017)])
+    assert stay_class_model(spark, data_dir).first().predicted_type == 1
 
 
 def test_estimated_temperatures_beat_the_nearest_reading(spark, sample):
-    known = "SELECT hotel_id, day, avg_tmp FROM calendar_weather WHERE abs(avg_tmp) <= 90 AND day(day) % 10 > 0"
-    training = grouped((h, reading) for h, *reading in rows_of(sample.query(known, "calendar_weather")))
+    known = f"SELECT hotel_id, day, avg_tmp FROM {PLAUSIBLE_DAYS} AND day(day) % 10 > 0"
+    readings = rows_of(sample.query(known, "calendar_weather"))
+    training = grouped((hotel_id, reading) for hotel_id, *reading in readings)
+    estimated = temperature_gap_model(spark, sample.data_dir).collect()
     ours = theirs = 0.0
-    for hotel_id, day_text, truth, estimate in temperature_gap_model(spark, sample.data_dir).collect():
+    for hotel_id, day_text, truth, estimate in estimated:
         if hotel_id in training:
             hidden = date.fromisoformat(day_text)
             *_, nearest = min((abs(day - hidden), day, value) for day, value in training[hotel_id])
@@ -94,11 +115,12 @@ def test_estimated_temperatures_beat_the_nearest_reading(spark, sample):
 def test_every_held_out_day_is_estimated_without_its_reading(spark, tables):
     inputs = Inputs.from_tables(spark, tables.data_dir)
     estimated = backtest_gap_filling(inputs.weather, inputs.hotels)
-    held_out = "SELECT * EXCLUDE day FROM calendar_weather WHERE abs(avg_tmp) <= 90 AND day(day) % 10 = 0"
+    held_out = f"SELECT * EXCLUDE day FROM {PLAUSIBLE_DAYS} AND day(day) % 10 = 0"
     assert_same_rows(estimated.drop("predicted_tmp"), tables.query(held_out, "calendar_weather"))
     assert all(math.isfinite(row.predicted_tmp) for row in estimated.collect())
 
-    mirrored = inputs.weather.withColumn("avg_tmp", F.expr("if(day_text LIKE '%0', -avg_tmp, avg_tmp)"))
+    if_held_out = F.expr("if(day_text LIKE '%0', -avg_tmp, avg_tmp)")
+    mirrored = inputs.weather.withColumn("avg_tmp", if_held_out)
     again = backtest_gap_filling(mirrored, inputs.hotels)
     assert rows_of(again.drop("avg_tmp")) == rows_of(estimated.drop("avg_tmp"))
 
@@ -113,7 +135,9 @@ def test_a_hotel_without_readings_gets_its_citys_mean_or_the_overall_one(spark,
 
 
 def test_the_forecast_has_twelve_true_months_per_hotel_and_never_looks_ahead(spark, tables):
-    days = "SELECT hotel_id, year(checkin_day), month(checkin_day) FROM classed_bookings WHERE is_plain"
+    days = """
+        SELECT hotel_id, year(checkin_day), month(checkin_day) FROM classed_bookings WHERE is_plain
+    """
     counts = Counter(rows_of(tables.query(days, "classed_bookings")))
     forecast = hotel_demand_forecast(spark, tables.data_dir)
     assert sorted(rows_of(forecast.drop("forecast_cnt"))) == [
@@ -127,7 +151,7 @@ def test_the_forecast_has_twelve_true_months_per_hotel_and_never_looks_ahead(spa
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample):
-    errors = (F.sum(F.abs(F.col(name) - F.col("actual_cnt"))) for name in ("forecast_cnt", "last_year_cnt"))
+    errors = (F.expr(f"sum(abs({n} - actual_cnt))") for n in ("forecast_cnt", "last_year_cnt"))
     ours, theirs = hotel_demand_forecast(spark, sample.data_dir).agg(*errors).first()
     assert ours < theirs
 
@@ -145,7 +169,8 @@ def test_fields_with_commas_are_recovered_exactly(spark, tmp_path):
         hotels.append((hotel_id, name, *place, chance.choice(addresses), -170.25, 12.5, "2401"))
     values = [hotel_value(",".join(map(str, fields))) for fields in hotels]
 
-    recovered = hotel_field_recovery(spark, add_files(tmp_path, hotel_messages=messages(values))).collect()
+    data_dir = add_files(tmp_path, hotel_messages=messages(values))
+    recovered = hotel_field_recovery(spark, data_dir).collect()
     spoiled = [fields for fields in hotels if "," in "".join(fields[1:5])]
     assert sorted(row[2:-1] for row in recovered) == spoiled
     assert {row.evidence for row in recovered} == {"known_city", "known_country", "layout"}
@@ -155,7 +180,8 @@ def test_recovery_loses_no_text_and_finds_real_countries(spark, sample):
     parsed = "SELECT msg_partition, msg_offset, fields FROM screened_hotels WHERE reason IS NULL"
     records = {row[:2]: row[2] for row in rows_of(sample.query(parsed, "screened_hotels"))}
     recovered = hotel_field_recovery(spark, sample.data_dir).collect()
-    assert {place for place, fields in records.items() if len(fields) > 8} <= {r[:2] for r in recovered}
+    spoiled = {place for place, fields in records.items() if len(fields) > 8}
+    assert spoiled <= {row[:2] for row in recovered}
     for row in recovered:
         assert ",".join(row[3:7]).rstrip(",") == ",".join(records[row[:2]][1:-3]).rstrip(",")
         assert len(row.country) == 2

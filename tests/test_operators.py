@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from staylens import Inputs
 from staylens.functions.geo import EARTH_RADIUS_KM, point_in_space
 from staylens.operators.components import connected_components
 from staylens.operators.frequent import frequent_keys
@@ -19,7 +20,6 @@ from staylens.operators.proximity import proximity_groups
 from staylens.operators.sequences import partition_profile, versions
 from staylens.records.hotels import HOTEL_DETAILS
 from tests.support import assert_same_rows, frame, rows_of
-from staylens import Inputs
 
 
 def lowest_reachable(nodes, links) -> dict:
@@ -112,7 +112,8 @@ def test_two_crowds_touch_through_their_closest_pair_alone(spark, gap_km, group_
         return math.degrees(km / EARTH_RADIUS_KM), 0.0
 
     steps_back = [step / 10_000 for step in reversed(range(200))]
-    places = [east(0.1 - back) for back in steps_back] + [east(0.1 + gap_km + back) for back in steps_back]
+    places = [east(0.1 - back) for back in steps_back]
+    places += [east(0.1 + gap_km + back) for back in steps_back]
     found = proximity_groups(points(spark, places), 0.5, capacity=8)
     assert found.select("group_id").distinct().count() == group_cnt
 
@@ -124,7 +125,8 @@ def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
     groups[0] = [1.0] * 500 + [2.0] * 500
     rows = frame(spark, [(k, v) for k, values in groups.items() for v in values], "k int, v double")
     found = exact_median(rows.repartition(5), ["k"], "v", accuracy)
-    assert dict(found.collect()) == {k: statistics.median(values) for k, values in groups.items()}
+    expected = [(k, statistics.median(values), len(values)) for k, values in groups.items()]
+    assert sorted(rows_of(found)) == sorted(expected)
 
 
 @pytest.mark.parametrize("arrange", [sorted, lambda keys: random.Random(5).sample(keys, len(keys))])
@@ -141,15 +143,16 @@ def test_frequent_keys_keep_their_bounds_in_any_order(spark, settings, arrange):
 
 
 def test_versions_run_on_across_chunks_and_partitions(spark):
-    chance = random.Random(6)
+    chance, values = random.Random(6), [0.0, -0.0, 0.0, math.nan]
     rows = sorted(
-        (chance.randrange(3), chance.randrange(3), offset, chance.choice([0.0, -0.0, 0.0, math.nan]))
+        (chance.randrange(3), chance.randrange(3), offset, chance.choice(values))
         for offset in range(-50, 400)
     )
     expected = []
     for key, own in itertools.groupby(rows, lambda row: row[0]):
         runs = [list(run) for _, run in itertools.groupby(own, lambda row: math.isnan(row[3]))]
-        expected += [(key, no, *run[0][1:3], len(run), no == len(runs)) for no, run in enumerate(runs, 1)]
+        for no, run in enumerate(runs, start=1):
+            expected.append((key, no, *run[0][1:3], len(run), no == len(runs)))
     records = frame(spark, rows, "k int, msg_partition int, msg_offset bigint, v double")
     assert sorted(rows_of(versions(records, "k", ["v"], chunk_bits=5).drop("v"))) == expected
 

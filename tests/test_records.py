@@ -61,7 +61,8 @@ def test_the_greatest_position_wins_whatever_its_time(spark):
 def test_readings_are_keyed_by_the_exact_day_text(spark):
     values = ["1,2016-01-05,5", "+1,2016-01-05,-1", "1,2016-1-5,2", "1,,3"]
     weather = latest_readings(screen_weather(frame(spark, messages(values), MESSAGES)).accepted)
-    assert in_order(weather, "day_text", "avg_tmp") == [("2016-01-05", -1), ("2016-1-5", 2), ("", 3)]
+    expected = [("2016-01-05", -1), ("2016-1-5", 2), ("", 3)]
+    assert in_order(weather, "day_text", "avg_tmp") == expected
 
 
 def test_unreadable_weather_messages_get_the_first_reason_that_applies(spark):

@@ -1,18 +1,24 @@
 """Every report against its plain-SQL statement, and on tables without rows."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from staylens import plain_sql
 from staylens.catalog import REPORTS
-from tests.support import add_files, assert_same_rows
+from tests.support import add_files, assert_same_rows, final_plan
 
 STAMPED = {
     "hotel_stay_summary": "unstamped_summary",
     "hotel_stay_summary_files": "unstamped_delivery_summary",
 }
-ROWS_WITHOUT_INPUT = {"profile_counts": 1, "strict_run_check": 4, "input_column_profile": 26}
+ROWS_WITHOUT_INPUT = {
+    "profile_counts": 1,
+    "approx_profile_counts": 1,
+    "strict_run_check": 4,
+    "input_column_profile": 26,
+}
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +30,9 @@ def empty_dir(tmp_path_factory):
 def test_report_equals_its_sql(spark, tables, name):
     expected = tables.result(name)
     assert expected.num_rows > 0
-    assert_same_rows(REPORTS[name](spark, tables.data_dir), expected)
+    result = REPORTS[name](spark, tables.data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
 
 
 @pytest.mark.parametrize("name", STAMPED)
@@ -44,3 +52,8 @@ def test_report_runs_on_empty_tables(spark, empty_dir, name):
 def test_a_statement_brings_along_what_it_uses(awkward):
     whole = awkward.query(plain_sql.statement("summary_preview_top20"))
     assert_same_rows(whole, awkward.result("summary_preview_top20"))
+
+
+def test_the_readme_lists_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert re.findall(r"^\| \[`(\w+)`\]", readme, re.MULTILINE) == list(REPORTS)

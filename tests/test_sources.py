@@ -26,9 +26,11 @@ from tests.support import (
 def test_only_the_data_files_of_the_year_are_listed(spark, tmp_path):
     lines = [HEADER, booking_line()]
     strays = ["year=2016/_a.csv", "year=2016/a.csv.tmp", "year=2016/old/a.csv", "year=2015/a.txt"]
-    root = write_files(tmp_path, dict.fromkeys(["year=2016/a.csv", "year=2017/a.csv", *strays], lines))
+    paths = ["year=2016/a.csv", "year=2017/a.csv", *strays]
+    root = write_files(tmp_path, dict.fromkeys(paths, lines))
     files = BookingFiles(spark, root)
-    assert [path.split("/", -1)[-2:] for path in files.read(2016).inputFiles()] == [["year=2016", "a.csv"]]
+    (listed,) = files.read(2016).inputFiles()
+    assert listed.endswith("/year=2016/a.csv")
     assert files.years() == [2016, 2017]
     assert files.read(2015).isEmpty()
     assert files.read(2015).dtypes == files.read(2016).dtypes
@@ -57,7 +59,8 @@ def test_a_table_divided_by_year_is_pruned_and_can_be_streamed(spark, tmp_path):
     assert rows_of(table.read(2017).select("folder_year")) == [(2017,)]
 
     writer = table.stream().writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    query = writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "state"))
+    query.awaitTermination()
     assert_same_rows(spark.read.parquet(str(tmp_path / "copy")), raw)
 
 
@@ -67,7 +70,8 @@ def test_a_stored_topic_is_read_between_offsets(spark, tmp_path):
         for partition in range(3)
         for offset in range(3)
     ]
-    topic = StoredTopic(spark, table_path(add_files(tmp_path, hotel_messages=rows), "hotel_messages"))
+    data_dir = add_files(tmp_path, hotel_messages=rows)
+    topic = StoredTopic(spark, table_path(data_dir, "hotel_messages"))
     part = topic.read(start={0: 2, 1: 1}, end={1: 2, 2: 1})
     assert rows_of(part.select("msg_partition", "msg_offset")) == [(0, 2), (1, 1), (2, 0)]
     assert offsets_after(part) == {0: 3, 1: 2, 2: 1}
@@ -94,7 +98,8 @@ def test_a_kafka_topic_passes_its_bounds_on_and_renames_the_columns(spark):
             return Reader()
 
     spark.dataSource.register(Echo)
-    topic = KafkaTopic(spark, "broker.invalid:9092", "weather", partition_cnt=2, source_format="Echo")
+    servers = "broker.invalid:9092"
+    topic = KafkaTopic(spark, servers, "weather", partition_cnt=2, source_format="Echo")
     received = topic.read(start={1: 5})
     assert received.schema == MESSAGES
     assert json.loads(received.first().msg_value) == {

@@ -30,7 +30,8 @@ def test_a_reopened_store_has_the_folded_rows_and_the_bookmarks(spark, tmp_path)
     assert (reopened.version, reopened.bookmark("at")) == (3, 2)
     assert rows_of(reopened.read(TOTALS)) == [("a", 3), ("b", 5)]
     assert rows_of(reopened.read(LOG)) == [("new", 1)]
-    assert list(map(rows_of, reopened.read_last_change(TOTALS))) == [[("a", 1)], [("a", 2), ("b", 5)]]
+    before, increment = map(rows_of, reopened.read_last_change(TOTALS))
+    assert (before, increment) == ([("a", 1)], [("a", 2), ("b", 5)])
 
 
 def test_a_failed_commit_changes_nothing(spark, tmp_path):

@@ -57,7 +57,8 @@ def test_restarts_and_repeated_batches_change_nothing(spark, awkward, tmp_path,
     store = TableStore(spark, str(tmp_path / "store"))
     assert store.version == 3
     if rejects:
-        assert store.read(latest_tables.REJECTED_MESSAGES).count() == awkward.result(rejects).num_rows
+        kept_aside = store.read(latest_tables.REJECTED_MESSAGES)
+        assert kept_aside.count() == awkward.result(rejects).num_rows
 
 
 def test_a_running_summary_counts_each_booking_once(spark, awkward, tmp_path):
@@ -71,7 +72,8 @@ def test_a_running_summary_counts_each_booking_once(spark, awkward, tmp_path):
         forget_last_batch(tmp_path / "store/checkpoint")
     expected = awkward.result("stream_running_summary").drop_columns("opening_cnt")
     assert_same_rows(current_summary(store, whole.hotels).drop("added_cnt"), expected)
-    rejects = awkward.query("FROM bookings_quarantine WHERE folder_year <> 2016", "bookings_quarantine")
+    streamed = "FROM bookings_quarantine WHERE folder_year <> 2016"
+    rejects = awkward.query(streamed, "bookings_quarantine")
     assert store.read(BOOKING_REJECTS).count() == rejects.num_rows
 
 
@@ -118,13 +120,16 @@ def test_a_closed_day_leaves_the_state_and_takes_no_more_changes(spark, tmp_path
         store = TableStore(spark, str(tmp_path / "store"))
         data_dir = add_files(
             tmp_path / "in",
-            bookings=[booking(checkin=f"2016-06-{d:02d}", date_time=booked or sent) for d in bookings],
+            bookings=[
+                booking(checkin=f"2016-06-{d:02d}", date_time=booked or sent) for d in bookings
+            ],
             weather_messages=[
                 message(f"1,2016-06-{d:02d},{degrees}", store.version * 100 + d, sent=sent)
                 for d, degrees in readings
             ],
         )
-        row = closing_summary.stream_summary_bounded_lateness(spark, data_dir, lateness, store.root).first()
+        job = closing_summary.stream_summary_bounded_lateness
+        row = job(spark, data_dir, lateness, store.root).first()
         ledger = TableStore(spark, store.root).read(live_summary.LEDGER)
         open_days = {int(entry.checkin[-2:]) for entry in ledger.collect()}
         return row.all_cnt, row.set_aside_booking_cnt, row.set_aside_reading_cnt, open_days
