@@ -1,5 +1,7 @@
 """A summary that is stored as counts, so that later bookings add to it without a recount."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +9,23 @@ from pyspark.sql import functions as F
 
 from staylens.functions.stays import STANDARD_SCHEME
 from staylens.inputs import DEFAULT_YEAR, Inputs, standing_weather
-from staylens.operators.lookup import look_up
-from staylens.plans.counting import kept_counts, with_hotel_names, with_most_popular
+from staylens.operators.lookup import look_up, narrow_down
+from staylens.plans.counting import (
+    HOTEL_DAY,
+    day_counts,
+    kept_counts,
+    warm_counts,
+    with_hotel_names,
+    with_most_popular,
+)
 from staylens.records.bookings import screen_bookings
+from staylens.records.weather import READING_KEY
 from staylens.session import run_together
 from staylens.sources.archive import restore_delivery
 from staylens.sources.tables import read_delivery_lines
 from staylens.storage.quarantine import REJECTED_BOOKINGS
 from staylens.storage.table_store import Changes, Increments, Table, TableStore
-from staylens.storage.workspace import scratch_path
+from staylens.storage.workspace import cached, scratch_path
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -35,11 +45,19 @@ def open_summary(store: TableStore, summary: DataFrame) -> None:
         store.commit(Changes({COUNTS: opening}))
 
 
-def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> Increments:
-    """What further bookings add to a stored summary: their counts and their rejects."""
+@contextmanager
+def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> Iterator[Increments]:
+    """Yield what further bookings add to a stored summary: their counts and their rejects.
+
+    A small delivery shuffles only the readings of its own days, and not the whole weather table.
+    """
     screened = screen_bookings(raw_bookings)
-    counts = kept_counts(screened.accepted, weather).withColumn("added_cnt", F.col("all_cnt"))
-    return {COUNTS: counts, BOOKING_REJECTS: screened.rejected}
+    with cached(day_counts(screened.accepted)) as days:
+        counts = warm_counts(days, narrow_down(weather, READING_KEY, days.select(*HOTEL_DAY)))
+        yield {
+            COUNTS: counts.withColumn("added_cnt", F.col("all_cnt")),
+            BOOKING_REJECTS: screened.rejected,
+        }
 
 
 def current_summary(store: TableStore, hotels: DataFrame) -> DataFrame:
@@ -60,7 +78,8 @@ def merge_delivery(
         merged = store.read(MERGED_FILES).where(F.col("delivery") == delivery_name)
         fresh = look_up(delivered, merged, ["file_path"], "left_anti")
     files = fresh.select(F.lit(delivery_name).alias("delivery"), "file_path").distinct()
-    store.commit(Changes({**booking_increments(fresh, weather), MERGED_FILES: files}))
+    with booking_increments(fresh, weather) as increments:
+        store.commit(Changes({**increments, MERGED_FILES: files}))
 
 
 def summary_merge_delivery(

@@ -1,10 +1,13 @@
-"""Joining many rows to a keyed table when one key may hold a large share of them."""
+"""Joining rows to a large keyed table, when one key is hot or only a few are wanted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# At eight bytes per key, 16 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,3 +37,18 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     times too low. A merge join spills where it must, and both of its sides start at once.
     """
     return table.hint("merge")
+
+
+def narrow_down(
+    table: DataFrame, keys: Sequence[str], wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Keep a large table out of a shuffle when only a few of its keys are ``wanted``.
+
+    ``wanted`` has the keys' types in their order. It is counted, so it should be cached. If it has
+    at most ``max_keys`` rows, their hashes are broadcast as a filter; else the table stays whole.
+    Unwanted rows may thus remain, and the caller still has to match the keys.
+    """
+    if wanted.count() > max_keys:
+        return table
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

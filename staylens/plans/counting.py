@@ -62,6 +62,18 @@ def add_counts(
     return counts.groupBy(*keys).agg(*scheme.sums())
 
 
+def warm_counts(
+    days: DataFrame,
+    weather: DataFrame,
+    by: Sequence[str] = (),
+    scheme: StayScheme = STANDARD_SCHEME,
+    warm_above: float = FREEZING,
+) -> DataFrame:
+    """Add the warm ones among :func:`day_counts` up per ``by`` and hotel."""
+    warm = days.join(warm_days(weather, warm_above), HOTEL_DAY)
+    return add_counts(warm, [*by, "hotel_id"], scheme)
+
+
 def kept_counts(
     bookings: DataFrame,
     weather: DataFrame,
@@ -70,8 +82,7 @@ def kept_counts(
     warm_above: float = FREEZING,
 ) -> DataFrame:
     """The summary's counts of warm check-ins per ``by`` and hotel."""
-    warm = day_counts(bookings, by, scheme).join(warm_days(weather, warm_above), HOTEL_DAY)
-    return add_counts(warm, [*by, "hotel_id"], scheme)
+    return warm_counts(day_counts(bookings, by, scheme), weather, by, scheme, warm_above)
 
 
 def with_most_popular(counts: DataFrame, scheme: StayScheme = STANDARD_SCHEME) -> DataFrame:

@@ -25,9 +25,13 @@ class Screened:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        """The other rows exactly as they came, with their ``reason``."""
+        """The other rows exactly as they came, with their ``reason``.
+
+        They are a thin slice of every input split, so they are gathered to make well-sized files.
+        """
         originals = (f"`{name}`" for name in self.original_columns)
-        return self.rows.where("reason IS NOT NULL").selectExpr(*originals, "reason")
+        rejects = self.rows.where("reason IS NOT NULL").selectExpr(*originals, "reason")
+        return rejects.hint("rebalance")
 
     def accepted_with(self, *original_columns: str) -> DataFrame:
         """The typed records, followed by some of their original columns."""

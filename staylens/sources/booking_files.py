@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.reuse import built_once
+from staylens.operators.fence import fence
 from staylens.schemas import BOOKING_FIELDS, BOOKING_FILE
 from staylens.sources.tables import batch_limit
 from staylens.storage.filesystem import SharedPath
@@ -17,14 +18,19 @@ HEADER = SEPARATOR.join(BOOKING_FIELDS)
 # as a glob for listing folders and as a pattern for paths below the root.
 ANY_YEAR_GLOB = "[0-9][0-9][0-9][0-9]"
 DATA_FILE_GLOB = "[^_.]*.csv"
-YEAR_FOLDER = r"\Ayear=([0-9]{4})/"
+YEAR_FOLDER = r"\Ayear=[0-9]{4}/"
 DATA_FILE = YEAR_FOLDER + r"[^_./][^/]*\.csv\z"
 
 
 @built_once
 def folder_year(name: str = "file_path") -> Column:
     """The year of the folder that a path below the root starts with, else null."""
-    return F.nullif(F.regexp_extract(name, YEAR_FOLDER, 1), F.lit("")).cast("int")
+    return F.when(F.col(name).rlike(YEAR_FOLDER), _year_digits(name))
+
+
+@built_once
+def _year_digits(name: str) -> Column:
+    return F.col(name).substr(len("year=") + 1, 4).try_cast("int")
 
 
 @built_once
@@ -92,6 +98,11 @@ class BookingFiles:
 
     @staticmethod
     def _with_origin(rows: DataFrame) -> DataFrame:
+        # The glob also matches a folder that is named like a data file, and so the files in it.
+        # This runs for every row, which is why it does without patterns.
         located = rows.select(_path_below_root("_metadata.file_path").alias("file_path"), "*")
-        # The glob also matches a folder that is named like a data file; its files have no year.
-        return located.withColumn("folder_year", folder_year()).where("folder_year IS NOT NULL")
+        return (
+            fence(located, "file_path")
+            .where(~F.col("file_path").contains(".csv/"))
+            .select(*located.columns, _year_digits("file_path").alias("folder_year"))
+        )

@@ -20,6 +20,9 @@ KAFKA_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "t
 EARLIEST = -2
 LATEST = -1
 
+# Without these, one task would read a whole partition and one micro-batch the whole backlog.
+KAFKA_LIMITS = {"maxRecordsPerPartition": "5000000", "maxOffsetsPerTrigger": "1000000000"}
+
 
 @dataclass(frozen=True)
 class StoredTopic:
@@ -53,7 +56,7 @@ class KafkaTopic:
 
     Kafka wants an offset for every partition or for none. Give ``partition_cnt`` if a read
     resumes from offsets and some partitions may have been empty so far. ``options`` go to the
-    source unchanged, for credentials or ``maxOffsetsPerTrigger``.
+    source unchanged, for credentials or to override :data:`KAFKA_LIMITS`.
     """
 
     spark: SparkSession
@@ -82,7 +85,8 @@ class KafkaTopic:
         return _as_messages(reader.options(**self._connection(), startingOffsets="earliest").load())
 
     def _connection(self) -> dict[str, str]:
-        return {**self.options, "kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        address = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {**KAFKA_LIMITS, **self.options, **address}
 
     def _bound(self, offsets: Offsets, otherwise: int) -> str:
         every = {**dict.fromkeys(range(self.partition_cnt), otherwise), **offsets}

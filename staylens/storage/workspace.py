@@ -1,7 +1,9 @@
-"""Scratch space in the cluster's shared folder, which outlives any executor."""
+"""Intermediate results that survive the loss of an executor."""
 
 import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +60,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table tells the optimizer its true size and lets readers prune columns.
     """
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that several outputs of one step need. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.functions.temperature import is_warm
 from staylens.inputs import DEFAULT_YEAR, Inputs, standing_weather
 from staylens.jobs.stored_summary import booking_increments, current_summary, open_summary
-from staylens.plans.counting import CLEANED_COLUMNS, kept_bookings, kept_counts
-from staylens.records.bookings import screen_bookings
+from staylens.operators.lookup import look_up
+from staylens.plans.counting import CLEANED_COLUMNS, HOTEL_DAY, kept_counts
+from staylens.records.bookings import classify, screen_bookings
 from staylens.session import run_together
 from staylens.sources.archive import restore_delivery
 from staylens.sources.tables import read_delivery_lines
@@ -35,7 +37,11 @@ def follow_booking_files(
     logs what each batch wrote, so every file is taken exactly once.
     """
     screened = screen_bookings(file_rows)
-    kept = kept_bookings(screened.accepted_with("file_path"), weather).select(*KEPT_COLUMNS)
+    # The join carries no hint. Spark knows the size of a batch's files, and can send a small batch
+    # to the weather table instead of shuffling that table every time.
+    warm = weather.where(is_warm()).selectExpr("hotel_id", "day_text AS checkin", "avg_tmp")
+    matched = look_up(screened.accepted_with("file_path"), warm, HOTEL_DAY)
+    kept = classify(matched).select(*KEPT_COLUMNS)
     return [
         triggered(rows, f"{output_root}/checkpoints/{table}", interval)
         .partitionBy("folder_year")
@@ -68,7 +74,8 @@ def follow_running_summary(
     """Add each batch of bookings to a stored summary, and keep its rejects beside it."""
 
     def add(batch: DataFrame, commit: Commit) -> None:
-        commit(Changes(booking_increments(batch, weather)))
+        with booking_increments(batch, weather) as increments:
+            commit(Changes(increments))
 
     return maintain(raw_bookings, store, add, interval)
 

@@ -18,7 +18,7 @@ from staylens.functions.dates import intended_date
 from staylens.inputs import Inputs
 from staylens.operators.fence import fence
 from staylens.storage.table_store import Changes, Table, TableStore
-from staylens.storage.workspace import scratch_path
+from staylens.storage.workspace import cached, scratch_path
 from staylens.streaming.live_summary import (
     LEDGER,
     SUMMARY,
@@ -27,7 +27,7 @@ from staylens.streaming.live_summary import (
     stay_events,
     summary_difference,
 )
-from staylens.streaming.micro_batches import Commit, cached, maintain
+from staylens.streaming.micro_batches import Commit, maintain
 
 SET_ASIDE = Table("set_aside")
 SOURCES = ("booking", "reading")

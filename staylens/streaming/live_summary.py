@@ -14,13 +14,14 @@ from staylens.functions.positions import position_rank
 from staylens.functions.stays import STANDARD_SCHEME
 from staylens.functions.temperature import is_warm
 from staylens.inputs import Inputs
+from staylens.operators.lookup import narrow_down
 from staylens.plans.counting import HOTEL_DAY, add_counts, with_most_popular
 from staylens.records.bookings import classify, screen_bookings
 from staylens.records.weather import screen_weather
 from staylens.schemas import POSITION
 from staylens.storage.table_store import Changes, Table, TableStore
-from staylens.storage.workspace import scratch_path
-from staylens.streaming.micro_batches import Commit, cached, maintain
+from staylens.storage.workspace import cached, scratch_path
+from staylens.streaming.micro_batches import Commit, maintain
 
 # A day has a ledger row for each year that books it, and one with a null year for its reading.
 LEDGER_KEY = [*HOTEL_DAY, "folder_year"]
@@ -65,11 +66,11 @@ def ledger_entries(events: DataFrame) -> DataFrame:
 
 
 def summary_difference(store: TableStore, entries: DataFrame) -> DataFrame:
-    """What new ledger entries add to, or take from, the counts per year and hotel."""
+    """What new, cached ledger entries add to, or take from, the counts per year and hotel."""
     rows = entries.withColumn("is_stored", F.lit(False))
     if store.has(LEDGER):
         touched = entries.select(*HOTEL_DAY)
-        stored = store.read(LEDGER, lambda ledger: ledger.join(touched, HOTEL_DAY, "left_semi"))
+        stored = store.read(LEDGER, lambda ledger: narrow_down(ledger, HOTEL_DAY, touched))
         rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
     day, is_stored = Window.partitionBy(*HOTEL_DAY), F.col("is_stored")
     readings = {

@@ -4,8 +4,7 @@ These jobs take corrections however late, so no watermark could bound Spark's ow
 it would only duplicate the table that they have to keep anyway. The table is the state.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,11 +31,15 @@ def maintain(
     """Call ``update(batch, commit)`` for each micro-batch; it must commit once.
 
     The batch's number is committed with its changes. If a stop comes after the commit but before
-    Spark has noted it, Spark offers the batch again, and it is skipped.
+    Spark has noted it, Spark offers the batch again, and it is skipped. Any earlier batch means
+    that the checkpoint was lost, and the query fails rather than guess what it has counted.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > store.bookmark("batch_id", -1):
+        applied = store.bookmark("batch_id", -1)
+        if batch_id < applied:
+            raise RuntimeError(f"the checkpoint in {store.root} is behind the stored tables")
+        if batch_id > applied:
             update(batch, lambda changes: store.commit(changes.with_bookmark("batch_id", batch_id)))
 
     return triggered(stream, f"{store.root}/checkpoint", interval).foreachBatch(apply_once).start()
@@ -51,12 +54,3 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several outputs of one micro-batch need. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

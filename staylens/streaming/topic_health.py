@@ -10,8 +10,8 @@ from staylens.records.hotels import screen_hotels
 from staylens.records.screening import Screened
 from staylens.records.weather import screen_weather
 from staylens.storage.table_store import Changes, Table, TableStore
-from staylens.storage.workspace import scratch_path
-from staylens.streaming.micro_batches import Commit, cached, maintain
+from staylens.storage.workspace import cached, scratch_path
+from staylens.streaming.micro_batches import Commit, maintain
 
 DAY_KEY = ["source", "sent_day"]
 REPORTER_KEY = [*DAY_KEY, "hotel_id"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens import Inputs
 from staylens.catalog import REPORTS
+from staylens.operators.lookup import narrow_down
 from staylens.plans.counting import kept_counts
 from tests.support import add_files, booking, final_plan, hotel, messages
 
@@ -67,3 +68,11 @@ def test_the_bookings_of_a_hot_day_are_spread_over_tasks(spark, settings, skewed
     assert max(rows_per_task) <= BOOKING_CNT / 3 / 4
     joins = re.findall(r"SortMergeJoin(\S*)", final_plan(result))
     assert joins and set(joins) == {"(skew=true)"}
+
+
+@pytest.mark.parametrize(("max_keys", "row_cnt", "is_broadcast"), [(3, 3, True), (2, 1000, False)])
+def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, max_keys, row_cnt, is_broadcast):
+    narrowed = narrow_down(spark.range(1000), ["id"], spark.range(3).toDF("key"), max_keys)
+    assert len(narrowed.collect()) == row_cnt
+    assert ("Broadcast" in final_plan(narrowed)) == is_broadcast
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)

@@ -2,7 +2,7 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceReader
+from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
 
 from staylens.schemas import DELIVERY_LINES, MESSAGES, RAW_BOOKINGS
 from staylens.sources.archive import restore_delivery
@@ -78,7 +78,8 @@ def test_a_stored_topic_is_read_between_offsets(spark, tmp_path):
     assert offsets_at(topic.read(), utc("2018-01-01")) == {1: 2, 2: 1}
 
 
-def test_a_kafka_topic_passes_its_bounds_on_and_renames_the_columns(spark):
+@pytest.fixture(scope="module")
+def kafka_topic(spark) -> KafkaTopic:
     class Echo(DataSource):
         """Stands in for the connector: one record whose value is the options that it was given."""
 
@@ -88,23 +89,63 @@ def test_a_kafka_topic_passes_its_bounds_on_and_renames_the_columns(spark):
                 "timestamp timestamp, timestampType int"
             )
 
-        def reader(self, schema):
+        def record(self):
             value = json.dumps(dict(self.options)).encode()
+            return None, value, "weather", 1, 5, datetime(2016, 1, 1), 0
+
+        def reader(self, schema):
+            record = self.record()
 
             class Reader(DataSourceReader):
                 def read(self, partition):
-                    yield None, value, "weather", 1, 5, datetime(2016, 1, 1), 0
+                    yield record
+
+            return Reader()
+
+        def simpleStreamReader(self, schema):
+            record = self.record()
+
+            class Reader(SimpleDataSourceStreamReader):
+                def initialOffset(self):
+                    return {"sent": 0}
+
+                def read(self, start):
+                    return iter([record][start["sent"] :]), {"sent": 1}
 
             return Reader()
 
     spark.dataSource.register(Echo)
-    servers = "broker.invalid:9092"
-    topic = KafkaTopic(spark, servers, "weather", partition_cnt=2, source_format="Echo")
-    received = topic.read(start={1: 5})
+    return KafkaTopic(
+        spark,
+        "broker.invalid:9092",
+        "weather",
+        partition_cnt=2,
+        options={"maxOffsetsPerTrigger": "7"},
+        source_format="Echo",
+    )
+
+
+CONNECTION = {
+    "kafka.bootstrap.servers": "broker.invalid:9092",
+    "subscribe": "weather",
+    "maxrecordsperpartition": "5000000",
+    "maxoffsetspertrigger": "7",
+}
+
+
+def test_a_kafka_topic_passes_its_bounds_on_and_renames_the_columns(kafka_topic):
+    received = kafka_topic.read(start={1: 5})
     assert received.schema == MESSAGES
-    assert json.loads(received.first().msg_value) == {
-        "kafka.bootstrap.servers": "broker.invalid:9092",
-        "subscribe": "weather",
+    assert json.loads(received.first().msg_value) == CONNECTION | {
         "startingoffsets": '{"weather": {"0": -2, "1": 5}}',
         "endingoffsets": "latest",
     }
+
+
+def test_a_kafka_stream_starts_at_the_first_offset(spark, kafka_topic, tmp_path):
+    writer = kafka_topic.stream().writeStream
+    query = writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "state"))
+    query.processAllAvailable()
+    query.stop()
+    (received,) = StoredTopic(spark, str(tmp_path / "copy")).read().collect()
+    assert json.loads(received.msg_value) == CONNECTION | {"startingoffsets": "earliest"}

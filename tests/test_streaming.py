@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from staylens import Inputs
 from staylens.jobs.stored_summary import BOOKING_REJECTS, current_summary, open_summary
@@ -61,6 +62,19 @@ def test_restarts_and_repeated_batches_change_nothing(spark, awkward, tmp_path,
         assert kept_aside.count() == awkward.result(rejects).num_rows
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, tmp_path):
+    def follow(**arrivals):
+        data_dir = add_files(tmp_path / "in", **arrivals)
+        latest_tables.stream_weather_latest(spark, data_dir, str(tmp_path / "store"))
+
+    for offset in range(2):
+        follow(weather_messages=[message("1,2016-06-01,20", offset)])
+    (tmp_path / "store/checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="behind the stored tables"):
+        follow()
+    assert TableStore(spark, str(tmp_path / "store")).version == 2
+
+
 def test_a_running_summary_counts_each_booking_once(spark, awkward, tmp_path):
     whole = Inputs.from_tables(spark, awkward.data_dir, 2016)
     for part in instalments():
