@@ -1,9 +1,24 @@
-"""Every job and report that runs on a folder of input tables, by name."""
+"""By name: every report that runs on a folder of input tables, and every stored table."""
+
+from functools import partial
 
 from staylens.jobs.backfill import summary_backfill_years
 from staylens.jobs.replay import weather_quarantine_replay
-from staylens.jobs.stored_summary import summary_merge_delivery
-from staylens.jobs.upserts import hotels_incremental_upsert, weather_incremental_upsert
+from staylens.jobs.stored_summary import (
+    BOOKING_REJECTS,
+    COUNTS,
+    MERGED_FILES,
+    stored_counts,
+    summary_merge_delivery,
+)
+from staylens.jobs.upserts import (
+    HOTEL_REJECTS,
+    HOTELS,
+    READINGS,
+    WEATHER_REJECTS,
+    hotels_incremental_upsert,
+    weather_incremental_upsert,
+)
 from staylens.jobs.yearly_summary import (
     hotel_stay_summary,
     hotel_stay_summary_files,
@@ -82,11 +97,18 @@ from staylens.plans.weather.rescue import (
     checkin_weather_nearby,
     summary_with_rescued_weather,
 )
+from staylens.storage.table_store import TableStore
 from staylens.streaming.arriving_bookings import stream_booking_files, stream_running_summary
-from staylens.streaming.closing_summary import stream_summary_bounded_lateness
-from staylens.streaming.latest_tables import stream_hotels_latest, stream_weather_latest
-from staylens.streaming.live_summary import stream_summary_corrections
-from staylens.streaming.topic_health import stream_topic_health
+from staylens.streaming.closing_summary import SET_ASIDE, stream_summary_bounded_lateness
+from staylens.streaming.latest_tables import (
+    LIVE_HOTELS,
+    LIVE_READINGS,
+    REJECTED_MESSAGES,
+    stream_hotels_latest,
+    stream_weather_latest,
+)
+from staylens.streaming.live_summary import SUMMARY, live_summary, stream_summary_corrections
+from staylens.streaming.topic_health import DAILY_FIGURES, stream_topic_health
 
 SUBJECTS = {
     "Publishing the summary": (
@@ -190,3 +212,24 @@ SUBJECTS = {
 }
 
 REPORTS = {report.__name__: report for reports in SUBJECTS.values() for report in reports}
+
+_PLAIN_TABLES = (
+    HOTELS,
+    READINGS,
+    LIVE_HOTELS,
+    LIVE_READINGS,
+    DAILY_FIGURES,
+    MERGED_FILES,
+    BOOKING_REJECTS,
+    HOTEL_REJECTS,
+    WEATHER_REJECTS,
+    REJECTED_MESSAGES,
+    SET_ASIDE,
+)
+
+# How each table is read from a store. Summaries are stored as counts and ranked when read.
+STORED_TABLES = {
+    COUNTS.name: stored_counts,
+    SUMMARY.name: live_summary,
+    **{table.name: partial(TableStore.read, table=table) for table in _PLAIN_TABLES},
+}

@@ -9,9 +9,9 @@ import sys
 from collections.abc import Callable, Sequence
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from staylens.catalog import REPORTS, SUBJECTS
+from staylens.catalog import REPORTS, STORED_TABLES, SUBJECTS
 from staylens.functions.temperature import FREEZING
 from staylens.inputs import Inputs, standing_weather
 from staylens.jobs.backfill import backfill
@@ -38,6 +38,7 @@ Command = Callable[[SparkSession, Arguments], None]
 
 OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of the reports below"},
+    "table": {"choices": sorted(STORED_TABLES), "metavar": "TABLE", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "folder with the input tables"},
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet instead of printing it"},
     "--year": {"required": True, "type": int},
@@ -84,6 +85,13 @@ def _opened_store(spark: SparkSession, args: Arguments) -> TableStore:
     return store
 
 
+def _hand_over(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(PREVIEW_ROWS)
+
+
 def _summary(spark: SparkSession, args: Arguments) -> None:
     """publish one year's summary"""
     inputs = _inputs(spark, args, args.year)
@@ -168,13 +176,14 @@ def _follow_summary(spark: SparkSession, args: Arguments) -> None:
         wait_for(follow_closing_summary(*streams, store, Lateness(args.close_after), args.interval))
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """read a stored table as it stands"""
+    _hand_over(STORED_TABLES[args.table](TableStore(spark, args.store)), args.save)
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """run a report on a folder of input tables"""
-    result = REPORTS[args.name](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(PREVIEW_ROWS)
+    _hand_over(REPORTS[args.name](spark, args.data), args.save)
 
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
@@ -199,6 +208,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         _follow_summary,
         ("--bookings", "--weather", "--store", "--close-after", "--interval"),
     ),
+    "export": (_export, ("table", "--store", "--save")),
     "report": (_report, ("name", "--data", "--save")),
 }
 

@@ -60,9 +60,14 @@ def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> Iterator[
         }
 
 
-def current_summary(store: TableStore, hotels: DataFrame) -> DataFrame:
+def stored_counts(store: TableStore) -> DataFrame:
     """The summary as it stands, with ``added_cnt``, the bookings counted since it was opened."""
-    return with_hotel_names(with_most_popular(store.read(COUNTS)), hotels)
+    return with_most_popular(store.read(COUNTS))
+
+
+def current_summary(store: TableStore, hotels: DataFrame) -> DataFrame:
+    """:func:`stored_counts` with the hotels' present names."""
+    return with_hotel_names(stored_counts(store), hotels)
 
 
 def merge_delivery(

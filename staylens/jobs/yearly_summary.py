@@ -99,15 +99,19 @@ def run_summary(inputs: Inputs, output_dir: str, options: RunOptions = RunOption
     quarantine = Quarantine(
         spark, options.quarantine_dir or f"{output.sibling('_quarantine')}/{unique_name('run')}"
     )
+    bookings = inputs.screened_bookings
+    if isinstance(inputs.booking_source, BookingFiles):
+        # Counts and rejects take a pass each. That is cheap over Parquet, but not over CSV.
+        bookings = bookings.parsed_once()
     rows = summarise(
-        inputs.bookings, inputs.weather, inputs.hotels, (), options.scheme, options.warm_above
+        bookings.accepted, inputs.weather, inputs.hotels, (), options.scheme, options.warm_above
     )
     rows, bad_hotels, bad_weather, bad_bookings = run_together(
         spark,
         partial(materialize, rows, "summary"),
         quarantine.keeping(REJECTED_HOTELS, inputs.screened_hotels),
         quarantine.keeping(REJECTED_WEATHER, inputs.screened_weather),
-        quarantine.keeping(REJECTED_BOOKINGS, inputs.screened_bookings),
+        quarantine.keeping(REJECTED_BOOKINGS, bookings),
     )
     nameless = rows.where("hotel_name IS NULL").selectExpr("hotel_id", "all_cnt AS kept_cnt")
     offenders = {

@@ -100,10 +100,11 @@ def borrowed_readings(
     bookings: DataFrame, weather: DataFrame, hotels: DataFrame, radius_km: float = DONOR_RADIUS_KM
 ) -> DataFrame:
     """Each check-in day without a reading, with that day's reading of the nearest hotel."""
+    points = hotels.select("hotel_id", point_in_space().alias("point"))
     hotel_days = (
         day_totals(bookings.where("checkin IS NOT NULL"))
         .join(checkin_readings(weather), HOTEL_DAY, "full")
-        .join(hotels.select("hotel_id", point_in_space().alias("point")), "hotel_id", "left")
+        .transform(look_up, points, ["hotel_id"], "left")
         .withColumnRenamed("hotel_id", "id")
     )
     hotel_days = materialize(hotel_days, "hotel-days")

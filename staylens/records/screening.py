@@ -4,6 +4,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staylens.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -29,10 +32,21 @@ class Screened:
 
         They are a thin slice of every input split, so they are gathered to make well-sized files.
         """
-        originals = (f"`{name}`" for name in self.original_columns)
-        rejects = self.rows.where("reason IS NOT NULL").selectExpr(*originals, "reason")
+        rejects = self.rows.where("reason IS NOT NULL").select(*self.original_columns, "reason")
         return rejects.hint("rebalance")
 
     def accepted_with(self, *original_columns: str) -> DataFrame:
         """The typed records, followed by some of their original columns."""
         return self.rows.where("reason IS NULL").selectExpr(*self.record_columns, *original_columns)
+
+    def parsed_once(self) -> "Screened":
+        """The same records and rejects, parsed now into scratch space, for a costly source.
+
+        Only rejects keep their original columns, so the table is far smaller than the input.
+        """
+        original = F.when(F.isnotnull("reason"), F.struct(*self.original_columns))
+        narrow = self.rows.select(
+            *map(F.expr, self.record_columns), original.alias("original"), "reason"
+        )
+        table = materialize(narrow, "parsed")
+        return Screened(table, ("original.*",), tuple(self.accepted.columns))

@@ -129,7 +129,7 @@ class TableStore:
 
     def _parts(self, table: Table) -> list[dict]:
         if not self.has(table):
-            raise LookupError(f"{self.root} has no table {table.name} yet")
+            raise FileNotFoundError(f"{self.root} has no table {table.name} yet")
         return self._state["tables"][table.name]["parts"]
 
     def _combine(

@@ -65,7 +65,13 @@ def test_a_published_summary_is_carried_forward(spark, run, tmp_path):
 )
 def test_a_command_fills_its_store(spark, run, tmp_path, command, table, row_cnt):
     assert run(command + " --store {0}/store") == 0
-    assert TableStore(spark, str(tmp_path / "store")).read(table).count() == row_cnt
+    assert run(f"export {table.name} --store {{0}}/store --save {{0}}/copy") == 0
+    assert spark.read.parquet(str(tmp_path / "copy")).count() == row_cnt
+
+
+def test_exporting_a_table_that_the_store_lacks_is_refused(run, capsys):
+    assert run("export counts --store {0}/store") == 1
+    assert "has no table counts" in capsys.readouterr().err
 
 
 def test_following_files_and_saving_a_report(spark, run, tmp_path):
