@@ -19,7 +19,7 @@ YEARS_PER_PASS = 4
 
 # CSV trims names and cannot tell empty from missing, so each year also keeps its exact rows.
 # Readers of the CSV folder skip names that start with an underscore.
-EXACT_ROWS = "_rows"
+EXACT_ROWS = "_exact/rows"
 
 
 def backfill(inputs: Inputs, output_root: str, years_per_pass: int = YEARS_PER_PASS) -> DataFrame:

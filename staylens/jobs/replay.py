@@ -47,4 +47,4 @@ def weather_quarantine_replay(
     store = TableStore(spark, store_dir or scratch_path(spark, "weather"))
     resume_weather(store, Inputs.from_tables(spark, data_dir).weather_topic)
     replay_weather(store)
-    return weather_changes(store).where("change != 'untouched'")
+    return weather_changes(store, touched_only=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staylens.inputs import DEFAULT_YEAR, Inputs, end_of_year
 from staylens.operators.latest import describe_upsert
+from staylens.operators.lookup import narrow_down
 from staylens.records.hotels import latest_hotels, screen_hotels
 from staylens.records.weather import READING_KEY, latest_readings, screen_weather
 from staylens.schemas import POSITION
@@ -92,12 +93,15 @@ def resume_weather(store: TableStore, topic: Topic, end: Offsets | None = None)
     _resume(store, topic, _weather_increments, end)
 
 
-def weather_changes(store: TableStore) -> DataFrame:
+def weather_changes(store: TableStore, touched_only: bool = False) -> DataFrame:
     """The stored readings, each with its value before the latest run and that run's ``change``."""
     stored, load = store.read_last_change(READINGS)
-    return describe_upsert(stored, load, READING_KEY).selectExpr(
+    if touched_only:
+        stored = narrow_down(stored, READING_KEY, load.select(*READING_KEY))
+    changes = describe_upsert(stored, load, READING_KEY).selectExpr(
         *stored.columns, "previous.avg_tmp AS previous_tmp", "change"
     )
+    return changes.where("change != 'untouched'") if touched_only else changes
 
 
 def weather_incremental_upsert(

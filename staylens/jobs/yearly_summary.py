@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.stays import STANDARD_SCHEME, StayScheme
@@ -55,13 +55,22 @@ class SummaryRun:
 
     def offence_report(self) -> DataFrame:
         """One row per cause in order of stage; ``ends_run`` marks the first with offenders."""
-        stages = (
-            table.selectExpr(f"{stage} AS stage", f"'{cause}' AS cause", "count(*) AS offenders")
-            for stage, (cause, table) in enumerate(self.offenders.items(), start=1)
+        causes = list(self.offenders)
+        tagged = (rows.select(F.lit(c).alias("cause")) for c, rows in self.offenders.items())
+        counts = F.array(*(F.count_if(F.col("cause") == cause) for cause in causes))
+        first_failure = F.array_position(F.transform("counts", lambda count: count > 0), True)
+        stage = F.col("stage")
+        return (
+            reduce(DataFrame.union, tagged)
+            .agg(counts.alias("counts"))
+            .withColumn("stage", F.explode(F.sequence(F.lit(1), F.lit(len(causes)))))
+            .select(
+                stage,
+                F.element_at(F.lit(causes), stage).alias("cause"),
+                F.element_at("counts", stage).alias("offenders"),
+                (stage == first_failure).alias("ends_run"),
+            )
         )
-        so_far = F.sum("offenders").over(Window.orderBy("stage"))
-        is_first = (F.col("offenders") > 0) & (so_far == F.col("offenders"))
-        return reduce(DataFrame.unionByName, stages).withColumn("ends_run", is_first)
 
 
 class StrictRunError(RuntimeError):

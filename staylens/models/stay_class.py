@@ -30,6 +30,7 @@ PROFILE_CNT = 4 * (LEAD_GROUPS + 1)
 # Imagined bookings that pull a small hotel towards the overall mix, and a rare profile towards 1.
 SHARE_SMOOTHING = 3.0
 LIFT_SMOOTHING = 10.0
+LIFT_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,9 @@ def fit_stay_classes(profiled: DataFrame) -> StayClassModel:
         lambda place: (stays(place) + LIFT_SMOOTHING)
         / (F.sum(F.col("total") * F.col("shares")[place]) + LIFT_SMOOTHING)
     )
-    seen = dict(cells.join(hotel_shares, "hotel_id").groupBy("profile").agg(lift).collect())
+    # Rounded, so that the order of a distributed sum cannot show in a prediction.
+    rounded = F.transform(lift, lambda value: F.round(value, LIFT_DIGITS))
+    seen = dict(cells.join(hotel_shares, "hotel_id").groupBy("profile").agg(rounded).collect())
     lifts = [seen.get(profile, [1.0] * len(CODES)) for profile in range(PROFILE_CNT)]
     return StayClassModel(hotel_shares, overall_shares, lifts)
 

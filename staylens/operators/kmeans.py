@@ -1,4 +1,7 @@
-"""Lloyd's k-means, started from a given grouping so that it can only improve on it."""
+"""Lloyd's k-means, started from a given grouping so that it can only improve on it.
+
+``pyspark.ml`` offers only random starts, whose outcome also depends on how rows are partitioned.
+"""
 
 import math
 

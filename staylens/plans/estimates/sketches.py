@@ -1,4 +1,4 @@
-"""Distinct counts, quantiles and busy hotels without shuffling the bookings."""
+"""Distinct counts, quantiles and busy hotels, from sketches of a bounded size."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.inputs import Inputs
-from staylens.operators.frequent import frequent_keys
+from staylens.operators.sketching import frequent_keys, merge_group
 from staylens.plans.counting import kept_bookings
 from staylens.storage.workspace import scratch_path, write_table
 
@@ -28,13 +28,16 @@ def sketch_years(bookings: DataFrame) -> DataFrame:
     """
     hotel_day = F.when(F.isnotnull("checkin"), F.xxhash64("hotel_id", "checkin"))
     values = (F.col("id"), F.col("hotel_id"), hotel_day)
-    return bookings.groupBy("folder_year").agg(
+    parts = bookings.groupBy("folder_year", merge_group()).agg(
         F.count("*").alias("row_cnt"),
         *(
             F.theta_sketch_agg(value, SKETCH_LOG_SIZE).alias(name)
             for name, value in zip(DISTINCT_MEASURES, values)
         ),
     )
+    return parts.groupBy("folder_year").agg(
+        F.sum("row_cnt").alias("row_cnt"), *(_union(name).alias(name) for name in DISTINCT_MEASURES)
+    )
 
 
 def estimate_distinct(sketches: DataFrame, years: Sequence[int] = ()) -> DataFrame:
@@ -42,14 +45,14 @@ def estimate_distinct(sketches: DataFrame, years: Sequence[int] = ()) -> DataFra
     chosen = sketches.where(F.col("folder_year").isin(*years)) if years else sketches
     estimates = [
         F.coalesce(F.sum("row_cnt"), F.lit(0)).alias("row_cnt"),
-        *(_estimate(name).alias(f"approx_{name}") for name in DISTINCT_MEASURES),
+        *(F.theta_sketch_estimate(_union(n)).alias(f"approx_{n}") for n in DISTINCT_MEASURES),
     ]
     yearly = chosen.groupBy(F.col("folder_year").cast("string").alias("scope")).agg(*estimates)
     return yearly.unionByName(chosen.agg(F.lit("all").alias("scope"), *estimates))
 
 
-def _estimate(sketch: str) -> Column:
-    return F.theta_sketch_estimate(F.theta_union_agg(sketch, SKETCH_LOG_SIZE))
+def _union(sketch: str) -> Column:
+    return F.theta_union_agg(sketch, SKETCH_LOG_SIZE)
 
 
 def approx_profile_counts(

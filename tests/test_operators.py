@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from staylens import Inputs
 from staylens.functions.geo import EARTH_RADIUS_KM, point_in_space
 from staylens.operators.components import connected_components
-from staylens.operators.frequent import frequent_keys
 from staylens.operators.kmeans import refine_grouping
 from staylens.operators.median import exact_median
 from staylens.operators.nearest import nearest_within
 from staylens.operators.proximity import proximity_groups
 from staylens.operators.sequences import partition_profile, versions
+from staylens.operators.sketching import frequent_keys
 from staylens.records.hotels import HOTEL_DETAILS
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -130,16 +130,16 @@ def test_the_median_is_exact_however_coarse_the_sketch(spark, accuracy):
 
 
 @pytest.mark.parametrize("arrange", [sorted, lambda keys: random.Random(5).sample(keys, len(keys))])
-def test_frequent_keys_keep_their_bounds_in_any_order(spark, settings, arrange):
+@pytest.mark.parametrize("task_cnt", [1, 3])
+def test_frequent_keys_keep_their_bounds_in_any_order(spark, task_cnt, arrange):
     keys = [0] * 10_000 + [k for k in range(1, 40) for _ in range(10 * k)] + list(range(99, 12_000))
     rows = frame(spark, [(key,) for key in arrange(keys)], "k bigint")
-    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
-        found = frequent_keys(rows, "k", min_share=0.01, error_share=0.002).collect()
+    found = frequent_keys(rows.coalesce(task_cnt), "k", min_share=0.01, error_share=0.002).collect()
     truth, total = Counter(keys), len(keys)
     assert {key for key, n in truth.items() if n >= 0.01 * total} <= {row.k for row in found}
     for row in found:
         assert row.total_cnt == total and truth[row.k] >= 0.008 * total
-        assert 0 <= truth[row.k] - row.approx_cnt <= 0.002 * total
+        assert 0 <= row.approx_cnt - truth[row.k] <= 0.002 * total
 
 
 def test_versions_run_on_across_chunks_and_partitions(spark):
