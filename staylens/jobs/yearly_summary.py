@@ -1,7 +1,7 @@
 """The main job: one year of bookings and both topics in, one published summary folder out."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -149,10 +149,10 @@ def hotel_stay_summary_files(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
 ) -> DataFrame:
     """Run the whole job from files to files, and return what the published folder holds."""
-    tables = Inputs.from_tables(spark, data_dir)
     delivery = restore_delivery(read_delivery_lines(spark, data_dir))
+    inputs = replace(Inputs.from_tables(spark, data_dir, year), booking_source=delivery)
     output_dir = output_dir or scratch_path(spark, "published")
-    summarise_year(spark, year, delivery.root, tables.hotel_topic, tables.weather_topic, output_dir)
+    run_summary(inputs, output_dir)
     return read_summary_csv(spark, output_dir)
 
 

@@ -17,7 +17,7 @@ from functools import partial
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_blank
@@ -50,13 +50,18 @@ def restore_delivery(lines: DataFrame, volume_bits: int = VOLUME_BITS) -> Bookin
         .repartition("file_path", "volume")
         .sortWithinPartitions("file_path", "volume", F.asc_nulls_first("line_no"))
         .select(
-            F.concat(F.lit("volume-"), "volume", F.lit("/"), "file_path").alias("path"),
+            F.concat(F.lit("volume-"), "volume", F.lit("/"), _storable_path()).alias("path"),
             F.concat("line_text", F.lit("\n")).cast("binary").alias("line"),
         )
     )
     written = ordered.mapInArrow(partial(_write_files, root), "path string")
     written.write.format("noop").mode("append").save()
-    return BookingFiles(spark, f"{glob_escaped(root)}/volume-*")
+    return BookingFiles(spark, f"{glob_escaped(root)}/volume-*", escaped_names=True)
+
+
+def _storable_path() -> Column:
+    """The path with its colons, which Hadoop cannot have in a name, percent-encoded."""
+    return F.expr("replace(replace(file_path, '%', '%25'), ':', '%3A')")
 
 
 def _continuation_headers(placed: DataFrame) -> DataFrame:

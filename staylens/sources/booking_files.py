@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.reuse import built_once
-from staylens.operators.fence import fence
 from staylens.schemas import BOOKING_FIELDS, BOOKING_FILE
 from staylens.sources.tables import batch_limit
 from staylens.storage.filesystem import SharedPath
@@ -20,6 +19,12 @@ ANY_YEAR_GLOB = "[0-9][0-9][0-9][0-9]"
 DATA_FILE_GLOB = "[^_.]*.csv"
 YEAR_FOLDER = r"\Ayear=[0-9]{4}/"
 DATA_FILE = YEAR_FOLDER + r"[^_./][^/]*\.csv\z"
+# The glob also matches a folder that is named like a data file, and so everything in it.
+NESTED_FILE = r"/year=[0-9]{4}/[^/]*\.csv/"
+
+CSV_OPTIONS = {"schema": BOOKING_FILE, "sep": SEPARATOR, "header": True}
+# Discovery fails on stray folders, and a name such as export[1].csv makes it read others twice.
+NO_PARTITION_DISCOVERY = {"recursiveFileLookup": "true"}
 
 
 @built_once
@@ -39,11 +44,9 @@ def is_data_file(name: str = "file_path") -> Column:
     return F.col(name).rlike(DATA_FILE)
 
 
-@built_once
-def _path_below_root(uri: str) -> Column:
-    encoded = F.substring_index(uri, "/", -2)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+def _percent_decoded(text: Column) -> Column:
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
 
 @dataclass(frozen=True)
@@ -52,35 +55,36 @@ class BookingFiles:
 
     Rows have ``file_path`` (below the root), the eleven fields as text, and ``folder_year``.
     Blank lines and each file's header are skipped; fields are taken by position, and missing or
-    empty ones are null. Temporary, hidden and nested files are left alone.
+    empty ones are null. Temporary, hidden and nested files are left alone. With ``escaped_names``
+    the stored names are percent-encoded, and ``file_path`` gives the original ones.
     """
 
     spark: SparkSession
     root: str
     files_per_batch: int | None = None
+    escaped_names: bool = False
 
     def read(self, *years: int) -> DataFrame:
         """The bookings of the given years, or of all. Only their folders are listed."""
         pattern = self._pattern(*years)
         if self._has_files(pattern):
-            return self._with_origin(self.spark.read.csv(pattern, **self._csv_options()))
+            reader = self.spark.read.options(**NO_PARTITION_DISCOVERY)
+            return self._with_origin(reader.csv(pattern, **CSV_OPTIONS))
         fields = [F.lit(None).cast("string").alias(name) for name in ("file_path", *BOOKING_FIELDS)]
         return self.spark.range(0).select(*fields).withColumn("folder_year", folder_year())
 
     def stream(self) -> DataFrame:
         """The bookings of all years, as their files land. A file must appear whole."""
-        reader = self.spark.readStream.options(**batch_limit(self.files_per_batch))
-        # Without this, one name such as export[1].csv makes Spark read a batch's other files twice.
-        reader = reader.option("recursiveFileLookup", True)
-        return self._with_origin(reader.csv(self._pattern(), **self._csv_options()))
+        options = NO_PARTITION_DISCOVERY | batch_limit(self.files_per_batch)
+        reader = self.spark.readStream.options(**options)
+        return self._with_origin(reader.csv(self._pattern(), **CSV_OPTIONS))
 
     def years(self) -> list[int]:
         """The years that have data files, in order. No file is opened."""
         if not self._has_files(self._pattern()):
             return []
-        listing = self.spark.read.format("binaryFile").load(self._pattern())
-        paths = listing.select(_path_below_root("_metadata.file_path").alias("file_path"))
-        found = paths.where(is_data_file()).select(folder_year()).distinct()
+        listing = self.spark.read.load(self._pattern(), "binaryFile", **NO_PARTITION_DISCOVERY)
+        found = self._with_origin(listing).select("folder_year").distinct()
         return sorted(year for (year,) in found.collect())
 
     def _pattern(self, *years: int) -> str:
@@ -92,17 +96,14 @@ class BookingFiles:
             raise FileNotFoundError(f"there is no bookings folder {self.root}")
         return SharedPath(self.spark, pattern).matches_any()
 
-    @staticmethod
-    def _csv_options() -> dict:
-        return {"schema": BOOKING_FILE, "sep": SEPARATOR, "header": True}
-
-    @staticmethod
-    def _with_origin(rows: DataFrame) -> DataFrame:
-        # The glob also matches a folder that is named like a data file, and so the files in it.
-        # This runs for every row, which is why it does without patterns.
-        located = rows.select(_path_below_root("_metadata.file_path").alias("file_path"), "*")
+    def _with_origin(self, rows: DataFrame) -> DataFrame:
+        """Add where each row came from. This runs for every row, so usual paths meet no pattern."""
+        uri = F.col("_metadata.file_path")
+        is_nested = uri.contains(".csv/") & uri.rlike(NESTED_FILE)
+        stored_path = _percent_decoded(F.col("file_path"))
+        file_path = _percent_decoded(stored_path) if self.escaped_names else stored_path
         return (
-            fence(located, "file_path")
-            .where(~F.col("file_path").contains(".csv/"))
-            .select(*located.columns, _year_digits("file_path").alias("folder_year"))
+            rows.where(~is_nested)
+            .select(F.substring_index(uri, "/", -2).alias("file_path"), "*")
+            .withColumns({"file_path": file_path, "folder_year": _year_digits("file_path")})
         )

@@ -86,6 +86,7 @@ def _delivery(chance: random.Random) -> list[dict]:
         "|year=2016/_a.csv|year=2016/_a=1.csv|year=2016/.a.csv|year=2016/.csv|year=2016/a.CSV"
         "|year=2016/a.csv.tmp|year=2016/old/a.csv|year=2016/day=1/a.csv|year=2016/dir.csv/a.csv"
         "|year=16/a.csv|year=20160/a.csv|Year=2016/a.csv|a.csv|../year=2016/a.csv|/year=2016/a.csv"
+        "|year=2016/10:30.csv|year=2016/10%3A30.csv|year=2016/dir.csv/year=2016/a.csv"
     ).split("|")
     openings = [[HEADER], [HEADER], [HEADER.upper()], ["", "  ", HEADER], []]
     files = {path: [*chance.choice(openings), *(line() for _ in range(60))] for path in paths}
