@@ -8,9 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Micro-batches and iterations repeat their plans, and should find their code still compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -23,7 +20,7 @@ MAX_PARALLEL_ACTIONS = 8
 
 
 def open_session(name: str = "staylens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults; master and resources come from ``spark-submit``."""
+    """A session with the library's few settings; all others come from ``spark-submit``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 

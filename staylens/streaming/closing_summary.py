@@ -4,8 +4,9 @@ A closed day leaves the ledger, and its share of the summary is final. Whatever
 is set aside with a reason. Spark's watermark would not do here: it drops late rows unseen, and
 bookings made a year ahead would push a watermark on the check-in day past every open day.
 
-Time is the *clock* of the slower stream: the latest day on which both have sent something. One
-stream with a wrong date, or one that runs ahead, thus closes nothing.
+The *clock* follows the slower stream and never goes back. A stream has reached the day by which
+nearly all of its latest batch was sent. So a stream that runs ahead closes nothing, a few wrong
+dates go unnoticed, and even a whole batch of them is forgotten with the next one.
 """
 
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from staylens.streaming.micro_batches import Commit, maintain
 
 SET_ASIDE = Table("set_aside")
 SOURCES = ("booking", "reading")
+NEARLY_ALL = 0.99
 
 
 @dataclass(frozen=True)
@@ -55,16 +57,17 @@ def follow_closing_summary(
     """
 
     def update(events: DataFrame, commit: Commit) -> None:
-        reached = store.bookmark("days_reached", {})
-        judged = _with_day(events).withColumn("reason", _reason(_clock(reached), lateness))
+        clock = store.bookmark("clock")
+        judged = _with_day(events).withColumn("reason", _reason(clock, lateness))
         with cached(judged), cached(ledger_entries(judged.where("reason IS NULL"))) as entries:
-            reached = _days_reached(judged, reached)
+            reached = store.bookmark("days_reached", {}) | _days_reached(judged)
+            clock = _advanced(clock, reached)
             additions = {
                 SUMMARY: summary_difference(store, entries),
-                SET_ASIDE: judged.where("reason IS NOT NULL").drop("day"),
+                SET_ASIDE: judged.where("reason IS NOT NULL").drop("day").hint("rebalance"),
             }
-            ledger = _open_days(store, entries, _clock(reached), lateness)
-            commit(Changes(additions, {LEDGER: ledger}, {"days_reached": reached}))
+            ledger = _open_days(store, entries, clock, lateness)
+            commit(Changes(additions, {LEDGER: ledger}, {"clock": clock, "days_reached": reached}))
 
     source = F.when(F.isnull("avg_tmp"), SOURCES[0]).otherwise(SOURCES[1])
     events = stay_events(raw_bookings, weather_messages).withColumn("source", source)
@@ -76,12 +79,8 @@ def _with_day(rows: DataFrame) -> DataFrame:
     return fence(rows.withColumn("day", F.unix_date(intended_date("checkin"))), "day")
 
 
-def _clock(reached: dict[str, int]) -> Column:
-    return F.lit(min(reached.values()) if len(reached) == len(SOURCES) else None).cast("int")
-
-
-def _reason(clock: Column, lateness: Lateness) -> Column:
-    days_after = F.greatest(F.unix_date("sent_day"), clock) - F.col("day")
+def _reason(clock: int | None, lateness: Lateness) -> Column:
+    days_after = F.greatest(F.unix_date("sent_day"), F.lit(clock)) - F.col("day")
     return (
         F.when(F.isnull("day"), "undated")
         .when(days_after > lateness.delay_days, "late")
@@ -89,21 +88,30 @@ def _reason(clock: Column, lateness: Lateness) -> Column:
     )
 
 
-def _days_reached(events: DataFrame, before: dict[str, int]) -> dict[str, int]:
-    """The latest sending day of each stream so far."""
-    sent = events.where("sent_day IS NOT NULL")
-    latest = sent.groupBy("source").agg(F.max(F.unix_date("sent_day"))).collect()
-    return {**before, **{source: max(day, before.get(source, day)) for source, day in latest}}
+def _days_reached(events: DataFrame) -> dict[str, int]:
+    """The number of the day that each stream with dated events in the batch has reached."""
+    sent = events.where("sent_day IS NOT NULL").groupBy("source", "sent_day").count()
+    day = F.percentile(F.unix_date("sent_day"), NEARLY_ALL, F.col("count")).cast("int")
+    return dict(sent.groupBy("source").agg(day).collect())
+
+
+def _advanced(clock: int | None, reached: dict[str, int]) -> int | None:
+    """The clock after a batch. It starts once both streams have sent something."""
+    if len(reached) < len(SOURCES):
+        return clock
+    slower = min(reached.values())
+    return slower if clock is None else max(clock, slower)
 
 
 def _open_days(
-    store: TableStore, entries: DataFrame, clock: Column, lateness: Lateness
+    store: TableStore, entries: DataFrame, clock: int | None, lateness: Lateness
 ) -> DataFrame:
     """The ledger with the new entries and without the days that have closed."""
     if store.has(LEDGER):
         entries = LEDGER.fold(store.read(LEDGER).unionByName(entries))
-    is_open = clock.isNull() | (clock - F.col("day") <= lateness.delay_days)
-    return _with_day(entries).where(is_open).drop("day")
+    if clock is None:
+        return entries
+    return _with_day(entries).where(F.col("day") >= clock - lateness.delay_days).drop("day")
 
 
 def closing_summary(store: TableStore) -> DataFrame:

@@ -154,3 +154,5 @@ def test_a_closed_day_leaves_the_state_and_takes_no_more_changes(spark, tmp_path
     assert after(10, [10], (10, 5)) == (2, 1, 0, {10})
     # These were sent in time, but arrive after their days have closed.
     assert after(2, [1], (1, -5), (2, 5)) == (2, 2, 2, {10})
+    # The wrong date is forgotten: the weather runs ahead, and the bookings hold the clock back.
+    assert after(30, [], (30, 5)) == (2, 2, 2, {10, 30})
