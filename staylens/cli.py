@@ -2,6 +2,8 @@
 
 BOOKINGS is a folder of year=YYYY folders with CSV files, or a table that ends in .parquet.
 A TOPIC is kafka://HOST:PORT/NAME[?partitions=N&OPTION=VALUE], or the path of a Parquet copy.
+merge-delivery, follow-files and follow-bookings also take --weather store:FOLDER, the table that
+load-weather keeps, which spares them reading the whole topic.
 """
 
 import argparse
@@ -13,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.catalog import REPORTS, STORED_TABLES, SUBJECTS
 from staylens.functions.temperature import FREEZING
-from staylens.inputs import Inputs, standing_weather
+from staylens.inputs import Inputs
 from staylens.jobs.backfill import backfill
 from staylens.jobs.replay import replay_weather
-from staylens.jobs.stored_summary import current_summary, merge_delivery, open_summary
-from staylens.jobs.upserts import resume_hotels, resume_weather
+from staylens.jobs.stored_summary import merge_delivery, open_summary, stored_counts
+from staylens.jobs.upserts import READINGS, resume_hotels, resume_weather
 from staylens.jobs.yearly_summary import RunOptions, StrictRunError, run_summary
 from staylens.plans.summary.hotel_summary import PREVIEW_ROWS, busiest, control_totals
+from staylens.records.weather import latest_readings, screen_weather
 from staylens.session import open_session
 from staylens.sources.booking_files import BookingFiles
 from staylens.sources.tables import BookingTable
 from staylens.sources.topics import KafkaTopic, StoredTopic, Topic
 from staylens.storage.summary_csv import read_summary_csv
 from staylens.storage.table_store import TableStore
+from staylens.storage.workspace import materialize
 from staylens.streaming.arriving_bookings import follow_booking_files, follow_running_summary
 from staylens.streaming.closing_summary import Lateness, follow_closing_summary
 from staylens.streaming.latest_tables import follow_hotels, follow_weather
@@ -78,6 +82,13 @@ def _inputs(spark: SparkSession, args: Arguments, *years: int) -> Inputs:
     return Inputs(_bookings(spark, args.bookings), *topics, years)
 
 
+def _current_weather(spark: SparkSession, address: str) -> DataFrame:
+    scheme, _, folder = address.partition(":")
+    if scheme == "store":
+        return TableStore(spark, folder).read(READINGS)
+    return latest_readings(screen_weather(_topic(spark, address).read()).accepted)
+
+
 def _opened_store(spark: SparkSession, args: Arguments) -> TableStore:
     store = TableStore(spark, args.store)
     if args.opening:
@@ -108,15 +119,17 @@ def _summary(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """publish the summary of every year that is not published yet"""
-    backfill(_inputs(spark, args), args.output).groupBy("folder_year").count().show()
+    quarantine_root = args.quarantine or f"{args.output}/_quarantine"
+    rows = backfill(_inputs(spark, args), args.output, quarantine_root=quarantine_root)
+    rows.groupBy("folder_year").count().show()
 
 
 def _merge_delivery(spark: SparkSession, args: Arguments) -> None:
     """add a delivery of booking files to a stored summary"""
-    inputs, store = _inputs(spark, args, args.year), _opened_store(spark, args)
+    store = _opened_store(spark, args)
     delivered = BookingFiles(spark, args.bookings).read(args.year)
-    merge_delivery(store, args.delivery, delivered, inputs.weather)
-    busiest(current_summary(store, inputs.hotels), PREVIEW_ROWS).show(PREVIEW_ROWS)
+    merge_delivery(store, args.delivery, delivered, _current_weather(spark, args.weather))
+    busiest(stored_counts(store), PREVIEW_ROWS).show(PREVIEW_ROWS)
 
 
 def _load_hotels(spark: SparkSession, args: Arguments) -> None:
@@ -154,14 +167,14 @@ def _follow_health(spark: SparkSession, args: Arguments) -> None:
 
 def _follow_files(spark: SparkSession, args: Arguments) -> None:
     """stream booking files into a table of warm check-ins"""
-    weather = standing_weather(_topic(spark, args.weather))
+    weather = materialize(_current_weather(spark, args.weather), "weather")
     file_rows = BookingFiles(spark, args.bookings).stream()
     wait_for(*follow_booking_files(file_rows, weather, args.output, args.interval))
 
 
 def _follow_bookings(spark: SparkSession, args: Arguments) -> None:
     """stream bookings into a stored summary"""
-    weather = standing_weather(_topic(spark, args.weather))
+    weather = materialize(_current_weather(spark, args.weather), "weather")
     arriving = _bookings(spark, args.bookings).stream()
     wait_for(follow_running_summary(arriving, weather, _opened_store(spark, args), args.interval))
 
@@ -191,8 +204,11 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
         _summary,
         ("--year", *SOURCES, "--output", "--quarantine", "--warm-above", "--strict", "--totals"),
     ),
-    "backfill": (_backfill, (*SOURCES, "--output")),
-    "merge-delivery": (_merge_delivery, ("--year", *SOURCES, "--delivery", "--store", "--opening")),
+    "backfill": (_backfill, (*SOURCES, "--output", "--quarantine")),
+    "merge-delivery": (
+        _merge_delivery,
+        ("--year", "--bookings", "--weather", "--delivery", "--store", "--opening"),
+    ),
     "load-hotels": (_load_hotels, ("--hotels", "--store")),
     "load-weather": (_load_weather, ("--weather", "--store")),
     "replay-weather": (_replay_weather, ("--store",)),

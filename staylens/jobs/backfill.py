@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,14 @@ from staylens.inputs import Inputs
 from staylens.plans.summary.hotel_summary import stamped, summarise
 from staylens.records.bookings import screen_bookings
 from staylens.session import run_together
-from staylens.storage.filesystem import SharedPath, glob_escaped
-from staylens.storage.summary_csv import write_summary_csv
+from staylens.storage.filesystem import SharedPath, glob_escaped, unique_name
+from staylens.storage.quarantine import (
+    REJECTED_BOOKINGS,
+    REJECTED_HOTELS,
+    REJECTED_WEATHER,
+    Quarantine,
+)
+from staylens.storage.summary_csv import read_summary_csv, write_summary_csv
 from staylens.storage.workspace import materialize, scratch_path
 
 YEARS_PER_PASS = 4
@@ -20,48 +26,74 @@ YEARS_PER_PASS = 4
 # CSV trims names and cannot tell empty from missing, so each year also keeps its exact rows.
 # Readers of the CSV folder skip names that start with an underscore.
 EXACT_ROWS = "_exact/rows"
+SUCCESS_MARKER = "_SUCCESS"
 
 
-def backfill(inputs: Inputs, output_root: str, years_per_pass: int = YEARS_PER_PASS) -> DataFrame:
+def backfill(
+    inputs: Inputs,
+    output_root: str,
+    years_per_pass: int = YEARS_PER_PASS,
+    quarantine_root: str | None = None,
+) -> DataFrame:
     """Publish ``output_root/year=YYYY`` for each year of the input, and return all years' rows.
 
     A year's folder appears only when it is complete, so a run that was stopped simply finds some
-    years missing. Finished years are neither read nor touched again. The years of one pass share
-    one join with the weather; smaller passes lose less work at a stop.
+    years missing. Finished years, also those of the main job, are not computed again. The years of
+    one pass share one join with the weather; smaller passes lose less work at a stop. With a
+    ``quarantine_root``, each pass keeps its rejects in a new folder there.
     """
     spark, run_time = inputs.spark, datetime.now()
     years = inputs.years or inputs.booking_source.years()
+    if not years:
+        return _summarise_years(inputs, years, quarantine_root)
     folders = {year: SharedPath(spark, f"{output_root}/year={year}") for year in years}
-    pending = [year for year, folder in folders.items() if not _is_finished(spark, folder)]
+    pending = [year for year, folder in folders.items() if not _is_finished(folder)]
     for start in range(0, len(pending), years_per_pass):
         chosen = pending[start : start + years_per_pass]
-        rows = materialize(_summarise_years(inputs, chosen), "summary")
+        rows = _summarise_years(inputs, chosen, quarantine_root)
         run_together(
             spark, *(partial(_publish_year, rows, year, folders[year], run_time) for year in chosen)
         )
-    if not years:
-        return _summarise_years(inputs, years)
-    return spark.read.parquet(*(glob_escaped(f"{path}/{EXACT_ROWS}") for path in folders.values()))
+    published = (_read_year(spark, year, folder) for year, folder in folders.items())
+    return reduce(DataFrame.unionByName, published)
 
 
-def _is_finished(spark: SparkSession, folder: SharedPath) -> bool:
-    """Whether the year is published. A folder that this job did not finish is never replaced."""
-    if SharedPath(spark, f"{folder}/{EXACT_ROWS}").exists():
+def _is_finished(folder: SharedPath) -> bool:
+    """Whether the year is published. A folder that holds something else is never replaced."""
+    if folder.child(EXACT_ROWS).exists() or folder.child(SUCCESS_MARKER).exists():
         return True
     folder.require_absent()
     return False
 
 
-def _summarise_years(inputs: Inputs, years: Sequence[int]) -> DataFrame:
-    bookings = screen_bookings(inputs.booking_source.read(*years)).accepted
-    return summarise(bookings, inputs.weather, inputs.hotels, by=["folder_year"])
+def _summarise_years(
+    inputs: Inputs, years: Sequence[int], quarantine_root: str | None
+) -> DataFrame:
+    bookings = screen_bookings(inputs.booking_source.read(*years))
+    rows = summarise(bookings.accepted, inputs.weather, inputs.hotels, by=["folder_year"])
+    actions = [partial(materialize, rows, "summary")]
+    if quarantine_root:
+        quarantine = Quarantine(inputs.spark, f"{quarantine_root}/{unique_name('run')}")
+        actions += [
+            quarantine.keeping(REJECTED_BOOKINGS, bookings),
+            quarantine.keeping(REJECTED_HOTELS, inputs.screened_hotels),
+            quarantine.keeping(REJECTED_WEATHER, inputs.screened_weather),
+        ]
+    return run_together(inputs.spark, *actions)[0]
 
 
 def _publish_year(rows: DataFrame, year: int, folder: SharedPath, run_time: datetime) -> None:
-    own = rows.where(F.col("folder_year") == year)
+    summary = stamped(rows.where(F.col("folder_year") == year).drop("folder_year"), run_time)
     with folder.staged() as draft:
-        write_summary_csv(stamped(own.drop("folder_year"), run_time), str(draft))
-        own.write.parquet(f"{draft}/{EXACT_ROWS}")
+        write_summary_csv(summary, str(draft))
+        summary.write.parquet(str(draft.child(EXACT_ROWS)))
+
+
+def _read_year(spark: SparkSession, year: int, folder: SharedPath) -> DataFrame:
+    summary, exact = read_summary_csv(spark, str(folder)), folder.child(EXACT_ROWS)
+    if exact.exists():
+        summary = spark.read.schema(summary.schema).parquet(glob_escaped(str(exact)))
+    return summary.drop("timestamp").select(F.lit(year).alias("folder_year"), "*")
 
 
 def summary_backfill_years(

@@ -36,11 +36,14 @@ class RunOptions:
 
     A ``strict`` run publishes only if all input is sound. Rejects go to ``quarantine_dir``, by
     default a new folder below ``_quarantine`` next to the output. ``run_time`` defaults to now.
+    A year without bookings is most likely mistyped or not delivered yet, and an empty summary would
+    block the real one, so it is published only with ``allow_empty``.
     """
 
     scheme: StayScheme = STANDARD_SCHEME
     warm_above: float = FREEZING
     strict: bool = False
+    allow_empty: bool = False
     quarantine_dir: str | None = None
     run_time: datetime | None = None
 
@@ -105,6 +108,8 @@ def run_summary(inputs: Inputs, output_dir: str, options: RunOptions = RunOption
     spark = inputs.spark
     output = SharedPath(spark, output_dir)
     output.require_absent()
+    if not options.allow_empty and inputs.raw_bookings.isEmpty():
+        raise FileNotFoundError(f"there are no bookings to publish in {output_dir}")
     quarantine = Quarantine(
         spark, options.quarantine_dir or f"{output.sibling('_quarantine')}/{unique_name('run')}"
     )
@@ -142,7 +147,8 @@ def hotel_stay_summary(
 ) -> DataFrame:
     """Run the whole job on stored tables: each hotel's warm check-ins of a year by stay class."""
     inputs = Inputs.from_tables(spark, data_dir, year)
-    return run_summary(inputs, output_dir or scratch_path(spark, "published")).summary
+    output_dir = output_dir or scratch_path(spark, "published")
+    return run_summary(inputs, output_dir, RunOptions(allow_empty=True)).summary
 
 
 def hotel_stay_summary_files(
@@ -152,7 +158,7 @@ def hotel_stay_summary_files(
     delivery = restore_delivery(read_delivery_lines(spark, data_dir))
     inputs = replace(Inputs.from_tables(spark, data_dir, year), booking_source=delivery)
     output_dir = output_dir or scratch_path(spark, "published")
-    run_summary(inputs, output_dir)
+    run_summary(inputs, output_dir, RunOptions(allow_empty=True))
     return read_summary_csv(spark, output_dir)
 
 
@@ -163,6 +169,7 @@ def strict_run_check(
     inputs = Inputs.from_tables(spark, data_dir, year)
     output_dir = output_dir or scratch_path(spark, "published")
     try:
-        return run_summary(inputs, output_dir, RunOptions(strict=True)).offence_report()
+        run = run_summary(inputs, output_dir, RunOptions(strict=True, allow_empty=True))
     except StrictRunError as refusal:
-        return refusal.run.offence_report()
+        run = refusal.run
+    return run.offence_report()

@@ -35,6 +35,10 @@ class SharedPath:
         """The absolute path, with the scheme of its file system."""
         return str(self._fs.makeQualified(self._path))
 
+    def child(self, name: str) -> "SharedPath":
+        """The path of that name inside this folder."""
+        return SharedPath(self._spark, f"{self._text}/{name}")
+
     def sibling(self, name: str) -> "SharedPath":
         """The path of that name in the same folder."""
         return SharedPath(self._spark, f"{posixpath.dirname(self.qualified())}/{name}")

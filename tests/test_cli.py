@@ -41,10 +41,18 @@ def test_summary_publishes_once(spark, run, tmp_path, capsys):
     assert read_summary_csv(spark, str(tmp_path / "out")).count() == 1
 
 
+def test_a_year_without_bookings_is_not_published(run, tmp_path, capsys):
+    assert run(f"summary --year 2061 {SOURCES} --output {{0}}/out") == 1
+    assert "no bookings" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_published_summary_is_carried_forward(spark, run, tmp_path):
     assert run(f"backfill {SOURCES} --output {{0}}/out") == 0
     store = "--store {0}/store --opening {0}/out/year=2016"
-    assert run(f"merge-delivery --year 2016 {SOURCES} --delivery monday {store}") == 0
+    assert run(f"load-weather {WEATHER} --store {{0}}/weather") == 0
+    sources = f"{BOOKINGS} --weather store:{{0}}/weather"
+    assert run(f"merge-delivery --year 2016 {sources} --delivery monday {store}") == 0
     assert run(f"follow-bookings --bookings {{0}}/bookings.parquet {WEATHER} {store}") == 0
     counts = TableStore(spark, str(tmp_path / "store")).read(stored_summary.COUNTS)
     assert dict(counts.select("hotel_id", "all_cnt").collect()) == {1: 3, 2: 2}

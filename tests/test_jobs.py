@@ -143,6 +143,20 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_years(spark, awkward, tmp
     assert ";".join(summary_schema().names) in csv_lines(tmp_path / "year=2019")
 
 
+def test_a_backfill_skips_a_year_of_the_main_job_and_keeps_its_own_rejects(spark, tmp_path):
+    add_files(tmp_path / "in", **SOUND)
+    data_dir = add_files(tmp_path / "in", bookings=[booking(year=2017), booking("x", year=2017)])
+    run_summary(Inputs.from_tables(spark, data_dir, 2016), str(tmp_path / "out/year=2016"))
+    published = files_in(tmp_path / "out/year=2016")
+
+    inputs, rejects = Inputs.from_tables(spark, data_dir), tmp_path / "rejects"
+    rows = backfill.backfill(inputs, str(tmp_path / "out"), quarantine_root=str(rejects))
+    assert rows_of(rows.select("folder_year", "all_cnt")) == [(2016, 2), (2017, 1)]
+    assert files_in(tmp_path / "out/year=2016") == published
+    (table,) = rejects.glob("*/rejected_bookings")
+    assert rows_of(spark.read.parquet(str(table)).select("hotel_id")) == [("x",)]
+
+
 def test_a_backfill_does_not_replace_a_folder_that_is_not_its_own(spark, awkward, tmp_path):
     write_files(tmp_path, {"year=2017/other.csv": ["mine"]})
     with pytest.raises(FileExistsError):
