@@ -15,10 +15,9 @@ def cell_of(point: str, side: float) -> Column:
     return F.struct(*(F.floor(F.col(point)[axis] / side).alias(axis) for axis in AXES))
 
 
-@built_once
-def gap_to_cell(point: str, cell: str, side: float) -> Column:
+def gap_to_cell(point: Column, cell: str, side: float) -> Column:
     """The distance from a point to the nearest spot of a cell; 0 inside it."""
-    offsets = (F.abs(F.col(point)[axis] - _centre(cell, axis, side)) for axis in AXES)
+    offsets = (F.abs(point[axis] - _centre(cell, axis, side)) for axis in AXES)
     return length_of(*(F.greatest(offset - side / 2, F.lit(0.0)) for offset in offsets))
 
 
@@ -40,13 +39,16 @@ def cell_members(points: DataFrame, keys: Sequence[str], capacity: int) -> DataF
     the limit before the shuffle, so no task ever holds a crowded cell whole.
     """
     member = F.struct("id", *(name for name in points.columns if name not in (*keys, "id")))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("id"))
+    # The hash decides nearly every comparison of the sort, which is slow on texts and structs.
+    rank = F.row_number().over(Window.partitionBy("_hash", *keys).orderBy("id"))
     return (
-        points.withColumn("_rank", rank)
+        points.withColumn("_hash", F.xxhash64(*keys))
+        .withColumn("_rank", rank)
         .where(F.col("_rank") <= capacity + 1)
-        .groupBy(*keys)
+        .groupBy("_hash", *keys)
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             (F.count("*") > capacity).alias("is_crowded"),
         )
+        .drop("_hash")
     )

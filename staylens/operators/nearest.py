@@ -81,7 +81,7 @@ def _visit_cells(seekers: DataFrame, side: float) -> DataFrame:
     return (
         seekers.withColumn("cell", F.struct(*AXES))
         .drop(*AXES)
-        .where((gap_to_cell("point", "cell", side) <= reach) & meets_surface("cell", side))
+        .where((gap_to_cell(F.col("point"), "cell", side) <= reach) & meets_surface("cell", side))
     )
 
 

@@ -8,15 +8,15 @@ of each cell are tried first. Only cells that this leaves in different groups ar
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.geo import AXES, chord_between, chord_of_arc
 from staylens.operators.components import connected_components, with_component
 from staylens.operators.fence import fence
-from staylens.operators.grid import cell_members, cell_of, meets_surface
+from staylens.operators.grid import cell_members, cell_of, gap_to_cell, meets_surface
 from staylens.operators.lookup import look_up
-from staylens.operators.nearest import nearest_within
+from staylens.operators.nearest import RESOLUTION_KM, nearest_within
 from staylens.storage.workspace import materialize
 
 CELL_CAPACITY = 16
@@ -62,16 +62,17 @@ def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
         .where(meets_surface("other_cell", side))
     )
     others = cells.toDF(*(f"other_{name}" for name in cells.columns))
-    touches = F.exists(
-        "members",
-        lambda one: F.exists(
-            "other_members", lambda other: chord_between(one["point"], other["point"]) <= radius
-        ),
-    )
+
+    def has_neighbour(point: Column) -> Column:
+        could_reach = gap_to_cell(point, "other_cell", side) <= radius + RESOLUTION_KM
+        return could_reach & F.exists(
+            "other_members.point", lambda other: chord_between(point, other) <= radius
+        )
+
     return (
         adjacent.join(others, "other_cell")
         .join(cells, "cell")
-        .withColumn("touches", touches)
+        .withColumn("touches", F.exists("members.point", has_neighbour))
         .transform(fence, "touches")
         .where("touches OR is_crowded OR other_is_crowded")
         .select("anchor", "other_anchor", "touches")

@@ -72,6 +72,8 @@ def versions(
     in_chunk = Window.partitionBy(*chunk).orderBy("msg_offset")
     runs = (
         records.select(key, *POSITION, F.struct(*values).alias("content"), _chunk(chunk_bits))
+        # The join below would add this filter to only one side, and both would scan the records.
+        .where(" AND ".join(f"`{name}` IS NOT NULL" for name in chunk))
         .withColumn("changed", F.col("content") != F.lag("content").over(in_chunk))
         .withColumn("step", F.count_if("changed").over(in_chunk))
         .groupBy(*chunk, "step")

@@ -1,6 +1,7 @@
 """Where hotels are: checking their locations, and grouping them into houses and districts."""
 
 import string
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from staylens.operators.components import connected_components, with_component
 from staylens.operators.lookup import look_up
 from staylens.operators.proximity import proximity_groups
 from staylens.plans.counting import kept_counts, with_hotel_names, with_most_popular
+from staylens.session import run_together
 from staylens.storage.workspace import materialize
 
 WALKING_DISTANCE_KM = 0.5
@@ -117,5 +119,9 @@ def hotel_districts(
 ) -> DataFrame:
     """Discover districts, as chains of hotels within walking distance, and sum up their stays."""
     inputs = Inputs.from_tables(spark, data_dir)
-    counts = kept_counts(inputs.bookings, inputs.weather)
-    return summarise_districts(districts(inputs.hotels, walking_km), counts)
+    membership, counts = run_together(
+        spark,
+        partial(districts, inputs.hotels, walking_km),
+        partial(materialize, kept_counts(inputs.bookings, inputs.weather), "hotel-counts"),
+    )
+    return summarise_districts(membership, counts)

@@ -10,16 +10,21 @@ from staylens.plans.counting import HOTEL_DAY, checkin_readings, day_totals, sum
 
 
 def unmatched_bookings(bookings: DataFrame, weather: DataFrame) -> DataFrame:
-    """The bookings with no reading at all for their hotel and check-in text."""
+    """The bookings with no reading at all for their hotel and check-in text.
+
+    An anti join would prune the weather to its keys, and then could not share its scan with the
+    caller's other use of it.
+    """
     narrow = bookings.select("folder_year", "id", *HOTEL_DAY)
-    return look_up(narrow, checkin_readings(weather), HOTEL_DAY, "left_anti")
+    matched = look_up(narrow, checkin_readings(weather), HOTEL_DAY, "left")
+    return matched.where("avg_tmp IS NULL").drop("avg_tmp")
 
 
 def explain_unmatched(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     """The unmatched bookings, each with the ``reason`` why no reading matches."""
-    reporting = weather.select("hotel_id").distinct().withColumn("reports", F.lit(True))
+    reporting = weather.groupBy("hotel_id").agg(F.count("avg_tmp").alias("weather_day_cnt"))
     reason = (
-        F.when(F.isnull("reports"), "no_hotel_weather")
+        F.when(F.isnull("weather_day_cnt"), "no_hotel_weather")
         .when(F.isnull("checkin"), "no_checkin")
         .otherwise("no_such_day")
     )

@@ -42,7 +42,10 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
     Filter on the temperature only after this: a cold correction must hide an earlier warm reading.
     """
-    return latest_by_key(readings.selectExpr(*READING_KEY, "avg_tmp", *POSITION), READING_KEY)
+    # Keys are never null, but Spark adds this filter below some joins and not others. Having it
+    # everywhere lets all uses within a plan share one scan and one shuffle.
+    keyed = readings.where("hotel_id IS NOT NULL AND day_text IS NOT NULL")
+    return latest_by_key(keyed.selectExpr(*READING_KEY, "avg_tmp", *POSITION), READING_KEY)
 
 
 def on_calendar(readings: DataFrame) -> DataFrame:

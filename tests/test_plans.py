@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from staylens import Inputs
 from staylens.catalog import REPORTS
 from staylens.operators.lookup import narrow_down
+from staylens.operators.sequences import versions
 from staylens.plans.counting import kept_counts
+from staylens.records.hotels import HOTEL_DETAILS
+from staylens.streaming.arriving_bookings import follow_booking_files, read_kept_bookings
+from staylens.streaming.micro_batches import wait_for
 from tests.support import add_files, booking, final_plan, hotel, messages
 
 BOOKING_CNT = 60_000
+TOPIC_SCAN = "FileScan parquet [msg_value"
 
 # Spark's limits for a skewed join, scaled down with the data.
 SMALL_CLUSTER = {
@@ -56,6 +61,28 @@ def test_the_summary_aggregates_before_each_of_its_three_shuffles(spark, sample)
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "bookings_without_weather",
+        "checkin_weather_asof",
+        "summary_with_rescued_weather",
+        "whole_stay_weather",
+    ],
+)
+def test_a_report_that_uses_a_topic_twice_parses_it_once(spark, sample, name):
+    result = REPORTS[name](spark, sample.data_dir)
+    result.toArrow()
+    assert final_plan(result).count(TOPIC_SCAN) == 1
+
+
+def test_the_history_parses_the_hotel_topic_once(spark, sample):
+    records = Inputs.from_tables(spark, sample.data_dir).screened_hotels.accepted
+    history = versions(records, "hotel_id", HOTEL_DETAILS)
+    history.toArrow()
+    assert final_plan(history).count(TOPIC_SCAN) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["bookings_cleaned", "bookings_without_weather", "checkin_weather_asof", "whole_stay_weather"],
@@ -70,6 +97,17 @@ def test_the_bookings_of_a_hot_day_are_spread_over_tasks(spark, settings, skewed
     assert joins and set(joins) == {"(skew=true)"}
 
 
+def test_a_hot_day_is_spread_over_tasks_in_a_stream_too(spark, settings, skewed_dir, tmp_path):
+    inputs = Inputs.from_tables(spark, skewed_dir)
+    arriving = inputs.booking_source.stream().withColumn("file_path", F.lit("year=2016/a.csv"))
+    with settings(SMALL_CLUSTER):
+        wait_for(*follow_booking_files(arriving, inputs.weather, str(tmp_path)))
+    kept = read_kept_bookings(spark, str(tmp_path))
+    rows_per_task = dict(kept.groupBy(F.input_file_name()).count().collect()).values()
+    assert sum(rows_per_task) >= BOOKING_CNT / 3
+    assert max(rows_per_task) <= BOOKING_CNT / 3 / 4
+
+
 @pytest.mark.parametrize(("max_keys", "row_cnt", "is_broadcast"), [(3, 3, True), (2, 1000, False)])
 def test_wanted_keys_are_broadcast_only_while_they_are_few(spark, max_keys, row_cnt, is_broadcast):
     narrowed = narrow_down(spark.range(1000), ["id"], spark.range(3).toDF("key"), max_keys)
