@@ -12,7 +12,7 @@ ERROR_FACTOR = 3
 
 
 def merge_group() -> Column:
-    """A grouping key for a first round of merging.
+    """A grouping key for a first step of merging.
 
     Every task that reads the input sends one sketch, so a plain aggregate over a million tasks
     would bring a million sketches to one reducer. This shares them out first.
