@@ -75,7 +75,7 @@ def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
         .withColumn("touches", F.exists("members.point", has_neighbour))
         .transform(fence, "touches")
         .where("touches OR is_crowded OR other_is_crowded")
-        .select("anchor", "other_anchor", "touches")
+        .select(*PAIR, "touches")
     )
 
 

@@ -10,6 +10,7 @@ from staylens.functions.positions import position_rank
 from staylens.functions.stays import STANDARD_SCHEME, StayClass, StayScheme
 from staylens.functions.temperature import is_warm
 from staylens.inputs import DEFAULT_YEAR, Inputs, end_of_year
+from staylens.operators.lookup import never_broadcast
 from staylens.plans.counting import (
     HOTEL_DAY,
     add_counts,
@@ -130,7 +131,7 @@ def restate(bookings: DataFrame, readings: DataFrame, published_at: datetime) ->
     was_kept, is_kept = F.col("was_kept"), F.col("is_kept")
     return (
         day_counts(bookings)
-        .join(verdicts, HOTEL_DAY)
+        .join(never_broadcast(verdicts), HOTEL_DAY)
         .groupBy("hotel_id")
         .agg(
             *STANDARD_SCHEME.sums_where("was_kept", "old_"),

@@ -23,6 +23,7 @@ from staylens.storage.workspace import cached, scratch_path
 from staylens.streaming.live_summary import (
     LEDGER,
     SUMMARY,
+    SUMMARY_KEY,
     ledger_entries,
     live_summary,
     stay_events,
@@ -31,7 +32,7 @@ from staylens.streaming.live_summary import (
 from staylens.streaming.micro_batches import Commit, maintain
 
 SET_ASIDE = Table("set_aside")
-SOURCES = ("booking", "reading")
+SOURCES = BOOKING, READING = "booking", "reading"
 NEARLY_ALL = 0.99
 
 
@@ -69,7 +70,7 @@ def follow_closing_summary(
             ledger = _open_days(store, entries, clock, lateness)
             commit(Changes(additions, {LEDGER: ledger}, {"clock": clock, "days_reached": reached}))
 
-    source = F.when(F.isnull("avg_tmp"), SOURCES[0]).otherwise(SOURCES[1])
+    source = F.when(F.isnull("avg_tmp"), BOOKING).otherwise(READING)
     events = stay_events(raw_bookings, weather_messages).withColumn("source", source)
     return maintain(events, store, update, interval)
 
@@ -116,14 +117,15 @@ def _open_days(
 
 def closing_summary(store: TableStore) -> DataFrame:
     """The summary, with how many of the row's bookings and the hotel's readings were set aside."""
-    aside = store.read(SET_ASIDE)
-    bookings = aside.where("source = 'booking'").groupBy("folder_year", "hotel_id")
-    readings = aside.where("source = 'reading'").groupBy("hotel_id")
-    names = ["set_aside_booking_cnt", "set_aside_reading_cnt"]
-    summary = live_summary(store)
+
+    def set_aside(source: str, *keys: str) -> DataFrame:
+        events = store.read(SET_ASIDE).where(F.col("source") == source)
+        return events.groupBy(*keys).agg(F.count("*").alias(f"set_aside_{source}_cnt"))
+
+    summary, names = live_summary(store), [f"set_aside_{source}_cnt" for source in SOURCES]
     return (
-        summary.join(readings.agg(F.count("*").alias(names[1])), "hotel_id", "left")
-        .join(bookings.agg(F.count("*").alias(names[0])), ["folder_year", "hotel_id"], "left")
+        summary.join(set_aside(BOOKING, *SUMMARY_KEY), SUMMARY_KEY, "left")
+        .join(set_aside(READING, "hotel_id"), "hotel_id", "left")
         .select(*summary.columns, *names)
         .fillna(0, names)
     )

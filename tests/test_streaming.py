@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from staylens import Inputs
 from staylens.jobs.stored_summary import BOOKING_REJECTS, current_summary, open_summary
@@ -75,6 +76,37 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, tmp_path):
     assert TableStore(spark, str(tmp_path / "store")).version == 2
 
 
+def test_with_an_interval_a_stream_keeps_taking_what_arrives(spark, tmp_path):
+    def deliver(degrees, offset):
+        reading = message(f"1,2016-06-01,{degrees}", offset)
+        staged = Path(add_files(tmp_path / f"staged-{offset}", weather_messages=[reading]))
+        (file,) = staged.glob("weather_messages.parquet/*")
+        file.rename(tmp_path / f"in/weather_messages.parquet/{offset}.parquet")
+
+    topic = Inputs.from_tables(spark, add_files(tmp_path / "in")).weather_topic
+    store = TableStore(spark, str(tmp_path / "store"))
+    query = latest_tables.follow_weather(topic.stream(), store, interval="100 milliseconds")
+    try:
+        for offset, degrees in enumerate([5, -1], start=1):
+            deliver(degrees, offset)
+            # The first wait may end with a listing that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            current = store.read(latest_tables.LIVE_READINGS)
+            assert rows_of(current.select("avg_tmp", "accepted_cnt")) == [(degrees, offset)]
+    finally:
+        query.stop()
+
+
+def test_one_failing_query_stops_its_companions(spark):
+    ticks = spark.readStream.format("rate").load()
+    sound = ticks.writeStream.start(format="noop")
+    failing = ticks.select(F.raise_error("stop")).writeStream.start(format="noop")
+    with pytest.raises(StreamingQueryException):
+        wait_for(sound, failing)
+    assert not sound.isActive
+
+
 def test_a_running_summary_counts_each_booking_once(spark, awkward, tmp_path):
     whole = Inputs.from_tables(spark, awkward.data_dir, 2016)
     for part in instalments():
