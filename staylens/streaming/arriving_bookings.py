@@ -15,6 +15,7 @@ from staylens.records.bookings import classify, screen_bookings
 from staylens.session import run_together
 from staylens.sources.archive import restore_delivery
 from staylens.sources.tables import read_delivery_lines
+from staylens.storage.filesystem import SharedPath
 from staylens.storage.quarantine import REJECTED_BOOKINGS
 from staylens.storage.table_store import Changes, TableStore
 from staylens.storage.workspace import scratch_path
@@ -56,14 +57,21 @@ def read_kept_bookings(spark: SparkSession, output_root: str) -> DataFrame:
     return kept.select(*KEPT_COLUMNS)
 
 
-def stream_booking_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and class the archived delivery's files as a stream, and return the appended table."""
+def stream_booking_files(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Clean and class the archived delivery's files as a stream, and return the appended table.
+
+    Every call restores the delivery under new paths, so ``output_root`` must not exist yet. To
+    resume a stream, use :func:`follow_booking_files`.
+    """
+    output_root = output_root or scratch_path(spark, "booking-stream")
+    SharedPath(spark, output_root).require_absent()
     weather, delivery = run_together(
         spark,
         partial(standing_weather, Inputs.from_tables(spark, data_dir).weather_topic),
         partial(restore_delivery, read_delivery_lines(spark, data_dir)),
     )
-    output_root = scratch_path(spark, "booking-stream")
     wait_for(*follow_booking_files(delivery.stream(), weather, output_root))
     return read_kept_bookings(spark, output_root)
 

@@ -141,6 +141,14 @@ def test_each_booking_file_is_taken_once(spark, tmp_path):
     assert rows_of(rejected) == [(path, "bad_hotel_id") for path in paths]
 
 
+def test_an_archived_delivery_is_not_appended_twice(spark, awkward, tmp_path):
+    arguments = spark, awkward.data_dir, str(tmp_path / "out")
+    kept = arriving_bookings.stream_booking_files(*arguments)
+    with pytest.raises(FileExistsError):
+        arriving_bookings.stream_booking_files(*arguments)
+    assert_same_rows(kept, awkward.result("stream_booking_files"))
+
+
 def test_bookings_are_added_and_withdrawn_as_readings_arrive(spark, tmp_path):
     def counts_after(**arrivals):
         data_dir = add_files(tmp_path / "in", **arrivals)
