@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.lookup import look_up
-from staylens.storage.workspace import materialize
+from staylens.storage.workspace import Passes
 
 # The task functions below travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     """From two columns of linked bigint ids to (node, root), the lowest id in a node's component.
 
     Roots themselves have no row. Every pass is written to shared scratch space, so the loss of an
-    executor costs at most one pass.
+    executor costs at most one pass, and is removed once the next one is complete.
     """
     edges = (
         links.toDF("one", "other")
@@ -37,11 +37,12 @@ def connected_components(links: DataFrame, edges_per_block: int = EDGES_PER_BLOC
         .hint("rebalance", "root")
         .mapInArrow(partial(_contract_blocks, edges_per_block), "node bigint, root bigint")
     )
-    edges = materialize(edges, "components")
-    while not _is_star_forest(edges):
-        edges = materialize(_large_star(edges), "components")
-        edges = materialize(_small_star(edges), "components")
-    return edges
+    with Passes("components") as passes:
+        edges = passes.add(edges)
+        while not _is_star_forest(edges):
+            edges = passes.add(_large_star(edges), replacing=edges)
+            edges = passes.add(_small_star(edges), replacing=edges)
+        return passes.keep(edges)
 
 
 def with_component(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
@@ -80,12 +81,12 @@ def _contract_blocks(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         pending = np.hstack([pending, [column.to_numpy() for column in batch.columns]])
         while pending.shape[1] >= size:
-            yield _contract(pending[:, :size])
+            yield contract(pending[:, :size])
             pending = pending[:, size:]
-    yield _contract(pending)
+    yield contract(pending)
 
 
-def _contract(edges: np.ndarray) -> pa.RecordBatch:
+def contract(edges: np.ndarray) -> pa.RecordBatch:
     """Replace a block of edges by stars that connect the same nodes."""
     ids, ends = np.unique(edges, return_inverse=True)
     ends = ends.reshape(edges.shape)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # At eight bytes per key, 16 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# At a hundred bytes per row, 50 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def look_up(
@@ -39,6 +41,14 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Have the next join broadcast a table of narrow rows if it has at most ``max_rows``.
+
+    The table is counted, so it should be stored or cached. A larger one is shuffled.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else never_broadcast(table)
+
+
 def narrow_down(
     table: DataFrame, keys: Sequence[str], wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

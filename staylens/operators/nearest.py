@@ -15,7 +15,7 @@ from staylens.functions.geo import AXES, arc_of_chord, chord_between, chord_of_a
 from staylens.operators.fence import fence
 from staylens.operators.grid import cell_members, cell_of, gap_to_cell, meets_surface
 from staylens.operators.lookup import look_up, never_broadcast
-from staylens.storage.workspace import materialize
+from staylens.storage.workspace import Passes
 
 CELL_CAPACITY = 64
 # A power of two, so that a point's sub-cell lies in its cell despite rounding.
@@ -43,26 +43,28 @@ def nearest_within(
     side = radius * SUBDIVISION
     visits = _visit_cells(seekers.select(*by, "id", "point", F.lit(radius).alias("reach")), side)
     findings = []
-    while True:
-        placed = candidates.withColumn("cell", cell_of("point", side))
-        found = materialize(_search(visits, placed, by, capacity), "nearest")
-        findings.append(found.where(F.col("best.chord") <= radius))
-        unsettled = found.where(F.col("best.chord") > radius) if any_will_do else found
-        crowded = unsettled.select(
-            *by,
-            "id",
-            "point",
-            F.least("reach", "best.chord").alias("reach"),
-            F.explode("crowded_cells").alias("cell"),
-        )
-        if side < RESOLUTION_KM or crowded.isEmpty():
-            break
-        candidates = materialize(_distinct_places(placed, crowded, by), "nearest")
-        side /= SUBDIVISION
-        visits = _visit_cells(crowded, side)
-    best = reduce(DataFrame.unionByName, findings)
-    if len(findings) > 1:
-        best = best.groupBy(*by, "id").agg(F.min("best").alias("best"))
+    with Passes("nearest") as passes:
+        while True:
+            placed = candidates.withColumn("cell", cell_of("point", side))
+            found = passes.add(_search(visits, placed, by, capacity))
+            findings.append(found.where(F.col("best.chord") <= radius))
+            unsettled = found.where(F.col("best.chord") > radius) if any_will_do else found
+            crowded = unsettled.select(
+                *by,
+                "id",
+                "point",
+                F.least("reach", "best.chord").alias("reach"),
+                F.explode("crowded_cells").alias("cell"),
+            )
+            if side < RESOLUTION_KM or crowded.isEmpty():
+                break
+            candidates = passes.add(_distinct_places(placed, crowded, by), replacing=candidates)
+            side /= SUBDIVISION
+            visits = _visit_cells(crowded, side)
+        best = reduce(DataFrame.unionByName, findings)
+        if len(findings) > 1:
+            best = found = passes.add(best.groupBy(*by, "id").agg(F.min("best").alias("best")))
+        passes.keep(found)
     distance = arc_of_chord(F.col("best.chord"))
     return best.select(*by, "id", distance.alias("distance_km"), "best.nearest")
 

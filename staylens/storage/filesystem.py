@@ -65,6 +65,10 @@ class SharedPath:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Remove a folder that this application made, with its contents."""
+        self._fs.delete(self._path, True)
+
     def require_absent(self) -> None:
         """Raise ``FileExistsError`` if something is there."""
         if self.exists():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.storage.filesystem import SharedPath, glob_escaped, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder unless what the executors write to it can be seen from here."""
+    tasks, probe = spark.sparkContext.defaultParallelism, f"{folder}/{unique_name('probe')}"
+    if write_table(spark.range(tasks, numPartitions=tasks), probe).count() != tasks:
+        raise ValueError(f"{folder} is local to each machine; change {SHARED_FOLDER_SETTING}")
+
+
 @functools.lru_cache(maxsize=8)
-def _application_folder(_context: SparkContext, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/{unique_name('staylens')}"
-    SharedPath(SparkSession.active(), folder).make_temporary_folder()
-    return folder
+def _application_folder(context: SparkContext, parent: str) -> str:
+    spark = SparkSession.active()
+    folder = SharedPath(spark, f"{parent.rstrip('/')}/{unique_name('staylens')}")
+    folder.make_temporary_folder()
+    if folder.qualified().startswith("file:") and not context.master.startswith("local"):
+        require_shared(spark, str(folder))
+    return str(folder)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -62,6 +73,56 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, purpose))
 
 
+class Passes:
+    """The scratch tables of a computation in several passes, freed as soon as they are spent.
+
+    Leaving the ``with`` block removes all tables but those given to ``keep``. A pass's shuffle
+    files go once its table is written, so the disk holds the shuffles of one pass at a time.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._folders: dict[DataFrame, SharedPath] = {}
+
+    def __enter__(self) -> "Passes":
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        self.free(*self._folders)
+
+    def add(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute rows into a table, and then free the earlier table that it is ``replacing``."""
+        spark = rows.sparkSession
+        path = scratch_path(spark, self._purpose)
+        with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            table = write_table(rows, path)
+        self._folders[table] = SharedPath(spark, path)
+        if replacing in self._folders:
+            self.free(replacing)
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the block, because the result reads it."""
+        del self._folders[table]
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables of this computation that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of Spark's settings for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several outputs of one step need. Lost blocks are recomputed."""

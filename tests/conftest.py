@@ -51,9 +51,17 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample() -> SqlCheck:
+def data_root() -> str:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_root) -> SqlCheck:
     """The sample tables at scale 0.01."""
-    return SqlCheck(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return SqlCheck(os.path.join(data_root, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from staylens.operators.components import connected_components
+from staylens.storage import workspace
 from staylens.storage.filesystem import SharedPath
 from staylens.storage.summary_csv import read_summary_csv, summary_schema, write_summary_csv
 from staylens.storage.table_store import Changes, Table, TableStore
-from staylens.storage.workspace import materialize, shared_folder
+from staylens.storage.workspace import Passes, materialize, require_shared, shared_folder
 from tests.support import frame, rows_of
 
 TOTALS = Table("totals", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
@@ -82,6 +84,35 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_folder_that_keeps_the_executors_files_to_themselves_is_refused(
+    spark, tmp_path, monkeypatch
+):
+    require_shared(spark, str(tmp_path))
+    monkeypatch.setattr(workspace, "write_table", lambda rows, path: rows.limit(0))
+    with pytest.raises(ValueError, match="local to each machine"):
+        require_shared(spark, str(tmp_path))
+
+
+def folder_of(table) -> Path:
+    return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+
+def test_passes_are_freed_when_replaced_or_finished(spark):
+    with Passes("test") as passes:
+        first, aside = passes.add(spark.range(3)), passes.add(spark.range(1))
+        second = passes.keep(passes.add(first.where("id > 0"), replacing=first))
+        assert not folder_of(first).exists() and folder_of(aside).exists()
+    assert not folder_of(aside).exists()
+    assert rows_of(second) == [(1,), (2,)]
+
+
+def test_connected_components_leave_only_their_last_pass(spark):
+    scratch = folder_of(materialize(spark.range(1), "test")).parent
+    before = set(scratch.iterdir())
+    roots = connected_components(spark.range(20).selectExpr("id", "id + 1"), edges_per_block=2)
+    assert set(scratch.iterdir()) - before == {folder_of(roots)}
+
+
 def test_any_name_survives_the_csv_apart_from_its_outer_white_space(spark, tmp_path):
     # Deliberately troublesome names, made up for the test.
     chance, pieces = random.Random(2), 'a;;""\\\\ \t\r\x00#\'é🌴 ﻿'
