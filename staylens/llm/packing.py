@@ -26,7 +26,7 @@ from staylens.operators.lookup import MAX_BROADCAST_ROWS, look_up
 from staylens.storage.workspace import materialize
 
 SEQUENCE_LENGTH = 4096
-TOKENIZED_AT_ONCE = 8 * 2**20
+TOKENIZED_AT_ONCE = 4 * 2**20
 
 _PIECE = {"start": "bigint", "length": "bigint", "doc_tokens": "bigint", "ids": "binary"}
 
@@ -61,8 +61,9 @@ def tokenize_pieces(
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = encoder_for(definition)
         for texts in batches:
-            parts = text_slices(texts, TOKENIZED_AT_ONCE)
-            yield pa.concat_arrays([_cut(encode(texts[part]), end_id, capacity) for part in parts])
+            for part in text_slices(texts, TOKENIZED_AT_ONCE):
+                yield _cut(encode(texts[part]), end_id, capacity)
+            pa.default_memory_pool().release_unused()
 
     readable = F.make_valid_utf8(F.col(text).cast("string"))
     replaced = [name for name in _PIECE if name != text.lower()]
