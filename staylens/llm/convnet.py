@@ -5,6 +5,7 @@ so that unseen inflections still mean something. Filters of several widths slide
 text, each keeps its strongest response, and a logistic layer weighs these.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,7 +62,8 @@ class ConvNet:
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The row of the embedding table for each bucket."""
-        return np.stack([self.buckets.get_indexer(kind).astype(np.int32) + 1 for kind in buckets])
+        rows = self.buckets.get_indexer(buckets.ravel()) + 1
+        return rows.astype(np.min_scalar_type(len(self.buckets))).reshape(buckets.shape)
 
     def pad(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Append blanks to each text, so that every filter fits and no window joins two texts."""
@@ -124,7 +126,7 @@ class Training:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     embedding_size: int = 16
-    max_buckets: int = 2**16
+    max_buckets: int = 2**16 - 1
     steps: int = 400
     batch_size: int = 32
     learning_rate: float = 0.01
@@ -143,10 +145,10 @@ class Training:
             blank = self._start(np.empty(0, np.uint32), np.empty(0), chance)
             blank.weights[:], blank.bias[:] = 0, 0
             return blank
-        hashed = [hash_tokens(texts[part]) for part in text_slices(texts)]
-        net = self._start(*_vocabulary(hashed, labels, self.max_buckets), chance)
-        rows = np.hstack([net.rows_of(buckets) for buckets, _ in hashed])
-        bounds = bounds_of(np.concatenate([np.diff(part) for _, part in hashed]))
+        net = self._start(*_vocabulary(texts, labels, self.max_buckets), chance)
+        coded = ((net.rows_of(buckets), np.diff(cuts)) for buckets, cuts in _hashed_slices(texts))
+        rows, lengths = map(np.hstack, zip(*coded))
+        bounds = bounds_of(lengths)
         adam = _Adam([*net.filters, net.filter_bias, net.weights, net.bias])
         for step in range(self.steps):
             batch = np.concatenate([chance.choice(c, self.batch_size // 2) for c in classes])
@@ -227,20 +229,24 @@ class _Adam:
             parameter -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+def _hashed_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return (hash_tokens(texts[part]) for part in text_slices(texts))
+
+
 def _vocabulary(
-    hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, max_buckets: int
+    examples: pa.Array, labels: np.ndarray, max_buckets: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that get a row, and their blame: the most blamed, then the most widespread.
 
     A bucket of a single text gets none; it could only help to memorise that text.
     """
-    pairs, first_text = [], 0
-    for buckets, bounds in hashed:
+    packed, first_text = bytearray(), 0
+    for buckets, bounds in _hashed_slices(examples):
         texts = (first_text + owners(bounds)).astype(np.uint64)
         found = np.sort((buckets.astype(np.uint64) << np.uint64(32) | texts).ravel())
-        pairs.append(found[starts_run(found)])
+        packed += found[starts_run(found)].tobytes()
         first_text += len(bounds) - 1
-    pairs = np.concatenate(pairs)
+    pairs = np.frombuffer(packed, np.uint64)
     pairs.sort()
     texts, buckets = pairs.view("<u4").reshape(-1, 2).T
     runs = run_bounds(buckets)

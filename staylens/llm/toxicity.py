@@ -47,8 +47,9 @@ def fit_toxicity_model(
             for value in (0, 1)
         )
         examples = passes.add(texts_of(clean.union(toxic), docs, key, _readable(F.col(text))))
-        table = _first_bytes(examples, max_bytes)
-    net = training.fit(table["text"].combine_chunks(), table["label"].to_numpy())
+        texts, marks = _first_bytes(examples, max_bytes)
+    pa.default_memory_pool().release_unused()
+    net = training.fit(texts, marks)
     net.bias += math.log((counts.get(1, 0) + 0.01) / (counts.get(0, 0) + 1))
     return net
 
@@ -140,12 +141,13 @@ def _readable(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def _first_bytes(examples: DataFrame, max_bytes: int) -> pa.Table:
-    """Stored examples in the order of their hashes, as many as fit. No text takes over a tenth."""
+def _first_bytes(examples: DataFrame, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Texts and labels in the order of their hashes, as many as fit. No text takes over a tenth."""
     sized = examples.withColumns({"lot": F.xxhash64("*"), "size": F.octet_length("text")})
     fitting = sized.where(F.col("size") <= max_bytes // 10)
     sizes = fitting.select("lot", "size").toArrow().sort_by("lot")
     beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_bytes]
     if len(beyond):
         fitting = fitting.where(F.col("lot") < int(beyond[0]))
-    return fitting.toArrow().sort_by("lot")
+    table = fitting.toArrow().sort_by("lot")
+    return table["text"].combine_chunks(), table["label"].to_numpy()
