@@ -18,7 +18,7 @@ from staylens.llm.names import GENDERED_ENDINGS, SCRIPTS, TITLES, given_name_poo
 ALPHANUMERIC = r"[\p{L}\p{N}]"
 WORD_START, WORD_END = f"(?<!{ALPHANUMERIC})", f"(?!{ALPHANUMERIC})"
 
-_NUMBER_START, _NUMBER_END = rf"{WORD_START}(?<!\d\.)", rf"{WORD_END}(?!\.\d)"
+_NUMBER_START, _NUMBER_END = r"(?=[\d+(])(?<!\d\.)", rf"{WORD_END}(?!\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _CAPITALISED = r"\p{Lu}\p{L}++"
@@ -26,10 +26,12 @@ _NAME = rf"(?:\p{{Lu}}(?:\. |['’]))?{_CAPITALISED}"
 _TITLE = f"(?:{'|'.join(TITLES.split())})"
 _GIVEN = f"(?:{'|'.join(name for pool in given_name_pools() for name in pool)})"
 
+# How every mention of a person starts, which is much cheaper to look for.
+PERSON_TELLTALE = r"\p{Lu}\p{Ll}++\.? \p{Lu}"
+
 # Up to three capitalised words after a title, or from a known given name on; group 1 is the name.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){WORD_START}"
-    rf"(?:(?:{_TITLE}\.? ){{1,3}}+|(?={_GIVEN} {_NAME}))"
+    rf"(?={PERSON_TELLTALE}){WORD_START}(?:(?:{_TITLE}\.? ){{1,3}}+|(?={_GIVEN} {_NAME}))"
     rf"({_NAME}(?:[ -](?!{_TITLE}{WORD_END}){_NAME}){{0,2}}){WORD_END}"
 )
 
@@ -150,7 +152,7 @@ class Kind:
 
     @property
     def in_text(self) -> str:
-        """The pattern that finds mentions."""
+        """The pattern that finds mentions, where no letter or digit stands before them."""
         return f"{self.before}(?:{self.head})(?:{self.body}){self.after}"
 
     @property
@@ -165,31 +167,34 @@ KINDS = (
         "email",
         r"[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+",
         _draw_email,
-        before=r"(?<![\p{L}\p{N}._%+-])",
+        before="(?<![._%+-])",
         after="",
         significant=".",
     ),
     Kind(
         "password",
         r"""[^\s"']{6,}+""",
-        head=r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
+        head="[A-Za-z0-9]{0,32}?(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
         r"""["']? {0,3}(?:=|:(?= {0,3}[^\s\d]{0,64}+\d)) {0,3}["']?(?=[^\s"']{0,5}[\p{L}\p{N}])""",
-        before="",
+        before=r"""(?=[\w-]{3,44}+["']? {0,3}+[:=])""",
         after="",
     ),
     Kind(
         "access_key",
         r"(?<=IA)[A-Z0-9]{16}|(?<!IA)(?=[A-Za-z_-]{0,64}+\d)[A-Za-z0-9_-]{20,}+",
         head="AKIA|gh[opsu]_|sk-|xox[bp]-",
-        before=WORD_START,
+        before="(?=[Agsx])",
         after=WORD_END,
     ),
-    Kind("iban", r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", head="[A-Z]{2}"),
+    Kind(
+        "iban", r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", head="[A-Z]{2}", before=""
+    ),
     Kind("ipv4", rf"(?:{_OCTET}\.){{3}}{_OCTET}", _draw_ipv4, significant="."),
     Kind(
         "ipv6",
         rf"(?=[A-Fa-f:]{{0,38}}+\d)(?:(?:{_HEXTET}:){{7}}{_HEXTET}"
         rf"|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
+        before=f"(?={_HEXTET}:)",
     ),
     Kind("card", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{14,19}+", _draw_card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}"),
@@ -202,8 +207,7 @@ KINDS = (
     ),
 )
 
-# Every mention of the kinds above has one of these, which is much cheaper to look for.
-TELLTALE = r"[\d@=]|AKIA"
+MENTION = f"{WORD_START}(?:{'|'.join(kind.in_text for kind in KINDS)})"
 
 # Names are replaced word by word, in the texts where ``PERSON`` found them.
 NAME = Kind("name", _CAPITALISED, _draw_name, significant=".")
@@ -212,6 +216,13 @@ NAME = Kind("name", _CAPITALISED, _draw_name, significant=".")
 READINGS = (*KINDS, NAME, Kind("other", "(?s:.*)"))
 
 
+def has_mention(text: Column) -> Column:
+    """Whether a text has a ``MENTION`` or a ``PERSON``. Cheap tests rule out most texts first."""
+    may_have_kind = text.rlike("[0123456789@=]") | text.contains("AKIA")
+    has_person = text.rlike(PERSON_TELLTALE) & text.rlike(PERSON)
+    return F.coalesce(may_have_kind & text.rlike(MENTION) | has_person, F.lit(False))
+
+
 def original_of(body: Column, significant: Column) -> Column:
     """The form in which all spellings of an entity agree."""
     return F.lower(F.array_join(F.regexp_extract_all(body, significant, 0), ""))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from staylens.llm.columns import carry, restore
 from staylens.llm.entities import (
-    KINDS,
+    MENTION,
     NAME,
     PERSON,
     READINGS,
-    TELLTALE,
     WORD_END,
     WORD_START,
     dress_like,
+    has_mention,
     original_of,
 )
 from staylens.llm.names import given_name_pools
@@ -34,7 +34,6 @@ ATTEMPTS_PER_LENGTH = 4
 MAX_ATTEMPTS = 64
 
 ENTITY = ["kind", "original"]
-_MENTION = "|".join(kind.in_text for kind in KINDS)
 
 
 def replace_pii(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
@@ -51,8 +50,7 @@ def replace_pii(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     Spark's event logs as you would the secret.
     """
     rows = carry(docs).withColumn("text", F.col("row")[text].cast("string"))
-    has_kind = F.col("text").rlike(TELLTALE) & F.col("text").rlike(_MENTION)
-    is_affected = F.coalesce(has_kind | F.col("text").rlike(PERSON), F.lit(False))
+    is_affected = has_mention(F.col("text"))
     with Passes("pii") as passes:
         affected = passes.keep(passes.add(_take_apart(rows.where(is_affected), text)))
         mentions = passes.add(_classify(affected))
@@ -136,11 +134,11 @@ def _take_apart(rows: DataFrame, text: str) -> DataFrame:
     people = F.array_join(F.regexp_extract_all("text", F.lit(PERSON), 1), " ")
     names = F.array_join(F.array_distinct(F.regexp_extract_all(people, F.lit(NAME.body), 0)), "|")
     with_names = F.concat(
-        F.lit(rf"{_MENTION}|(?=\p{{Lu}}){WORD_START}(?:"),
+        F.lit(rf"{MENTION}|(?=\p{{Lu}}){WORD_START}(?:"),
         F.concat_ws("|", "names", F.upper("names")),
         F.lit(f"){WORD_END}"),
     )
-    pattern = F.when(F.col("names") == "", _MENTION).otherwise(with_names)
+    pattern = F.when(F.col("names") == "", MENTION).otherwise(with_names)
     return rows.withColumn("names", names).select(
         F.monotonically_increasing_id().alias("number"),
         F.col("row").withField(f"`{text}`", F.lit("")).alias("row"),
