@@ -39,6 +39,8 @@ def test_gradients_equal_finite_differences():
     texts, labels = examples(12)
     net = Training(steps=0).fit(pa.array(texts), labels)
     net.weights[0], net.filter_bias[:] = 0.1, 0.2
+    # The loss has no slope where two different windows tie, as the blameless words do at first.
+    net.embeddings += np.random.default_rng(0).normal(0, 0.3, net.embeddings.shape)
     buckets, bounds = hash_tokens(pa.array(texts))
     batch = net.pad(net.rows_of(buckets), bounds)
     dense, touched, row_slopes = gradients(net, *batch, labels)
