@@ -3,6 +3,7 @@
 from functools import partial
 
 from staylens.jobs.backfill import summary_backfill_years
+from staylens.jobs.named_exports import summary_by_header_names
 from staylens.jobs.replay import weather_quarantine_replay
 from staylens.jobs.stored_summary import (
     BOOKING_REJECTS,
@@ -11,6 +12,7 @@ from staylens.jobs.stored_summary import (
     stored_counts,
     summary_merge_delivery,
 )
+from staylens.jobs.topic_archive import ARCHIVE, topic_archive_resume
 from staylens.jobs.upserts import (
     HOTEL_REJECTS,
     HOTELS,
@@ -52,7 +54,11 @@ from staylens.plans.ingest.bookings import (
     lenient_dates,
     stay_classes,
 )
-from staylens.plans.ingest.deliveries import booking_files_audit, scan_bookings_csv
+from staylens.plans.ingest.deliveries import (
+    booking_files_audit,
+    delivery_column_profile,
+    scan_bookings_csv,
+)
 from staylens.plans.ingest.topics import (
     hotel_quarantine,
     hotels_latest,
@@ -98,7 +104,17 @@ from staylens.plans.weather.rescue import (
     summary_with_rescued_weather,
 )
 from staylens.storage.table_store import TableStore
-from staylens.streaming.arriving_bookings import stream_booking_files, stream_running_summary
+from staylens.streaming.amendments import (
+    AMENDED_SUMMARY,
+    CURRENT_BOOKINGS,
+    amended_summary,
+    stream_booking_amendments,
+)
+from staylens.streaming.arriving_bookings import (
+    KEPT_BOOKINGS,
+    stream_booking_files,
+    stream_running_summary,
+)
 from staylens.streaming.closing_summary import SET_ASIDE, stream_summary_bounded_lateness
 from staylens.streaming.latest_tables import (
     LIVE_HOTELS,
@@ -116,6 +132,7 @@ SUBJECTS = {
         hotel_stay_summary_files,
         strict_run_check,
         summary_backfill_years,
+        summary_by_header_names,
         summary_preview_top20,
         profile_counts,
         hotel_drilldown,
@@ -123,6 +140,7 @@ SUBJECTS = {
     "Loading bookings": (
         scan_bookings_csv,
         booking_files_audit,
+        delivery_column_profile,
         bookings_typed,
         bookings_quarantine,
         lenient_dates,
@@ -143,6 +161,7 @@ SUBJECTS = {
         weather_incremental_upsert,
         weather_quarantine_replay,
         summary_merge_delivery,
+        topic_archive_resume,
     ),
     "Streams": (
         stream_hotels_latest,
@@ -150,6 +169,7 @@ SUBJECTS = {
         stream_topic_health,
         stream_booking_files,
         stream_running_summary,
+        stream_booking_amendments,
         stream_summary_corrections,
         stream_summary_bounded_lateness,
     ),
@@ -225,11 +245,15 @@ _PLAIN_TABLES = (
     WEATHER_REJECTS,
     REJECTED_MESSAGES,
     SET_ASIDE,
+    KEPT_BOOKINGS,
+    CURRENT_BOOKINGS,
+    ARCHIVE,
 )
 
 # How each table is read from a store. Summaries are stored as counts and ranked when read.
 STORED_TABLES = {
     COUNTS.name: stored_counts,
     SUMMARY.name: live_summary,
+    AMENDED_SUMMARY.name: amended_summary,
     **{table.name: partial(TableStore.read, table=table) for table in _PLAIN_TABLES},
 }

@@ -1,37 +1,49 @@
 """Run the hotel-stay jobs.
 
 BOOKINGS is a folder of year=YYYY folders with CSV files, or a table that ends in .parquet.
-A TOPIC is kafka://HOST:PORT/NAME[?partitions=N&OPTION=VALUE], or the path of a Parquet copy.
+A TOPIC is kafka://HOST:PORT/NAME[?OPTION=VALUE&...], or the path of a Parquet copy.
 merge-delivery, follow-files and follow-bookings also take --weather store:FOLDER, the table that
 load-weather keeps, which spares them reading the whole topic.
 """
 
 import argparse
+import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from time import sleep
+from typing import get_args
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.catalog import REPORTS, STORED_TABLES, SUBJECTS
+from staylens.functions.rules import CountingRules
 from staylens.functions.temperature import FREEZING
 from staylens.inputs import Inputs
 from staylens.jobs.backfill import backfill
+from staylens.jobs.named_exports import summarise_export
 from staylens.jobs.replay import replay_weather
 from staylens.jobs.stored_summary import merge_delivery, open_summary, stored_counts
+from staylens.jobs.topic_archive import archive_topics
 from staylens.jobs.upserts import READINGS, resume_hotels, resume_weather
 from staylens.jobs.yearly_summary import RunOptions, StrictRunError, run_summary
+from staylens.operators.months import store_by_month
 from staylens.plans.summary.hotel_summary import PREVIEW_ROWS, busiest, control_totals
 from staylens.records.weather import latest_readings, screen_weather
+from staylens.schemas import BOOKING_FEED
 from staylens.session import open_session
 from staylens.sources.booking_files import BookingFiles
-from staylens.sources.tables import BookingTable
+from staylens.sources.named_files import NamedBookingFiles
+from staylens.sources.tables import BookingTable, stream_table
 from staylens.sources.topics import KafkaTopic, StoredTopic, Topic
-from staylens.storage.summary_csv import read_summary_csv
+from staylens.storage.filesystem import SharedPath
+from staylens.storage.publishing import published_rows, published_rules
 from staylens.storage.table_store import TableStore
-from staylens.storage.workspace import materialize
+from staylens.streaming.amendments import follow_amendments
 from staylens.streaming.arriving_bookings import follow_booking_files, follow_running_summary
-from staylens.streaming.closing_summary import Lateness, follow_closing_summary
+from staylens.streaming.closing_summary import Lateness, run_closing_summary
 from staylens.streaming.latest_tables import follow_hotels, follow_weather
 from staylens.streaming.live_summary import follow_summary
 from staylens.streaming.micro_batches import wait_for
@@ -43,7 +55,15 @@ Command = Callable[[SparkSession, Arguments], None]
 OPTIONS = {
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of the reports below"},
     "table": {"choices": sorted(STORED_TABLES), "metavar": "TABLE", "help": "one of: %(choices)s"},
-    "--data": {"required": True, "help": "folder with the input tables"},
+    "--data": {"help": "folder with the input tables, in place of the three sources"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "PARAMETER=VALUE",
+        "help": "a parameter of the report, such as year=2017 or a folder that is to last",
+    },
+    "--by-header-names": {"action": "store_true", "help": "find CSV columns by name"},
+    "--feed": {"required": True, "metavar": "TABLE", "help": "Parquet table of booking versions"},
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet instead of printing it"},
     "--year": {"required": True, "type": int},
     "--bookings": {"required": True},
@@ -67,9 +87,7 @@ def _topic(spark: SparkSession, address: str) -> Topic:
     parts = urlsplit(address)
     if parts.scheme != "kafka":
         return StoredTopic(spark, address)
-    options = dict(parse_qsl(parts.query))
-    partition_cnt = int(options.pop("partitions", 0))
-    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), partition_cnt, options)
+    return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"), dict(parse_qsl(parts.query)))
 
 
 def _bookings(spark: SparkSession, path: str) -> BookingTable | BookingFiles:
@@ -79,7 +97,12 @@ def _bookings(spark: SparkSession, path: str) -> BookingTable | BookingFiles:
 
 def _inputs(spark: SparkSession, args: Arguments, *years: int) -> Inputs:
     topics = _topic(spark, args.hotels), _topic(spark, args.weather)
-    return Inputs(_bookings(spark, args.bookings), *topics, years)
+    read = NamedBookingFiles if getattr(args, "by_header_names", False) else _bookings
+    return Inputs(read(spark, args.bookings), *topics, years)
+
+
+def _rules(args: Arguments) -> CountingRules:
+    return CountingRules(warm_above=args.warm_above)
 
 
 def _current_weather(spark: SparkSession, address: str) -> DataFrame:
@@ -92,7 +115,8 @@ def _current_weather(spark: SparkSession, address: str) -> DataFrame:
 def _opened_store(spark: SparkSession, args: Arguments) -> TableStore:
     store = TableStore(spark, args.store)
     if args.opening:
-        open_summary(store, read_summary_csv(spark, args.opening))
+        opening = SharedPath(spark, args.opening)
+        open_summary(store, published_rows(spark, opening), published_rules(opening))
     return store
 
 
@@ -120,10 +144,24 @@ def _summary(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """publish the summary of every year that is not published yet"""
     quarantine_root = args.quarantine or f"{args.output}/_quarantine"
-    rows = backfill(_inputs(spark, args), args.output, quarantine_root=quarantine_root)
+    inputs = _inputs(spark, args)
+    rows = backfill(inputs, args.output, quarantine_root=quarantine_root, rules=_rules(args))
+    rows.groupBy("folder_year").count().show()
+
+
+def _summarise_export(spark: SparkSession, args: Arguments) -> None:
+    """publish every year of an export of any layout, finding columns by name"""
+    topics = _topic(spark, args.hotels), _topic(spark, args.weather)
+    rows = summarise_export(spark, args.bookings, *topics, args.output, _rules(args))
     rows.groupBy("folder_year").count().show()
 
 
+def _archive_topics(spark: SparkSession, args: Arguments) -> None:
+    """copy the new messages of both topics into an archive"""
+    topics = {"hotel": _topic(spark, args.hotels), "weather": _topic(spark, args.weather)}
+    archive_topics(TableStore(spark, args.store), topics)
+
+
 def _merge_delivery(spark: SparkSession, args: Arguments) -> None:
     """add a delivery of booking files to a stored summary"""
     store = _opened_store(spark, args)
@@ -167,14 +205,14 @@ def _follow_health(spark: SparkSession, args: Arguments) -> None:
 
 def _follow_files(spark: SparkSession, args: Arguments) -> None:
     """stream booking files into a table of warm check-ins"""
-    weather = materialize(_current_weather(spark, args.weather), "weather")
+    weather = store_by_month(_current_weather(spark, args.weather))
     file_rows = BookingFiles(spark, args.bookings).stream()
-    wait_for(*follow_booking_files(file_rows, weather, args.output, args.interval))
+    wait_for(follow_booking_files(file_rows, weather, args.output, args.interval, _rules(args)))
 
 
 def _follow_bookings(spark: SparkSession, args: Arguments) -> None:
     """stream bookings into a stored summary"""
-    weather = materialize(_current_weather(spark, args.weather), "weather")
+    weather = store_by_month(_current_weather(spark, args.weather))
     arriving = _bookings(spark, args.bookings).stream()
     wait_for(follow_running_summary(arriving, weather, _opened_store(spark, args), args.interval))
 
@@ -184,9 +222,28 @@ def _follow_summary(spark: SparkSession, args: Arguments) -> None:
     streams = _bookings(spark, args.bookings).stream(), _topic(spark, args.weather).stream()
     store = TableStore(spark, args.store)
     if args.close_after is None:
-        wait_for(follow_summary(*streams, store, args.interval))
-    else:
-        wait_for(follow_closing_summary(*streams, store, Lateness(args.close_after), args.interval))
+        wait_for(follow_summary(*streams, store, args.interval, _rules(args)))
+        return
+    seconds = "SELECT double(timestamp_seconds(0) + cast(? AS interval))"
+    pause = args.interval and spark.sql(seconds, args=[args.interval]).first()[0]
+    while True:
+        run_closing_summary(*streams, store, Lateness(args.close_after), _rules(args))
+        if pause is None:
+            return
+        sleep(pause)
+
+
+def _follow_amendments(spark: SparkSession, args: Arguments) -> None:
+    """stream booking versions into yearly summaries that count each booking once"""
+    weather = store_by_month(_current_weather(spark, args.weather))
+    feed, store = stream_table(spark, args.feed, BOOKING_FEED), TableStore(spark, args.store)
+    wait_for(follow_amendments(feed, weather, store, args.interval, _rules(args)))
+
+
+def _unused_folders(spark: SparkSession, args: Arguments) -> None:
+    """list the folders that earlier runs left in a store and that may be removed"""
+    for folder in TableStore(spark, args.store).unused_folders():
+        print(folder)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -195,16 +252,36 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
-    """run a report on a folder of input tables"""
-    _hand_over(REPORTS[args.name](spark, args.data), args.save)
+    """run a report on a folder of input tables, or on bookings and topics"""
+    if bool(args.data) == bool(args.bookings or args.hotels or args.weather):
+        raise ValueError("give either --data or the sources that the report reads")
+    report = REPORTS[args.name]
+    settings = dict(_setting(report, text) for text in args.set)
+    _hand_over(report(spark, args.data or _inputs(spark, args), **settings), args.save)
+
+
+def _setting(report: Callable[..., DataFrame], text: str) -> tuple[str, object]:
+    """PARAMETER=VALUE in the parameter's type: text, an ISO time, or else JSON."""
+    name, _, value = text.partition("=")
+    parameters = dict(list(inspect.signature(report).parameters.items())[2:])
+    if name not in parameters:
+        raise ValueError(f"{report.__name__} takes {', '.join(parameters) or 'no parameter'}")
+    kinds = {parameters[name].annotation, *get_args(parameters[name].annotation)}
+    if str in kinds:
+        return name, value
+    return name, datetime.fromisoformat(value) if datetime in kinds else json.loads(value)
+
 
+COUNTING_STREAM = ("--weather", "--warm-above", "--interval")
+PUBLISHING = (*SOURCES, "--output", "--warm-above")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "summary": (
         _summary,
-        ("--year", *SOURCES, "--output", "--quarantine", "--warm-above", "--strict", "--totals"),
+        ("--year", *PUBLISHING, "--quarantine", "--by-header-names", "--strict", "--totals"),
     ),
-    "backfill": (_backfill, (*SOURCES, "--output", "--quarantine")),
+    "backfill": (_backfill, (*PUBLISHING, "--quarantine")),
+    "summarise-export": (_summarise_export, PUBLISHING),
     "merge-delivery": (
         _merge_delivery,
         ("--year", "--bookings", "--weather", "--delivery", "--store", "--opening"),
@@ -215,17 +292,20 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "follow-hotels": (_follow_hotels, ("--hotels", "--store", "--interval")),
     "follow-weather": (_follow_weather, ("--weather", "--store", "--interval")),
     "follow-health": (_follow_health, ("--hotels", "--weather", "--store", "--interval")),
-    "follow-files": (_follow_files, ("--bookings", "--weather", "--output", "--interval")),
+    "follow-files": (_follow_files, ("--bookings", *COUNTING_STREAM, "--output")),
     "follow-bookings": (
         _follow_bookings,
         ("--bookings", "--weather", "--store", "--opening", "--interval"),
     ),
     "follow-summary": (
         _follow_summary,
-        ("--bookings", "--weather", "--store", "--close-after", "--interval"),
+        ("--bookings", *COUNTING_STREAM, "--store", "--close-after"),
     ),
+    "follow-amendments": (_follow_amendments, ("--feed", *COUNTING_STREAM, "--store")),
+    "archive-topics": (_archive_topics, ("--hotels", "--weather", "--store")),
     "export": (_export, ("table", "--store", "--save")),
-    "report": (_report, ("name", "--data", "--save")),
+    "unused-folders": (_unused_folders, ("--store",)),
+    "report": (_report, ("name", "--data", *SOURCES, "--by-header-names", "--set", "--save")),
 }
 
 
@@ -248,7 +328,9 @@ def _parser() -> argparse.ArgumentParser:
         command_parser = commands.add_parser(name, help=command.__doc__, epilog=epilog, **layout)
         command_parser.set_defaults(command=command)
         for option in options:
-            command_parser.add_argument(option, **OPTIONS[option])
+            is_optional = command is _report and option in SOURCES
+            leeway = {"required": False, "default": ""} if is_optional else {}
+            command_parser.add_argument(option, **OPTIONS[option] | leeway)
     return parser
 
 
@@ -257,7 +339,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         args.command(spark or open_session(), args)
-    except (StrictRunError, FileExistsError, FileNotFoundError) as refusal:
+    except (StrictRunError, FileExistsError, FileNotFoundError, ValueError) as refusal:
         print(f"staylens: {refusal}", file=sys.stderr)
         return 1
     return 0

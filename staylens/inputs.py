@@ -1,20 +1,20 @@
 """The three inputs of every job, from raw rows to current tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.operators.months import store_by_month
 from staylens.records.bookings import screen_bookings
 from staylens.records.hotels import latest_hotels, screen_hotels
 from staylens.records.screening import Screened
 from staylens.records.weather import latest_readings, screen_weather
-from staylens.schemas import POSITION
+from staylens.sources.archive import restore_delivery
 from staylens.sources.booking_files import BookingFiles
-from staylens.sources.tables import BookingTable, table_path
+from staylens.sources.tables import BookingTable, read_delivery_lines, table_path
 from staylens.sources.topics import StoredTopic, Topic
-from staylens.storage.workspace import materialize
 
 # The year that yearly reports cover unless they are told another.
 DEFAULT_YEAR = 2016
@@ -39,8 +39,13 @@ class Inputs:
     years: tuple[int, ...] = ()
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str, *years: int) -> "Inputs":
-        """The tables ``bookings``, ``hotel_messages`` and ``weather_messages`` of a data folder."""
+    def from_tables(cls, spark: SparkSession, data_dir: "str | Inputs", *years: int) -> "Inputs":
+        """The tables ``bookings``, ``hotel_messages`` and ``weather_messages`` of a data folder.
+
+        Inputs may stand in for the folder, so that every report also runs on CSV files and Kafka.
+        """
+        if isinstance(data_dir, Inputs):
+            return replace(data_dir, years=years)
         return cls(
             BookingTable(spark, table_path(data_dir, "bookings")),
             StoredTopic(spark, table_path(data_dir, "hotel_messages")),
@@ -99,7 +104,22 @@ class Inputs:
         return latest_readings(self.screened_weather.accepted)
 
 
+def delivered_files(inputs: Inputs) -> BookingFiles:
+    """The booking files of inputs that must have some."""
+    if not isinstance(inputs.booking_source, BookingFiles):
+        raise ValueError("this report needs the bookings as a folder of CSV files")
+    return inputs.booking_source
+
+
+def open_delivery(
+    spark: SparkSession, data_dir: str | Inputs, *years: int, folder: str | None = None
+) -> BookingFiles:
+    """The inputs' booking files, or a data folder's archived delivery, restored to files."""
+    if isinstance(data_dir, Inputs):
+        return delivered_files(data_dir)
+    return restore_delivery(read_delivery_lines(spark, data_dir), *years, folder=folder)
+
+
 def standing_weather(topic: Topic) -> DataFrame:
     """The topic's current readings, computed now, for a job that joins them more than once."""
-    weather = latest_readings(screen_weather(topic.read()).accepted)
-    return materialize(weather.drop(*POSITION), "weather")
+    return store_by_month(latest_readings(screen_weather(topic.read()).accepted))

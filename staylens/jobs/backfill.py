@@ -7,70 +7,77 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.rules import STANDARD_RULES, CountingRules
 from staylens.inputs import Inputs
 from staylens.plans.summary.hotel_summary import stamped, summarise
 from staylens.records.bookings import screen_bookings
 from staylens.session import run_together
-from staylens.storage.filesystem import SharedPath, glob_escaped, unique_name
+from staylens.sources.booking_files import BookingFiles
+from staylens.storage.filesystem import SharedPath, unique_name
+from staylens.storage.publishing import (
+    is_published,
+    make_room,
+    publish_summary,
+    published_rows,
+    published_rules,
+)
 from staylens.storage.quarantine import (
     REJECTED_BOOKINGS,
     REJECTED_HOTELS,
     REJECTED_WEATHER,
     Quarantine,
 )
-from staylens.storage.summary_csv import read_summary_csv, write_summary_csv
 from staylens.storage.workspace import materialize, scratch_path
 
 YEARS_PER_PASS = 4
 
-# CSV trims names and cannot tell empty from missing, so each year also keeps its exact rows.
-# Readers of the CSV folder skip names that start with an underscore.
-EXACT_ROWS = "_exact/rows"
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def backfill(
     inputs: Inputs,
     output_root: str,
     years_per_pass: int = YEARS_PER_PASS,
     quarantine_root: str | None = None,
+    rules: CountingRules = STANDARD_RULES,
 ) -> DataFrame:
     """Publish ``output_root/year=YYYY`` for each year of the input, and return all years' rows.
 
-    A year's folder appears only when it is complete, so a run that was stopped simply finds some
-    years missing. Finished years, also those of the main job, are not computed again. The years of
-    one pass share one join with the weather; smaller passes lose less work at a stop. With a
-    ``quarantine_root``, each pass keeps its rejects in a new folder there.
+    A year counts as finished once its marker is written, so a run that was stopped redoes the rest.
+    Finished years, also those of the main job, are not computed again, and must have been counted
+    by the same ``rules``. The years of one pass share one join with the weather; smaller passes
+    lose less work at a stop. With a ``quarantine_root``, each pass keeps its rejects there.
     """
     spark, run_time = inputs.spark, datetime.now()
     years = inputs.years or inputs.booking_source.years()
     if not years:
-        return _summarise_years(inputs, years, quarantine_root)
+        return _summarise_years(inputs, years, quarantine_root, rules)
     folders = {year: SharedPath(spark, f"{output_root}/year={year}") for year in years}
-    pending = [year for year, folder in folders.items() if not _is_finished(folder)]
+    pending = [year for year, folder in folders.items() if not is_published(folder)]
+    for year, folder in folders.items():
+        if year in pending:
+            make_room(folder)
+        else:
+            rules.require_same(published_rules(folder), folder)
+
+    def publish(rows: DataFrame, year: int) -> None:
+        summary = stamped(rows.where(F.col("folder_year") == year).drop("folder_year"), run_time)
+        publish_summary(summary, folders[year], rules)
+
     for start in range(0, len(pending), years_per_pass):
         chosen = pending[start : start + years_per_pass]
-        rows = _summarise_years(inputs, chosen, quarantine_root)
-        run_together(
-            spark, *(partial(_publish_year, rows, year, folders[year], run_time) for year in chosen)
-        )
+        rows = _summarise_years(inputs, chosen, quarantine_root, rules)
+        run_together(spark, *(partial(publish, rows, year) for year in chosen))
     published = (_read_year(spark, year, folder) for year, folder in folders.items())
     return reduce(DataFrame.unionByName, published)
 
 
-def _is_finished(folder: SharedPath) -> bool:
-    """Whether the year is published. A folder that holds something else is never replaced."""
-    if folder.child(EXACT_ROWS).exists() or folder.child(SUCCESS_MARKER).exists():
-        return True
-    folder.require_absent()
-    return False
-
-
 def _summarise_years(
-    inputs: Inputs, years: Sequence[int], quarantine_root: str | None
+    inputs: Inputs, years: Sequence[int], quarantine_root: str | None, rules: CountingRules
 ) -> DataFrame:
     bookings = screen_bookings(inputs.booking_source.read(*years))
-    rows = summarise(bookings.accepted, inputs.weather, inputs.hotels, by=["folder_year"])
+    if quarantine_root and isinstance(inputs.booking_source, BookingFiles):
+        bookings = bookings.parsed_once()
+    sides = bookings.accepted, inputs.weather, inputs.hotels
+    rows = summarise(*sides, ["folder_year"], rules.scheme, rules.warm_above)
     actions = [partial(materialize, rows, "summary")]
     if quarantine_root:
         quarantine = Quarantine(inputs.spark, f"{quarantine_root}/{unique_name('run')}")
@@ -82,22 +89,13 @@ def _summarise_years(
     return run_together(inputs.spark, *actions)[0]
 
 
-def _publish_year(rows: DataFrame, year: int, folder: SharedPath, run_time: datetime) -> None:
-    summary = stamped(rows.where(F.col("folder_year") == year).drop("folder_year"), run_time)
-    with folder.staged() as draft:
-        write_summary_csv(summary, str(draft))
-        summary.write.parquet(str(draft.child(EXACT_ROWS)))
-
-
 def _read_year(spark: SparkSession, year: int, folder: SharedPath) -> DataFrame:
-    summary, exact = read_summary_csv(spark, str(folder)), folder.child(EXACT_ROWS)
-    if exact.exists():
-        summary = spark.read.schema(summary.schema).parquet(glob_escaped(str(exact)))
+    summary = published_rows(spark, folder)
     return summary.drop("timestamp").select(F.lit(year).alias("folder_year"), "*")
 
 
 def summary_backfill_years(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, output_root: str | None = None
 ) -> DataFrame:
     """Run the summary for every year's folder; with the same ``output_root``, resume a run."""
     inputs = Inputs.from_tables(spark, data_dir)

@@ -41,7 +41,7 @@ def replay_weather(store: TableStore) -> None:
 
 
 def weather_quarantine_replay(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, store_dir: str | None = None
 ) -> DataFrame:
     """Load the weather topic, replay its mended rejects and list the hotel-days they touched."""
     store = TableStore(spark, store_dir or scratch_path(spark, "weather"))

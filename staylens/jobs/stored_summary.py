@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.stays import STANDARD_SCHEME
-from staylens.inputs import DEFAULT_YEAR, Inputs, standing_weather
+from staylens.functions.rules import STANDARD_RULES, CountingRules
+from staylens.inputs import DEFAULT_YEAR, Inputs, open_delivery
 from staylens.operators.lookup import look_up, narrow_down
+from staylens.operators.months import weather_for
 from staylens.plans.counting import (
     HOTEL_DAY,
+    add_all,
     day_counts,
     kept_counts,
     warm_counts,
@@ -20,40 +22,46 @@ from staylens.plans.counting import (
 )
 from staylens.records.bookings import screen_bookings
 from staylens.records.weather import READING_KEY
+from staylens.schemas import BOOKING_FIELDS, POSITION
 from staylens.session import run_together
-from staylens.sources.archive import restore_delivery
-from staylens.sources.tables import read_delivery_lines
+from staylens.storage.filesystem import SharedPath
 from staylens.storage.quarantine import REJECTED_BOOKINGS
 from staylens.storage.table_store import Changes, Increments, Table, TableStore
-from staylens.storage.workspace import cached, scratch_path
+from staylens.storage.workspace import cached, materialize, scratch_path
 
-
-def _add_up(counts: DataFrame) -> DataFrame:
-    added = F.sum("added_cnt").alias("added_cnt")
-    return counts.groupBy("hotel_id").agg(*STANDARD_SCHEME.sums(), added)
-
-
-COUNTS = Table("counts", _add_up)
+COUNTS = Table("counts", lambda counts: add_all(counts, ["hotel_id"]))
 BOOKING_REJECTS = Table(REJECTED_BOOKINGS)
 MERGED_FILES = Table("merged_files")
 
 
-def open_summary(store: TableStore, summary: DataFrame) -> None:
-    """Store a finished summary's counts as the opening state, unless the store has one."""
-    if not store.has(COUNTS):
-        opening = summary.selectExpr("hotel_id", *STANDARD_SCHEME.count_columns, "0L AS added_cnt")
-        store.commit(Changes({COUNTS: opening}))
+def open_summary(
+    store: TableStore, summary: DataFrame, rules: CountingRules = STANDARD_RULES
+) -> None:
+    """Store a finished summary's counts and rules as the opening state, unless there is one."""
+    if store.has(COUNTS):
+        rules.require_same(stored_rules(store), store.root)
+    else:
+        opening = summary.selectExpr("hotel_id", *rules.scheme.count_columns, "0L AS added_cnt")
+        store.commit(Changes({COUNTS: opening}, bookmarks={"rules": rules.to_json()}))
+
+
+def stored_rules(store: TableStore) -> CountingRules:
+    """The rules by which a store's bookings are counted."""
+    return CountingRules.from_json(store.bookmark("rules", STANDARD_RULES.to_json()))
 
 
 @contextmanager
-def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> Iterator[Increments]:
+def booking_increments(
+    raw_bookings: DataFrame, weather: DataFrame, rules: CountingRules
+) -> Iterator[Increments]:
     """Yield what further bookings add to a stored summary: their counts and their rejects.
 
-    A small delivery shuffles only the readings of its own days, and not the whole weather table.
+    A small delivery opens only the weather of its own months, and shuffles only that of its days.
     """
     screened = screen_bookings(raw_bookings)
-    with cached(day_counts(screened.accepted)) as days:
-        counts = warm_counts(days, narrow_down(weather, READING_KEY, days.select(*HOTEL_DAY)))
+    with cached(day_counts(screened.accepted, scheme=rules.scheme)) as days:
+        readings = narrow_down(weather_for(days, weather), READING_KEY, days.select(*HOTEL_DAY))
+        counts = warm_counts(days, readings, (), rules.scheme, rules.warm_above)
         yield {
             COUNTS: counts.withColumn("added_cnt", F.col("all_cnt")),
             BOOKING_REJECTS: screened.rejected,
@@ -62,7 +70,7 @@ def booking_increments(raw_bookings: DataFrame, weather: DataFrame) -> Iterator[
 
 def stored_counts(store: TableStore) -> DataFrame:
     """The summary as it stands, with ``added_cnt``, the bookings counted since it was opened."""
-    return with_most_popular(store.read(COUNTS))
+    return with_most_popular(store.read(COUNTS), stored_rules(store).scheme)
 
 
 def current_summary(store: TableStore, hotels: DataFrame) -> DataFrame:
@@ -75,29 +83,48 @@ def merge_delivery(
 ) -> None:
     """Add the bookings of a delivery's files, as :class:`BookingFiles` reads them, to the summary.
 
-    Files are recorded by delivery name and path in the same commit as their counts. Running again
-    adds only the files that have arrived since.
+    Files are recorded by delivery name, path and checksum in the same commit as their counts.
+    Running again adds only the files that have arrived since. A recorded file that comes back with
+    other bookings can be neither skipped nor added, and raises ``ValueError``.
     """
-    fresh = delivered
+    fields = (F.coalesce(name, F.lit("")) for name in BOOKING_FIELDS)
+    checksum = F.sum(F.xxhash64(*fields).cast("decimal(28)")).alias("checksum")
+    files = delivered.groupBy(F.lit(delivery_name).alias("delivery"), "file_path").agg(checksum)
     if store.has(MERGED_FILES):
-        merged = store.read(MERGED_FILES).where(F.col("delivery") == delivery_name)
-        fresh = look_up(delivered, merged, ["file_path"], "left_anti")
-    files = fresh.select(F.lit(delivery_name).alias("delivery"), "file_path").distinct()
-    with booking_increments(fresh, weather) as increments:
+        merged = store.read(MERGED_FILES).withColumnRenamed("checksum", "recorded")
+        compared = materialize(files.join(merged, ["delivery", "file_path"], "left"), "files")
+        if changed := compared.where("checksum != recorded").first():
+            raise ValueError(
+                f"{changed.file_path} of the delivery {delivery_name} was merged with other "
+                "content; give a new delivery a name of its own"
+            )
+        files = compared.where("recorded IS NULL").drop("recorded")
+        delivered = look_up(delivered, files, ["file_path"], "left_semi")
+    with booking_increments(delivered, weather, stored_rules(store)) as increments:
         store.commit(Changes({**increments, MERGED_FILES: files}))
 
 
 def summary_merge_delivery(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    store_dir: str | None = None,
+    delivery_name: str | None = None,
 ) -> DataFrame:
-    """Store a year's summary, then add the archived delivery's files of that year to it."""
+    """Store a year's summary, then add the archived delivery's files of that year to it.
+
+    Unless it is given a name, the delivery is called after its data folder.
+    """
+    if isinstance(data_dir, Inputs):
+        raise ValueError("this report needs a data folder; merge files with merge-delivery")
     store = TableStore(spark, store_dir or scratch_path(spark, "summary"))
     inputs = Inputs.from_tables(spark, data_dir, year)
     weather, delivery = run_together(
         spark,
-        partial(standing_weather, inputs.weather_topic),
-        partial(restore_delivery, read_delivery_lines(spark, data_dir)),
+        partial(materialize, inputs.weather.drop(*POSITION), "weather"),
+        partial(open_delivery, spark, data_dir, year),
     )
     open_summary(store, kept_counts(inputs.bookings, weather))
-    merge_delivery(store, "archived", delivery.read(year), weather)
+    name = delivery_name or SharedPath(spark, data_dir).qualified()
+    merge_delivery(store, name, delivery.read(year), weather)
     return current_summary(store, inputs.hotels)

@@ -76,7 +76,7 @@ def hotel_changes(store: TableStore) -> DataFrame:
 
 def hotels_incremental_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     second_load_from: datetime = SECOND_LOAD_FROM,
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -106,7 +106,7 @@ def weather_changes(store: TableStore, touched_only: bool = False) -> DataFrame:
 
 def weather_incremental_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     second_run_from: datetime = SECOND_LOAD_FROM,
     store_dir: str | None = None,
 ) -> DataFrame:

@@ -8,23 +8,25 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.rules import CountingRules
 from staylens.functions.stays import STANDARD_SCHEME, StayScheme
 from staylens.functions.temperature import FREEZING
-from staylens.inputs import DEFAULT_YEAR, Inputs
+from staylens.inputs import DEFAULT_YEAR, Inputs, open_delivery
 from staylens.plans.summary.hotel_summary import stamped, summarise
 from staylens.session import run_together
-from staylens.sources.archive import restore_delivery
 from staylens.sources.booking_files import BookingFiles
-from staylens.sources.tables import read_delivery_lines
+from staylens.sources.named_files import NamedBookingFiles
 from staylens.sources.topics import Topic
 from staylens.storage.filesystem import SharedPath, unique_name
+from staylens.storage.publishing import publish_summary
 from staylens.storage.quarantine import (
+    REFUSED_FILES,
     REJECTED_BOOKINGS,
     REJECTED_HOTELS,
     REJECTED_WEATHER,
     Quarantine,
 )
-from staylens.storage.summary_csv import read_summary_csv, write_summary_csv
+from staylens.storage.summary_csv import read_summary_csv
 from staylens.storage.workspace import materialize, scratch_path, write_table
 
 NAMELESS_HOTELS = "hotels_without_record"
@@ -134,16 +136,21 @@ def run_summary(inputs: Inputs, output_dir: str, options: RunOptions = RunOption
         "bad_booking": bad_bookings,
         "hotel_without_record": write_table(nameless, f"{quarantine.folder}/{NAMELESS_HOTELS}"),
     }
+    if isinstance(inputs.booking_source, NamedBookingFiles):
+        refused = inputs.booking_source.refused(*inputs.years)
+        offenders["refused_file"] = write_table(refused, f"{quarantine.folder}/{REFUSED_FILES}")
     run = SummaryRun(stamped(rows, options.run_time), offenders, quarantine.folder)
     if options.strict and (offence := run.offence_report().where("ends_run").first()):
         raise StrictRunError(offence.cause, offence.offenders, run)
-    with output.staged() as draft:
-        write_summary_csv(run.summary, str(draft))
+    publish_summary(run.summary, output, CountingRules(options.scheme, options.warm_above))
     return run
 
 
 def hotel_stay_summary(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    year: int = DEFAULT_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole job on stored tables: each hotel's warm check-ins of a year by stay class."""
     inputs = Inputs.from_tables(spark, data_dir, year)
@@ -152,10 +159,13 @@ def hotel_stay_summary(
 
 
 def hotel_stay_summary_files(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    year: int = DEFAULT_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole job from files to files, and return what the published folder holds."""
-    delivery = restore_delivery(read_delivery_lines(spark, data_dir))
+    delivery = open_delivery(spark, data_dir, year)
     inputs = replace(Inputs.from_tables(spark, data_dir, year), booking_source=delivery)
     output_dir = output_dir or scratch_path(spark, "published")
     run_summary(inputs, output_dir, RunOptions(allow_empty=True))
@@ -163,7 +173,10 @@ def hotel_stay_summary_files(
 
 
 def strict_run_check(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    year: int = DEFAULT_YEAR,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run the job strictly, and report the offenders of every stage whether or not it published."""
     inputs = Inputs.from_tables(spark, data_dir, year)

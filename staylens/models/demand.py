@@ -53,7 +53,7 @@ def fit_demand(bookings: DataFrame, weather: DataFrame, min_days: int = MIN_DAYS
     )
 
 
-def demand_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_temperature_fit(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Fit, for each hotel, how its daily check-ins rise or fall with the temperature."""
     inputs = Inputs.from_tables(spark, data_dir)
     return fit_demand(inputs.bookings, inputs.weather)
@@ -126,7 +126,7 @@ def _of_month(values: Column) -> Column:
 
 
 def hotel_demand_forecast(
-    spark: SparkSession, data_dir: str, last_year: int = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str | Inputs, last_year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Forecast each hotel's monthly check-ins for the next year, next to what came."""
     return forecast_months(Inputs.from_tables(spark, data_dir).bookings, last_year)

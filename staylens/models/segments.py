@@ -35,7 +35,7 @@ def segment_hotels(hotel_counts: DataFrame, min_bookings: int = MIN_BOOKINGS) ->
     return segmented.selectExpr("hotel_id", "all_cnt", "cluster AS segment", "distance")
 
 
-def hotel_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_segments(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Learn up to five segments from the hotels' kept bookings of all years."""
     inputs = Inputs.from_tables(spark, data_dir)
     return segment_hotels(kept_counts(inputs.bookings, inputs.weather))

@@ -106,7 +106,7 @@ def _per_class(value: Callable[[int], Column]) -> Column:
 
 
 def stay_class_model(
-    spark: SparkSession, data_dir: str, training_year: int = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str | Inputs, training_year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Learn from one year's folder, and class the bookings of all other years."""
     profiled = profile_bookings(Inputs.from_tables(spark, data_dir).screened_bookings)

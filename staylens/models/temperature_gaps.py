@@ -110,7 +110,7 @@ def backtest_gap_filling(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     return fill_gaps(days, hotels).drop("day", "known_tmp")
 
 
-def temperature_gap_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_gap_model(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Estimate held-out daily temperatures, next to the true ones."""
     inputs = Inputs.from_tables(spark, data_dir)
     return backtest_gap_filling(inputs.weather, inputs.hotels)

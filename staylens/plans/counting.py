@@ -62,6 +62,12 @@ def add_counts(
     return counts.groupBy(*keys).agg(*scheme.sums())
 
 
+def add_all(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add all other columns up per key, whatever scheme they come from."""
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    return counts.groupBy(*keys).agg(*sums)
+
+
 def warm_counts(
     days: DataFrame,
     weather: DataFrame,

@@ -56,7 +56,7 @@ def _union(sketch: str) -> Column:
 
 
 def approx_profile_counts(
-    spark: SparkSession, data_dir: str, sketch_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, sketch_dir: str | None = None
 ) -> DataFrame:
     """Store sketches per year, and estimate distinct bookings, hotels and hotel-days from them."""
     sketches = sketch_years(Inputs.from_tables(spark, data_dir).bookings)
@@ -85,7 +85,7 @@ def stay_quantiles(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stay_quantiles(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Estimate each hotel's typical and long stays, as a guide to bands and threshold."""
     inputs = Inputs.from_tables(spark, data_dir)
     return stay_quantiles(inputs.bookings, inputs.weather)
@@ -93,7 +93,7 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busy_hotels(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     min_share: float = BUSY_SHARE,
     error_share: float = BUSY_ERROR_SHARE,
 ) -> DataFrame:

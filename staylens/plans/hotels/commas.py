@@ -33,7 +33,7 @@ def repair_audit(screened: Screened) -> DataFrame:
     )
 
 
-def hotel_address_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_address_repair(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Audit which addresses were joined, which lost text and which slipped past the repair."""
     return repair_audit(Inputs.from_tables(spark, data_dir).screened_hotels)
 
@@ -108,6 +108,6 @@ def _country_positions(records: DataFrame) -> DataFrame:
     )
 
 
-def hotel_field_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_field_recovery(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Recover the name, country, city, address and coordinates of records spoiled by commas."""
     return recover_fields(Inputs.from_tables(spark, data_dir).screened_hotels)

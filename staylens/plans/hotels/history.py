@@ -26,7 +26,7 @@ def exact_duplicates(records: DataFrame) -> DataFrame:
     )
 
 
-def hotel_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_exact_duplicates(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Find the hotel records that were sent more than once with all eight fields equal."""
     return exact_duplicates(Inputs.from_tables(spark, data_dir).screened_hotels.accepted)
 
@@ -38,7 +38,7 @@ def hotel_text() -> Column:
     return F.format_string(TEXT_FORM, *values)
 
 
-def hotel_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_as_text(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Render every current hotel record as one line of text."""
     hotels = Inputs.from_tables(spark, data_dir).hotels
     return hotels.select("hotel_id", hotel_text().alias("hotel_text"))
@@ -50,7 +50,7 @@ def write_history(records: DataFrame, history_dir: str) -> DataFrame:
 
 
 def hotel_change_history(
-    spark: SparkSession, data_dir: str, history_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, history_dir: str | None = None
 ) -> DataFrame:
     """Turn the hotel topic into a history table, and return that table."""
     records = Inputs.from_tables(spark, data_dir).screened_hotels.accepted

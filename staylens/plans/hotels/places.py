@@ -31,7 +31,7 @@ def check_geohashes(hotels: DataFrame) -> DataFrame:
     return expected.withColumn("status", status)
 
 
-def hotel_geohash_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_geohash_check(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Catch swapped, shifted and misparsed coordinates by checking them against the geohash."""
     return check_geohashes(Inputs.from_tables(spark, data_dir).hotels)
 
@@ -66,7 +66,7 @@ def same_house_clusters(hotels: DataFrame) -> DataFrame:
     )
 
 
-def hotel_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_duplicate_clusters(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Group the hotel ids that list the same house, directly or through a chain of listings."""
     return same_house_clusters(Inputs.from_tables(spark, data_dir).hotels)
 
@@ -86,10 +86,13 @@ def summarise_houses(hotel_counts: DataFrame, hotels: DataFrame) -> DataFrame:
     return named.withColumnRenamed("hotel_id", "house_id")
 
 
-def summary_by_house(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def summary_by_house(
+    spark: SparkSession, data_dir: str | Inputs, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Summarise a year with the listings of one house combined into one row."""
     inputs = Inputs.from_tables(spark, data_dir, year)
-    return summarise_houses(kept_counts(inputs.bookings, inputs.weather), inputs.hotels)
+    hotels = materialize(inputs.hotels, "hotels")
+    return summarise_houses(kept_counts(inputs.bookings, inputs.weather), hotels)
 
 
 def districts(hotels: DataFrame, walking_km: float = WALKING_DISTANCE_KM) -> DataFrame:
@@ -115,7 +118,7 @@ def summarise_districts(membership: DataFrame, hotel_counts: DataFrame) -> DataF
 
 
 def hotel_districts(
-    spark: SparkSession, data_dir: str, walking_km: float = WALKING_DISTANCE_KM
+    spark: SparkSession, data_dir: str | Inputs, walking_km: float = WALKING_DISTANCE_KM
 ) -> DataFrame:
     """Discover districts, as chains of hotels within walking distance, and sum up their stays."""
     inputs = Inputs.from_tables(spark, data_dir)

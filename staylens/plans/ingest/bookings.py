@@ -12,13 +12,13 @@ from staylens.session import run_together
 from staylens.storage.quarantine import REJECTED_BOOKINGS, REJECTED_WEATHER, Quarantine
 
 
-def bookings_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_typed(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """The valid bookings of all years, with the five fields that the summary needs typed."""
     return Inputs.from_tables(spark, data_dir).bookings
 
 
 def bookings_quarantine(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Set aside the bookings whose hotel, id or children cannot be read, and list them."""
     screened = Inputs.from_tables(spark, data_dir).screened_bookings
@@ -28,14 +28,17 @@ def bookings_quarantine(
     )
 
 
-def stay_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_classes(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Every valid booking with its length of stay and its class, whatever the weather."""
     classed = classify(Inputs.from_tables(spark, data_dir).bookings.drop("cnt_child"))
     return classed.withColumn("stay_label", STANDARD_SCHEME.label())
 
 
 def bookings_cleaned(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, quarantine_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    year: int = DEFAULT_YEAR,
+    quarantine_dir: str | None = None,
 ) -> DataFrame:
     """A year's bookings that checked in above freezing, with their temperature and stay class."""
     inputs = Inputs.from_tables(spark, data_dir, year)
@@ -65,6 +68,6 @@ def describe_date_texts(raw_bookings: DataFrame) -> DataFrame:
     )
 
 
-def lenient_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def lenient_dates(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Show how the lenient date rule reads every date text of the bookings."""
     return describe_date_texts(Inputs.from_tables(spark, data_dir).raw_bookings)

@@ -3,19 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.csv_fields import field_value, raw_fields
 from staylens.functions.text import is_blank
-from staylens.inputs import DEFAULT_YEAR
-from staylens.operators.fence import fence
+from staylens.inputs import DEFAULT_YEAR, Inputs, delivered_files, open_delivery
+from staylens.operators.lookup import look_up
 from staylens.records.bookings import screen_bookings
-from staylens.schemas import BOOKING_FILE
-from staylens.sources.archive import restore_delivery
-from staylens.sources.booking_files import HEADER, SEPARATOR, folder_year, is_data_file
+from staylens.sources.booking_files import HEADER, folder_year, is_data_file, with_booking_fields
+from staylens.sources.named_files import NamedBookingFiles
 from staylens.sources.tables import read_delivery_lines
+from staylens.storage.workspace import materialize
 
 
-def scan_bookings_csv(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Restore the archived delivery and read one year's data files as text columns."""
-    return restore_delivery(read_delivery_lines(spark, data_dir)).read(year).drop("folder_year")
+def scan_bookings_csv(
+    spark: SparkSession, data_dir: str | Inputs, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Read one year's data files of a delivery as text columns."""
+    return open_delivery(spark, data_dir, year).read(year).drop("folder_year")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -28,9 +31,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
         "file_path",
         F.when(~is_blank("line_text"), F.col("line_no")).alias("filled_line_no"),
         (F.col("line_text") == HEADER).alias("is_proper_header"),
-        F.from_csv("line_text", BOOKING_FILE.simpleString(), {"sep": SEPARATOR}).alias("booking"),
+        "line_text",
     )
-    screened = screen_bookings(fence(cut, "booking").select("*", "booking.*").drop("booking"))
+    screened = screen_bookings(with_booking_fields(cut))
     filled_lines = F.count("filled_line_no")
     is_invalid = F.isnotnull("filled_line_no") & F.isnotnull("reason")
     return screened.rows.groupBy("file_path").agg(
@@ -47,6 +50,58 @@ def _holds_for_header(condition: Column) -> Column:
     return F.coalesce(F.min_by(condition, "filled_line_no"), F.lit(False))
 
 
-def booking_files_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the archived delivery for stray files, wrong headers, blank and invalid lines."""
+def booking_files_audit(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
+    """Check a delivery for stray files, wrong headers, blank and invalid lines."""
+    if isinstance(data_dir, Inputs):
+        return audit_files(delivered_files(data_dir).all_lines())
     return audit_files(read_delivery_lines(spark, data_dir))
+
+
+def profile_delivery(files: NamedBookingFiles) -> DataFrame:
+    """Per year and header name: the files that have it, where it stands and how it is filled.
+
+    Fields are tallied by file and place, and only these tallies meet the headers.
+    """
+    headers, value = files.headers(), field_value(F.col("raw"))
+    tallies = (
+        files.data_lines()
+        .select("file_uri", F.posexplode(raw_fields()).alias("place", "raw"))
+        .groupBy("file_uri", "place")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count(value).alias("filled"),
+            F.max(F.octet_length(value)).alias("longest"),
+        )
+    )
+    tallies = materialize(tallies, "field-tallies")
+    columns = (
+        headers.select("*", F.posexplode("names").alias("place", "column_name"))
+        .where("column_name IS NOT NULL")
+        .groupBy("file_uri", "file_path", "folder_year", "column_name")
+        .agg(F.min("place").alias("place"))
+        .join(tallies.drop("lines"), ["file_uri", "place"], "left")
+        .join(tallies.where("place = 0").select("file_uri", "lines"), "file_uri", "left")
+        .fillna(0, ["lines", "filled"])
+        .groupBy("folder_year", "column_name")
+        .agg(
+            F.count_distinct("file_path").alias("file_cnt"),
+            (F.min("place") + 1).alias("min_ordinal"),
+            (F.max("place") + 1).alias("max_ordinal"),
+            F.sum("lines").alias("row_cnt"),
+            (F.sum("lines") - F.sum("filled")).alias("null_cnt"),
+            F.max("longest").alias("max_bytes"),
+        )
+    )
+    years = headers.groupBy("folder_year").agg(F.count_distinct("file_path").alias("all_files"))
+    return look_up(columns, years, ["folder_year"]).selectExpr(
+        *columns.columns[:3], "all_files - file_cnt AS absent_file_cnt", *columns.columns[3:]
+    )
+
+
+def delivery_column_profile(
+    spark: SparkSession, data_dir: str | Inputs, delivery_root: str | None = None
+) -> DataFrame:
+    """List the columns that the headers of a delivery, or of the files below a root, name."""
+    if delivery_root:
+        return profile_delivery(NamedBookingFiles(spark, delivery_root))
+    return profile_delivery(NamedBookingFiles.of(open_delivery(spark, data_dir)))

@@ -15,7 +15,7 @@ WITH lines AS (
     FROM booking_csv_lines
 )
 SELECT
-    file_path, folder_year, is_data, line_text, fields,
+    file_path, folder_year, is_data, line_text, fields, integers,
     CASE
         WHEN is_blank THEN 'blank'
         WHEN line_no = min(line_no) FILTER (NOT is_blank) OVER (PARTITION BY file_path)

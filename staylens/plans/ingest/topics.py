@@ -9,13 +9,13 @@ from staylens.schemas import POSITION
 from staylens.storage.quarantine import REJECTED_HOTELS, REJECTED_WEATHER, Quarantine
 
 
-def hotels_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotels_parsed(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Every readable hotel message as eight typed fields, with commas in addresses repaired."""
     return Inputs.from_tables(spark, data_dir).screened_hotels.accepted
 
 
 def hotels_latest(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Load the hotel topic: the last record per hotel, with unreadable messages set aside."""
     inputs = Inputs.from_tables(spark, data_dir)
@@ -24,20 +24,20 @@ def hotels_latest(
 
 
 def hotel_quarantine(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Set aside the unreadable hotel messages, and list their positions and reasons."""
     screened = Inputs.from_tables(spark, data_dir).screened_hotels
     return replay_list(Quarantine(spark, quarantine_dir).keep(REJECTED_HOTELS, screened))
 
 
-def weather_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_parsed(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Every readable weather message as hotel, day text and mean temperature."""
     return Inputs.from_tables(spark, data_dir).screened_weather.accepted
 
 
 def weather_latest(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Load the weather topic: the last reading per hotel-day, with unreadable lines set aside."""
     inputs = Inputs.from_tables(spark, data_dir)
@@ -46,7 +46,7 @@ def weather_latest(
 
 
 def weather_quarantine(
-    spark: SparkSession, data_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, quarantine_dir: str | None = None
 ) -> DataFrame:
     """Set aside the unreadable weather messages, and list their positions and reasons."""
     screened = Inputs.from_tables(spark, data_dir).screened_weather
@@ -58,7 +58,7 @@ def replay_list(rejected_messages: DataFrame) -> DataFrame:
     return rejected_messages.select(*POSITION, "reason", F.length("msg_value").alias("value_bytes"))
 
 
-def topic_offsets_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offsets_report(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """What a read of both topics covered: offsets, gaps, null values and disorder per partition."""
     inputs = Inputs.from_tables(spark, data_dir)
     hotel = inputs.hotel_messages.withColumn("source", F.lit("hotel"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
+from staylens.inputs import Inputs
 from staylens.sources.tables import table_path
 
 
@@ -29,10 +30,12 @@ def _profile(column: StructField, ordinal: int) -> Column:
     )
 
 
-def input_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_column_profile(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Profile the three inputs as they are stored, so that a drifting schema shows."""
-    bookings, hotels, weather = (
-        profile_columns(spark.read.parquet(table_path(data_dir, name)), name)
-        for name in ("bookings", "hotel_messages", "weather_messages")
-    )
+    names = ("bookings", "hotel_messages", "weather_messages")
+    if isinstance(data_dir, Inputs):
+        tables = [data_dir.raw_bookings, data_dir.hotel_messages, data_dir.weather_messages]
+    else:
+        tables = [spark.read.parquet(table_path(data_dir, name)) for name in names]
+    bookings, hotels, weather = map(profile_columns, tables, names)
     return bookings.unionByName(hotels).unionByName(weather)

@@ -33,7 +33,7 @@ def repeated_ids(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def repeated_booking_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_booking_ids(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Tell plain repeats from amended bookings, and show how often the summaries count them."""
     inputs = Inputs.from_tables(spark, data_dir)
     return repeated_ids(inputs.bookings, inputs.weather)
@@ -63,7 +63,7 @@ def doubtful_stays(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def doubtful_stay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def doubtful_stay_causes(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Explain each hotel's erroneous stays, and expose the non-stays that count as short."""
     inputs = Inputs.from_tables(spark, data_dir)
     return doubtful_stays(inputs.bookings, inputs.weather)

@@ -32,7 +32,7 @@ def explain_unmatched(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     return unmatched.select("folder_year", "id", *HOTEL_DAY, reason.alias("reason"))
 
 
-def bookings_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_without_weather(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """List the valid bookings that the summary drops because no temperature matches."""
     inputs = Inputs.from_tables(spark, data_dir)
     return explain_unmatched(inputs.bookings, inputs.weather)
@@ -50,7 +50,7 @@ def nameless_hotels(bookings: DataFrame, weather: DataFrame, hotels: DataFrame)
     )
 
 
-def hotels_without_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotels_without_record(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """List the hotels that reach a year's summary without a name."""
     inputs = Inputs.from_tables(spark, data_dir)
     return nameless_hotels(inputs.bookings, inputs.weather, inputs.hotels)
@@ -88,7 +88,7 @@ def funnel(raw_bookings: DataFrame, bookings: DataFrame, weather: DataFrame) ->
     )
 
 
-def booking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_funnel(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Account for every booking of each year."""
     inputs = Inputs.from_tables(spark, data_dir)
     return funnel(inputs.raw_bookings, inputs.bookings, inputs.weather)
@@ -121,7 +121,7 @@ def reconcile(bookings: DataFrame, weather: DataFrame, hotels: DataFrame) -> Dat
     )
 
 
-def hotel_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_source_reconciliation(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Reconcile the three sources by hotel, and say why a hotel is missing from the summaries."""
     inputs = Inputs.from_tables(spark, data_dir)
     return reconcile(inputs.bookings, inputs.weather, inputs.hotels)

@@ -11,6 +11,7 @@ from staylens.functions.dates import stamp_text
 from staylens.functions.stays import STANDARD_SCHEME, StayScheme, has_children
 from staylens.functions.temperature import FREEZING, is_warm
 from staylens.inputs import DEFAULT_YEAR, Inputs
+from staylens.operators.lookup import broadcast_if_few, look_up
 from staylens.plans.counting import (
     CLEANED_COLUMNS,
     HOTEL_DAY,
@@ -18,11 +19,13 @@ from staylens.plans.counting import (
     day_totals,
     kept_bookings,
     kept_counts,
+    warm_days,
     with_hotel_names,
     with_most_popular,
 )
-from staylens.records.bookings import screen_bookings
+from staylens.records.bookings import classify, screen_bookings
 from staylens.records.weather import latest_readings, screen_weather
+from staylens.storage.workspace import materialize
 
 PREVIEW_ROWS = 20
 
@@ -53,7 +56,7 @@ def busiest(summary: DataFrame, row_cnt: int) -> DataFrame:
 
 
 def summary_preview_top20(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str | Inputs, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Preview a run: the twenty hotels with the most warm check-ins of the year."""
     inputs = Inputs.from_tables(spark, data_dir, year)
@@ -87,7 +90,9 @@ def control_totals(inputs: Inputs) -> DataFrame:
     return stacked.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in stacked.columns))
 
 
-def profile_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def profile_counts(
+    spark: SparkSession, data_dir: str | Inputs, year: int = DEFAULT_YEAR
+) -> DataFrame:
     """The control totals of a year's run."""
     return control_totals(Inputs.from_tables(spark, data_dir, year))
 
@@ -97,7 +102,8 @@ def drill_down(
 ) -> DataFrame:
     """One hotel's cleaned bookings, of one class or all.
 
-    Every spelling of an id contains its digits, so rows without them are not even parsed.
+    Every spelling of an id contains its digits, so rows without them are not even parsed. The
+    hotel's warm days are counted and, if few, sent to its bookings, which are then not shuffled.
     """
     if stay_label is not None and stay_label not in STANDARD_SCHEME.tie_order:
         raise ValueError(f"{stay_label} is none of {', '.join(STANDARD_SCHEME.tie_order)}")
@@ -108,13 +114,14 @@ def drill_down(
     weather = latest_readings(screen_weather(messages).accepted.where(at_hotel))
     if only_with_children:
         bookings = bookings.where(has_children())
-    kept = kept_bookings(bookings, weather).select(*CLEANED_COLUMNS)
+    days = broadcast_if_few(materialize(warm_days(weather), "hotel-weather"))
+    kept = classify(look_up(bookings, days, HOTEL_DAY)).select(*CLEANED_COLUMNS)
     return kept if stay_label is None else kept.where(STANDARD_SCHEME.label() == stay_label)
 
 
 def hotel_drilldown(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     year: int = DEFAULT_YEAR,
     hotel_id: int | None = None,
     stay_label: str | None = None,

@@ -15,13 +15,12 @@ from staylens.plans.counting import (
     HOTEL_DAY,
     add_counts,
     day_counts,
-    kept_bookings,
     kept_counts,
     sum_where,
     warm_days,
     with_most_popular,
 )
-from staylens.records.bookings import BOOKING_VERSION
+from staylens.records.bookings import BOOKING_VERSION, classify
 
 THRESHOLDS = (-5, 0, 5, 10, 15, 20)
 
@@ -55,7 +54,7 @@ def sweep_thresholds(
 
 def temperature_threshold_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     year: int = DEFAULT_YEAR,
     thresholds: Sequence[float] = THRESHOLDS,
 ) -> DataFrame:
@@ -81,7 +80,10 @@ def band_shares(bookings: DataFrame, weather: DataFrame, scheme: StayScheme) ->
 
 
 def summary_custom_bands(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, scheme: StayScheme = TRAVEL_SCHEME
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    year: int = DEFAULT_YEAR,
+    scheme: StayScheme = TRAVEL_SCHEME,
 ) -> DataFrame:
     """Summarise a year with the caller's own bands, default band and tie order."""
     inputs = Inputs.from_tables(spark, data_dir, year)
@@ -98,15 +100,13 @@ def count_once(bookings: DataFrame, weather: DataFrame) -> DataFrame:
         F.min("folder_year").alias("folder_year"), (F.count("*") - 1).alias("repeat_cnt")
     )
     repeats = F.sum("repeat_cnt").alias("repeat_cnt")
-    counts = (
-        kept_bookings(distinct, weather)
-        .groupBy("folder_year", "hotel_id")
-        .agg(*STANDARD_SCHEME.counts(), repeats)
-    )
+    days = classify(distinct).groupBy("folder_year", *HOTEL_DAY)
+    warm = days.agg(*STANDARD_SCHEME.counts(), repeats).join(warm_days(weather), HOTEL_DAY)
+    counts = warm.groupBy("folder_year", "hotel_id").agg(*STANDARD_SCHEME.sums(), repeats)
     return with_most_popular(counts)
 
 
-def summary_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_without_repeats(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Summarise every year with each repeated booking counted once."""
     inputs = Inputs.from_tables(spark, data_dir)
     return count_once(inputs.bookings, inputs.weather)
@@ -154,7 +154,7 @@ def restate(bookings: DataFrame, readings: DataFrame, published_at: datetime) ->
 
 def summary_restatement(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     year: int = DEFAULT_YEAR,
     published_at: datetime | None = None,
 ) -> DataFrame:

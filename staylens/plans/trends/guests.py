@@ -41,7 +41,7 @@ def family_preference(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def family_stay_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_stay_preference(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Compare, hotel by hotel, the favourite stay class of guests with and without children."""
     inputs = Inputs.from_tables(spark, data_dir)
     return family_preference(inputs.bookings, inputs.weather)
@@ -75,7 +75,7 @@ def mix_by_temperature(
     return with_most_popular(bands)
 
 
-def stay_mix_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_mix_by_temperature(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Show how stay classes and stay length vary with the temperature, cold days included."""
     inputs = Inputs.from_tables(spark, data_dir)
     return mix_by_temperature(inputs.bookings, inputs.weather)

@@ -35,7 +35,7 @@ def monthly_summary(bookings: DataFrame, weather: DataFrame) -> DataFrame:
     return with_most_popular(months)
 
 
-def stay_summary_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_summary_by_month(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Show each hotel's seasons; check-ins without a readable date go under ``unknown``."""
     inputs = Inputs.from_tables(spark, data_dir)
     return monthly_summary(inputs.bookings, inputs.weather)
@@ -72,7 +72,7 @@ def compare_years(yearly_counts: DataFrame, old_year: int, new_year: int) -> Dat
 
 def summary_year_over_year(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     old_year: int = DEFAULT_YEAR,
     new_year: int = DEFAULT_YEAR + 1,
 ) -> DataFrame:
@@ -125,6 +125,6 @@ def occupancy(bookings: DataFrame) -> DataFrame:
     )
 
 
-def hotel_nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_nightly_occupancy(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Turn the stays of 1 to 30 days into each hotel's calendar, whatever the weather."""
     return occupancy(Inputs.from_tables(spark, data_dir).bookings)

@@ -27,7 +27,7 @@ def roll_up(hotel_counts: DataFrame, hotels: DataFrame) -> DataFrame:
     return with_most_popular(totals)
 
 
-def stay_summary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_summary_by_region(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Roll the summary of all years up from hotels to cities, countries and a grand total."""
     inputs = Inputs.from_tables(spark, data_dir)
     return roll_up(kept_counts(inputs.bookings, inputs.weather), inputs.hotels)
@@ -62,7 +62,9 @@ def market_leaders(hotel_counts: DataFrame, hotels: DataFrame, places: int = POD
     )
 
 
-def top_hotels_per_country(spark: SparkSession, data_dir: str, places: int = PODIUM) -> DataFrame:
+def top_hotels_per_country(
+    spark: SparkSession, data_dir: str | Inputs, places: int = PODIUM
+) -> DataFrame:
     """Rank the leading hotels of each country for each stay class, over all years."""
     inputs = Inputs.from_tables(spark, data_dir)
     return market_leaders(kept_counts(inputs.bookings, inputs.weather), inputs.hotels, places)

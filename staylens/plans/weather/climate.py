@@ -72,7 +72,7 @@ def _calendar_blocks(weather: DataFrame) -> DataFrame:
     )
 
 
-def whole_stay_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def whole_stay_weather(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Look beyond check-in: the temperatures and freezing days of each kept stay."""
     inputs = Inputs.from_tables(spark, data_dir)
     return stay_weather(inputs.bookings, inputs.weather)
@@ -105,7 +105,7 @@ def monthly_climate(weather: DataFrame, hotels: DataFrame) -> DataFrame:
     )
 
 
-def geohash_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+def geohash_monthly_climate(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Describe the climate of each geohash cell by month."""
     inputs = Inputs.from_tables(spark, data_dir)
     return monthly_climate(inputs.weather, inputs.hotels)

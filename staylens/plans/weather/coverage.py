@@ -45,7 +45,7 @@ def coverage_gaps(bookings: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_coverage_gaps(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """Find the outages and closed seasons of each hotel's weather, and what each one costs."""
     inputs = Inputs.from_tables(spark, data_dir)
     return coverage_gaps(inputs.bookings, inputs.screened_weather.accepted)
@@ -74,6 +74,6 @@ def revisions(readings: DataFrame) -> DataFrame:
     )
 
 
-def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_revisions(spark: SparkSession, data_dir: str | Inputs) -> DataFrame:
     """List corrected hotel-days, and whether the correction decides between warm and cold."""
     return revisions(Inputs.from_tables(spark, data_dir).screened_weather.accepted_with("msg_time"))

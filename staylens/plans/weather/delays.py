@@ -67,7 +67,7 @@ def _outcome(delay: int) -> Column:
 
 
 def weather_delay_sweep(
-    spark: SparkSession, data_dir: str, delays: Sequence[int] = DELAYS
+    spark: SparkSession, data_dir: str | Inputs, delays: Sequence[int] = DELAYS
 ) -> DataFrame:
     """Show how many bookings would be miscounted if days closed after each of several delays."""
     inputs = Inputs.from_tables(spark, data_dir)

@@ -18,7 +18,7 @@ from staylens.storage.workspace import materialize
 
 CITY_DAY = ["country", "city", "day_text"]
 MAX_DEVIATION = 10.0
-# With fewer readings, a faulty one would drag the median away from the sound ones.
+# With fewer readings, the median cannot tell the faulty one from the sound one.
 MIN_WITNESSES = 3
 
 
@@ -28,19 +28,22 @@ def outlying_readings(
     """The current readings with a ``fault``, next to ``city_tmp``, their city's median that day.
 
     A reading is ``impossible`` if it cannot occur on Earth, and ``far_from_city`` if it lies more
-    than ``max_deviation`` degrees from the median. ``city_tmp`` is null without enough witnesses.
+    than ``max_deviation`` degrees from the median. If a city-day has just two readings, such a
+    distance makes both ``disputed``. Countries and cities compare trimmed and in lower case.
     """
-    cities = hotels.where("city != ''").select("hotel_id", "country", "city")
+    names = (F.lower(F.trim(name)).alias(name) for name in ("country", "city"))
+    cities = hotels.select("hotel_id", *names).where("city != ''")
     placed = look_up(weather.select(*READING_KEY, "avg_tmp"), cities, ["hotel_id"], "left")
     placed = materialize(placed, "city-readings")
-    medians = (
-        exact_median(placed.where(is_plausible()), CITY_DAY, "avg_tmp")
-        .where(F.col("value_cnt") >= MIN_WITNESSES)
-        .select(*CITY_DAY, F.col("median").alias("city_tmp"))
-    )
+    medians = exact_median(placed.where(is_plausible()), CITY_DAY, "avg_tmp")
+    medians = medians.select(*CITY_DAY, "value_cnt", F.col("median").alias("city_tmp"))
     # Rounding keeps a difference such as 16.1 - 6.1 from exceeding 10 by a binary error.
     is_far = F.expr("round(abs(avg_tmp - city_tmp), 9)") > max_deviation
-    fault = F.when(~is_plausible(), "impossible").when(is_far, "far_from_city")
+    fault = (
+        F.when(~is_plausible(), "impossible")
+        .when(is_far & (F.col("value_cnt") < MIN_WITNESSES), "disputed")
+        .when(is_far, "far_from_city")
+    )
     return (
         look_up(placed, medians, CITY_DAY, "left")
         .select(*READING_KEY, "avg_tmp", "city_tmp", fault.alias("fault"))
@@ -60,7 +63,7 @@ def with_bookings_at_stake(outliers: DataFrame, bookings: DataFrame) -> DataFram
 
 
 def weather_outliers(
-    spark: SparkSession, data_dir: str, max_deviation: float = MAX_DEVIATION
+    spark: SparkSession, data_dir: str | Inputs, max_deviation: float = MAX_DEVIATION
 ) -> DataFrame:
     """List impossible readings and those far from their city's, with the bookings they decide."""
     inputs = Inputs.from_tables(spark, data_dir)

@@ -60,7 +60,7 @@ def recent_readings(
 
 
 def checkin_weather_asof(
-    spark: SparkSession, data_dir: str, max_age_days: int = MAX_AGE_DAYS
+    spark: SparkSession, data_dir: str | Inputs, max_age_days: int = MAX_AGE_DAYS
 ) -> DataFrame:
     """Rescue bookings without a temperature through their hotel's most recent reading."""
     inputs = Inputs.from_tables(spark, data_dir)
@@ -89,7 +89,10 @@ def rescued_counts(
 
 
 def summary_with_rescued_weather(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, max_age_days: int = MAX_AGE_DAYS
+    spark: SparkSession,
+    data_dir: str | Inputs,
+    year: int = DEFAULT_YEAR,
+    max_age_days: int = MAX_AGE_DAYS,
 ) -> DataFrame:
     """Summarise a year without losing the bookings that fall into short outages of the weather."""
     inputs = Inputs.from_tables(spark, data_dir, year)
@@ -122,7 +125,7 @@ def borrowed_readings(
 
 
 def checkin_weather_nearby(
-    spark: SparkSession, data_dir: str, radius_km: float = DONOR_RADIUS_KM
+    spark: SparkSession, data_dir: str | Inputs, radius_km: float = DONOR_RADIUS_KM
 ) -> DataFrame:
     """Rescue check-in days without a temperature through the nearest hotel that has one."""
     inputs = Inputs.from_tables(spark, data_dir)

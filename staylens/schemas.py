@@ -29,6 +29,15 @@ BOOKING_FILE = StructType([StructField(name, StringType()) for name in BOOKING_F
 
 RAW_BOOKINGS = StructType([*BOOKING_FILE, StructField("folder_year", IntegerType())])
 
+# Bookings as they were received: one row per version sent.
+BOOKING_FEED = StructType(
+    [
+        StructField("arrival_no", LongType()),
+        StructField("received_at", TimestampType()),
+        *RAW_BOOKINGS,
+    ]
+)
+
 DELIVERY_LINES = StructType(
     [
         StructField("file_path", StringType()),

@@ -8,41 +8,46 @@ be, so that no task writes more than a bounded number of its lines::
 """
 
 import itertools
+import operator
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.text import is_blank
-from staylens.sources.booking_files import HEADER, BookingFiles
-from staylens.storage.filesystem import glob_escaped
-from staylens.storage.workspace import scratch_folder
+from staylens.sources.booking_files import BookingFiles, is_data_file
+from staylens.storage.filesystem import SharedPath, glob_escaped
+from staylens.storage.workspace import scratch_path
 
 # The task functions below travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOLUME_BITS = 18
 
-# A path with an empty, "." or ".." part could leave the root. No data file has one.
-UNSAFE_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
+def restore_delivery(
+    lines: DataFrame, *years: int, folder: str | None = None, volume_bits: int = VOLUME_BITS
+) -> BookingFiles:
+    """Write the data files among (file_path, line_no, line_text) rows, and open them.
 
-def restore_delivery(lines: DataFrame, volume_bits: int = VOLUME_BITS) -> BookingFiles:
-    """Write (file_path, line_no, line_text) rows as files in scratch space, and open them.
-
-    A volume holds up to ``2 ** volume_bits`` lines of a file. Stray files are restored too:
-    choosing the data files is the scan's business.
+    Only the given years are read and written, or else all. A volume holds up to
+    ``2 ** volume_bits`` lines of a file. The files go to scratch space or to ``folder``, where
+    those that an earlier call restored are left as they are.
     """
     spark = lines.sparkSession
-    root = scratch_folder(spark, "delivery", "volume-0")
-    placed = lines.where(~F.col("file_path").rlike(UNSAFE_PATH)).withColumn(
+    target = SharedPath(spark, folder or scratch_path(spark, "delivery"))
+    if not target.child("volume-0").exists():
+        target.child("volume-0").make_folder()
+    root = target.qualified()
+    placed = data_file_lines(lines, *years).withColumn(
         "volume", F.shiftright("line_no", volume_bits)
     )
     ordered = (
@@ -59,41 +64,55 @@ def restore_delivery(lines: DataFrame, volume_bits: int = VOLUME_BITS) -> Bookin
     return BookingFiles(spark, f"{glob_escaped(root)}/volume-*", escaped_names=True)
 
 
+def data_file_lines(lines: DataFrame, *years: int) -> DataFrame:
+    """The lines of the years' data files. The choice of years is pushed into the scan."""
+    in_year = [F.col("file_path").startswith(f"year={year:04d}/") for year in years]
+    return (lines.where(reduce(operator.or_, in_year)) if years else lines).where(is_data_file())
+
+
 def _storable_path() -> Column:
     """The path with its colons, which Hadoop cannot have in a name, percent-encoded."""
     return F.expr("replace(replace(file_path, '%', '%25'), ':', '%3A')")
 
 
 def _continuation_headers(placed: DataFrame) -> DataFrame:
-    """A header for each volume after the one with the file's own: the scan drops one from each."""
-    volumes = placed.where(~is_blank("line_text")).select("file_path", "volume").distinct()
-    opening = F.min("volume").over(Window.partitionBy("file_path"))
+    """The file's header again for each later volume: the scan drops one from each."""
+    volumes = placed.where(~is_blank("line_text")).groupBy("file_path", "volume")
+    in_order = Window.partitionBy("file_path").orderBy("volume")
     return (
-        volumes.withColumn("opening", opening)
-        .where("volume > opening")
-        .select("file_path", "volume", F.lit(HEADER).alias("line_text"))
+        volumes.agg(F.min_by("line_text", "line_no").alias("first_line"))
+        .withColumn("line_text", F.first("first_line").over(in_order))
+        .withColumn("place", F.row_number().over(in_order))
+        .where("place > 1")
+        .select("file_path", "volume", "line_text")
     )
 
 
 def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each run of lines with one path. Files appear whole, so a retry is harmless."""
     filesystem, base = _open_folder(root)
-    lines = (
-        line
-        for batch in batches
-        for line in zip(batch["path"].to_pylist(), batch["line"].to_pylist())
-    )
-    for path, run in itertools.groupby(lines, key=lambda line: line[0]):
+    runs = itertools.chain.from_iterable(map(_runs_of, batches))
+    for path, pieces in itertools.groupby(runs, key=operator.itemgetter(0)):
         target = f"{base}/{path}"
+        if filesystem.get_file_info(target).is_file:
+            continue
         folder = posixpath.dirname(target)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         filesystem.create_dir(folder)
-        with filesystem.open_output_stream(draft, buffer_size=1 << 20) as stream:
-            stream.writelines(text for _, text in run)
+        with filesystem.open_output_stream(draft) as stream:
+            stream.writelines(piece for _, piece in pieces)
         filesystem.move(draft, target)
         yield pa.record_batch({"path": [path]})
 
 
+def _runs_of(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each path of a batch with all its lines as one buffer."""
+    paths = pc.run_end_encode(batch["path"])
+    lines = pa.ListArray.from_arrays([0, *paths.run_ends.to_pylist()], batch["line"])
+    joined = pc.binary_join(lines, pa.scalar(b"", batch["line"].type))
+    return zip(paths.values.to_pylist(), (run.as_buffer() for run in joined))
+
+
 def _open_folder(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's handle on a folder that is given as Hadoop writes it."""
     scheme, _, rest = root.partition(":")

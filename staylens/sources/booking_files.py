@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.csv_fields import SEPARATOR, raw_fields, values_by_position
 from staylens.functions.reuse import built_once
-from staylens.schemas import BOOKING_FIELDS, BOOKING_FILE
+from staylens.operators.fence import fence
+from staylens.schemas import BOOKING_FIELDS
 from staylens.sources.tables import batch_limit
 from staylens.storage.filesystem import SharedPath
 
-SEPARATOR = ";"
 HEADER = SEPARATOR.join(BOOKING_FIELDS)
 
 # A data file lies directly in a year's folder, ends in .csv and is not hidden. The rule is given
@@ -22,7 +23,9 @@ DATA_FILE = YEAR_FOLDER + r"[^_./][^/]*\.csv\z"
 # The glob also matches a folder that is named like a data file, and so everything in it.
 NESTED_FILE = r"/year=[0-9]{4}/[^/]*\.csv/"
 
-CSV_OPTIONS = {"schema": BOOKING_FILE, "sep": SEPARATOR, "header": True}
+# The CSV source only skips headers and blank lines here, because its parser gives up on very wide
+# lines. No line holds a line end, so with these as separator and quote a line is one field.
+WHOLE_LINES = {"schema": "line_text string", "header": True, "sep": "\n", "quote": "\r"}
 # Discovery fails on stray folders, and a name such as export[1].csv makes it read others twice.
 NO_PARTITION_DISCOVERY = {"recursiveFileLookup": "true"}
 
@@ -44,6 +47,13 @@ def is_data_file(name: str = "file_path") -> Column:
     return F.col(name).rlike(DATA_FILE)
 
 
+def with_booking_fields(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by the eleven fields, taken by position; further ones are ignored."""
+    others = [name for name in lines.columns if name != "line_text"]
+    cut = lines.select(*others, raw_fields(wanted=len(BOOKING_FIELDS)).alias("fields"))
+    return fence(cut, "fields").select(*others, *values_by_position(BOOKING_FIELDS))
+
+
 def _percent_decoded(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
@@ -66,22 +76,44 @@ class BookingFiles:
 
     def read(self, *years: int) -> DataFrame:
         """The bookings of the given years, or of all. Only their folders are listed."""
-        pattern = self._pattern(*years)
-        if self._has_files(pattern):
-            reader = self.spark.read.options(**NO_PARTITION_DISCOVERY)
-            return self._with_origin(reader.csv(pattern, **CSV_OPTIONS))
-        fields = [F.lit(None).cast("string").alias(name) for name in ("file_path", *BOOKING_FIELDS)]
-        return self.spark.range(0).select(*fields).withColumn("folder_year", folder_year())
+        return _as_bookings(self.data_lines(*years))
 
     def stream(self) -> DataFrame:
         """The bookings of all years, as their files land. A file must appear whole."""
         options = NO_PARTITION_DISCOVERY | batch_limit(self.files_per_batch)
         reader = self.spark.readStream.options(**options)
-        return self._with_origin(reader.csv(self._pattern(), **CSV_OPTIONS))
+        return _as_bookings(self._with_origin(reader.csv(self._pattern(), **WHOLE_LINES)))
+
+    def data_lines(self, *years: int) -> DataFrame:
+        """The ``line_text`` of all lines but headers and blank ones, with their origin."""
+        reader = self.spark.read.options(**NO_PARTITION_DISCOVERY)
+        return self._with_origin(reader.csv(self._existing(*years), **WHOLE_LINES))
+
+    def opening_lines(self, *years: int) -> DataFrame:
+        """The ``line_text`` of all lines in the first split of each data file, in their order."""
+        lines = self.spark.read.options(**NO_PARTITION_DISCOVERY).text(self._existing(*years))
+        opening = self._with_origin(lines.where("_metadata.file_block_start = 0"))
+        return opening.withColumnRenamed("value", "line_text")
+
+    def all_lines(self) -> DataFrame:
+        """(file_path, line_no, line_text) of all files below the root but the hidden ones.
+
+        The numbers have gaps, and only those of a file's first split are in order.
+        """
+        lines = self.spark.read.options(**NO_PARTITION_DISCOVERY).text(self.root)
+        root = SharedPath(self.spark, self.root).qualified()
+        depth = len([part for part in root.split("/") if part])
+        below_root = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
+        split_rank = F.when(F.col("_metadata.file_block_start") > 0, 2**62).otherwise(0)
+        return lines.select(
+            _percent_decoded(below_root).alias("file_path"),
+            (split_rank + F.monotonically_increasing_id()).alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
 
     def years(self) -> list[int]:
         """The years that have data files, in order. No file is opened."""
-        if not self._has_files(self._pattern()):
+        if not self._existing():
             return []
         listing = self.spark.read.load(self._pattern(), "binaryFile", **NO_PARTITION_DISCOVERY)
         found = self._with_origin(listing).select("folder_year").distinct()
@@ -91,10 +123,12 @@ class BookingFiles:
         chosen = "{" + ",".join(f"{year:04d}" for year in years) + "}" if years else ANY_YEAR_GLOB
         return f"{self.root.rstrip('/')}/year={chosen}/{DATA_FILE_GLOB}"
 
-    def _has_files(self, pattern: str) -> bool:
+    def _existing(self, *years: int) -> list[str]:
+        """The pattern of the years' data files, unless it matches none."""
+        pattern = self._pattern(*years)
         if not SharedPath(self.spark, self.root).matches_any():
             raise FileNotFoundError(f"there is no bookings folder {self.root}")
-        return SharedPath(self.spark, pattern).matches_any()
+        return [pattern] if SharedPath(self.spark, pattern).matches_any() else []
 
     def _with_origin(self, rows: DataFrame) -> DataFrame:
         """Add where each row came from. This runs for every row, so usual paths meet no pattern."""
@@ -104,6 +138,10 @@ class BookingFiles:
         file_path = _percent_decoded(stored_path) if self.escaped_names else stored_path
         return (
             rows.where(~is_nested)
-            .select(F.substring_index(uri, "/", -2).alias("file_path"), "*")
+            .select(F.substring_index(uri, "/", -2).alias("file_path"), uri.alias("file_uri"), "*")
             .withColumns({"file_path": file_path, "folder_year": _year_digits("file_path")})
         )
+
+
+def _as_bookings(lines: DataFrame) -> DataFrame:
+    return with_booking_fields(lines).select("file_path", *BOOKING_FIELDS, "folder_year")

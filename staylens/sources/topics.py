@@ -54,15 +54,14 @@ class StoredTopic:
 class KafkaTopic:
     """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka`` package.
 
-    Kafka wants an offset for every partition or for none. Give ``partition_cnt`` if a read
-    resumes from offsets and some partitions may have been empty so far. ``options`` go to the
-    source unchanged, for credentials or to override :data:`KAFKA_LIMITS`.
+    Kafka wants an offset for every partition or for none, so a read between offsets first asks the
+    brokers which partitions there are. ``options`` go to the source unchanged, for credentials or
+    to override :data:`KAFKA_LIMITS`.
     """
 
     spark: SparkSession
     servers: str
     name: str
-    partition_cnt: int = 0
     options: Mapping[str, str] = field(default_factory=dict)
     source_format: str = "kafka"
 
@@ -84,12 +83,26 @@ class KafkaTopic:
         reader = self.spark.readStream.format(self.source_format)
         return _as_messages(reader.options(**self._connection(), startingOffsets="earliest").load())
 
+    def partitions(self) -> list[int]:
+        """The topic's partitions as of now, empty ones included, by the connector's own client."""
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for name, value in self._connection().items():
+            if name.startswith("kafka."):
+                settings.put(name.removeprefix("kafka."), value)
+        admin = jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            described = admin.describeTopics([self.name]).allTopicNames().get()[self.name]
+            return sorted(info.partition() for info in described.partitions())
+        finally:
+            admin.close()
+
     def _connection(self) -> dict[str, str]:
         address = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
         return {**KAFKA_LIMITS, **self.options, **address}
 
     def _bound(self, offsets: Offsets, otherwise: int) -> str:
-        every = {**dict.fromkeys(range(self.partition_cnt), otherwise), **offsets}
+        every = {**dict.fromkeys(self.partitions(), otherwise), **offsets}
         return json.dumps({self.name: every})
 
 

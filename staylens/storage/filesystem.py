@@ -31,6 +31,11 @@ class SharedPath:
     def __str__(self) -> str:
         return self._text
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return str(self._fs.makeQualified(self._path))
@@ -51,6 +56,10 @@ class SharedPath:
         """Whether a file, and not a folder, is there."""
         return self._fs.isFile(self._path)
 
+    def names_inside(self) -> list[str]:
+        """The names of the files and folders in this folder."""
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+
     def matches_any(self) -> bool:
         """Whether the path, taken as a glob pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))

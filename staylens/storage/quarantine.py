@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.records.screening import Screened
 from staylens.storage.workspace import scratch_path, write_table
 
+REFUSED_FILES = "refused_files"
 REJECTED_BOOKINGS = "rejected_bookings"
 REJECTED_HOTELS = "rejected_hotel_messages"
 REJECTED_WEATHER = "rejected_weather_messages"

@@ -8,10 +8,14 @@ Incremental and streaming jobs keep their state here::
 A commit writes new data folders and then one small file, so a stop at any moment leaves the former
 version readable. It writes what is new, not the whole table: readers combine the increments with
 the table's ``fold``. One job writes to a store at a time.
+
+An application removes the folders that it wrote itself once two versions in a row do without them.
+What earlier applications left behind is only listed, by :meth:`TableStore.unused_folders`.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from typing import Any
@@ -24,6 +28,9 @@ from staylens.storage.filesystem import SharedPath, glob_escaped, unique_name
 
 MERGE_FAN_IN = 8
 
+# By the root of each store, the data folders that this application wrote and has not removed yet.
+_OWN_FOLDERS: defaultdict[str, set[str]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -32,10 +39,14 @@ class Table:
     ``fold`` combines rows of several increments into rows of the same form, for instance by
     keeping the last per key or by adding counts. The result must not depend on how the rows are
     divided or ordered. Without a fold, the table is the plain union of its increments.
+
+    ``divided_by`` names an integer column, never null, whose values get a subfolder each: the
+    *divisions*, which can be read or dropped one by one.
     """
 
     name: str
     fold: Callable[[DataFrame], DataFrame] | None = None
+    divided_by: str | None = None
 
 
 Increments = Mapping[Table, DataFrame]
@@ -46,15 +57,17 @@ class Changes:
     """One commit: increments to ``add``, tables to ``replace`` and ``bookmarks`` to set.
 
     The rows must be folded already. Bookmarks are small JSON values, such as the offsets reached.
+    ``drop`` names divisions that leave their tables.
     """
 
     add: Increments
     replace: Mapping[Table, DataFrame] = field(default_factory=dict)
     bookmarks: Mapping[str, Any] = field(default_factory=dict)
+    drop: Mapping[Table, Container[int]] = field(default_factory=dict)
 
-    def with_bookmark(self, name: str, value: Any) -> "Changes":
-        """The same changes and one more bookmark."""
-        return Changes(self.add, self.replace, {**self.bookmarks, name: value})
+    def with_bookmarks(self, **bookmarks: Any) -> "Changes":
+        """The same changes and more bookmarks."""
+        return Changes(self.add, self.replace, {**self.bookmarks, **bookmarks}, self.drop)
 
 
 class TableStore:
@@ -80,10 +93,19 @@ class TableStore:
         return table.name in self._state["tables"]
 
     def read(
-        self, table: Table, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        table: Table,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        divisions: Container[int] | None = None,
     ) -> DataFrame:
-        """The current rows. ``narrow`` picks keys before the fold, so only those are shuffled."""
-        return self._combine(table, self._parts(table), narrow)
+        """The current rows, from the folders of the given ``divisions`` or of all.
+
+        ``narrow`` picks keys before the fold, so only those are shuffled.
+        """
+        parts = self._parts(table)
+        if divisions is not None:
+            parts = _with_divisions(parts, lambda value: value in divisions)
+        return self._combine(table, parts, narrow)
 
     def read_last_change(self, table: Table) -> tuple[DataFrame, DataFrame]:
         """The table as it was before its latest increment, and that increment."""
@@ -97,20 +119,30 @@ class TableStore:
         for write, tables in ((self._extend, changes.add), (self._start, changes.replace)):
             writes |= {table.name: partial(write, table, rows) for table, rows in tables.items()}
         written = dict(zip(writes, run_together(self.spark, *writes.values())))
-        state = {
-            "tables": {**self._state["tables"], **written},
-            "bookmarks": {**self._state["bookmarks"], **changes.bookmarks},
-        }
-        text = json.dumps(state)
+        tables = {**self._state["tables"], **written}
+        for table, dropped in changes.drop.items():
+            parts = _with_divisions(tables[table.name]["parts"], lambda value: value not in dropped)
+            tables[table.name] = {**tables[table.name], "parts": parts}
+        bookmarks = {**self._state["bookmarks"], **changes.bookmarks}
+        text = json.dumps({"tables": tables, "bookmarks": bookmarks})
         self._commit_file(self.version + 1).create_text(text)
+        still_read = self.folders_in_use()
         self.version += 1
         self._state = json.loads(text)
+        for folder in _OWN_FOLDERS[self.root] - still_read - self.folders_in_use():
+            SharedPath(self.spark, folder).remove()
+            _OWN_FOLDERS[self.root].remove(folder)
 
     def folders_in_use(self) -> set[str]:
-        """The data folders of the current version; a retention policy may remove the others."""
+        """The data folders of the current version."""
         tables = self._state["tables"].values()
         return {f"{self.root}/{part['folder']}" for entry in tables for part in entry["parts"]}
 
+    def unused_folders(self) -> list[str]:
+        """The other data folders, which may be removed while no job uses the store."""
+        names = SharedPath(self.spark, f"{self.root}/data").names_inside()
+        return sorted({f"{self.root}/data/{name}" for name in names} - self.folders_in_use())
+
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/commits/{version:012d}.json")
 
@@ -140,14 +172,30 @@ class TableStore:
     ) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table.name]["schema"])
         folders = [glob_escaped(f"{self.root}/{part['folder']}") for part in parts]
-        steps = [narrow, table.fold if len(parts) > 1 else None]
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        return reduce(lambda result, step: step(result), filter(None, steps), rows)
+        if table.divided_by:
+            scans = [
+                self.spark.read.schema(schema)
+                .option("basePath", f"{self.root}/{part['folder']}")
+                .parquet(*(f"{folder}/{table.divided_by}={value}" for value in part["divisions"]))
+                for folder, part in zip(folders, parts)
+                if part["divisions"]
+            ]
+            rows = reduce(DataFrame.union, scans or [self.spark.read.schema(schema).parquet()])
+        else:
+            rows = self.spark.read.schema(schema).parquet(*folders)
+        steps = filter(None, [narrow, table.fold if len(parts) > 1 else None])
+        return reduce(lambda result, step: step(result), steps, rows).select(schema.names)
 
     def _write_part(self, table: Table, rows: DataFrame, level: int = 0) -> dict:
-        folder = f"data/{unique_name(table.name)}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return {"folder": folder, "level": level}
+        part = {"folder": f"data/{unique_name(table.name)}", "level": level}
+        path = f"{self.root}/{part['folder']}"
+        _OWN_FOLDERS[self.root].add(path)
+        if not table.divided_by:
+            rows.write.parquet(path)
+            return part
+        rows.hint("rebalance", table.divided_by).write.parquet(path, partitionBy=table.divided_by)
+        names = (name.partition("=") for name in SharedPath(self.spark, path).names_inside())
+        return part | {"divisions": [int(value) for _, sign, value in names if sign]}
 
     def _start(self, table: Table, rows: DataFrame) -> dict:
         return {"schema": rows.schema.jsonValue(), "parts": [self._write_part(table, rows)]}
@@ -168,3 +216,9 @@ class TableStore:
             merged = self._combine(table, parts[-fan_in:])
             parts = [*parts[:-fan_in], self._write_part(table, merged, parts[-1]["level"] + 1)]
         return parts
+
+
+def _with_divisions(parts: Sequence[dict], keep: Callable[[int], bool]) -> list[dict]:
+    """The parts cut down to some of their divisions, without those that have none of them."""
+    cut = ({**part, "divisions": list(filter(keep, part["divisions"]))} for part in parts)
+    return [part for part in cut if part["divisions"]]

@@ -52,13 +52,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{unique_name(purpose)}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str, subfolder: str) -> str:
-    """Make a scratch folder with an empty subfolder, and return its fully qualified path."""
-    folder = scratch_path(spark, purpose)
-    SharedPath(spark, f"{folder}/{subfolder}").make_folder()
-    return SharedPath(spark, folder).qualified()
-
-
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return its scan. The path must not exist."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)

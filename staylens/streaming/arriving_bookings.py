@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.temperature import is_warm
-from staylens.inputs import DEFAULT_YEAR, Inputs, standing_weather
-from staylens.jobs.stored_summary import booking_increments, current_summary, open_summary
-from staylens.operators.lookup import look_up
-from staylens.plans.counting import CLEANED_COLUMNS, HOTEL_DAY, kept_counts
-from staylens.records.bookings import classify, screen_bookings
+from staylens.functions.rules import STANDARD_RULES, CountingRules
+from staylens.inputs import DEFAULT_YEAR, Inputs, open_delivery, standing_weather
+from staylens.jobs.stored_summary import (
+    BOOKING_REJECTS,
+    booking_increments,
+    current_summary,
+    open_summary,
+    stored_rules,
+)
+from staylens.operators.lookup import narrow_down
+from staylens.operators.months import weather_for
+from staylens.plans.counting import CLEANED_COLUMNS, HOTEL_DAY, kept_bookings, kept_counts
+from staylens.records.bookings import screen_bookings
+from staylens.records.weather import READING_KEY
 from staylens.session import run_together
-from staylens.sources.archive import restore_delivery
-from staylens.sources.tables import read_delivery_lines
-from staylens.storage.filesystem import SharedPath
-from staylens.storage.quarantine import REJECTED_BOOKINGS
-from staylens.storage.table_store import Changes, TableStore
-from staylens.storage.workspace import scratch_path
-from staylens.streaming.micro_batches import Commit, maintain, triggered, wait_for
-
-KEPT_BOOKINGS = "kept_bookings"
+from staylens.storage.table_store import Changes, Table, TableStore
+from staylens.storage.workspace import cached, scratch_path
+from staylens.streaming.micro_batches import Commit, maintain
+
+KEPT_BOOKINGS = Table("kept_bookings", divided_by="folder_year")
 KEPT_SCHEMA = (
     "file_path string, folder_year int, id bigint, hotel_id bigint, checkin string, "
     "checkout string, avg_tmp double, stay_type int, cnt_child int"
@@ -30,59 +34,64 @@ KEPT_COLUMNS = ("file_path", "folder_year", *CLEANED_COLUMNS)
 
 
 def follow_booking_files(
-    file_rows: DataFrame, weather: DataFrame, output_root: str, interval: str | None = None
-) -> list[StreamingQuery]:
+    file_rows: DataFrame,
+    weather: DataFrame,
+    output_root: str,
+    interval: str | None = None,
+    rules: CountingRules = STANDARD_RULES,
+) -> StreamingQuery:
     """Append the warm check-ins of arriving files to one table, and the invalid lines to another.
 
-    Both tables lie below ``output_root`` and are divided by ``folder_year``. Spark's file sink
-    logs what each batch wrote, so every file is taken exactly once.
+    ``output_root`` is the store of both. A batch is parsed once and commits to both tables
+    together, so every file is taken exactly once.
     """
-    screened = screen_bookings(file_rows)
-    # The join carries no hint. Spark knows the size of a batch's files, and can send a small batch
-    # to the weather table instead of shuffling that table every time.
-    warm = weather.where(is_warm()).selectExpr("hotel_id", "day_text AS checkin", "avg_tmp")
-    matched = look_up(screened.accepted_with("file_path"), warm, HOTEL_DAY)
-    kept = classify(matched).select(*KEPT_COLUMNS)
-    return [
-        triggered(rows, f"{output_root}/checkpoints/{table}", interval)
-        .partitionBy("folder_year")
-        .start(f"{output_root}/{table}", format="parquet")
-        for table, rows in ((KEPT_BOOKINGS, kept), (REJECTED_BOOKINGS, screened.rejected))
-    ]
+
+    def append(batch: DataFrame, commit: Commit) -> None:
+        screened = screen_bookings(batch)
+        with cached(screened.rows):
+            bookings = screened.accepted_with("file_path")
+            days = bookings.select(*HOTEL_DAY)
+            readings = narrow_down(weather_for(days, weather), READING_KEY, days)
+            kept = kept_bookings(bookings, readings, rules.scheme, rules.warm_above)
+            tables = {KEPT_BOOKINGS: kept.select(*KEPT_COLUMNS), BOOKING_REJECTS: screened.rejected}
+            commit(Changes(tables))
+
+    store = TableStore(file_rows.sparkSession, output_root)
+    return maintain(file_rows, store, append, interval, rules)
 
 
 def read_kept_bookings(spark: SparkSession, output_root: str) -> DataFrame:
     """The warm check-ins that :func:`follow_booking_files` has appended so far."""
-    kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{output_root}/{KEPT_BOOKINGS}")
-    return kept.select(*KEPT_COLUMNS)
+    store = TableStore(spark, output_root)
+    if store.has(KEPT_BOOKINGS):
+        return store.read(KEPT_BOOKINGS)
+    return spark.createDataFrame([], KEPT_SCHEMA)
 
 
 def stream_booking_files(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, output_root: str | None = None
 ) -> DataFrame:
-    """Clean and class the archived delivery's files as a stream, and return the appended table.
+    """Clean and class a delivery's files as a stream, and return the appended table.
 
-    Every call restores the delivery under new paths, so ``output_root`` must not exist yet. To
-    resume a stream, use :func:`follow_booking_files`.
+    An archived delivery is restored below ``output_root``, so a call on the same folder resumes.
     """
     output_root = output_root or scratch_path(spark, "booking-stream")
-    SharedPath(spark, output_root).require_absent()
     weather, delivery = run_together(
         spark,
         partial(standing_weather, Inputs.from_tables(spark, data_dir).weather_topic),
-        partial(restore_delivery, read_delivery_lines(spark, data_dir)),
+        partial(open_delivery, spark, data_dir, folder=f"{output_root}/delivery"),
     )
-    wait_for(*follow_booking_files(delivery.stream(), weather, output_root))
+    follow_booking_files(delivery.stream(), weather, output_root).awaitTermination()
     return read_kept_bookings(spark, output_root)
 
 
 def follow_running_summary(
     raw_bookings: DataFrame, weather: DataFrame, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch of bookings to a stored summary, and keep its rejects beside it."""
+    """Add each batch of bookings to a stored summary, by its rules, and keep the rejects."""
 
     def add(batch: DataFrame, commit: Commit) -> None:
-        with booking_increments(batch, weather) as increments:
+        with booking_increments(batch, weather, stored_rules(store)) as increments:
             commit(Changes(increments))
 
     return maintain(raw_bookings, store, add, interval)
@@ -90,7 +99,7 @@ def follow_running_summary(
 
 def stream_running_summary(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     opening_year: int = DEFAULT_YEAR,
     store_dir: str | None = None,
 ) -> DataFrame:

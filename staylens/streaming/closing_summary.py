@@ -1,23 +1,29 @@
 """The live summary with bounded state: each check-in day closes after an allowed delay.
 
-A closed day leaves the ledger, and its share of the summary is final. Whatever comes for it later
-is set aside with a reason. Spark's watermark would not do here: it drops late rows unseen, and
-bookings made a year ahead would push a watermark on the check-in day past every open day.
-
-The *clock* follows the slower stream and never goes back. A stream has reached the day by which
-nearly all of its latest batch was sent. So a stream that runs ahead closes nothing, a few wrong
-dates go unnoticed, and even a whole batch of them is forgotten with the next one.
+A closed day's share of the summary is final, and a month of closed days leaves the ledger. Whatever
+comes for it later is set aside with a reason. Spark's watermark would not do here: it drops late
+rows unseen, and bookings made a year ahead would push a watermark on the check-in day past every
+open day.
+
+The job works in *runs*, each of which takes all that has arrived. The *clock* moves only between
+runs, so it does not matter into how many micro-batches a backlog is cut. It follows the slower
+stream and never goes back. A stream has reached the day by which nearly all of its latest run was
+sent, so a stream that runs ahead closes nothing and a few wrong dates go unnoticed.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import intended_date
+from staylens.functions.rules import STANDARD_RULES, CountingRules
 from staylens.inputs import Inputs
+from staylens.jobs.stored_summary import stored_rules
 from staylens.operators.fence import fence
+from staylens.plans.counting import add_all, with_most_popular
 from staylens.storage.table_store import Changes, Table, TableStore
 from staylens.storage.workspace import cached, scratch_path
 from staylens.streaming.live_summary import (
@@ -25,54 +31,61 @@ from staylens.streaming.live_summary import (
     SUMMARY,
     SUMMARY_KEY,
     ledger_entries,
-    live_summary,
     stay_events,
     summary_difference,
 )
 from staylens.streaming.micro_batches import Commit, maintain
 
 SET_ASIDE = Table("set_aside")
+# How many events of the present run each stream sent on each day.
+SENDING_DAYS = Table("sending_days", lambda counts: add_all(counts, ["source", "sent_day"]))
 SOURCES = BOOKING, READING = "booking", "reading"
 NEARLY_ALL = 0.99
+DAY_ZERO = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class Lateness:
-    """A day is open from ``lead_days`` before it until ``delay_days`` after it."""
+    """A day is open until ``delay_days`` after it.
+
+    A stream that sends nothing holds the clock at most ``idle_days`` behind the other one.
+    """
 
     delay_days: int = 14
-    lead_days: int = 731
+    idle_days: int = 30
 
 
-def follow_closing_summary(
+def run_closing_summary(
     raw_bookings: DataFrame,
     weather_messages: DataFrame,
     store: TableStore,
     lateness: Lateness = Lateness(),
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep ``SUMMARY`` over the events that came in time, and ``SET_ASIDE`` for all others.
+    rules: CountingRules = STANDARD_RULES,
+) -> None:
+    """Take what both streams hold, then close the days whose time is up.
 
-    Their ``reason`` is ``late`` if they were sent, or arrived, after their day had closed;
-    ``too_early`` if it is not open yet; and ``undated`` if no day can be read, so none would close.
+    ``SUMMARY`` counts the events that came in time, however early, and ``SET_ASIDE`` keeps all
+    others. Their ``reason`` is ``late`` if they were sent, or arrived, after their day had closed,
+    and ``undated`` if no day can be read, so that none would ever close.
     """
 
     def update(events: DataFrame, commit: Commit) -> None:
-        clock = store.bookmark("clock")
-        judged = _with_day(events).withColumn("reason", _reason(clock, lateness))
-        with cached(judged), cached(ledger_entries(judged.where("reason IS NULL"))) as entries:
-            reached = store.bookmark("days_reached", {}) | _days_reached(judged)
-            clock = _advanced(clock, reached)
-            additions = {
-                SUMMARY: summary_difference(store, entries),
+        judged = _with_day(events).withColumn("reason", _reason(store.bookmark("clock"), lateness))
+        in_time = judged.where("reason IS NULL")
+        with cached(judged), cached(ledger_entries(in_time, rules)) as entries:
+            increments = {
+                SUMMARY: summary_difference(store, entries, rules),
+                LEDGER: entries,
                 SET_ASIDE: judged.where("reason IS NOT NULL").drop("day").hint("rebalance"),
+                SENDING_DAYS: judged.groupBy("source", "sent_day").count(),
             }
-            ledger = _open_days(store, entries, clock, lateness)
-            commit(Changes(additions, {LEDGER: ledger}, {"clock": clock, "days_reached": reached}))
+            commit(Changes(increments))
 
     source = F.when(F.isnull("avg_tmp"), BOOKING).otherwise(READING)
-    events = stay_events(raw_bookings, weather_messages).withColumn("source", source)
-    return maintain(events, store, update, interval)
+    events = stay_events(raw_bookings, weather_messages, rules).withColumn("source", source)
+    maintain(events, store, update, rules=rules).awaitTermination()
+    if store.has(SENDING_DAYS):
+        _close_days(store, lateness)
 
 
 def _with_day(rows: DataFrame) -> DataFrame:
@@ -82,58 +95,67 @@ def _with_day(rows: DataFrame) -> DataFrame:
 
 def _reason(clock: int | None, lateness: Lateness) -> Column:
     days_after = F.greatest(F.unix_date("sent_day"), F.lit(clock)) - F.col("day")
-    return (
-        F.when(F.isnull("day"), "undated")
-        .when(days_after > lateness.delay_days, "late")
-        .when(days_after < -lateness.lead_days, "too_early")
-    )
+    return F.when(F.isnull("day"), "undated").when(days_after > lateness.delay_days, "late")
 
 
-def _days_reached(events: DataFrame) -> dict[str, int]:
-    """The number of the day that each stream with dated events in the batch has reached."""
-    sent = events.where("sent_day IS NOT NULL").groupBy("source", "sent_day").count()
+def _close_days(store: TableStore, lateness: Lateness) -> None:
+    """End a run: move the clock, and let the ledger go of the months that have closed."""
+    sent = store.read(SENDING_DAYS)
     day = F.percentile(F.unix_date("sent_day"), NEARLY_ALL, F.col("count")).cast("int")
-    return dict(sent.groupBy("source").agg(day).collect())
+    active = dict(sent.where("sent_day <= current_date()").groupBy("source").agg(day).collect())
+    if not active:
+        return
+    reached = store.bookmark("days_reached", {}) | active
+    clock = _advanced(store.bookmark("clock"), reached, active, lateness)
+    first_open = DAY_ZERO + timedelta(max(clock - lateness.delay_days, (date.min - DAY_ZERO).days))
+    store.commit(
+        Changes(
+            {},
+            replace={SENDING_DAYS: sent.limit(0)},
+            bookmarks={"clock": clock, "days_reached": reached},
+            drop={LEDGER: range(100 * first_open.year + first_open.month)},
+        )
+    )
 
 
-def _advanced(clock: int | None, reached: dict[str, int]) -> int | None:
-    """The clock after a batch. It starts once both streams have sent something."""
-    if len(reached) < len(SOURCES):
-        return clock
-    slower = min(reached.values())
-    return slower if clock is None else max(clock, slower)
+def _advanced(
+    clock: int | None, reached: Mapping[str, int], active: Mapping[str, int], lateness: Lateness
+) -> int:
+    """The clock after a run in which the ``active`` streams sent something."""
+    candidates = [] if clock is None else [clock]
+    if len(reached) == len(SOURCES):
+        candidates.append(min(reached.values()))
+    if len(active) < len(SOURCES):
+        candidates.append(min(active.values()) - lateness.idle_days)
+    return max(candidates)
 
 
-def _open_days(
-    store: TableStore, entries: DataFrame, clock: int | None, lateness: Lateness
-) -> DataFrame:
-    """The ledger with the new entries and without the days that have closed."""
-    if store.has(LEDGER):
-        entries = LEDGER.fold(store.read(LEDGER).unionByName(entries))
-    if clock is None:
-        return entries
-    return _with_day(entries).where(F.col("day") >= clock - lateness.delay_days).drop("day")
+def open_days(store: TableStore, lateness: Lateness = Lateness()) -> DataFrame:
+    """The ledger's entries for the days that can still change."""
+    is_closed = F.col("day") < F.lit(store.bookmark("clock")).cast("int") - lateness.delay_days
+    return _with_day(store.read(LEDGER)).where(~is_closed.eqNullSafe(True)).drop("day")
 
 
 def closing_summary(store: TableStore) -> DataFrame:
-    """The summary, with how many of the row's bookings and the hotel's readings were set aside."""
-
-    def set_aside(source: str, *keys: str) -> DataFrame:
-        events = store.read(SET_ASIDE).where(F.col("source") == source)
-        return events.groupBy(*keys).agg(F.count("*").alias(f"set_aside_{source}_cnt"))
-
-    summary, names = live_summary(store), [f"set_aside_{source}_cnt" for source in SOURCES]
-    return (
-        summary.join(set_aside(BOOKING, *SUMMARY_KEY), SUMMARY_KEY, "left")
-        .join(set_aside(READING, "hotel_id"), "hotel_id", "left")
-        .select(*summary.columns, *names)
-        .fillna(0, names)
+    """The summary per year and hotel, with the numbers of bookings and readings set aside.
+
+    Every such event counts in one row, also where no booking is kept. A reading belongs to the year
+    of its day or, if that cannot be read, of its sending.
+    """
+    year = F.coalesce("folder_year", F.year(intended_date("checkin")), F.year("sent_day"))
+    set_aside = store.read(SET_ASIDE).select(
+        year.alias("folder_year"),
+        "hotel_id",
+        *((F.col("source") == s).cast("long").alias(f"set_aside_{s}_cnt") for s in SOURCES),
     )
+    counted = store.read(SUMMARY).where("all_cnt > 0")
+    rows = counted.unionByName(set_aside, allowMissingColumns=True).fillna(0)
+    return with_most_popular(add_all(rows, SUMMARY_KEY), stored_rules(store).scheme)
 
 
 def stream_summary_bounded_lateness(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str | Inputs,
     lateness: Lateness = Lateness(),
     store_dir: str | None = None,
 ) -> DataFrame:
@@ -141,5 +163,5 @@ def stream_summary_bounded_lateness(
     store = TableStore(spark, store_dir or scratch_path(spark, "closing-summary"))
     inputs = Inputs.from_tables(spark, data_dir)
     streams = inputs.booking_source.stream(), inputs.weather_topic.stream()
-    follow_closing_summary(*streams, store, lateness).awaitTermination()
+    run_closing_summary(*streams, store, lateness)
     return closing_summary(store)

@@ -56,7 +56,7 @@ def _follow(
 
 
 def stream_hotels_latest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, store_dir: str | None = None
 ) -> DataFrame:
     """Follow the hotel topic to its end, and return the table of current records."""
     store = TableStore(spark, store_dir or scratch_path(spark, "live-hotels"))
@@ -66,7 +66,7 @@ def stream_hotels_latest(
 
 
 def stream_weather_latest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, store_dir: str | None = None
 ) -> DataFrame:
     """Follow the weather topic to its end, and return the current temperature per hotel-day."""
     store = TableStore(spark, store_dir or scratch_path(spark, "live-weather"))

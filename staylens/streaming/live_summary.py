@@ -2,7 +2,8 @@
 
 A *ledger* remembers, per hotel and check-in day, the bookings counted so far and the last reading.
 For the days that a micro-batch touches, the summary gets the difference between what they
-contribute now and what they contributed before. A cold correction makes that negative.
+contribute now and what they contributed before. A cold correction makes that negative. The ledger
+is divided by check-in month, and a batch opens only the months that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,11 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.dates import intended_date, utc_day
 from staylens.functions.positions import position_rank
-from staylens.functions.stays import STANDARD_SCHEME
+from staylens.functions.rules import STANDARD_RULES, CountingRules
 from staylens.functions.temperature import is_warm
 from staylens.inputs import Inputs
+from staylens.jobs.stored_summary import stored_rules
 from staylens.operators.lookup import narrow_down
-from staylens.plans.counting import HOTEL_DAY, add_counts, with_most_popular
+from staylens.operators.months import MONTH, month_of, months_of
+from staylens.plans.counting import HOTEL_DAY, add_all, with_most_popular
 from staylens.records.bookings import classify, screen_bookings
 from staylens.records.weather import screen_weather
 from staylens.schemas import POSITION
@@ -33,20 +36,24 @@ def _last_reading() -> tuple[Column, Column]:
 
 
 def _fold_ledger(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*LEDGER_KEY).agg(*STANDARD_SCHEME.sums(), *_last_reading())
+    counts = entries.drop(MONTH, *LEDGER_KEY, "avg_tmp", "position").columns
+    sums = (F.sum(name).alias(name) for name in counts)
+    return entries.groupBy(MONTH, *LEDGER_KEY).agg(*sums, *_last_reading())
 
 
-LEDGER = Table("ledger", _fold_ledger)
-SUMMARY = Table("summary", lambda counts: add_counts(counts, SUMMARY_KEY))
+LEDGER = Table("ledger", _fold_ledger, divided_by=MONTH)
+SUMMARY = Table("summary", lambda counts: add_all(counts, SUMMARY_KEY))
 
 
-def stay_events(raw_bookings: DataFrame, weather_messages: DataFrame) -> DataFrame:
+def stay_events(
+    raw_bookings: DataFrame, weather_messages: DataFrame, rules: CountingRules
+) -> DataFrame:
     """Valid bookings and accepted readings as one stream, each with the day it was sent.
 
     A booking has its typed columns and ``stay_type``. A reading has ``hotel_id``, its day as
     ``checkin``, ``avg_tmp`` and its place in the topic.
     """
-    bookings = classify(screen_bookings(raw_bookings).accepted_with("date_time"))
+    bookings = classify(screen_bookings(raw_bookings).accepted_with("date_time"), rules.scheme)
     bookings = bookings.withColumn("sent_day", intended_date("date_time"))
     readings = screen_weather(weather_messages).accepted_with("msg_time")
     readings = readings.select(
@@ -59,32 +66,36 @@ def stay_events(raw_bookings: DataFrame, weather_messages: DataFrame) -> DataFra
     return bookings.drop("date_time", "stay_days").unionByName(readings, allowMissingColumns=True)
 
 
-def ledger_entries(events: DataFrame) -> DataFrame:
+def ledger_entries(events: DataFrame, rules: CountingRules) -> DataFrame:
     """A batch of events reduced to ledger rows; the counts of a reading's row mean nothing."""
     dated = events.where("checkin IS NOT NULL").withColumn("position", position_rank())
-    return dated.groupBy(*LEDGER_KEY).agg(*STANDARD_SCHEME.counts(), *_last_reading())
+    entries = dated.groupBy(*LEDGER_KEY).agg(*rules.scheme.counts(), *_last_reading())
+    return entries.withColumn(MONTH, month_of("checkin"))
 
 
-def summary_difference(store: TableStore, entries: DataFrame) -> DataFrame:
+def summary_difference(store: TableStore, entries: DataFrame, rules: CountingRules) -> DataFrame:
     """What new, cached ledger entries add to, or take from, the counts per year and hotel."""
     rows = entries.withColumn("is_stored", F.lit(False))
     if store.has(LEDGER):
         touched = entries.select(*HOTEL_DAY)
-        stored = store.read(LEDGER, lambda ledger: narrow_down(ledger, HOTEL_DAY, touched))
+        stored = store.read(
+            LEDGER, lambda ledger: narrow_down(ledger, HOTEL_DAY, touched), months_of(entries)
+        )
         rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
     day, is_stored = Window.partitionBy(*HOTEL_DAY), F.col("is_stored")
     readings = {
         "now": F.max_by("avg_tmp", "position").over(day),
         "before": F.max_by("avg_tmp", F.when(is_stored, F.col("position"))).over(day),
     }
-    sign = is_warm("now").cast("int") - (is_stored & is_warm("before")).cast("int")
+    warm_now, warm_before = (is_warm(name, above=rules.warm_above) for name in readings)
+    sign = warm_now.cast("int") - (is_stored & warm_before).cast("int")
     signed = (
         rows.withColumns(readings)
         .withColumn("sign", sign)
         .where("folder_year IS NOT NULL AND sign != 0")
-        .selectExpr(*SUMMARY_KEY, *(f"sign * {n} AS {n}" for n in STANDARD_SCHEME.count_columns))
+        .selectExpr(*SUMMARY_KEY, *(f"sign * {n} AS {n}" for n in rules.scheme.count_columns))
     )
-    return add_counts(signed, SUMMARY_KEY)
+    return add_all(signed, SUMMARY_KEY)
 
 
 def follow_summary(
@@ -92,24 +103,25 @@ def follow_summary(
     weather_messages: DataFrame,
     store: TableStore,
     interval: str | None = None,
+    rules: CountingRules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep ``SUMMARY`` equal to a batch run over all that has arrived, in whatever order."""
 
     def update(events: DataFrame, commit: Commit) -> None:
-        with cached(ledger_entries(events)) as entries:
-            commit(Changes({LEDGER: entries, SUMMARY: summary_difference(store, entries)}))
+        with cached(ledger_entries(events, rules)) as entries:
+            commit(Changes({LEDGER: entries, SUMMARY: summary_difference(store, entries, rules)}))
 
-    events = stay_events(raw_bookings, weather_messages).drop("id", "checkout", "sent_day")
-    return maintain(events, store, update, interval)
+    events = stay_events(raw_bookings, weather_messages, rules).drop("id", "checkout", "sent_day")
+    return maintain(events, store, update, interval, rules)
 
 
 def live_summary(store: TableStore) -> DataFrame:
     """The summary as it stands, without the hotels whose bookings were all withdrawn."""
-    return with_most_popular(store.read(SUMMARY).where("all_cnt > 0"))
+    return with_most_popular(store.read(SUMMARY).where("all_cnt > 0"), stored_rules(store).scheme)
 
 
 def stream_summary_corrections(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, store_dir: str | None = None
 ) -> DataFrame:
     """Follow bookings and weather to their ends, and return the summary of every year."""
     store = TableStore(spark, store_dir or scratch_path(spark, "live-summary"))

@@ -4,45 +4,51 @@ These jobs take corrections however late, so no watermark could bound Spark's ow
 it would only duplicate the table that they have to keep anyway. The table is the state.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from staylens.functions.rules import CountingRules
+from staylens.storage.filesystem import SharedPath
 from staylens.storage.table_store import Changes, TableStore
 
 Commit = Callable[[Changes], None]
 
 
-def triggered(stream: DataFrame, checkpoint_dir: str, interval: str | None) -> DataStreamWriter:
-    """A resumable writer that runs every ``interval``, or else until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer.trigger(availableNow=True)
-
-
 def maintain(
     stream: DataFrame,
     store: TableStore,
     update: Callable[[DataFrame, Commit], None],
     interval: str | None = None,
+    rules: CountingRules | None = None,
 ) -> StreamingQuery:
-    """Call ``update(batch, commit)`` for each micro-batch; it must commit once.
+    """Call ``update(batch, commit)`` every ``interval``, or else until the stream has caught up.
 
-    The batch's number is committed with its changes. If a stop comes after the commit but before
-    Spark has noted it, Spark offers the batch again, and it is skipped. Any earlier batch means
-    that the checkpoint was lost, and the query fails rather than guess what it has counted.
+    ``update`` must commit once. The batch's number and the id of its checkpoint are committed with
+    its changes. If a stop comes after the commit but before Spark has noted it, Spark offers the
+    batch again, and it is skipped. An earlier batch or another id means that the checkpoint was
+    lost, and the query fails rather than guess what it has counted. A job that counts bookings
+    gives its ``rules``, which must be those of the store's earlier batches.
     """
+    checkpoint = SharedPath(store.spark, f"{store.root}/checkpoint")
+    settings = {"rules": rules.to_json()} if rules else {}
+    if rules and (stored := store.bookmark("rules")):
+        rules.require_same(CountingRules.from_json(stored), store.root)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(checkpoint.child("metadata").read_text())["id"]
         applied = store.bookmark("batch_id", -1)
-        if batch_id < applied:
+        if batch_id < applied or store.bookmark("query_id", query_id) != query_id:
             raise RuntimeError(f"the checkpoint in {store.root} is behind the stored tables")
         if batch_id > applied:
-            update(batch, lambda changes: store.commit(changes.with_bookmark("batch_id", batch_id)))
+            marks = {**settings, "batch_id": batch_id, "query_id": query_id}
+            update(batch, lambda changes: store.commit(changes.with_bookmarks(**marks)))
 
-    return triggered(stream, f"{store.root}/checkpoint", interval).foreachBatch(apply_once).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", str(checkpoint)).trigger(**trigger)
+    return writer.foreachBatch(apply_once).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:

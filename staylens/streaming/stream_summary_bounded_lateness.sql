@@ -1,11 +1,12 @@
 -- uses: screened_bookings, screened_weather, lenient_dates, intended_dates, tie_order
--- The result when everything arrives in one batch, so that only an event's own time can be late.
+-- The result when everything arrives in one run, so that only an event's own time can be late.
 WITH valid AS (SELECT * FROM screened_bookings WHERE reason IS NULL),
 accepted AS (SELECT * FROM screened_weather WHERE reason IS NULL),
 readings AS (
     SELECT accepted.*,
-        coalesce(make_timestamp(epoch_us(msg_time))::DATE - day BETWEEN -731 AND 14, false)
-            AS in_time
+        make_timestamp(epoch_us(msg_time))::DATE AS sent_day,
+        year(coalesce(day, sent_day))::INTEGER AS folder_year,
+        coalesce(sent_day - day <= 14, false) AS in_time
     FROM accepted
     LEFT JOIN intended_dates ON date_text = day_text
 ),
@@ -20,7 +21,7 @@ stays AS (
     SELECT
         folder_year, typed_hotel_id AS hotel_id, cnt_child,
         departure.parsed_date::DATE - arrival.parsed_date::DATE AS stay_days,
-        due.day IS NOT NULL AND coalesce(sent.day - due.day BETWEEN -731 AND 14, true) AS in_time,
+        due.day IS NOT NULL AND coalesce(sent.day - due.day <= 14, true) AS in_time,
         in_time AND last_tmp IS NOT NULL AS is_kept
     FROM valid
     LEFT JOIN intended_dates due ON due.date_text = srch_ci
@@ -29,6 +30,15 @@ stays AS (
     LEFT JOIN lenient_dates departure ON departure.date_text = srch_co
     LEFT JOIN warm ON warm.hotel_id = typed_hotel_id AND warm.day_text = srch_ci
 ),
+events AS (
+    SELECT
+        folder_year, hotel_id, cnt_child, stay_days, is_kept,
+        NOT in_time AS is_late_booking, false AS is_late_reading
+    FROM stays
+    WHERE is_kept OR NOT in_time
+    UNION ALL
+    SELECT folder_year, hotel_id, NULL, NULL, false, false, true FROM readings WHERE NOT in_time
+),
 counts AS (
     SELECT
         folder_year, hotel_id,
@@ -39,21 +49,16 @@ counts AS (
         count(*) FILTER (is_kept AND stay_days BETWEEN 2 AND 7) AS stand_stay_cnt,
         count(*) FILTER (is_kept AND stay_days BETWEEN 8 AND 14) AS stand_extended_stay_cnt,
         count(*) FILTER (is_kept AND stay_days BETWEEN 15 AND 30) AS long_stay_cnt,
-        count(*) FILTER (NOT in_time) AS set_aside_booking_cnt
-    FROM stays
+        count(*) FILTER (is_late_booking) AS set_aside_booking_cnt,
+        count(*) FILTER (is_late_reading) AS set_aside_reading_cnt
+    FROM events
     GROUP BY ALL
-    HAVING all_cnt > 0
 )
 SELECT
-    c.* EXCLUDE (set_aside_booking_cnt),
-    list_extract(
+    * EXCLUDE (set_aside_booking_cnt, set_aside_reading_cnt),
+    if(all_cnt > 0, list_extract(
         (FROM tie_order), list_position([*COLUMNS('stay_cnt')], greatest(*COLUMNS('stay_cnt')))
-    ) AS most_popular,
+    ), NULL) AS most_popular,
     set_aside_booking_cnt,
     set_aside_reading_cnt
-FROM counts c
-JOIN (
-    SELECT hotel_id, count(*) FILTER (NOT in_time) AS set_aside_reading_cnt
-    FROM readings
-    GROUP BY ALL
-) USING (hotel_id)
+FROM counts

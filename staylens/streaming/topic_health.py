@@ -78,7 +78,7 @@ def _senders(messages: DataFrame, store: TableStore) -> DataFrame:
 
 
 def stream_topic_health(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str | Inputs, store_dir: str | None = None
 ) -> DataFrame:
     """Follow both topics to their ends, and return the figures per topic and day of sending."""
     store = TableStore(spark, store_dir or scratch_path(spark, "topic-health"))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from staylens.schemas import BOOKING_FIELDS
 from staylens.sources.booking_files import HEADER
-from tests.support import HOTEL_HEADER, booking, file_lines, message
+from tests.support import HOTEL_HEADER, booking, file_lines, message, version
 
 HOTEL_IDS = [-5, 0, *range(1, 22), 2**63 - 1, -(2**63)]
 DAYS = [date(2016, 11, 25) + timedelta(days) for days in range(55)]
@@ -47,6 +47,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "booking_csv_lines": _delivery(chance),
         "hotel_messages": _topic(chance, [_hotel_value(chance) for _ in range(160)]),
         "weather_messages": _topic(chance, [_weather_value(chance) for _ in range(1800)]),
+        "booking_feed": [
+            version(row, arrival_no, chance.choice(SENT))
+            for row, arrival_no in zip(bookings, chance.sample(range(-5, 5000), len(bookings)))
+        ],
     }
 
 

@@ -15,13 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staylens import plain_sql
-from staylens.schemas import BOOKING_FIELDS, DELIVERY_LINES, MESSAGES, RAW_BOOKINGS
+from staylens.schemas import BOOKING_FEED, BOOKING_FIELDS, DELIVERY_LINES, MESSAGES, RAW_BOOKINGS
 
 TABLES = {
     "bookings": RAW_BOOKINGS,
     "booking_csv_lines": DELIVERY_LINES,
     "hotel_messages": MESSAGES,
     "weather_messages": MESSAGES,
+    "booking_feed": BOOKING_FEED,
 }
 HOTEL_HEADER = "Id,Name,Country,City,Address,Longitude,Latitude,Geohash"
 
@@ -37,6 +38,11 @@ def booking(hotel="1", checkin="2016-06-01", checkout="2016-06-04", year=2016, *
     return defaults | stay | fields
 
 
+def version(row: dict, arrival_no: int, received="2016-05-01") -> dict:
+    """A raw booking as a row of the feed."""
+    return row | {"arrival_no": arrival_no, "received_at": utc(received)}
+
+
 def booking_line(*args, **fields) -> str:
     row = booking(*args, **fields)
     return ";".join(row[name] or "" for name in BOOKING_FIELDS)

@@ -4,13 +4,23 @@ import pytest
 
 from staylens.catalog import REPORTS
 from staylens.cli import main
-from staylens.jobs import stored_summary, upserts
+from staylens.jobs import stored_summary, topic_archive, upserts
 from staylens.sources.booking_files import HEADER
 from staylens.storage.summary_csv import read_summary_csv
 from staylens.storage.table_store import TableStore
 from staylens.streaming import closing_summary, latest_tables, live_summary, topic_health
+from staylens.streaming.amendments import AMENDED_SUMMARY
 from staylens.streaming.arriving_bookings import read_kept_bookings
-from tests.support import add_files, booking, booking_line, hotel, message, messages, write_files
+from tests.support import (
+    add_files,
+    booking,
+    booking_line,
+    hotel,
+    message,
+    messages,
+    version,
+    write_files,
+)
 
 BOOKINGS = "--bookings {0}/files"
 HOTELS = "--hotels {0}/hotel_messages.parquet"
@@ -25,6 +35,7 @@ def run(spark, tmp_path):
     add_files(
         tmp_path,
         bookings=[booking()],
+        booking_feed=[version(booking("1"), 1), version(booking("2"), 2)],
         hotel_messages=messages([hotel(1)]),
         weather_messages=messages(["1,2016-06-01,20", "2,2016-06-01,4"]),
     )
@@ -68,6 +79,9 @@ def test_a_published_summary_is_carried_forward(spark, run, tmp_path):
         (f"follow-health {HOTELS} {WEATHER}", topic_health.DAILY_FIGURES, 2),
         (f"follow-summary {BOOKINGS} {WEATHER}", live_summary.SUMMARY, 2),
         (f"follow-summary {BOOKINGS} {WEATHER} --close-after 3", closing_summary.SET_ASIDE, 1),
+        (f"follow-summary {BOOKINGS} {WEATHER} --warm-above 5", live_summary.SUMMARY, 1),
+        (f"follow-amendments --feed {{0}}/booking_feed.parquet {WEATHER}", AMENDED_SUMMARY, 1),
+        (f"archive-topics {HOTELS} {WEATHER}", topic_archive.ARCHIVE, 3),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )
@@ -89,6 +103,28 @@ def test_following_files_and_saving_a_report(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "funnel")).first().kept_cnt == 1
 
 
+def test_a_report_takes_real_sources_parameters_and_a_lasting_folder(spark, run, tmp_path, capsys):
+    lasting = "--set year=2016 --set output_dir={0}/out"
+    assert run(f"report hotel_stay_summary {SOURCES} --by-header-names {lasting}") == 0
+    assert read_summary_csv(spark, str(tmp_path / "out")).count() == 2
+    assert run(f"report booking_files_audit {BOOKINGS}") == 0
+    assert run(f"report input_column_profile {SOURCES}") == 0
+    printed = capsys.readouterr().out
+    assert "year=2016/a.csv" in printed and "guest_note" in printed
+    assert run("report booking_funnel --data {0} --set colour=red") == 1
+    assert "takes no parameter" in capsys.readouterr().err
+
+
+def test_a_closing_summary_with_an_interval_pauses_between_runs(run, monkeypatch):
+    def stop(seconds):
+        raise InterruptedError(seconds)
+
+    monkeypatch.setattr("staylens.cli.sleep", stop)
+    options = "--store {0}/store --close-after 3 --interval '2 minutes'"
+    with pytest.raises(InterruptedError, match="120"):
+        run(f"follow-summary {BOOKINGS} {WEATHER} {options}")
+
+
 def test_a_replay_adds_the_mended_reading(spark, run, tmp_path):
     add_files(tmp_path, weather_messages=[message("3,2016-06-01,4,5", offset=9)])
     assert run(f"load-weather {WEATHER} --store {{0}}/store") == 0

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from staylens import Inputs
-from staylens.jobs import backfill, replay, stored_summary, upserts
+from staylens.functions.rules import CountingRules
+from staylens.jobs import backfill, replay, stored_summary, topic_archive, upserts
 from staylens.jobs.yearly_summary import RunOptions, StrictRunError, run_summary, summarise_year
 from staylens.plans.counting import kept_counts
+from staylens.plans.summary.what_if import TRAVEL_SCHEME
 from staylens.schemas import MESSAGES
 from staylens.sources.booking_files import HEADER, BookingFiles
+from staylens.storage import publishing
 from staylens.storage.filesystem import SharedPath
 from staylens.storage.summary_csv import summary_schema
 from staylens.storage.table_store import TableStore
@@ -29,7 +32,7 @@ from tests.support import (
 
 SOUND = {
     "bookings": [booking(), booking(checkout="unknown"), booking(checkin="2016-01-01")],
-    "hotel_messages": messages([hotel(1)]),
+    "hotel_messages": messages([hotel(1, " Inn ")]),
     "weather_messages": messages(["1,2016-06-01,20", "2,2016-06-01,20"]),
 }
 
@@ -124,7 +127,7 @@ def test_a_strict_run_names_the_first_cause_and_publishes_nothing(spark, tmp_pat
 
 
 def test_a_stopped_backfill_redoes_only_the_unfinished_years(spark, awkward, tmp_path, monkeypatch):
-    inputs, write = Inputs.from_tables(spark, awkward.data_dir), backfill.write_summary_csv
+    inputs, write = Inputs.from_tables(spark, awkward.data_dir), publishing.write_summary_csv
 
     def write_but_stop_in_the_second_year(summary, path):
         write(summary, path)
@@ -132,7 +135,7 @@ def test_a_stopped_backfill_redoes_only_the_unfinished_years(spark, awkward, tmp
             stop()
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(backfill, "write_summary_csv", write_but_stop_in_the_second_year)
+        patch.setattr(publishing, "write_summary_csv", write_but_stop_in_the_second_year)
         backfill.backfill(inputs, str(tmp_path), years_per_pass=1)
     assert [path.name for path in tmp_path.glob("year=*")] == ["year=2016"]
     finished = files_in(tmp_path / "year=2016")
@@ -152,6 +155,7 @@ def test_a_backfill_skips_a_year_of_the_main_job_and_keeps_its_own_rejects(spark
     inputs, rejects = Inputs.from_tables(spark, data_dir), tmp_path / "rejects"
     rows = backfill.backfill(inputs, str(tmp_path / "out"), quarantine_root=str(rejects))
     assert rows_of(rows.select("folder_year", "all_cnt")) == [(2016, 2), (2017, 1)]
+    assert rows_of(rows.select("hotel_name")) == 2 * [(" Inn ",)]
     assert files_in(tmp_path / "out/year=2016") == published
     (table,) = rejects.glob("*/rejected_bookings")
     assert rows_of(spark.read.parquet(str(table)).select("hotel_id")) == [("x",)]
@@ -164,6 +168,62 @@ def test_a_backfill_does_not_replace_a_folder_that_is_not_its_own(spark, awkward
     assert csv_lines(tmp_path / "year=2017") == {"mine"}
 
 
+def test_a_half_moved_year_does_not_count_as_finished(spark, tmp_path, monkeypatch):
+    def copy_a_part_and_stop(_draft, target):
+        write_files(Path(str(target)), {"_SUCCESS": [], "_exact/rows/_SUCCESS": []})
+        stop()
+
+    inputs, output = Inputs.from_tables(spark, add_files(tmp_path, **SOUND)), f"{tmp_path}/out"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_to", copy_a_part_and_stop)
+        backfill.backfill(inputs, output)
+    assert rows_of(backfill.backfill(inputs, output).select("all_cnt")) == [(2,)]
+
+
+def test_a_summary_is_continued_by_its_own_rules_and_no_others(spark, tmp_path):
+    add_files(tmp_path, **SOUND)
+    data_dir = add_files(tmp_path, weather_messages=[message("1,2016-06-02,5", 9)])
+    inputs, store = Inputs.from_tables(spark, data_dir), TableStore(spark, f"{tmp_path}/store")
+    folder = SharedPath(spark, f"{tmp_path}/out/year=2016")
+    run_summary(inputs, str(folder), RunOptions(TRAVEL_SCHEME, warm_above=10))
+    rules = publishing.published_rules(folder)
+    assert rules == CountingRules(TRAVEL_SCHEME, 10)
+
+    stored_summary.open_summary(store, publishing.published_rows(spark, folder), rules)
+    lines = [HEADER, booking_line(), booking_line(checkin="2016-06-02")]
+    delivered = BookingFiles(spark, write_files(tmp_path / "files", {"year=2016/a.csv": lines}))
+    stored_summary.merge_delivery(store, "monday", delivered.read(), inputs.weather)
+    merged = stored_summary.stored_counts(store).first()
+    assert (merged.added_cnt, merged.short_break_cnt, merged.most_popular) == (1, 2, "short_break")
+    with pytest.raises(ValueError, match="other rules"):
+        stored_summary.open_summary(store, kept_counts(inputs.bookings, inputs.weather))
+    with pytest.raises(ValueError, match="other rules"):
+        backfill.backfill(inputs, f"{tmp_path}/out")
+
+
+def test_an_archive_takes_every_message_once_despite_stops_and_new_partitions(
+    spark, tmp_path, monkeypatch
+):
+    def run(*arrivals):
+        inputs = Inputs.from_tables(spark, add_files(tmp_path, weather_messages=arrivals))
+        store = TableStore(spark, f"{tmp_path}/archive")
+        topic_archive.archive_topics(store, {"weather": inputs.weather_topic})
+        return store, inputs.weather_messages
+
+    run(message(b"\xff", 7), message(None, 9))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "move_to", stop)
+        run(message("ab", 12), message("", 3, partition=4))
+    run()
+    store, sent = run()
+    assert_same_rows(store.read(topic_archive.ARCHIVE).select(MESSAGES.names), sent)
+    assert rows_of(topic_archive.describe_archive(store)) == [
+        ("weather", 0, 1, 2, 7, 9, 1, True),
+        ("weather", 0, 2, 1, 12, 12, 2, False),
+        ("weather", 4, 2, 1, 3, 3, 0, True),
+    ]
+
+
 def test_merging_a_hotel_load_twice_leaves_the_same_records(spark, tmp_path):
     first = [message(hotel(hotel_id, "first"), 10 + hotel_id) for hotel_id in (1, 2, 3)]
     second = [message(hotel(i, "second"), offset) for i, offset in ((1, 20), (2, 5), (4, 6))]

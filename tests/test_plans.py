@@ -76,6 +76,19 @@ def test_a_report_that_uses_a_topic_twice_parses_it_once(spark, sample, name):
     assert final_plan(result).count(TOPIC_SCAN) == 1
 
 
+def test_the_drilldown_does_not_shuffle_the_hotels_bookings(spark, settings, skewed_dir):
+    with settings(SMALL_CLUSTER):
+        plan = final_plan(REPORTS["hotel_drilldown"](spark, skewed_dir, only_with_children=False))
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_bookings_without_repeats_meet_the_weather_as_counts_per_day(spark, sample):
+    plan = final_plan(REPORTS["summary_without_repeats"](spark, sample.data_dir))
+    below_join = plan.partition("SortMergeJoin")[2]
+    keys = re.search(r"HashAggregate\(keys=\[(.*?)\]", below_join)[1]
+    assert re.findall(r"(\w+)#", keys) == ["folder_year", "hotel_id", "checkin"]
+
+
 def test_the_history_parses_the_hotel_topic_once(spark, sample):
     records = Inputs.from_tables(spark, sample.data_dir).screened_hotels.accepted
     history = versions(records, "hotel_id", HOTEL_DETAILS)
@@ -101,7 +114,7 @@ def test_a_hot_day_is_spread_over_tasks_in_a_stream_too(spark, settings, skewed_
     inputs = Inputs.from_tables(spark, skewed_dir)
     arriving = inputs.booking_source.stream().withColumn("file_path", F.lit("year=2016/a.csv"))
     with settings(SMALL_CLUSTER):
-        wait_for(*follow_booking_files(arriving, inputs.weather, str(tmp_path)))
+        wait_for(follow_booking_files(arriving, inputs.weather, str(tmp_path)))
     kept = read_kept_bookings(spark, str(tmp_path))
     rows_per_task = dict(kept.groupBy(F.input_file_name()).count().collect()).values()
     assert sum(rows_per_task) >= BOOKING_CNT / 3

@@ -1,5 +1,6 @@
 import json
 from datetime import datetime
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, SimpleDataSourceStreamReader
@@ -114,12 +115,15 @@ def kafka_topic(spark) -> KafkaTopic:
 
             return Reader()
 
+    class OnTwoPartitions(KafkaTopic):
+        def partitions(self):
+            return [0, 1]
+
     spark.dataSource.register(Echo)
-    return KafkaTopic(
+    return OnTwoPartitions(
         spark,
         "broker.invalid:9092",
         "weather",
-        partition_cnt=2,
         options={"maxOffsetsPerTrigger": "7"},
         source_format="Echo",
     )
@@ -142,6 +146,17 @@ def test_a_kafka_topic_passes_its_bounds_on_and_renames_the_columns(kafka_topic)
     }
 
 
+def test_partitions_are_asked_of_the_brokers_with_the_topics_credentials():
+    session = MagicMock()
+    admin = session._jvm.org.apache.kafka.clients.admin.AdminClient.create.return_value
+    partitions = [MagicMock(**{"partition.return_value": number}) for number in (2, 0, 1)]
+    admin.describeTopics().allTopicNames().get()["weather"].partitions.return_value = partitions
+    topic = KafkaTopic(session, "broker.invalid", "weather", {"kafka.security.protocol": "SSL"})
+    assert topic.partitions() == [0, 1, 2] and admin.close.called
+    settings = dict(call.args for call in session._jvm.java.util.Properties().put.mock_calls)
+    assert settings == {"security.protocol": "SSL", "bootstrap.servers": "broker.invalid"}
+
+
 def test_a_kafka_stream_starts_at_the_first_offset(spark, kafka_topic, tmp_path):
     writer = kafka_topic.stream().writeStream
     query = writer.start(str(tmp_path / "copy"), checkpointLocation=str(tmp_path / "state"))

@@ -63,6 +63,22 @@ def test_increments_are_merged_so_that_few_folders_stay_in_use(spark, tmp_path):
     assert all(Path(folder).is_dir() for folder in store.folders_in_use())
 
 
+def test_disk_use_stays_flat_while_old_divisions_are_dropped(spark, tmp_path):
+    ledger, store = Table("ledger", divided_by="n"), TableStore(spark, str(tmp_path))
+    left_behind = tmp_path / "data/from-an-earlier-run"
+    left_behind.mkdir(parents=True)
+    files = []
+    for batch in range(30):
+        month = batch // 4
+        closed = {ledger: range(month - 2)}
+        store.commit(Changes({ledger: counts(spark, ("a", month))}, drop=closed))
+        files.append(len(list(tmp_path.rglob("*.parquet"))))
+    assert max(files[20:]) <= max(files[:20]) < 15
+    assert dict(store.read(ledger).groupBy("n").count().collect()) == {5: 4, 6: 4, 7: 2}
+    assert store.read(ledger, divisions=[99]).isEmpty()
+    assert store.unused_folders() == [str(left_behind)]
+
+
 def test_a_staged_folder_does_not_appear_after_a_failure(spark, tmp_path):
     target = SharedPath(spark, str(tmp_path / "out"))
     with pytest.raises(RuntimeError), target.staged() as draft:

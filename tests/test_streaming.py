@@ -1,6 +1,8 @@
 """The streams give the batch result whatever the order, the batch borders and the stops."""
 
 import random
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,11 +10,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from staylens import Inputs
-from staylens.jobs.stored_summary import BOOKING_REJECTS, current_summary, open_summary
+from staylens.inputs import standing_weather
+from staylens.jobs.stored_summary import (
+    BOOKING_REJECTS,
+    current_summary,
+    open_summary,
+    stored_counts,
+)
 from staylens.plans.counting import kept_counts
 from staylens.sources.booking_files import HEADER, BookingFiles
+from staylens.storage.filesystem import SharedPath
 from staylens.storage.table_store import TableStore
-from staylens.streaming import arriving_bookings, closing_summary, latest_tables, live_summary
+from staylens.streaming import (
+    amendments,
+    arriving_bookings,
+    closing_summary,
+    latest_tables,
+    live_summary,
+)
 from staylens.streaming.micro_batches import wait_for
 from staylens.streaming.topic_health import stream_topic_health
 from tests.awkward import awkward_tables
@@ -24,6 +39,7 @@ from tests.support import (
     message,
     messages,
     rows_of,
+    version,
     write_files,
 )
 
@@ -63,17 +79,18 @@ def test_restarts_and_repeated_batches_change_nothing(spark, awkward, tmp_path,
         assert kept_aside.count() == awkward.result(rejects).num_rows
 
 
-def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, tmp_path):
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_stream_that_lost_its_checkpoint_refuses_to_go_on(spark, tmp_path, batches):
     def follow(**arrivals):
         data_dir = add_files(tmp_path / "in", **arrivals)
         latest_tables.stream_weather_latest(spark, data_dir, str(tmp_path / "store"))
 
-    for offset in range(2):
+    for offset in range(batches):
         follow(weather_messages=[message("1,2016-06-01,20", offset)])
     (tmp_path / "store/checkpoint").rename(tmp_path / "mislaid")
     with pytest.raises(StreamingQueryException, match="behind the stored tables"):
         follow()
-    assert TableStore(spark, str(tmp_path / "store")).version == 2
+    assert TableStore(spark, str(tmp_path / "store")).version == batches
 
 
 def test_with_an_interval_a_stream_keeps_taking_what_arrives(spark, tmp_path):
@@ -130,23 +147,80 @@ def test_each_booking_file_is_taken_once(spark, tmp_path):
     paths = ["year=2016/a.csv", "year=2016/a[1].csv", "year=2017/a.csv"]
     for landed in (paths[:2], [paths[2], "year=2017/b.csv.tmp"]):
         files = BookingFiles(spark, write_files(tmp_path / "files", dict.fromkeys(landed, lines)))
-        wait_for(*arriving_bookings.follow_booking_files(files.stream(), weather, str(output)))
-        for checkpoint in (output / "checkpoints").iterdir():
-            forget_last_batch(checkpoint)
+        wait_for(arriving_bookings.follow_booking_files(files.stream(), weather, str(output)))
+        forget_last_batch(output / "checkpoint")
 
     kept = arriving_bookings.read_kept_bookings(spark, str(output))
     assert dict(kept.groupBy("file_path").count().collect()) == dict.fromkeys(paths, 2)
-    assert (output / "kept_bookings/folder_year=2017").is_dir()
-    rejected = spark.read.parquet(str(output / "rejected_bookings")).select("file_path", "reason")
+    assert list(output.glob("data/kept_bookings-*/folder_year=2017/*.parquet"))
+    rejected = TableStore(spark, str(output)).read(BOOKING_REJECTS).select("file_path", "reason")
     assert rows_of(rejected) == [(path, "bad_hotel_id") for path in paths]
 
 
-def test_an_archived_delivery_is_not_appended_twice(spark, awkward, tmp_path):
+def test_a_stopped_stream_of_an_archived_delivery_resumes(spark, awkward, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
     arguments = spark, awkward.data_dir, str(tmp_path / "out")
-    kept = arriving_bookings.stream_booking_files(*arguments)
-    with pytest.raises(FileExistsError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(SharedPath, "create_text", stop)
         arriving_bookings.stream_booking_files(*arguments)
-    assert_same_rows(kept, awkward.result("stream_booking_files"))
+    for _ in range(2):
+        kept = arriving_bookings.stream_booking_files(*arguments)
+        assert_same_rows(kept, awkward.result("stream_booking_files"))
+
+
+def test_amendments_in_any_order_and_with_restarts_give_the_batch_result(spark, awkward, tmp_path):
+    add_files(tmp_path / "in", weather_messages=awkward_tables()["weather_messages"])
+    for part in instalments():
+        data_dir = add_files(tmp_path / "in", booking_feed=part["booking_feed"])
+        result = amendments.stream_booking_amendments(spark, data_dir, str(tmp_path / "store"))
+        forget_last_batch(tmp_path / "store/checkpoint")
+    assert_same_rows(result, awkward.result("stream_booking_amendments"))
+
+
+def test_an_amendment_moves_a_booking_and_a_stale_or_invalid_one_does_not(spark, tmp_path):
+    add_files(tmp_path / "in", weather_messages=messages(["1,2016-06-01,20", "2,2016-06-01,20"]))
+
+    def after(*versions):
+        data_dir = add_files(tmp_path / "in", booking_feed=versions)
+        summary = amendments.stream_booking_amendments(spark, data_dir, str(tmp_path / "store"))
+        return rows_of(summary.select("folder_year", "hotel_id", "all_cnt", "superseded_cnt"))
+
+    assert after(version(booking("1"), 1)) == [(2016, 1, 1, 0)]
+    moved, invalid = version(booking("2", year=2017, id="+01"), 2), version(booking("none"), 3)
+    stale = version(booking("1"), 4, received="2016-04-30")
+    assert after(moved, invalid, stale) == [(2017, 2, 1, 2)]
+    assert after(version(booking("2", checkin=None), 5)) == []
+    assert TableStore(spark, str(tmp_path / "store")).read(BOOKING_REJECTS).count() == 1
+
+
+@pytest.mark.parametrize("job", ["ledger", "running summary", "booking files"])
+def test_a_batch_of_one_day_opens_only_that_months_files(spark, tmp_path, job):
+    readings = messages(f"1,{day},20" for day in ("2016-05-31", "2016-06-01", "2016-07-01", "soon"))
+    inputs = Inputs.from_tables(spark, add_files(tmp_path / "in", weather_messages=readings))
+    root = str(tmp_path / "store")
+    if job == "ledger":
+        live_summary.stream_summary_corrections(spark, inputs, root)
+        table = TableStore(spark, root).read(live_summary.LEDGER)
+    else:
+        table = standing_weather(inputs.weather_topic)
+    other_months = [file for file in table.inputFiles() if "month=201606" not in file]
+    assert len(other_months) == 3
+    for file in other_months:
+        Path(file.removeprefix("file:")).write_text("spoiled on purpose, so that opening it fails")
+
+    add_files(tmp_path / "in", bookings=[booking()])
+    arriving = inputs.booking_source.stream().withColumn("file_path", F.lit("year=2016/a.csv"))
+    if job == "ledger":
+        result = live_summary.stream_summary_corrections(spark, inputs, root)
+    elif job == "running summary":
+        wait_for(arriving_bookings.follow_running_summary(arriving, table, TableStore(spark, root)))
+        result = stored_counts(TableStore(spark, root))
+    else:
+        wait_for(arriving_bookings.follow_booking_files(arriving, table, root))
+        result = arriving_bookings.read_kept_bookings(spark, root)
+    assert result.count() == 1
 
 
 def test_bookings_are_added_and_withdrawn_as_readings_arrive(spark, tmp_path):
@@ -184,7 +258,7 @@ def test_a_closed_day_leaves_the_state_and_takes_no_more_changes(spark, tmp_path
         )
         job = closing_summary.stream_summary_bounded_lateness
         row = job(spark, data_dir, lateness, store.root).first()
-        ledger = TableStore(spark, store.root).read(live_summary.LEDGER)
+        ledger = closing_summary.open_days(TableStore(spark, store.root), lateness)
         open_days = {int(entry.checkin[-2:]) for entry in ledger.collect()}
         return row.all_cnt, row.set_aside_booking_cnt, row.set_aside_reading_cnt, open_days
 
@@ -196,3 +270,37 @@ def test_a_closed_day_leaves_the_state_and_takes_no_more_changes(spark, tmp_path
     assert after(2, [1], (1, -5), (2, 5)) == (2, 2, 2, {10})
     # The wrong date is forgotten: the weather runs ahead, and the bookings hold the clock back.
     assert after(30, [], (30, 5)) == (2, 2, 2, {10, 30})
+
+
+def test_a_backlog_gives_the_same_summary_in_any_batches_and_loses_no_event(
+    spark, awkward, tmp_path
+):
+    for part in instalments():
+        inputs = Inputs.from_tables(spark, add_files(tmp_path / "in", **part))
+    file_by_file = replace(
+        inputs,
+        booking_source=replace(inputs.booking_source, files_per_batch=1),
+        weather_topic=replace(inputs.weather_topic, files_per_batch=1),
+    )
+    root = str(tmp_path / "store")
+    summary = closing_summary.stream_summary_bounded_lateness(spark, file_by_file, store_dir=root)
+    assert_same_rows(summary, awkward.result("stream_summary_bounded_lateness"))
+
+    store = TableStore(spark, root)
+    assert store.bookmark("batch_id") == 2
+    for source, count in store.read(closing_summary.SET_ASIDE).groupBy("source").count().collect():
+        assert summary.agg(F.sum(f"set_aside_{source}_cnt")).first()[0] == count
+
+
+def test_days_close_while_the_bookings_are_quiet_and_early_bookings_count(spark, tmp_path):
+    add_files(tmp_path / "in", bookings=[booking(date_time="2009-01-01 10:00:00")])
+    ledger_rows = []
+    for first in (0, 100, 200):
+        days = {n: str(date(2016, 1, 1) + timedelta(n)) for n in range(first, first + 100)}
+        readings = [message(f"1,{day},20", n, sent=day) for n, day in days.items()]
+        data_dir, root = add_files(tmp_path / "in", weather_messages=readings), f"{tmp_path}/store"
+        summary = closing_summary.stream_summary_bounded_lateness(spark, data_dir, store_dir=root)
+        ledger_rows.append(TableStore(spark, root).read(live_summary.LEDGER).count())
+    # From the second run on: the delay, the idle allowance and the rest of a month.
+    assert max(ledger_rows[1:]) <= 14 + 30 + 31
+    assert rows_of(summary.select("all_cnt", "set_aside_booking_cnt")) == [(1, 0)]
