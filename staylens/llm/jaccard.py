@@ -77,12 +77,14 @@ class NearDuplicates:
     """The outcome of a join.
 
     ``documents`` has a row per input row: the key, ``n_shingles``, and as ``component_id`` the
-    smallest key that links lead to. ``links`` has ``one`` and ``other`` key with their
-    ``similarity``: enough links between different sets to connect every component.
+    smallest key that links lead to. ``links`` has the ``similarity`` of ``one`` and ``other`` set,
+    each named by its smallest key. ``members`` gives that ``representative`` for every document
+    that has a copy or a link, and for some others.
     """
 
     documents: DataFrame
     links: DataFrame
+    members: DataFrame
     _grouped: DataFrame
     _identity: Column
 
@@ -101,10 +103,17 @@ class NearDuplicates:
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    every_link: bool = False,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> NearDuplicates:
     """Group the documents that are linked, directly or through others. The input is read twice.
 
+    The groups are always exact. The links returned are enough to connect them, or with
+    ``every_link`` all links between different sets, of which a group of n can have n squared.
+
     Words are what ASCII white space separates, with A-Z lowered; texts are taken whole. A text with
     fewer words than a shingle is one shingle. A null, empty or blank text has none and links with
     nothing. A pair exactly at the threshold links. Repeated rows are copies like any others, and a
@@ -132,21 +141,32 @@ def find_near_duplicates(
                 "node bigint, size bigint, reach bigint, shingle bigint",
             )
         )
-        links, components = _connect(postings, sets, similarity, passes)
-        members = with_component(passes.keep(nodes), "node", components, "root")
-    keepers = members.groupBy("root").agg(F.min("doc").alias("keeper"))
-    keepers = look_up(members, keepers, ["root"]).select("fingerprint", "keeper")
+        links, components = _connect(postings, sets, similarity, every_link, passes)
+        rooted = with_component(passes.keep(nodes), "node", components, "root")
+    keepers = rooted.groupBy("root").agg(F.min("doc").alias("keeper"))
+    keepers = look_up(rooted, keepers, ["root"]).select("fingerprint", "keeper")
     labelled = look_up(profiles, keepers, ["fingerprint"], "left")
     documents = labelled.select(
         F.col("doc.key").alias(key),
         F.col("size").alias("n_shingles"),
         F.coalesce("keeper", "doc")["key"].alias("component_id"),
     )
+    names = nodes.select("node", "fingerprint", F.col("doc.key").alias("representative"))
+    members = look_up(suspects, names, ["fingerprint"])
+    return NearDuplicates(
+        documents,
+        _between_representatives(links, names),
+        members.select(F.col("doc.key").alias(key), "representative"),
+        look_up(suspects, keepers, ["fingerprint"]),
+        identity,
+    )
+
+
+def _between_representatives(links: DataFrame, names: DataFrame) -> DataFrame:
     for end in ("one", "other"):
-        names = nodes.select(F.col("node").alias(end), F.col("doc.key").alias("name"))
-        links = look_up(links, names, [end]).withColumn(end, F.col("name")).drop("name")
-    grouped = look_up(suspects, keepers, ["fingerprint"])
-    return NearDuplicates(documents, links.select("one", "other", "similarity"), grouped, identity)
+        named = look_up(links, names.select(F.col("node").alias(end), "representative"), [end])
+        links = named.drop(end).withColumnRenamed("representative", end)
+    return links.select("one", "other", "similarity")
 
 
 def _total(rows: DataFrame, name: str) -> int:
@@ -246,7 +266,7 @@ def _rare_shingles(similarity: Similarity, rows: pa.Table, frequencies: np.ndarr
 
 
 def _connect(
-    postings: DataFrame, sets: DataFrame, similarity: Similarity, passes: Passes
+    postings: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool, passes: Passes
 ) -> tuple[DataFrame, DataFrame]:
     """The links found and their components, once no pair of different components can link.
 
@@ -260,7 +280,7 @@ def _connect(
     lot, served = F.pmod(F.xxhash64("node"), F.lit(_LOTS)), 0
     budget = MEETING_GROWTH * postings.count()
     while served < _LOTS:
-        roots = broadcast_if_few(components)
+        roots = components.limit(0) if every_link else broadcast_if_few(components)
         waiting = with_component(hosts.where(lot >= served), "node", roots, "host_root")
         visits = passes.add(_visits(with_component(postings, "node", roots, "root"), waiting))
         meetings = _total(visits, "hosts")

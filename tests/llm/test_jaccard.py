@@ -75,6 +75,23 @@ def test_crowded_near_misses_equal_all_pairs(spark, monkeypatch, similarity):
     assert sorted(found.documents.collect()) == by_all_pairs(texts, similarity)
 
 
+def test_every_link_between_different_sets_can_be_had(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MEETING_GROWTH", 8)
+    chance = random.Random(3)
+    original = prose(chance, 120)
+    texts = [edited(chance, original, n % 3) for n in range(150)]
+    found = find_near_duplicates(documents(spark, texts), every_link=True)
+    names = dict(found.members.collect())
+    assert all(names[n] == 0 for n in range(0, 150, 3))
+    sets = {n: set_of(text) for n, text in enumerate(texts) if names.get(n, n) == n}
+    expected = [
+        (one, other)
+        for (one, a), (other, b) in itertools.combinations(sets.items(), 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    assert sorted((min(link[:2]), max(link[:2])) for link in found.links.collect()) == expected
+
+
 def test_large_groups_and_a_common_passage_cost_linear_work(spark, monkeypatch):
     counted, count_overlaps = [], jaccard._count_overlaps
 
