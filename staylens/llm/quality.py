@@ -94,7 +94,7 @@ def fit_quality_model(
     sample = first_by_hash(labels_of(docs, labels, label, key), max_rows)
     examples = texts_of(sample, docs, key, F.col(text))
     measured = with_fields(examples, map_texts(F.col("text"), _measure, _schema())).drop("text")
-    table = first_by_hash(measured, max_rows).toArrow()
+    table = measured.orderBy(F.xxhash64(*measured.columns)).limit(max_rows).toArrow()
     columns = {name: table[name].to_numpy() for name in table.column_names}
     trends = [trend for _, _, trend in FEATURES.values()]
     return boosting.fit(feature_matrix(columns), columns["label"], trends)

@@ -11,8 +11,14 @@ def labels_of(docs: DataFrame, labels: DataFrame, label: str, key: str) -> DataF
 
 
 def first_by_hash(rows: DataFrame, max_rows: int) -> DataFrame:
-    """A uniform sample that is the same on every run. Each task sends at most ``max_rows``."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows)
+    """A uniform sample of the distinct rows that is the same on every run.
+
+    A first pass estimates their number, so that only about twice the sample is ever shuffled.
+    """
+    lot = F.xxhash64(*rows.columns)
+    (distinct,) = rows.agg(F.approx_count_distinct(lot)).first()
+    lots_needed = min(2**64 - 1, 2**64 * (2 * max_rows + 50) // max(distinct, 1))
+    return rows.where(lot <= lots_needed - 2**63).distinct().orderBy(lot).limit(max_rows)
 
 
 def texts_of(sample: DataFrame, docs: DataFrame, key: str, text: Column) -> DataFrame:

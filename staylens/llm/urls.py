@@ -15,6 +15,7 @@ from staylens.llm.boosting import Boosting, Forest
 from staylens.llm.columns import carry, restore
 from staylens.llm.ragged import bounds_of, owners
 from staylens.llm.training import first_by_hash
+from staylens.llm.words import text_slices
 
 ALLOW, BLOCK = "allow", "block"
 MAX_TRAINING_ROWS = 20_000
@@ -122,7 +123,7 @@ def fit_url_model(
     Rows with a null URL or label are ignored. Without any example the model scores 0.5.
     """
     labelled = pages.select(F.col(url).alias("url"), blocked.cast("int").alias("label")).dropna()
-    labelled = labelled.where(F.octet_length("url") <= MAX_TRAINING_URL_BYTES).distinct()
+    labelled = labelled.where(F.octet_length("url") <= MAX_TRAINING_URL_BYTES)
     table = first_by_hash(labelled, max_rows).withColumns(url_parts(F.col("url"))).toArrow()
     urls, hosts, paths = (table[name].combine_chunks() for name in ("url", "host", "path"))
     labels = table["label"].to_numpy()
@@ -151,7 +152,8 @@ def judge_urls(
     """
 
     def score(urls: pa.Array, hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return model.score(urls, hosts, paths)
+        parts = text_slices(urls)
+        return pa.concat_arrays([model.score(urls[at], hosts[at], paths[at]) for at in parts])
 
     parts = carry(pages, **url_parts(F.col(url)))
     scored = parts.withColumns(
