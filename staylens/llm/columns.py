@@ -23,6 +23,16 @@ def restore(carried: DataFrame, *kept: str, **computed: Column) -> DataFrame:
     )
 
 
+def content_hash(carried: DataFrame) -> Column:
+    """A hash of all of ``row``. Spark cannot hash maps and variants, so these count as text."""
+    parts = []
+    for field in carried.schema["row"].dataType:
+        value, kind = F.col("row")[field.name], field.dataType.simpleString()
+        is_hashable = "map<" not in kind and "variant" not in kind
+        parts += [value.isNull(), value if is_hashable else value.cast("string")]
+    return F.xxhash64(*parts)
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Append the fields of a struct, which replace input columns of the same name."""
     carried = carry(rows, fields=fields)

@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.llm.columns import content_hash
+
 BUCKETS_PER_PARTITION = 16
 
 
 def with_offsets(rows: DataFrame, by: list[str], order: list[Column], amount: Column) -> DataFrame:
-    """Add ``offset``: the total ``amount`` of the rows before this one in its ``by`` group.
+    """Add ``offset``: the total ``amount`` of the carried rows before this one in its ``by`` group.
 
-    Rows are lined up by the hash of ``order``, then by ``order`` itself, which should tell them
-    apart. The leading bits of the hash cut every group into even buckets; a narrow first pass adds
-    up the buckets, and the rows are shuffled once. The result depends neither on how the input is
-    partitioned nor on the number of buckets. The ``by`` columns must not be null.
+    Rows are lined up by the hash of ``order``, then by ``order`` itself, then by their content. The
+    leading bits of the hash cut every group into even buckets; a narrow first pass adds up the
+    buckets, and the rows are shuffled once. The result depends neither on how the input is
+    partitioned nor on the number of buckets, so a task that is run again repeats it. The ``by``
+    columns must not be null.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = (BUCKETS_PER_PARTITION * partitions - 1).bit_length()
@@ -26,7 +29,8 @@ def with_offsets(rows: DataFrame, by: list[str], order: list[Column], amount: Co
         .agg(F.sum("_amount").alias("_amount"))
         .select(*bucket, _amount_before(by, [F.col("_bucket")]).alias("_start"))
     )
-    offset = F.col("_start") + _amount_before(bucket, [F.col("_lot"), *order])
+    line = [F.col("_lot"), *order, F.col("_amount"), content_hash(rows)]
+    offset = F.col("_start") + _amount_before(bucket, line)
     return lined_up.join(starts, bucket).select(*rows.columns, offset.alias("offset"))
 
 

@@ -55,8 +55,8 @@ def assign_shards(
 
     Shards differ by at most one row, and the slots of each run from 0 without gaps. The result
     depends only on the ``key`` values and the seed. Every row gets a slot of its own, also with a
-    null or repeated key; rows of one key share out that key's slots in no fixed order. Other
-    columns are not looked at. An empty table gives an empty result.
+    null or repeated key; rows of one key share out that key's slots by their other columns. An
+    empty table gives an empty result.
     """
     layout = ShardLayout(rows.count(), shards, seed)
     order = [F.col("row")[name] for name in key]
