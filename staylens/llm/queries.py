@@ -85,21 +85,24 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that the weighted mix takes from it, and its ``places`` there."""
+    """Per document, the words that the weighted mix takes from it, and its ``places`` there.
+
+    Every row is a document of its own, also with a null or repeated id.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    sized = materialize(sized, "document-sizes")
+    sized = materialize(sized.withColumn("row_id", F.monotonically_increasing_id()), "sizes")
     targets = mix_targets(sized)
     places = F.sort_array(F.collect_list(F.concat_ws(":", "shard", "slot")))
     drawn = (
         draw_mix(sized, targets)
-        .groupBy("doc_id")
+        .groupBy("row_id")
         .agg(F.sum("size").alias("taken"), F.array_join(places, ",").alias("places"))
     )
     targets = broadcast_if_few(targets.withColumnRenamed("source", "name"))
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
-        .join(drawn, "doc_id", "left")
+        .join(drawn, "row_id", "left")
         .select("doc_id", "size", "source_size", "target", "taken", "source", "places")
         .fillna({"taken": 0, "places": ""})
     )

@@ -58,3 +58,13 @@ def test_the_documented_chain_writes_shards_of_sequences(spark, tokenizer_dir, t
     exec(re.search("```python\n(.*?)```", readme, re.DOTALL)[1], given)
     rows = spark.read.parquet(given["output"]).collect()
     assert {(row.shard, len(row.ids)) for row in rows} == {(n, 4 * 4096) for n in range(4)}
+
+
+def test_the_mix_credits_rows_of_repeated_and_null_ids_separately(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(n % 7 or None, prose(chance, 1 + n % 9), "en", "ab"[n % 2], 0) for n in range(300)]
+    frame(spark, rows + rows[:50], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = queries.source_mix(spark, str(tmp_path)).collect()
+    assert len(mixed) == 350 and all(row.taken <= 3 * row.size for row in mixed)
+    for source, target in {(row.source, row.target) for row in mixed}:
+        assert abs(sum(row.taken for row in mixed if row.source == source) - target) <= 9 / 2
