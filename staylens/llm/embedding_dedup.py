@@ -1,36 +1,70 @@
 """Near-duplicate embeddings: lattice cells propose pairs, and the exact cosine decides.
 
-Two vectors *meet* if one has its home in a cell that the other lives in or probes. Only ids are
-shuffled to find the cells in which anything meets. These are cut into tiles of bounded size, each
-one matrix product, so a crowded cell is spread over many tasks. A tile returns link counts and a
-spanning forest, never its pairs. A pair counts only where it meets first.
+Two vectors *meet* if one has its home in a cell that the other lives in or probes. Only packed keys
+are shuffled to find the cells in which anything meets. These are cut into tiles of bounded size,
+each one matrix product, so a crowded cell is spread over many tasks. A tile returns link counts and
+a spanning forest, never its pairs. A pair counts only where it meets first.
+
+Cells outweigh a short vector, so they are computed again where needed and never travel with it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.columns import carry, restore
 from staylens.llm.lattice import LatticeHashing
-from staylens.llm.ragged import cut_by_weight, from_lists, matrix_to_lists, run_bounds
+from staylens.llm.ragged import cut_by_weight, from_lists, owners, run_bounds, to_lists
+from staylens.llm.words import mix_bits
 from staylens.operators.components import connected_components, contract, with_component
-from staylens.operators.lookup import look_up
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.storage.workspace import Passes
 
 BLOCK_ROWS = 512
+# The tables of one pass bound the shuffle files on disk, and the visits of a range a task's memory.
+TABLES_PER_PASS = 8
+VISITS_PER_RANGE = 500_000
 _HASHED_AT_ONCE = 256
 _COMPARED_AT_ONCE = 128
+_SETTLED_AT_ONCE = 2048
+
+_PACKET = "range bigint, first_node bigint, cells array<bigint>, places array<int>"
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A family of tables, scaled to a threshold."""
+
+    hashing: LatticeHashing
+    min_cosine: float
+
+    @property
+    def per_table(self) -> int:
+        return 1 + self.hashing.probes
+
+    def cells(self, vectors: pa.Array, tables: range) -> np.ndarray:
+        values, bounds = from_lists(vectors)
+        lengths, distance = np.diff(bounds), math.sqrt(2 - 2 * self.min_cosine)
+        keys = np.empty((len(vectors), len(tables), self.per_table), np.int64)
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            for some in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
+                units = _unit_rows(values[bounds[some, None] + np.arange(length)])
+                keys[some] = self.hashing.cells(units, distance, tables)
+        return keys
 
 
 def dedup_embeddings(
     rows: DataFrame,
     min_cosine: float = 0.95,
-    hashing: LatticeHashing = LatticeHashing(),
+    hashing: LatticeHashing | None = None,
     block_rows: int = BLOCK_ROWS,
     key: str = "vec_id",
     embedding: str = "embedding",
@@ -38,11 +72,13 @@ def dedup_embeddings(
     """Add ``n_links``, ``component_id`` (the smallest key that links lead to) and ``kept``.
 
     No link has a double-precision cosine below ``min_cosine``; ``hashing`` says how rarely one
-    above it is missed. Equal vectors always link and are searched for once. A vector that is null,
-    empty or zero, or has a null or non-finite component, links with nothing, and vectors of
-    different lengths do not link. Repeated rows link with each other. A row is kept if its key is
-    the component's, and a null key names a component only if it has no other. Input columns named
-    like the new ones are replaced. An empty table gives an empty result.
+    above it is missed. By default it is sized to the number of vectors, for a recall of 0.99.
+
+    Equal vectors always link and are searched for once. A vector that is null, empty or zero, or
+    has a null or non-finite component, links with nothing, and vectors of different lengths do not
+    link. Repeated rows link with each other. A row is kept if its key is the component's, and a
+    null key names a component only if it has no other. Input columns named like the new ones are
+    replaced. An empty table gives an empty result.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
@@ -52,15 +88,20 @@ def dedup_embeddings(
         rows, key=F.col(key), vector=vector, fingerprint=F.when(_has_direction(vector), fingerprint)
     )
     with Passes("embeddings") as passes:
-        nodes = passes.add(_nodes(carried, hashing, math.sqrt(2 - 2 * min_cosine)))
-        found = passes.add(
-            _tiles(nodes, hashing, block_rows).mapInArrow(
-                partial(_compare_tiles, min_cosine, 1 + hashing.probes),
-                "node bigint, root bigint, links bigint",
+        nodes = passes.add(_nodes(carried))
+        count = nodes.count()
+        search = _Search(hashing or LatticeHashing.for_size(count), min_cosine)
+        every_table, parts = range(search.hashing.tables), []
+        for first in every_table[::TABLES_PER_PASS]:
+            tables = every_table[first : first + TABLES_PER_PASS]
+            visits = passes.add(_shared_visits(nodes, count, search, tables))
+            compared = _tiles(visits, nodes, block_rows).mapInArrow(
+                partial(_compare_tiles, search), "node bigint, root bigint, links bigint"
             )
-        )
+            parts.append(passes.add(compared, replacing=visits))
+        found = reduce(DataFrame.union, parts)
         components = connected_components(found.select("node", "root"))
-        members = with_component(nodes.drop("vector", "cells"), "node", components, "root")
+        members = with_component(nodes.drop("vector"), "node", components, "root")
         names = members.groupBy("root").agg(F.min("key").alias("component_id"))
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         verdicts = look_up(members.join(links, "node", "left"), names, ["root"]).selectExpr(
@@ -81,43 +122,85 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _nodes(carried: DataFrame, hashing: LatticeHashing, distance: float) -> DataFrame:
-    """Each distinct vector with its number of ``copies``, their smallest key and its ``cells``."""
-
-    def cells(vectors: pa.Array) -> pa.Array:
-        values, bounds = from_lists(vectors)
-        lengths = np.diff(bounds)
-        keys = np.empty((len(vectors), hashing.tables, 1 + hashing.probes), np.int64)
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for some in np.array_split(alike, math.ceil(len(alike) / _HASHED_AT_ONCE)):
-                units = _unit_rows(values[bounds[some, None] + np.arange(length)])
-                keys[some] = hashing.cells(units, distance)
-        return matrix_to_lists(keys.reshape(len(vectors), -1))
-
+def _nodes(carried: DataFrame) -> DataFrame:
+    """Each distinct vector with its number of ``copies`` and their smallest key."""
     return (
         carried.where("fingerprint IS NOT NULL")
         .groupBy("fingerprint", "vector")
         .agg(F.count("*").alias("copies"), F.min("key").alias("key"))
-        .withColumn("cells", F.arrow_udf(cells, "array<bigint>")("vector"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _tiles(nodes: DataFrame, hashing: LatticeHashing, block_rows: int) -> DataFrame:
-    """The visitors of each cell in blocks, and each pair of blocks as a run of rows.
+def _shared_visits(nodes: DataFrame, count: int, search: _Search, tables: range) -> DataFrame:
+    """The visits of ``count`` nodes to those cells of some tables that have a second visitor."""
+    ranges = max(1, math.ceil(count * len(tables) * search.per_table / VISITS_PER_RANGE))
+    send, receive = partial(_send, search, tables, ranges), partial(_keep_shared, search, tables)
+    return (
+        nodes.select("node", "vector")
+        .mapInArrow(send, _PACKET)
+        .groupBy("range")
+        .applyInArrow(
+            lambda packets: receive(packets), "cell bigint, node bigint, table int, at_home boolean"
+        )
+        .distinct()
+    )
+
+
+def _send(
+    search: _Search, tables: range, ranges: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The visits of each run of consecutive nodes, as ``places`` in the run's array of cells.
 
-    A ``visit`` is an index into the node's cells. A row brings along its cells up to this table.
+    A cell's range hears of one visit per run, however crowded the cell is. Visits that share a
+    cell within the run already are handed on together, through a range that the run picks by lot.
     """
-    visits = nodes.select("node", F.posexplode("cells").alias("visit", "cell"))
-    per_table = 1 + hashing.probes
-    lively = (
+    for batch in batches:
+        node = batch["node"].to_numpy()
+        runs = run_bounds(node - np.arange(len(node)))
+        for start, stop, lot in zip(runs, runs[1:], mix_bits(node[runs[:-1]].view(np.uint64))):
+            cells = search.cells(batch["vector"][start:stop], tables).ravel()
+            witnesses, shared = np.flatnonzero(~pd.Index(cells).duplicated()), _repeated(cells)
+            address = np.append(cells[witnesses] % ranges, np.full(len(shared), int(lot) % ranges))
+            order = np.argsort(address, kind="stable")
+            places, bounds = np.append(witnesses, shared)[order], run_bounds(address[order])
+            yield pa.record_batch(
+                {
+                    "range": address[order[bounds[:-1]]],
+                    "first_node": np.full(len(bounds) - 1, node[start]),
+                    "cells": to_lists(cells[places], bounds),
+                    "places": to_lists(places.astype(np.int32), bounds),
+                }
+            )
+
+
+def _keep_shared(search: _Search, tables: range, packets: pa.Table) -> pa.Table:
+    (cells, bounds), (places, _) = from_lists(packets["cells"]), from_lists(packets["places"])
+    shared = _repeated(cells)
+    row, visit = np.divmod(places[shared], len(tables) * search.per_table)
+    return pa.table(
+        {
+            "cell": cells[shared],
+            "node": packets["first_node"].to_numpy()[owners(bounds)[shared]] + row,
+            "table": tables.start + visit // search.per_table,
+            "at_home": visit % search.per_table == 0,
+        }
+    )
+
+
+def _repeated(cells: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(pd.Index(cells).duplicated(keep=False))
+
+
+def _tiles(visits: DataFrame, nodes: DataFrame, block_rows: int) -> DataFrame:
+    """The visitors of each inhabited cell in blocks, and each pair of blocks as a run of rows."""
+    inhabited = (
         visits.groupBy("cell")
-        .agg(F.count("*").alias("visitors"), F.min(F.col("visit") % per_table).alias("probe"))
-        .where("visitors > 1 AND probe = 0")
-        .select("cell", F.ceil(F.col("visitors") / block_rows).alias("blocks"))
+        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"), F.max("at_home").alias("is_home"))
+        .where("is_home")
     )
-    visitors = look_up(visits, lively, ["cell"]).join(nodes.drop("fingerprint", "key"), "node")
+    vectors = never_broadcast(nodes.select("node", "copies", "vector"))
+    visitors = look_up(visits, inhabited, ["cell"]).join(vectors, "node")
     tile = ["cell", "low", "high"]
     return (
         visitors.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
@@ -127,30 +210,24 @@ def _tiles(nodes: DataFrame, hashing: LatticeHashing, block_rows: int) -> DataFr
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
             "cast(sign(block - partner) AS int) AS side",
-            "node",
-            "copies",
-            "visit",
-            "vector",
-            f"slice(cells, 1, visit - visit % {per_table} + {per_table}) AS cells",
+            *("node", "copies", "table", "at_home", "vector"),
         )
         .repartition(*tile)
         .sortWithinPartitions(*tile)
     )
 
 
-def _compare_tiles(
-    min_cosine: float, per_table: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(search: _Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare whole tiles, many small ones at a time; a batch's last tile may go on in the next."""
     pending = None
     for batch in batches:
         rows = batch if pending is None else pa.concat_batches([pending, batch])
         bounds = run_bounds(_tile_numbers(rows))
-        for part in cut_by_weight(np.diff(bounds[:-1]), _COMPARED_AT_ONCE):
-            yield _compare(rows[bounds[part.start] : bounds[part.stop]], min_cosine, per_table)
+        for part in cut_by_weight(np.diff(bounds[:-1]), _SETTLED_AT_ONCE):
+            yield _new_links(rows[bounds[part.start] : bounds[part.stop]], search)
         pending = rows[bounds[-2] :]
     if pending is not None:
-        yield _compare(pending, min_cosine, per_table)
+        yield _new_links(pending, search)
 
 
 def _tile_numbers(rows: pa.RecordBatch) -> np.ndarray:
@@ -158,21 +235,13 @@ def _tile_numbers(rows: pa.RecordBatch) -> np.ndarray:
     return np.append(0, (tiles[1:] != tiles[:-1]).any(axis=1).cumsum())
 
 
-def _compare(rows: pa.RecordBatch, min_cosine: float, per_table: int) -> pa.RecordBatch:
+def _new_links(rows: pa.RecordBatch, search: _Search) -> pa.RecordBatch:
     """For each node with new links in these tiles: a ``root`` it reaches, and the rows linked."""
-    node, copies, visit, side = (rows[n].to_numpy() for n in ("node", "copies", "visit", "side"))
-    tile, at_home = _tile_numbers(rows), np.flatnonzero(visit % per_table == 0)
-    units = _unit_rows(_padded(rows["vector"]))
-    host, guest = np.nonzero(
-        (tile[at_home, None] == tile)
-        & (side[at_home, None] == -side)
-        & (node[at_home, None] != node)
-        & (units[at_home] @ units.T >= min_cosine)
-    )
-    cells = _padded(rows["cells"]).reshape(len(rows), -1, per_table)
-    host, guest = _first_meetings(at_home[host], guest, node, cells, visit // per_table)
+    node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    close = np.hstack(list(_close_pairs(rows, search.min_cosine)))
+    host, guest = pairs = _first_meetings(close, rows, search)
     links = np.bincount(np.append(host, guest), copies[np.append(guest, host)], len(rows))
-    stars, root = contract(np.stack([host, guest])), np.arange(len(rows))
+    stars, root = contract(pairs), np.arange(len(rows))
     root[stars["node"].to_numpy()] = stars["root"].to_numpy()
     linked = np.flatnonzero(links)
     return pa.record_batch(
@@ -180,20 +249,43 @@ def _compare(rows: pa.RecordBatch, min_cosine: float, per_table: int) -> pa.Reco
     )
 
 
-def _first_meetings(
-    host: np.ndarray, guest: np.ndarray, node: np.ndarray, cells: np.ndarray, table: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that met in no earlier table; if they meet in both homes, the lower node hosts."""
+def _close_pairs(rows: pa.RecordBatch, min_cosine: float) -> Iterator[np.ndarray]:
+    """The row numbers of hosts, and of the guests in their tiles that they link with."""
+    node, side, at_home = (np.asarray(rows[name]) for name in ("node", "side", "at_home"))
+    tile = _tile_numbers(rows)
+    bounds = run_bounds(tile)
+    for part in cut_by_weight(np.diff(bounds), _COMPARED_AT_ONCE):
+        start, stop = bounds[part.start], bounds[part.stop]
+        hosts = start + np.flatnonzero(at_home[start:stop])
+        units = _unit_rows(_padded(rows["vector"][start:stop]))
+        host, guest = np.nonzero(
+            (tile[hosts, None] == tile[start:stop])
+            & (side[hosts, None] == -side[start:stop])
+            & (node[hosts, None] != node[start:stop])
+            & (units[hosts - start] @ units.T >= min_cosine)
+        )
+        yield np.stack([hosts[host], start + guest])
 
-    def visits(visitor: np.ndarray, resident: np.ndarray, at: np.ndarray | int) -> np.ndarray:
-        return (cells[visitor, at] == cells[resident, at, :1]).any(axis=1)
 
-    for earlier in range(cells.shape[1] - 1):
-        met = visits(guest, host, earlier) | visits(host, guest, earlier)
-        is_new = ~met | (table[host] <= earlier)
-        host, guest = host[is_new], guest[is_new]
-    counts_here = (node[host] < node[guest]) | ~visits(host, guest, table[host])
-    return host[counts_here], guest[counts_here]
+def _first_meetings(pairs: np.ndarray, rows: pa.RecordBatch, search: _Search) -> np.ndarray:
+    """The pairs that met in no earlier table; if they meet in both homes, the lower node hosts.
+
+    Close pairs mostly meet in the first tables, so few vectors are hashed for the later ones.
+    """
+    node, table = rows["node"].to_numpy(), rows["table"].to_numpy()
+    cells, firsts = np.empty((len(rows), search.per_table), np.int64), [pairs[:, :0]]
+    for number in range(search.hashing.tables):
+        if not pairs.size:
+            break
+        involved = np.flatnonzero(np.bincount(pairs.ravel()))
+        vectors = rows["vector"].take(involved)
+        cells[involved] = search.cells(vectors, range(number, number + 1))[:, 0]
+        host, guest = pairs
+        comes, goes = ((cells[a] == cells[b, :1]).any(axis=1) for a, b in (pairs[::-1], pairs))
+        is_here = table[host] == number
+        firsts.append(pairs[:, is_here & ((node[host] < node[guest]) | ~goes)])
+        pairs = pairs[:, ~(is_here | comes | goes)]
+    return np.hstack(firsts)
 
 
 def _padded(lists: pa.ListArray) -> np.ndarray:

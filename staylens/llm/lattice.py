@@ -6,8 +6,10 @@ lattice point in each; together these points are the vector's *home* cell. Its *
 neighbouring cells behind the nearest walls.
 """
 
+import functools
 import itertools
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -23,6 +25,12 @@ def shortest_vectors() -> np.ndarray:
 
 NEIGHBOUR_STEPS = shortest_vectors()
 
+# With the default family, a vector meets about six unrelated ones among so many. Each further
+# group allows so many times more, and needs so many times the tables to keep the recall.
+DEFAULT_CAPACITY = 500_000
+CAPACITY_PER_GROUP = 22
+TABLES_PER_GROUP = 1.8
+
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """For each row of eight coordinates, the nearest point of E8.
@@ -49,7 +57,7 @@ class LatticeHashing:
 
     With the defaults a pair exactly at the link distance meets in more than 99 of 100 cases and a
     closer pair almost surely; at a cosine of 0.95, two unrelated vectors meet in about one case of
-    200,000. A further group makes that sixty times rarer and needs half as many tables again.
+    80,000. Further groups make that rarer; see ``for_size``.
     """
 
     tables: int = 16
@@ -58,33 +66,49 @@ class LatticeHashing:
     scale: float = 8.2
     seed: int = 0
 
-    def cells(self, units: np.ndarray, distance: float) -> np.ndarray:
+    @classmethod
+    def for_size(cls, vectors: int) -> "LatticeHashing":
+        """A family with the default's recall in which so many vectors each meet few strangers."""
+        family, capacity = cls(), DEFAULT_CAPACITY
+        while capacity < vectors:
+            tables = math.ceil(family.tables * TABLES_PER_GROUP)
+            family = replace(family, groups=family.groups + 1, tables=tables)
+            capacity *= CAPACITY_PER_GROUP
+        return family
+
+    def cells(self, units: np.ndarray, distance: float, tables: range | None = None) -> np.ndarray:
         """Keys of the shape (vectors, tables, 1 + probes), with each table's home first.
 
         Vectors of another length get other projections and keys.
         """
+        numbers = range(self.tables) if tables is None else tables
+        return np.stack([self._cells_in(number, units, distance) for number in numbers], axis=1)
+
+    def _cells_in(self, table: int, units: np.ndarray, distance: float) -> np.ndarray:
         count, length = units.shape
-        chance = np.random.default_rng([self.seed, length])
-        shape = self.tables, self.groups, 8
-        directions = chance.normal(size=(length, np.prod(shape))) / (self.scale * distance)
-        shifts = chance.uniform(0, 2, np.prod(shape))
-        factors = chance.integers(2**63, size=shape)
-        salts = chance.integers(2**63, size=self.tables)
-
-        projected = (units @ directions + shifts).reshape(-1, 8)
+        directions, shifts, factors, step_keys = _draw_table(self.seed, length, table, self.groups)
+        projected = (units @ directions / (self.scale * distance) + shifts).reshape(-1, 8)
         points = nearest_points(projected)
-        keys = np.empty((count, self.tables, 1 + self.probes), np.int64)
-        homes = (_doubled(points).reshape(count, *shape) * factors).sum(axis=(2, 3)) + salts
-        keys[:] = homes[..., None]
-        step_keys = (factors @ _doubled(NEIGHBOUR_STEPS).T).reshape(self.tables, -1)
-        nearness = (projected - points).astype(np.float32) @ NEIGHBOUR_STEPS.T.astype(np.float32)
-        nearness = nearness.reshape(count, self.tables, -1)
+        homes = _doubled(points).reshape(count, -1) @ factors + (length << 32 | table)
+        keys = np.repeat(homes[:, None], 1 + self.probes, axis=1)
+        # Whole numbers add up exactly, so a vector gets the same probes in whatever batch it is.
+        residues = np.rint((projected - points) * 2**16).astype(np.float32)
+        nearness = (residues @ NEIGHBOUR_STEPS.T.astype(np.float32)).reshape(count, -1)
         for probe in range(1, 1 + self.probes):
-            wall = nearness.argmax(axis=2)
-            keys[:, :, probe] += step_keys[np.arange(self.tables), wall]
-            np.put_along_axis(nearness, wall[..., None], -np.inf, axis=2)
+            wall = nearness.argmax(axis=1)
+            keys[:, probe] += step_keys[wall]
+            nearness[np.arange(count), wall] = -np.inf
         return mix_bits(keys.view(np.uint64)).view(np.int64)
 
 
+@functools.lru_cache(maxsize=128)
+def _draw_table(seed: int, length: int, table: int, groups: int) -> tuple[np.ndarray, ...]:
+    """Directions and shifts, each coordinate's factor in a key, and what each step adds to it."""
+    chance = np.random.default_rng([seed, length, table])
+    directions, shifts = chance.normal(size=(length, 8 * groups)), chance.uniform(0, 2, 8 * groups)
+    factors = chance.integers(2**63, size=(groups, 8))
+    return directions, shifts, factors.ravel(), (factors @ _doubled(NEIGHBOUR_STEPS).T).ravel()
+
+
 def _doubled(points: np.ndarray) -> np.ndarray:
     return (2 * points).astype(np.int64)

@@ -1,7 +1,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from staylens.llm import embedding_dedup
 from staylens.llm.embedding_dedup import dedup_embeddings
 from staylens.llm.lattice import NEIGHBOUR_STEPS, LatticeHashing, nearest_points
 from tests.llm.support import assert_clashes_resolved, smallest_reachable, with_clashes
@@ -21,6 +23,11 @@ def turned(chance, vectors, cosine):
     return cosine * vectors + np.sqrt(1 - cosine**2) * across
 
 
+def share_meeting(hashing, vectors, others):
+    a, b = (hashing.cells(side, math.sqrt(0.1)) for side in (vectors, others))
+    return ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any(axis=(1, 2)).mean()
+
+
 def test_decoding_finds_the_nearest_lattice_point():
     points = np.random.default_rng(0).normal(0, 3, (2000, 8))
     nearest = nearest_points(points)
@@ -32,18 +39,22 @@ def test_decoding_finds_the_nearest_lattice_point():
 def test_pairs_at_the_threshold_meet_and_strangers_do_not():
     chance = np.random.default_rng(1)
     vectors = units(chance.normal(size=(1500, 64)))
+    partners = turned(chance, vectors, 0.95)
+    assert share_meeting(LatticeHashing(), vectors, partners) > 0.985
+    assert share_meeting(LatticeHashing(probes=0), vectors, partners) < 0.9
+    assert share_meeting(LatticeHashing(), vectors, vectors[::-1]) < 0.002
 
-    def share_meeting(hashing, others):
-        a, b = (hashing.cells(side, math.sqrt(0.1)) for side in (vectors, others))
-        return ((a[:, :, :1] == b) | (b[:, :, :1] == a)).any(axis=(1, 2)).mean()
 
-    partners = turned(chance, vectors, 0.95)
-    assert share_meeting(LatticeHashing(), partners) > 0.985
-    assert share_meeting(LatticeHashing(probes=0), partners) < 0.9
-    assert share_meeting(LatticeHashing(), vectors[::-1]) < 0.002
+@pytest.mark.parametrize(("size", "groups"), [(0, 4), (10**6, 5), (10**8, 6), (10**9, 7)])
+def test_a_family_for_more_vectors_has_finer_cells_and_the_same_recall(size, groups):
+    chance, family = np.random.default_rng(3), LatticeHashing.for_size(size)
+    vectors = units(chance.normal(size=(2000, 64)))
+    assert family.groups == groups
+    assert share_meeting(family, vectors, turned(chance, vectors, 0.95)) > 0.985
 
 
-def test_links_and_groups_equal_all_pairs_also_in_crowded_cells(spark, settings):
+def test_links_and_groups_equal_all_pairs_also_in_crowded_cells(spark, settings, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VISITS_PER_RANGE", 1000)
     chance = np.random.default_rng(2)
     centres = units(chance.normal(size=(150, 32)))
     crowd = turned(chance, np.repeat(centres[:1], 250, axis=0), 0.993)
