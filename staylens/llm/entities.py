@@ -47,6 +47,8 @@ _WORD_CLASSES = {
     **{rf"\p{{Is{script.name}}}": script.consonants for script in SCRIPTS},
     r"\p{L}": SCRIPTS[0].consonants,
 }
+# The digits that a letter of a number's template stands for.
+_DIGIT_CLASSES = {"0": string.digits, "p": "123456789", "n": "23456789", "a": "01234578"}
 
 Keyed = Callable[[Column], Column]
 
@@ -83,6 +85,16 @@ def luhn_remainder(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, value: total + value) % 10
 
 
+def _remainder_97(code: Column) -> Column:
+    """The checksum of ISO 7064 that bank accounts use; letters count as 10 to 35."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(_characters(code), F.lit(0), append)
+
+
 def _draw_code(original: Column, keyed: Keyed, growth: int) -> Column:
     return _scramble(F.concat(original, F.lit("0" * growth)), keyed(original), _CODE_CLASSES)
 
@@ -99,6 +111,31 @@ def _draw_card(original: Column, keyed: Keyed, growth: int) -> Column:
     return let(F.concat(F.left(original, F.lit(1)), account), with_check_digit)
 
 
+def _draw_iban(original: Column, keyed: Keyed, growth: int) -> Column:
+    """Shift the check digits with the account, and so be as valid or invalid as the original.
+
+    The checksum takes the account first; the country and check digits make six places after it.
+    """
+    check, account = F.left(original, F.lit(2)).cast("int"), F.substr(original, F.lit(3))
+
+    def with_check_digits(drawn: Column) -> Column:
+        shift = (_remainder_97(account) - _remainder_97(drawn)) * 10**6
+        return F.format_string("%02d%s", F.pmod(check - 2 + shift, F.lit(97)) + 2, drawn)
+
+    return let(_draw_code(account, keyed, growth), with_check_digits)
+
+
+def _draw_ssn(original: Column, keyed: Keyed, _growth: int) -> Column:
+    """A number that could be issued: no part is zero, and the area is neither 666 nor from 900."""
+    return _scramble(F.lit("a0p0p000p"), keyed(original), _DIGIT_CLASSES)
+
+
+def _draw_phone(original: Column, keyed: Keyed, growth: int) -> Column:
+    """A number that could be dialled: neither area code nor exchange starts with 0 or 1."""
+    template = F.rpad(F.lit("n00n"), F.length(original) + growth, "0")
+    return _scramble(template, keyed(original), _DIGIT_CLASSES)
+
+
 def _draw_ipv4(original: Column, keyed: Keyed, _growth: int) -> Column:
     """A unicast address that ends neither in 0 nor in 255."""
     octets = (
@@ -187,7 +224,11 @@ KINDS = (
         after=WORD_END,
     ),
     Kind(
-        "iban", r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?", head="[A-Z]{2}", before=""
+        "iban",
+        r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
+        _draw_iban,
+        head="[A-Z]{2}",
+        before="",
     ),
     Kind("ipv4", rf"(?:{_OCTET}\.){{3}}{_OCTET}", _draw_ipv4, significant="."),
     Kind(
@@ -197,12 +238,13 @@ KINDS = (
         before=f"(?={_HEXTET}:)",
     ),
     Kind("card", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{14,19}+", _draw_card),
-    Kind("ssn", r"\d{3}-\d\d-\d{4}"),
+    Kind("ssn", r"\d{3}-\d\d-\d{4}", _draw_ssn),
     Kind(
         "phone",
         r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|(?<=\+\d{1,3}[ .-]?)(?=(?:[ .()-]{0,2}\d){7})"
         r"(?:\(\d{1,4}\) ?)?\d{1,12}+(?:[ .-]\d{2,8}+(?!\d)){0,4}",
+        _draw_phone,
         head=r"(?:\+(?:\d{1,3}[ .-]|[17]|\d\d))?",
     ),
 )
