@@ -16,6 +16,8 @@ from staylens.llm.columns import carry, restore
 from staylens.llm.ragged import bounds_of, owners
 from staylens.llm.training import first_by_hash
 from staylens.llm.words import text_slices
+from staylens.operators.lookup import look_up
+from staylens.storage.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_TRAINING_ROWS = 20_000
@@ -101,8 +103,7 @@ def url_parts(url: Column) -> dict[str, Column]:
     """
     url = F.coalesce(url.cast("string"), F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    return {"url": url, "host": host, "path": path}
+    return {"url": url, "host": _ascii_lower(host), "path": path}
 
 
 def has_unwanted_host(url: Column, words: Sequence[str] = UNWANTED_HOST_WORDS) -> Column:
@@ -137,15 +138,18 @@ def fit_url_model(
 def judge_urls(
     pages: DataFrame,
     model: UrlModel,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_score: float = 0.5,
     url: str = "url",
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``, without a shuffle.
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
     The longest rule that fits decides; between equally long ones the longer host, then a block.
-    Where none fits, ``rule`` is null and a score above ``max_score`` blocks. The rules become part
-    of the plan, which suits up to some thousands of them.
+    Where none fits, ``rule`` is null and a score above ``max_score`` blocks.
+
+    A sequence of rules becomes part of the plan and needs no shuffle, which suits some hundreds.
+    Give a blocklist of any size as a table of ``verdict``, ``host`` and ``path``, which is joined.
+    There a null path is empty, and a rule without a host fits nothing.
 
     A null URL is judged as the empty one, a long one whole, and repeated rows alike. Input columns
     named like the new ones are replaced. An empty table gives an empty result.
@@ -156,12 +160,11 @@ def judge_urls(
         return pa.concat_arrays([model.score(urls[at], hosts[at], paths[at]) for at in parts])
 
     parts = carry(pages, **url_parts(F.col(url)))
-    scored = parts.withColumns(
-        {
-            "match": _longest_rule(F.col("host"), F.col("path"), rules),
-            "score": F.arrow_udf(score, "double")("url", "host", "path"),
-        }
-    )
+    if isinstance(rules, DataFrame):
+        matched = look_up(parts, _longest_listed_rules(parts, rules), ["host", "path"], "left")
+    else:
+        matched = parts.withColumn("match", _longest_rule(F.col("host"), F.col("path"), rules))
+    scored = matched.withColumn("score", F.arrow_udf(score, "double")("url", "host", "path"))
     by_model = F.when(F.col("score") > max_score, BLOCK).otherwise(ALLOW)
     return restore(
         scored,
@@ -211,6 +214,46 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return match
 
 
+def _longest_listed_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``match`` of each distinct ``host`` and ``path`` that a rule of the table fits.
+
+    An address asks once per parent domain and length of that domain's paths, by equality. A site
+    with a million listed pages thus costs no more per address than one with a hundred.
+    """
+    listed = rules.select(
+        "verdict",
+        _ascii_lower(F.col("host")).alias("domain"),
+        F.coalesce("path", F.lit("")).alias("prefix"),
+    )
+    listed = materialize(listed.where("domain != ''").distinct(), "url-rules")
+    is_known = F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False))
+    dots = F.max(F.regexp_count("domain", F.lit(r"\.")))
+    unknown, most_dots = listed.agg(F.count_if(~is_known), F.coalesce(dots, F.lit(0))).first()
+    if unknown:
+        raise ValueError(f"{unknown} rules have a verdict other than {ALLOW} and {BLOCK}")
+
+    depths = F.sequence(F.lit(1), F.lit(most_dots + 1))
+    domains = F.transform(
+        depths, lambda depth: F.call_function("substring_index", F.col("host"), F.lit("."), -depth)
+    )
+    addresses = parts.select("host", "path").distinct()
+    lengths = listed.select("domain", F.length("prefix").alias("length")).distinct()
+    questions = look_up(
+        addresses.withColumn("domain", F.explode(F.array_distinct(domains))), lengths, ["domain"]
+    ).withColumn("prefix", F.left("path", "length"))
+    name = F.concat("domain", "prefix")
+    precedence = F.struct(F.length(name), F.length("domain"), F.col("verdict") == BLOCK)
+    return (
+        look_up(questions, listed, ["domain", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.max_by(F.struct(name.alias("name"), "verdict"), precedence).alias("match"))
+    )
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _suffixes(hosts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(hosts, r"(?s)^.*\.|:\d*$", "")
 

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from dataclasses import astuple
 
 import pyarrow as pa
 import pytest
@@ -17,6 +19,7 @@ from tests.support import frame
 
 # All URLs here are made up for the tests.
 PAGES = "page_id bigint, url string"
+RULES = "verdict string, host string, path string"
 CASES = {
     None: ("", "", None, "allow"),
     "": ("", "", None, "allow"),
@@ -39,13 +42,47 @@ def untrained(spark):
     return fit_url_model(frame(spark, [], PAGES), F.lit(1))
 
 
-def test_the_longest_rule_that_fits_decides(spark, untrained):
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_rule_that_fits_decides(spark, untrained, as_table):
+    rules = frame(spark, list(map(astuple, URL_RULES)), RULES) if as_table else URL_RULES
     pages = frame(spark, [(None, url) for url in [*CASES, *CASES]], PAGES)
-    rows = judge_urls(with_clashes(pages, "host", "verdict"), untrained, URL_RULES).collect()
-    assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == 2 * list(CASES.values())
+    rows = judge_urls(with_clashes(pages, "host", "verdict"), untrained, rules).collect()
+    found = Counter((r.url, (r.host, r.path, r.rule, r.verdict)) for r in rows)
+    assert found == Counter(2 * list(CASES.items()))
     assert_clashes_resolved(rows, "host", "verdict")
 
 
+def test_a_table_of_many_rules_equals_a_search_by_hand(spark, untrained):
+    chance = random.Random(1)
+
+    def address(labels, letters):
+        host = ".".join(chance.choices("abcd", k=chance.randint(*labels)))
+        return host, "/" + "".join(chance.choices("xé/", k=chance.randint(*letters)))
+
+    def by_hand(host, path):
+        fitting = [
+            (len(domain + prefix), len(domain), verdict, domain + prefix)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        return max(fitting, default=(0, 0, "allow", None))[2:]
+
+    rules = [(chance.choice(["allow", "block"]), *address((2, 3), (1, 4))) for _ in range(2000)]
+    pages = [(n, "http://" + "".join(address((1, 5), (0, 6)))) for n in range(500)]
+    odd = [rules[0], ("block", None, "/"), ("block", "Z", None)]
+    pages, table = frame(spark, [*pages, (500, "x://a.z")], PAGES), frame(spark, rules + odd, RULES)
+    *rows, last = sorted(judge_urls(pages, untrained, table).collect())
+    assert [(r.verdict, r.rule) for r in rows] == [by_hand(r.host, r.path) for r in rows]
+    assert len(rows) == 500 and (last.verdict, last.rule) == ("block", "z")
+
+
+def test_an_empty_table_of_rules_fits_nothing_and_a_wrong_one_is_refused(spark, untrained):
+    pages = frame(spark, [(1, "http://a.org")], PAGES)
+    assert judge_urls(pages, untrained, frame(spark, [], RULES)).first().rule is None
+    with pytest.raises(ValueError, match="2 rules"):
+        judge_urls(pages, untrained, frame(spark, [("deny", "a", ""), (None, "a", "")], RULES))
+
+
 def test_a_block_wins_a_tie_and_an_empty_table_stays_empty(spark, untrained):
     rules = [UrlRule("allow", "a.org"), UrlRule("block", "a.org")]
     pages = frame(spark, [(1, "http://a.org")], PAGES)
