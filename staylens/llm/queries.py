@@ -9,7 +9,7 @@ from staylens.llm.embedding_dedup import dedup_embeddings
 from staylens.llm.jaccard import find_near_duplicates
 from staylens.llm.licenses import scan_licenses
 from staylens.llm.mixing import cyclic_weights, draw_mix, source_sizes, source_targets
-from staylens.llm.packing import pack_pieces, tokenize_pieces
+from staylens.llm.packing import assemble_sequences, pack_pieces, tokenize_pieces
 from staylens.llm.pii import replace_pii
 from staylens.llm.quality import fit_quality_model, judge_quality
 from staylens.llm.sharding import assign_shards
@@ -78,12 +78,20 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(docs.select("doc_id", "text"), file, END_OF_DOCUMENT_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces, checksum = _pieces(docs, tokenizer_dir), F.crc32("ids").alias("ids_crc32")
     return pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed and padded sequences themselves, with their ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir)))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_pieces(docs.select("doc_id", "text"), file, END_OF_DOCUMENT_ID)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that the weighted mix takes from it, and its ``places`` there.
 
