@@ -3,21 +3,32 @@
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
 the last return the ``DOCUMENT_COLUMNS``; other input columns are dropped, whatever their names.
 Every stage takes whole texts, and gives an empty result for an empty input.
+
+Run as a script, it writes the stages' tables and the training shards to a lasting folder.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.jaccard import find_near_duplicates
 from staylens.llm.mixing import draw_mix
 from staylens.llm.queries import (
+    PII_SECRET_SETTING,
+    SHARDS,
     mix_targets,
     packing_manifest,
     read_corpus_table,
+    training_sequences,
     with_surrogates,
     with_toxicity,
 )
+from staylens.llm.run_folder import RunFolder
+from staylens.llm.sharding import assign_shards, write_shards
 from staylens.llm.words import word_count
+from staylens.session import open_session
 from staylens.storage.workspace import Passes, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -85,3 +96,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = passes.add(stage(spark, docs, sf_dir), replacing=docs)
         return passes.keep(docs)
+
+
+def prepare(
+    spark: SparkSession, data_dir: str, output_dir: str, shards: int = SHARDS
+) -> dict[str, DataFrame]:
+    """Write what each text stage kept, and then the packed ids in shuffled ``shards``, to last.
+
+    Returns these tables by the names of their folders. Called again with the same folders, it does
+    only the steps that are not finished. The session must have a secret for the surrogates.
+    """
+    if not spark.conf.get(PII_SECRET_SETTING, None):
+        raise ValueError(f"set {PII_SECRET_SETTING}; the default is public")
+    folder, tables = RunFolder(spark, output_dir, data_dir), {}
+    docs = read_corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = tables[name] = folder.table(name, partial(stage, spark, docs, data_dir))
+
+    def shuffled_sequences() -> DataFrame:
+        sequences = materialize(training_sequences(docs), "sequences")
+        return assign_shards(sequences, shards, key=["sequence_id"])
+
+    return tables | {"shards": folder.table("shards", shuffled_sequences, write_shards)}
+
+
+def main() -> None:
+    """Prepare the corpus that the command line names, and print the rows of each table."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder, or that of a run to resume")
+    parser.add_argument("--shards", type=int, default=SHARDS, help="default: %(default)s")
+    arguments = vars(parser.parse_args())
+    for name, table in prepare(open_session("corpus-pipeline"), **arguments).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
