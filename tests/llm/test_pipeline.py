@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
+from staylens.llm.queries import PII_SECRET_SETTING, TOKENIZER_FILE
 from staylens.storage.workspace import materialize
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import frame
@@ -62,3 +65,25 @@ def test_a_stage_turns_no_documents_into_no_rows(spark, folder, name):
 def test_a_run_packs_only_what_passed_the_filters(spark, folder):
     packed = {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()}
     assert len(packed) > 100 and packed.isdisjoint([*TOXIC, COPY, NEAR_COPY])
+
+
+def test_the_shards_hold_exactly_the_ids_of_the_mix(
+    spark, settings, folder, tokenizer_dir, tmp_path
+):
+    output = str(tmp_path / "corpus")
+    with pytest.raises(ValueError, match="secret"):
+        corpus_pipeline.prepare(spark, folder, output)
+    with settings({PII_SECRET_SETTING: "made up for the test"}):
+        tables = corpus_pipeline.prepare(spark, folder, output, shards=3)
+
+    tokenizer, expected = Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}"), Counter()
+    for row in tables["mixing"].collect():
+        ids = (*tokenizer.encode(row.text, add_special_tokens=False).ids, 2)
+        expected.update(ids[start : start + 4096] for start in range(0, len(ids), 4096))
+    sequences = tables["shards"].collect()
+    assert {row.shard for row in sequences} == {0, 1, 2}
+    assert expected == Counter(
+        tuple(piece.tolist())
+        for row in sequences
+        for piece in np.split(np.frombuffer(row.ids, "<u4")[: row.n_tokens], row.offsets[1:])
+    )
