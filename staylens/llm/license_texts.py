@@ -64,6 +64,12 @@ _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Publi
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+_OLD_MOZILLA = """The contents of this file are subject to the Mozilla Public License Version 1.1
+(the "License"); you may not use this file except in compliance with the License. You may obtain a
+copy of the License at http://www.mozilla.org/MPL/ Software distributed under the License is
+distributed on an "AS IS" basis, without warranty of any kind, either express or implied. See the
+License for the specific language governing rights and limitations under the License."""
+
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
@@ -91,10 +97,15 @@ TEMPLATES = {
     "cc-by-nd": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "cc0": ["CC0 1.0", "creativecommons.org/publicdomain/zero"],
+    "gfdl": ["GNU Free Documentation License"],
     "gpl": [*_gnu("GNU General Public License"), "SPDX-License-Identifier: GPL"],
     "isc": [_ISC, "SPDX-License-Identifier: ISC"],
-    "lgpl": [*_gnu("GNU Lesser General Public License"), "SPDX-License-Identifier: LGPL"],
+    "lgpl": [
+        *_gnu("GNU Lesser General Public License"),
+        *_gnu("GNU Library General Public License"),
+        "SPDX-License-Identifier: LGPL",
+    ],
     "mit": [_MIT, "under the MIT License", "SPDX-License-Identifier: MIT"],
-    "mpl": [_MOZILLA, "Mozilla Public License"],
+    "mpl": [_MOZILLA, _OLD_MOZILLA, "Mozilla Public License"],
     "unlicense": [_UNLICENSE],
 }

@@ -8,6 +8,7 @@ text and in one template are chained into a *span*, whose coverage is its share
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -163,6 +164,20 @@ class LicenseScanner:
         return sorted(spans, key=lambda span: span[1])
 
 
+def read_templates(folder: str) -> dict[str, list[str]]:
+    """The built-in templates and the ``*.txt`` files of a local folder, labelled by their names.
+
+    A full text wins its whole stretch, so other licences that it merely names add no spans.
+    """
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"{folder} has no licence texts")
+    templates = {label: list(texts) for label, texts in TEMPLATES.items()}
+    for file in files:
+        templates.setdefault(file.stem.lower(), []).append(file.read_text("utf-8"))
+    return templates
+
+
 def scan_licenses(
     docs: DataFrame, scanner: LicenseScanner | None = None, text: str = "text"
 ) -> DataFrame:

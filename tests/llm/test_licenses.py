@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from staylens.llm.automaton import SuffixAutomaton
 from staylens.llm.license_texts import PHRASES, TEMPLATES
-from staylens.llm.licenses import LicenseScanner, scan_licenses
+from staylens.llm.licenses import LicenseScanner, read_templates, scan_licenses
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -61,6 +61,21 @@ def test_every_template_is_told_from_its_relatives(label):
         assert spans_of(f"ba de\n# {template.upper()} ki") == [(label, 2, 2 + size, 1.0, True)]
 
 
+def test_a_full_text_from_a_folder_hides_the_licences_that_it_names(tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_templates(str(tmp_path))
+    # A licence made up for the test.
+    text = f"{prose(random.Random(3), 50)} unlike the GNU Affero General Public License"
+    (tmp_path / "Own-1.0.txt").write_text(text)
+    scanner = LicenseScanner(read_templates(str(tmp_path)))
+    found = scanner.scan(pa.array([text, "All rights reserved"])).to_pylist()
+    assert [label for label, *_ in spans_of(text)] == ["agpl"]
+    assert [span["label"] for row in found for span in row["spans"]] == [
+        "own-1.0",
+        "all-rights-reserved",
+    ]
+
+
 def test_a_reworded_and_interrupted_licence_is_one_span():
     # Deliberately garbled for the test.
     words = TEMPLATES["mit"][0].split()
