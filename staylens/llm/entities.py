@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staylens.llm.columns import let
-from staylens.llm.names import GENDERED_ENDINGS, SCRIPTS, TITLES, given_name_pools
+from staylens.llm.names import GENDERED_ENDINGS, SCRIPTS, STREET_WORDS, TITLES, given_name_pools
 
 ALPHANUMERIC = r"[\p{L}\p{N}]"
 WORD_START, WORD_END = f"(?<!{ALPHANUMERIC})", f"(?!{ALPHANUMERIC})"
@@ -21,6 +21,7 @@ WORD_START, WORD_END = f"(?<!{ALPHANUMERIC})", f"(?!{ALPHANUMERIC})"
 _NUMBER_START, _NUMBER_END = r"(?=[\d+(])(?<!\d\.)", rf"{WORD_END}(?!\.\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
+_BYTE = "[0-9A-Fa-f]{2}"
 _CAPITALISED = r"\p{Lu}\p{L}++"
 _NAME = rf"(?:\p{{Lu}}(?:\. |['’]))?{_CAPITALISED}"
 _TITLE = f"(?:{'|'.join(TITLES.split())})"
@@ -156,6 +157,16 @@ def _draw_email(original: Column, keyed: Keyed, growth: int) -> Column:
     )
 
 
+def _draw_street(original: Column, keyed: Keyed, growth: int) -> Column:
+    """A house number that does not start with 0; houses of one street stay neighbours."""
+    number, street = (F.regexp_extract(original, r"(\d*)(.*)", group) for group in (1, 2))
+    template = F.rpad(F.lit("p"), F.length(number) + growth, "0")
+    return F.concat(
+        _scramble(template, keyed(original), _DIGIT_CLASSES),
+        _scramble(street, keyed(street), _WORD_CLASSES),
+    )
+
+
 def _draw_name(original: Column, keyed: Keyed, growth: int) -> Column:
     """Coin syllables in the same script, and keep the ending: a family stays one family."""
     parts = f"^(.{{3,}}?|.*)({'|'.join(GENDERED_ENDINGS.split())}|)$"
@@ -223,6 +234,29 @@ KINDS = (
         before="(?=[Agsx])",
         after=WORD_END,
     ),
+    Kind(
+        "url_password",
+        rf"(?=[^\s/@]{{0,8}}{ALPHANUMERIC})[^\s/?#@]{{1,256}}+",
+        head=r"[a-z][a-z0-9]{1,15}+://[^\s:/?#@]{0,64}+:",
+        before="",
+        after="(?=@)",
+    ),
+    Kind(
+        "web_token",
+        r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+",
+        head="eyJ",
+        before="(?=eyJ)(?<![_-])",
+        after="",
+    ),
+    Kind(
+        "private_key",
+        r"(?=[\s\\rn]{0,80}+[A-Za-z0-9])[A-Za-z0-9+/=\s\\]{32,}+",
+        head="BEGIN [A-Z ]{0,16}PRIVATE KEY-----",
+        before="",
+        after="(?=-----END)",
+        # In JSON the key's line ends are escaped, and must stay so.
+        significant=rf"(?<!\\){ALPHANUMERIC}",
+    ),
     Kind(
         "iban",
         r"\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
@@ -237,6 +271,19 @@ KINDS = (
         rf"|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})",
         before=f"(?={_HEXTET}:)",
     ),
+    Kind(
+        "mac_address",
+        f"(?:{_BYTE}:){{2}}{_BYTE}",
+        head=f"(?:{_BYTE}:){{3}}",
+        before=rf"(?={_BYTE}:)(?=[A-Fa-f:]{{0,16}}+\d)(?<!\b{_BYTE}:)",
+        after=f"{WORD_END}(?!:{_BYTE})",
+    ),
+    Kind(
+        "street_address",
+        rf"\d{{1,5}}+(?: {_CAPITALISED}){{1,3}}?",
+        _draw_street,
+        after=f"(?= (?:{'|'.join(STREET_WORDS.split())}){WORD_END})",
+    ),
     Kind("card", r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{14,19}+", _draw_card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _draw_ssn),
     Kind(
@@ -260,7 +307,7 @@ READINGS = (*KINDS, NAME, Kind("other", "(?s:.*)"))
 
 def has_mention(text: Column) -> Column:
     """Whether a text has a ``MENTION`` or a ``PERSON``. Cheap tests rule out most texts first."""
-    may_have_kind = text.rlike("[0123456789@=]") | text.contains("AKIA")
+    may_have_kind = text.rlike("[0123456789@=]") | text.contains("AKIA") | text.contains("eyJ")
     has_person = text.rlike(PERSON_TELLTALE) & text.rlike(PERSON)
     return F.coalesce(may_have_kind & text.rlike(MENTION) | has_person, F.lit(False))
 

@@ -1,4 +1,4 @@
-"""What is known about personal names, by script."""
+"""What is known about the names of people, by script, and of streets."""
 
 from dataclasses import dataclass
 
@@ -48,6 +48,9 @@ SCRIPTS = (
 # Forms of address that announce a name.
 TITLES = "Dr Dra Frau Herr Herrn Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 
+# Words that end the name of a street.
+STREET_WORDS = "Ave Avenue Blvd Boulevard Crescent Lane Rd Road Street Terrace"
+
 # Endings that show the gender of a name, or whose child someone is.
 GENDERED_ENDINGS = """a dóttir ev eva o ov ova ová ska ski sky son
 а ев ева евич евна ин ина ов ова ович овна ская ский я ας ης ος ου"""
