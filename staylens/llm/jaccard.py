@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.columns import carry, restore
+from staylens.llm.columns import carry, content_hash, restore
 from staylens.llm.ragged import (
     bounds_of,
     count_marked,
@@ -89,7 +89,10 @@ class NearDuplicates:
     _identity: Column
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
-        """The joined documents, of each component only the one with the smallest key."""
+        """The joined documents, of each component only the one with the smallest key.
+
+        Of rows that share both key and text, the other columns decide which one stays.
+        """
         rows = carry(docs, doc=self._identity)
         census = self._grouped.groupBy("doc", "keeper").count()
         with Passes("near-copies") as passes:
@@ -98,7 +101,8 @@ class NearDuplicates:
         repeated = surplus.where("doc = keeper").select("doc")
         if not repeated.isEmpty():
             copies = rows.join(broadcast_if_few(repeated), "doc", "semi")
-            kept = kept.unionByName(copies.dropDuplicates(["doc"]))
+            chosen = F.min_by("row", content_hash(rows)).alias("row")
+            kept = kept.unionByName(copies.groupBy("doc").agg(chosen))
         return restore(kept)
 
 
@@ -109,10 +113,11 @@ def find_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> NearDuplicates:
-    """Group the documents that are linked, directly or through others. The input is read twice.
+    """Group the documents that are linked, directly or through others.
 
     The groups are always exact. The links returned are enough to connect them, or with
-    ``every_link`` all links between different sets, of which a group of n can have n squared.
+    ``every_link`` all links between different sets, of which a group of n can have n squared. The
+    input is read twice, and once more if some rows share both key and text.
 
     Words are what ASCII white space separates, with A-Z lowered; texts are taken whole. A text with
     fewer words than a shingle is one shingle. A null, empty or blank text has none and links with
@@ -127,11 +132,7 @@ def find_near_duplicates(
     with Passes("jaccard") as passes:
         profiles = passes.keep(_profiles(texts, similarity, passes))
         suspects = profiles.where("is_suspect")
-        nodes = passes.add(
-            suspects.groupBy("fingerprint", "size")
-            .agg(F.min("doc").alias("doc"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        nodes = passes.add(_nodes(suspects))
         sets = passes.add(_node_sets(texts, nodes, similarity))
         postings = passes.add(
             with_frequencies(
@@ -142,14 +143,15 @@ def find_near_duplicates(
             )
         )
         links, components = _connect(postings, sets, similarity, every_link, passes)
-        rooted = with_component(passes.keep(nodes), "node", components, "root")
+        rooted = with_component(passes.keep(nodes), "node", broadcast_if_few(components), "root")
     keepers = rooted.groupBy("root").agg(F.min("doc").alias("keeper"))
     keepers = look_up(rooted, keepers, ["root"]).select("fingerprint", "keeper")
-    labelled = look_up(profiles, keepers, ["fingerprint"], "left")
-    documents = labelled.select(
+    grouped = look_up(suspects, keepers, ["fingerprint"])
+    alone = profiles.where("NOT is_suspect").withColumn("keeper", F.col("doc"))
+    documents = grouped.unionByName(alone).select(
         F.col("doc.key").alias(key),
         F.col("size").alias("n_shingles"),
-        F.coalesce("keeper", "doc")["key"].alias("component_id"),
+        F.col("keeper.key").alias("component_id"),
     )
     names = nodes.select("node", "fingerprint", F.col("doc.key").alias("representative"))
     members = look_up(suspects, names, ["fingerprint"])
@@ -157,7 +159,7 @@ def find_near_duplicates(
         documents,
         _between_representatives(links, names),
         members.select(F.col("doc.key").alias(key), "representative"),
-        look_up(suspects, keepers, ["fingerprint"]),
+        grouped,
         identity,
     )
 
@@ -221,6 +223,29 @@ def _screen(similarity: Similarity, rows: pa.Table, frequencies: np.ndarray) ->
     return rows.select(["doc", "size", "fingerprint"]).append_column("is_suspect", is_suspect)
 
 
+def _nodes(suspects: DataFrame) -> DataFrame:
+    """A ``node`` per distinct set, with its smallest ``doc`` and whether that ``is_repeated``."""
+    first, last = (
+        F.min(F.struct("doc", (sign * F.col("number")).alias("number"))) for sign in (1, -1)
+    )
+    return (
+        suspects.withColumn("number", F.monotonically_increasing_id())
+        .groupBy("fingerprint", "size")
+        .agg(first["doc"].alias("doc"), (first["number"] != -last["number"]).alias("is_repeated"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _node_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One ``text`` per node. Only the texts of repeated rows are shuffled to be told apart."""
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        return texts.join(broadcast_if_few(some.select("doc", "node")), "doc").drop("doc")
+
+    single, repeated = texts_of(nodes.where("NOT is_repeated")), nodes.where("is_repeated")
+    return single if repeated.isEmpty() else single.union(texts_of(repeated).distinct())
+
+
 def _node_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node's ``shingles``, and the ``cuts`` that divide them into segments."""
 
@@ -239,9 +264,8 @@ def _node_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
                 }
             )
 
-    chosen = texts.join(broadcast_if_few(nodes.select("doc", "node")), "doc")
     schema = "node bigint, block bigint, shingles array<bigint>, cuts array<bigint>"
-    return chosen.select("node", "text").distinct().mapInArrow(cut, schema)
+    return _node_texts(texts, nodes).mapInArrow(cut, schema)
 
 
 def _rare_shingles(similarity: Similarity, rows: pa.Table, frequencies: np.ndarray) -> pa.Table:

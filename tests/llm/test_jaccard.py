@@ -6,6 +6,7 @@ import pytest
 from staylens.llm import jaccard, shingles
 from staylens.llm.jaccard import Similarity, find_near_duplicates
 from staylens.llm.queries import near_duplicate_groups, read_corpus_table
+from staylens.operators.lookup import never_broadcast
 from tests.llm.support import (
     ODD_TEXTS,
     ascii_lower,
@@ -127,6 +128,19 @@ def test_one_row_of_each_group_stays_even_with_null_and_repeated_keys(spark):
     assert_clashes_resolved(kept)
 
 
+def test_repeated_rows_count_once_where_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "broadcast_if_few", never_broadcast)
+    texts = [numbered("a", 0, 44), numbered("a", 0, 49), numbered("b", 0, 44)]
+    docs = documents(spark, texts)
+    repeats = documents(spark, texts[:1], sources=["books"])
+    found = find_near_duplicates(docs.union(repeats))
+    assert sorted(found.documents.collect()) == [(0, 40, 0), (0, 40, 0), (1, 45, 0), (2, 40, 2)]
+    assert [link.similarity for link in found.links.collect()] == [40 / 45]
+    orders = (docs.union(repeats), repeats.union(docs))
+    kept, kept_in_reverse = (sorted(found.keep_one_per_group(rows).collect()) for rows in orders)
+    assert kept == kept_in_reverse and [row.doc_id for row in kept] == [0, 2]
+
+
 def test_an_empty_table_gives_empty_results(spark):
     docs = documents(spark, [])
     found = find_near_duplicates(docs)
