@@ -15,7 +15,7 @@ from staylens.functions.geo import AXES, chord_between, chord_of_arc
 from staylens.operators.components import connected_components, with_component
 from staylens.operators.fence import fence
 from staylens.operators.grid import cell_members, cell_of, gap_to_cell, meets_surface
-from staylens.operators.lookup import look_up
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.operators.nearest import RESOLUTION_KM, nearest_within
 from staylens.storage.workspace import materialize
 
@@ -33,14 +33,15 @@ def proximity_groups(
 ) -> DataFrame:
     """From (id, point) to (id, group_id): the lowest id that hops within the radius lead to.
 
-    ``points`` is read several times and should be cheap to scan.
+    ``points`` is read several times and should be cheap to scan. There can be as many cells as
+    points, so they are joined by shuffling, however small the points' files are.
     """
     radius = chord_of_arc(radius_km)
     side = radius / math.sqrt(len(AXES))
     placed = points.select("id", "point", cell_of("point", side).alias("cell"))
     cells = cell_members(placed, ["cell"], capacity).withColumn("anchor", F.expr("members[0].id"))
     anchors = placed.groupBy("cell").agg(F.min("id").alias("anchor"))
-    anchored = look_up(placed, anchors, ["cell"]).drop("cell")
+    anchored = look_up(placed, never_broadcast(anchors), ["cell"]).drop("cell")
 
     pairs = materialize(_compare_cells(cells, side, radius), "cell-pairs")
     components = connected_components(pairs.where("touches").select(*PAIR))
@@ -48,7 +49,8 @@ def proximity_groups(
     if not undecided.isEmpty():
         further_links = _decide_crowded(undecided, anchored, radius_km, capacity)
         components = connected_components(components.union(further_links))
-    return with_component(anchored, "anchor", components, "group_id").select("id", "group_id")
+    grouped = with_component(anchored, "anchor", never_broadcast(components), "group_id")
+    return grouped.select("id", "group_id")
 
 
 def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
@@ -69,9 +71,10 @@ def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
             "other_members.point", lambda other: chord_between(point, other) <= radius
         )
 
+    # Spark's size estimate ignores the steps, so it would broadcast dozens of rows per cell.
     return (
-        adjacent.join(others, "other_cell")
-        .join(cells, "cell")
+        look_up(adjacent, never_broadcast(others), ["other_cell"])
+        .transform(look_up, never_broadcast(cells), ["cell"])
         .withColumn("touches", F.exists("members.point", has_neighbour))
         .transform(fence, "touches")
         .where("touches OR is_crowded OR other_is_crowded")
@@ -82,7 +85,7 @@ def _compare_cells(cells: DataFrame, side: float, radius: float) -> DataFrame:
 def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
     """The pairs of cells that no chain of other cells connects already."""
     for end in PAIR:
-        pairs = with_component(pairs, end, components, f"{end}_group")
+        pairs = with_component(pairs, end, never_broadcast(components), f"{end}_group")
     return pairs.where("anchor_group != other_anchor_group").select(*PAIR)
 
 

@@ -10,7 +10,7 @@ from staylens.functions.geo import geohash_of, is_geohash, is_located, point_in_
 from staylens.functions.stays import STANDARD_SCHEME
 from staylens.inputs import DEFAULT_YEAR, Inputs
 from staylens.operators.components import connected_components, with_component
-from staylens.operators.lookup import look_up
+from staylens.operators.lookup import look_up, never_broadcast
 from staylens.operators.proximity import proximity_groups
 from staylens.plans.counting import kept_counts, with_hotel_names, with_most_popular
 from staylens.session import run_together
@@ -107,7 +107,7 @@ def districts(hotels: DataFrame, walking_km: float = WALKING_DISTANCE_KM) -> Dat
 def summarise_districts(membership: DataFrame, hotel_counts: DataFrame) -> DataFrame:
     """Per district, its hotels, their kept bookings and the most popular class, if any."""
     totals = (
-        membership.join(hotel_counts, "hotel_id", "left")
+        membership.join(never_broadcast(hotel_counts), "hotel_id", "left")
         .groupBy("district_id")
         .agg(F.count("*").alias("hotel_cnt"), *STANDARD_SCHEME.sums())
         .fillna(0)

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from staylens import Inputs
 from staylens.catalog import REPORTS
+from staylens.operators import proximity
 from staylens.operators.lookup import narrow_down
 from staylens.operators.sequences import versions
 from staylens.plans.counting import kept_counts
 from staylens.records.hotels import HOTEL_DETAILS
+from staylens.storage.workspace import materialize
 from staylens.streaming.arriving_bookings import follow_booking_files, read_kept_bookings
 from staylens.streaming.micro_batches import wait_for
-from tests.support import add_files, booking, final_plan, hotel, messages
+from tests.support import add_files, booking, final_plan, hotel, messages, rows_of
 
 BOOKING_CNT = 60_000
 TOPIC_SCAN = "FileScan parquet [msg_value"
@@ -89,6 +91,28 @@ def test_bookings_without_repeats_meet_the_weather_as_counts_per_day(spark, samp
     assert re.findall(r"(\w+)#", keys) == ["folder_year", "hotel_id", "checkin"]
 
 
+def test_districts_broadcast_neither_neighbouring_cells_nor_hotels(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, purpose):
+        plans.append(final_plan(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(proximity, "materialize", noting_the_plan)
+    latitudes = {1: 50.0, 2: 50.004, 3: 50.008, 4: 50.02}
+    data_dir = add_files(
+        tmp_path,
+        bookings=[booking("3")],
+        hotel_messages=messages(hotel(key, latitude=north) for key, north in latitudes.items()),
+        weather_messages=messages(["3,2016-06-01,20"]),
+    )
+    result = REPORTS["hotel_districts"](spark, data_dir)
+    assert rows_of(result) == [(1, 3, 1, 0, "STANDARD_STAY"), (4, 1, 0, 0, None)]
+    assert any("Generate explode" in plan for plan in plans)
+    for plan in (*plans, final_plan(result)):
+        assert "BroadcastExchange" not in plan
+
+
 def test_the_history_parses_the_hotel_topic_once(spark, sample):
     records = Inputs.from_tables(spark, sample.data_dir).screened_hotels.accepted
     history = versions(records, "hotel_id", HOTEL_DETAILS)
